@@ -1,0 +1,40 @@
+"""Feeding an archive of records to a streaming job the way a broker would."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from topictables.plans.joins import join_lookup
+from topictables.schemas import PARTITION
+from topictables.sources.files import DraftFolder
+from topictables.sources.folders import TopicFolder
+
+
+class Replay:
+    """An unordered archive, delivered in `steps` parts that follow each partition's offsets.
+
+    A long backlog then becomes several batches, each committed by itself, and jobs whose rules
+    depend on arrival order see the order that the topic had.
+    """
+
+    def __init__(self, records: DataFrame, folder: str, steps: int) -> None:
+        self._home = DraftFolder(records.sparkSession, folder)
+        self._waiting, self._delivered = f"{self._home.path}/waiting", f"{self._home.path}/delivered"
+        _with_step(records, steps).write.partitionBy("step").parquet(self._waiting)
+        self._home.make_folder(self._delivered)
+        self._steps = [step for step in range(steps) if self._home.exists(f"{self._waiting}/step={step}")]
+        self.source = TopicFolder(records.sparkSession, f"{self._delivered}/*", records.schema)
+
+    def advance(self) -> bool:
+        """Make the next part appear in `source` all at once. False if none is left."""
+        if not self._steps:
+            return False
+        step = self._steps.pop(0)
+        self._home.rename(f"{self._waiting}/step={step}", f"{self._delivered}/{step}")
+        return True
+
+
+def _with_step(records: DataFrame, steps: int) -> DataFrame:
+    spans = records.groupBy(*PARTITION).agg(F.min("kafka_offset").alias("first"), F.max("kafka_offset").alias("last"))
+    progress = (F.col("kafka_offset") - F.col("first")) / (F.col("last") - F.col("first") + 1)
+    step = F.least(F.floor(progress * steps), F.lit(steps - 1))
+    return join_lookup(records, spans, PARTITION).select(*records.columns, step.alias("step"))

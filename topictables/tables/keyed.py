@@ -1,0 +1,73 @@
+"""Tables with one row per key, whose updates cost only as much as the batch.
+
+Rewriting a keyed table for every batch would cost as much as the table. Instead a batch is appended
+as it is, readers combine the rows of each key, and the table's periodic merge of small folders
+combines them for good. A filter on key columns reaches the Parquet scan.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
+
+from topictables.plans.ranking import first_row
+from topictables.schemas import LONG, required
+from topictables.tables.table import Batch, Table, Transform
+
+
+class MergeTable:
+    """A table whose rows of one key are combined by `fold`.
+
+    `fold` returns one row per key in the columns that it was given, and must give the same result
+    however its input is split up or ordered: sums, minima and latest values all qualify.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, fold: Transform) -> None:
+        self.stored, self._fold = Table.create(spark, path, schema), fold
+
+    def merge(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """Combine `rows` with the table in one commit. Returns the number of keys that changed."""
+        return self.stored.append(self._fold(rows), batch, fold=self._fold)
+
+    def read(self) -> DataFrame:
+        """The combined row of every key."""
+        snapshot = self.stored.current()
+        rows = self.stored.read(snapshot.snapshot_id)
+        return self._fold(rows).select(*rows.columns) if len(snapshot.folders) > 1 else rows
+
+
+class UpsertTable:
+    """A table in which a newer row replaces, or deletes, the row with the same key."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> None:
+        versioned = StructType(schema.toNullable().fields + required(_version=LONG, _deleted=BooleanType()))
+        self.stored = Table.create(spark, path, versioned)
+        self.keys, self._columns = keys, schema.names
+
+    def is_empty(self) -> bool:
+        """Whether nothing was ever written."""
+        return self.stored.row_count() == 0
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, *, delete: DataFrame | None = None) -> int:
+        """In one commit, set `rows` and remove the other keys in `delete`. Keys must be unique in each."""
+        changes = rows.withColumn("_deleted", F.lit(False))
+        if delete is not None:
+            gone = delete.select(*self.keys).withColumn("_deleted", F.lit(True))
+            changes = first_row(changes.unionByName(gone, allowMissingColumns=True), self.keys, ["_deleted"])
+        version = F.lit(self.stored.current().snapshot_id + 1).cast("long")
+        return self.stored.append(changes.withColumn("_version", version), batch, fold=self._newest)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        snapshot = self.stored.current()
+        rows = self.stored.read(snapshot.snapshot_id)
+        return self._live(self._newest(rows) if len(snapshot.folders) > 1 else rows)
+
+    def changed_by(self, batch: Batch) -> DataFrame:
+        """The rows that a writer's latest batch set."""
+        return self._live(self.stored.added_by(batch))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_row(versions, self.keys, [F.desc("_version")])
+
+    def _live(self, versions: DataFrame) -> DataFrame:
+        return versions.where("NOT _deleted").select(*self._columns)
