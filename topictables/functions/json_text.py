@@ -60,6 +60,11 @@ def is_object(fields: Column) -> Column:
     return fields.isNotNull() & fields[_UNPARSED].isNull()
 
 
+def unquoted(number: Column) -> Column:
+    """A number's text without the quotes that the parser puts around one too large for a double."""
+    return F.replace(number, F.lit('"'))
+
+
 def mark_strings(payload: Column | str) -> Column:
     """The payload with the mark at the start of every string, field names included."""
     return F.regexp_replace(payload, _STRING_LITERAL, f'"{_MARK}$1')
@@ -88,8 +93,7 @@ def typed(marked: Column, data_type: DataType) -> Column:
         case BooleanType():
             return F.when(marked == "true", True).when(marked == "false", False)
         case NumericType():
-            # The parser renders a number too large for a double as a quoted infinity.
-            return F.btrim(marked, F.lit('"')).try_cast(data_type)
+            return unquoted(marked).try_cast(data_type)
         case TimestampType():
             return parse_instant(typed(marked, StringType()))
         case ArrayType(elementType=item_type):

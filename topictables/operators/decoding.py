@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from topictables.functions.bitmaps import bit_of, bits_from, word_of
 from topictables.functions.columns import evaluated_once, first_that_applies, is_one_of
-from topictables.functions.json_text import is_object, text_fields, was_string
+from topictables.functions.json_text import is_object, text_fields, unquoted, was_string
 from topictables.functions.times import MAX_EPOCH_MILLIS, parse_instant, parse_wall_time, zone_seconds
 from topictables.plans.joins import join_lookup
 from topictables.plans.workspace import checkpointed
@@ -23,7 +23,6 @@ FATAL_REASONS = ["empty_value", "corrupt_json", "bad_quantity", "bad_price"]
 
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _QUANTITY = rf"\A{_DECIMAL}\z"
-# The parser renders a number too large for a double as a quoted infinity.
 _PRICE = rf'\A(?:{_DECIMAL}|NaN|-?Infinity|"-?Infinity")\z'
 
 
@@ -46,39 +45,38 @@ def decode_orders(records: DataFrame, mode: Mode = Mode.STRICT, extra_fields: tu
     No row is dropped, so this works on batches and streams alike. The struct `payload` keeps each
     field as the text that was sent, including any `extra_fields`.
     """
-    parsed = records.withColumn("payload", _payload(extra_fields))
-    return parsed.withColumns(_order_fields(mode)).withColumn("reason", _reason(mode))
+    parsed = records.select("*", _payload(extra_fields)).select("*", _numbers(mode))
+    return parsed.select("*", *_texts_and_time(mode), _reason(mode).alias("reason"))
 
 
 @cache
 def _payload(extra_fields: tuple[str, ...]) -> Column:
-    return evaluated_once(text_fields("record_value", [*ORDER_FIELDS, *extra_fields]))
+    return evaluated_once(text_fields("record_value", [*ORDER_FIELDS, *extra_fields])).alias("payload")
 
 
 @cache
-def _order_fields(mode: Mode) -> dict[str, Column]:
-    payload, lenient = F.col("payload"), mode is Mode.LENIENT
+def _numbers(mode: Mode) -> Column:
+    """The columns `quantity` and `price`, each null if it cannot be read, and computed only once."""
 
+    def number(name: str, pattern: str) -> Column:
+        sent = F.col("payload")[name]
+        absent = sent.isNull() if mode is Mode.LENIENT else sent.isNull() | (sent == "")
+        return F.when(absent, 0.0).when(sent.rlike(pattern), unquoted(sent).try_cast("double"))
+
+    quantity, price = number("quantity", _QUANTITY).try_cast("int"), number("price", _PRICE)
+    return F.inline(F.array(F.struct(quantity.alias("quantity"), price.alias("price"))))
+
+
+@cache
+def _texts_and_time(mode: Mode) -> tuple[Column, ...]:
     def text(name: str) -> Column:
-        if not lenient:
-            return payload[name]
-        missing = ~F.array_contains(F.json_object_keys("record_value"), name)
-        return F.coalesce(payload[name], F.when(missing, ""))
+        sent = F.col("payload")[name]
+        if mode is not Mode.LENIENT:
+            return sent
+        return F.coalesce(sent, F.when(~F.array_contains(F.json_object_keys("record_value"), name), ""))
 
-    def number(name: str, pattern: str) -> Column:
-        sent = payload[name]
-        absent = sent.isNull() if lenient else sent.isNull() | (sent == "")
-        return F.when(absent, 0.0).when(sent.rlike(pattern), F.btrim(sent, F.lit('"')).try_cast("double"))
-
-    return {
-        "order_id": text("order_id"),
-        "customer_id": text("customer_id"),
-        "product_id": text("product_id"),
-        "quantity": number("quantity", _QUANTITY).try_cast("int"),
-        "price": number("price", _PRICE),
-        "status": text("status"),
-        "event_time": parse_instant(payload["event_time"]),
-    }
+    texts = (text(name).alias(name) for name in ("order_id", "customer_id", "product_id", "status"))
+    return *texts, parse_instant(F.col("payload.event_time")).alias("event_time")
 
 
 @cache

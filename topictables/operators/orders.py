@@ -81,7 +81,7 @@ def answer_candidates(events: DataFrame, patience_seconds: int) -> DataFrame:
     placed = events.where("status = 'PLACED'")
     placings = Lookup(placed.groupBy(*TOPIC_ORDER).agg(F.min("record_ts").alias("placed_ts")))
     answers = events.where("status IN ('CONFIRMED', 'CANCELLED')").selectExpr(
-        *TOPIC_ORDER, "record_ts AS answered_ts", "lower(status) AS outcome"
+        *TOPIC_ORDER, "record_ts AS answered_ts", "if(status = 'CONFIRMED', 'confirmed', 'cancelled') AS outcome"
     )
     in_time = micros_between("placed_ts", "answered_ts").between(0, patience_seconds * MICROS)
     waiting = placings.rows.withColumn("outcome", F.lit("waiting"))

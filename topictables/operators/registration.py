@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topictables.functions.columns import evaluated_once
 from topictables.functions.json_text import is_object, mark_strings, marked_field, marked_fields, typed
-from topictables.functions.names import default_table_name
+from topictables.functions.names import default_table_name, fold_case
 from topictables.operators.registry import ROUTE
 from topictables.plans.joins import join_lookup
 from topictables.plans.ranking import first_row
@@ -60,7 +60,7 @@ def _with_new_ids(registrations: DataFrame, registry: DataFrame) -> DataFrame:
 
     Ids are hashes of the topic, so reruns agree. The rare ones that collide are drawn again.
     """
-    taken = registry.select(F.lower("table_id").alias("table_id"), F.lit(True).alias("is_taken")).distinct()
+    taken = registry.select(fold_case("table_id").alias("table_id"), F.lit(True).alias("is_taken")).distinct()
     rivals = Window.partitionBy("table_id").orderBy("attempt", "topic")
     collides = F.isnotnull("is_taken") | (F.row_number().over(rivals) > 1)
     pending = registrations.withColumn("attempt", F.lit(0))
