@@ -10,7 +10,7 @@ from random import Random
 
 from tests.plain import EPOCH, encode_avro, varint
 from tests.support import at, order_json, record
-from topictables.schemas import ORDER_STATUSES, REGISTRY_STATUSES
+from topictables.schemas import ORDER_STATUSES, REGISTRY_STATUSES, TABLE_POSITION
 
 TOPICS = ["orders", "orders", "orders", "Orders", "a.b", "a-b", ""]
 TABLES = ["orders", "orders", "Orders", "a_b", ""]
@@ -42,7 +42,8 @@ ODD_PAYLOADS = [
         order_json(event_time=sent)
         for sent in [
             *["2025-03-10T12:00:00", "2025-03-10 12:00:00.5", "2025-03-09T02:30:00", "2025-03-10T12:00:00.123456999Z"],
-            *["2025-03-10T00:10:00+05:30", "2025-03-10T23:00:00-00:45", "1969-12-31T23:59:59.9Z", "2024-02-29T00:00:00Z"],
+            *["2025-03-10T00:10:00+05:30", "2025-03-10T23:00:00-00:45", "1969-12-31T23:59:59.9Z"],
+            "2024-02-29T00:00:00Z",
             *["2025-02-29T00:00:00Z", "2025-03-10T25:00:00Z", "2025-03-10T12:00:60Z", "2025-03-10", "2025-03-10T12:00"],
             *["2025-03-10T12:00:00+0530", "2025-03-10T12:00:00.Z", "2025-03-10T12:00:00Z\n", "0000-01-01T00:00:00Z"],
             *["", "now", None, True, 0, 1741608000123, "1741608000123", 253402300799999, 253402300800000, -1, 1.5e12],
@@ -62,12 +63,13 @@ def odd_binary_payloads() -> list[bytes | None]:
     order = {"order_id": "o1", "customer_id": "", "product_id": "商品-📦", "status": "CANCELLED", "event_time": at(0)}
     whole = encode_avro(order | {"quantity": 3, "price": 9.99})
     header, empty_texts, price = whole[:5], b"\0\0\0", bytes(8)
+    long_and_early = {"order_id": "x" * 20000, "quantity": 1, "price": 1, "event_time": EPOCH - timedelta(days=9)}
     extremes = [(-(2**31), -0.0), (2**31 - 1, math.inf), (0, math.nan), (64, 5e-324), (-65, 1.7976931348623157e308)]
     return [
         *[None, b"{}", whole, whole + b"more", b"\1" + whole[1:], b"\0\0\0\1\1" + whole[5:], b"\0\0\0\0\2"],
         *(whole[:length] for length in range(len(whole))),
         *(encode_avro(order | {"quantity": quantity, "price": amount}) for quantity, amount in extremes),
-        encode_avro(order | {"order_id": "x" * 20000, "quantity": 1, "price": 1, "event_time": EPOCH - timedelta(days=9)}),
+        encode_avro(order | long_and_early),
         *(header + varint(length) + whole[6:] for length in (-1, 2**31, 2**62)),
         *(header + varint(len(text)) + text + whole[8:] for text in (b"\xff", b"\xc3", b"\xed\xa0\x80", b"\xc0\x80")),
         *(header + empty_texts + quantity + price + b"\0\0" for quantity in (varint(2**31), b"\x80" * 11, b"\x82\0")),
@@ -85,7 +87,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "avro_records": _with_repeats(random, binary),
         "order_rows": _order_rows(random, records, snapshots),
         "table_snapshots": snapshots,
-        "offset_commits": [_commit(random, number, random.choice(records)) for number in random.sample(range(999), 150)],
+        "offset_commits": [_commit(random, n, random.choice(records)) for n in random.sample(range(999), 150)],
         "table_registry": _registry(random),
         "registry_changes": _with_repeats(random, [_change(random, number) for number in range(90)]),
         "register_requests": _requests(random),
@@ -172,7 +174,7 @@ def _order_rows(random: Random, records: list[dict], snapshots: list[dict]) -> l
             order = json.loads(source["record_value"])
             order |= {"order_id": order["order_id"] or "", "event_time": None}
         place = source["kafka_partition"], source["kafka_offset"] + random.choice([0] * 8 + [1, -200])
-        position = dict(zip(["table_name", "snapshot_id", "kafka_partition", "kafka_offset"], (table, snapshot_id, *place)))
+        position = dict(zip(TABLE_POSITION, (table, *place), strict=True)) | {"snapshot_id": snapshot_id}
         rows[table, snapshot_id, place] = order | position
     return list(rows.values())
 

@@ -11,6 +11,7 @@ from topictables.schemas import ORDER_FIELDS, ORDER_STATUSES
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MILLISECOND = timedelta(milliseconds=1)
 TEXT_FIELDS = ["order_id", "customer_id", "product_id", "status"]
+NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity", re.ASCII)
 
 
 def leading_object(text: str | None) -> dict | None:
@@ -49,7 +50,7 @@ def _number(value: object, lenient: bool) -> float | None:
     if value is None or (value == "" and not lenient):
         return 0.0
     if isinstance(value, str):
-        return float(value) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity", value, re.A) else None
+        return float(value) if NUMBER.fullmatch(value) else None
     return float(value) if type(value) in (int, float) else None
 
 

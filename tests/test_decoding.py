@@ -64,7 +64,8 @@ def test_fail_fast_passes_tombstones_and_orders_without_an_id(spark):
 def test_custom_schema_reaches_into_nested_lists_and_objects(spark):
     schema = "n bigint, seen timestamp, `odd.name` string, lines array<struct<sku: string, sizes: array<int>>>"
     payloads = [
-        '{"n":9007199254740993,"seen":"2025-03-10T12:00:00Z","odd.name":"~x","lines":[{"sku":"a","sizes":[1,null]},null]}',
+        '{"n":9007199254740993,"seen":"2025-03-10T12:00:00Z","odd.name":"~x",'
+        '"lines":[{"sku":"a","sizes":[1,null]},null]}',
         '{"n":1.5,"seen":5,"odd.name":1,"lines":[{"sku":2,"sizes":["1"]}]}',
         '{"n":"1","lines":[1]}',
     ]

@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_matches_sql
-from topictables.cli import all_jobs
 from topictables.jobs import sql
+from topictables.jobs.catalog import all_jobs
 
 STATED_IN_SQL = sorted(path.stem for path in Path(sql.__file__).parent.glob("*.sql"))
 

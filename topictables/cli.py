@@ -4,45 +4,44 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from topictables.functions.names import default_table_name
-from topictables.jobs import audits, decoding, ingestion, models, monitoring, orders, registry, revenue, tables, topics
+from topictables.jobs.catalog import all_jobs
 from topictables.operators.messages import ORDERS_TOPIC, PLACED_TOPIC, REVENUE_TOPIC, SOURCE_ORDER, order_messages
+from topictables.operators.workers import MAX_RESTARTS
 from topictables.settings import DEFAULT_FLUSH, FlushPolicy, build_session
 from topictables.sources.broker import BrokerOutput, BrokerTopics
 from topictables.sources.folders import TopicFolder, TopicSource
 from topictables.sources.outputs import Output, OutputFolder
 from topictables.streaming.app import metrics_application
-from topictables.streaming.job import StreamJob
+from topictables.streaming.job import ForeignCheckpoint, StreamJob
 from topictables.streaming.materialize import AVRO, JSON, Codec, TopicMaterializer
 from topictables.streaming.progress import ProgressLog
+from topictables.streaming.supervision import run_supervised
+from topictables.tables.commits import TableNotFound
 from topictables.tables.table import Batch
 from topictables.tables.warehouse import Warehouse
+from topictables.workflows.catch_up import CatchUp
+from topictables.workflows.registry import Registry, RequestRefused
 
 BROKER_PREFIX = "kafka://"
 _PLACE = f"{BROKER_PREFIX}HOST:PORT or a folder"
 _CODECS = {"json": JSON, "avro": AVRO}
 
 
-def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The ready-to-run jobs by name."""
-    return {
-        name: function
-        for module in (ingestion, decoding, topics, registry, tables, audits, revenue, orders, monitoring, models)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command. A mistake in what it was asked for ends it with a message instead of a traceback."""
     options = _parser().parse_args(arguments)
     logging.basicConfig()
     logging.getLogger("topictables").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except (ForeignCheckpoint, RequestRefused, TableNotFound) as error:
+        raise SystemExit(f"topictables: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -54,39 +53,45 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=function)
         return added
 
-    streaming = argparse.ArgumentParser(add_help=False)
-    streaming.add_argument("--source", required=True, help=_PLACE)
+    stored, reading, streaming, showing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored.add_argument("--warehouse", required=True, help="the folder that holds the tables")
+    reading.add_argument("--source", required=True, help=_PLACE)
+    showing.add_argument("--limit", type=int, default=20, help="how many rows to show")
     streaming.add_argument("--topic", default=ORDERS_TOPIC)
     streaming.add_argument("--checkpoint", help="by default beside the job's tables")
     streaming.add_argument("--flush-rows", type=int, default=DEFAULT_FLUSH.rows)
     streaming.add_argument("--flush-seconds", type=float, default=DEFAULT_FLUSH.seconds)
     streaming.add_argument("--progress", help="a folder for a table that logs every batch")
+    streaming.add_argument("--max-restarts", type=int, default=MAX_RESTARTS)
     streaming.add_argument("--drain", action="store_true", help="stop once nothing is left to read")
 
-    materialize = command("materialize", _materialize, streaming)
-    materialize.add_argument("--warehouse", required=True)
+    materialize = command("materialize", _materialize, reading, stored, streaming)
     materialize.add_argument("--table", help="by default named after the topic")
     materialize.add_argument("--encoding", choices=_CODECS, default="json")
 
-    metrics = command("metrics", _metrics, streaming)
+    metrics = command("metrics", _metrics, reading, streaming)
     metrics.add_argument("--state", required=True, help="a folder for window totals and progress")
     metrics.add_argument("--to", required=True, help=_PLACE)
 
-    query = command("query", _query)
-    query.add_argument("table")
-    query.add_argument("--warehouse", required=True)
-    query.add_argument("--limit", type=int, default=20)
+    register = command("register", _register, stored)
+    register.add_argument("topic")
+    register.add_argument("--table", help="by default named after the topic")
 
-    publish = command("publish", _publish)
+    command("sync", _sync, reading, stored, showing)
+    command("list", _list, stored, showing).add_argument("id", nargs="?", help="show only this registration")
+    command("stop", _stop, reading, stored, showing).add_argument("id")
+    command("query", _query, stored, showing).add_argument("table")
+
+    publish = command("publish", _publish, stored)
     publish.add_argument("table")
-    publish.add_argument("--warehouse", required=True)
     publish.add_argument("--to", required=True, help=_PLACE)
     publish.add_argument("--topic", default=ORDERS_TOPIC)
     publish.add_argument("--run", type=int, default=0, help="a folder takes each run number once")
 
-    run = command("run", _run)
+    run = command("run", _run, showing)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder with the service's tables")
+    run.add_argument("--output", help="where a job that writes keeps its tables and its progress")
     run.add_argument("--save", help="a new folder for the whole result, instead of showing its first rows")
 
     command("jobs", _list_jobs)
@@ -94,10 +99,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _materialize(options: argparse.Namespace) -> None:
-    """Copy a topic into a table."""
-    spark, codec = build_session(), _CODECS[options.encoding]
-    name = options.table or spark.range(1).select(default_table_name(F.lit(options.topic))).first()[0]
-    _stream(TopicMaterializer(options.topic, name, Warehouse(spark, options.warehouse), codec), options, codec)
+    """Stream a topic into a table."""
+    warehouse, codec = _warehouse(options), _CODECS[options.encoding]
+    name = options.table or warehouse.spark.range(1).select(default_table_name(F.lit(options.topic))).first()[0]
+    _stream(TopicMaterializer(options.topic, name, warehouse, codec), options, codec)
 
 
 def _metrics(options: argparse.Namespace) -> None:
@@ -107,28 +112,57 @@ def _metrics(options: argparse.Namespace) -> None:
     _stream(metrics_application(spark, options.state, *outputs), options, JSON)
 
 
+def _register(options: argparse.Namespace) -> None:
+    """Register a topic for `sync` to copy, and print the registration's id."""
+    print(Registry(_warehouse(options)).register_topic(options.topic, options.table))
+
+
+def _sync(options: argparse.Namespace) -> None:
+    """Bring the tables of all active registrations up to date."""
+    Registry(_warehouse(options)).sync(_catch_up(options)).show(options.limit, truncate=False)
+
+
+def _list(options: argparse.Namespace) -> None:
+    """Show the registrations, newest first."""
+    registry = Registry(_warehouse(options))
+    found = registry.by_id(options.id) if options.id else registry.listing().orderBy("list_position")
+    found.show(options.limit, truncate=False)
+
+
+def _stop(options: argparse.Namespace) -> None:
+    """Write what a registration has pending, and keep it as stopped."""
+    registry = Registry(_warehouse(options))
+    registry.request_stop(options.id)
+    registry.finish_stops(_catch_up(options)).show(options.limit, truncate=False)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Show a table's row count and some of its rows."""
-    count, rows = Warehouse(build_session(), options.warehouse).scan(options.table, options.limit)
+    count, rows = _warehouse(options).scan(options.table, options.limit)
     print(f"{options.table}: {count:,} rows")
     rows.show(options.limit, truncate=False)
 
 
 def _publish(options: argparse.Namespace) -> None:
     """Publish a table's orders as JSON, keyed by customer."""
-    spark = build_session()
-    _, rows = Warehouse(spark, options.warehouse).scan(options.table)
-    messages, batch = order_messages(rows, F.lit(options.topic), "customer_id"), Batch(options.table, options.run)
-    print(f"published {_output(spark, options.to, options.topic).publish(messages, SOURCE_ORDER, batch):,} orders")
+    _, rows = _warehouse(options).scan(options.table)
+    messages = order_messages(rows, F.lit(options.topic), "customer_id")
+    output = _output(rows.sparkSession, options.to, options.topic)
+    print(f"published {output.publish(messages, SOURCE_ORDER, Batch(options.table, options.run)):,} orders")
 
 
 def _run(options: argparse.Namespace) -> None:
     """Run one of the ready-made jobs."""
-    result = all_jobs()[options.job](build_session(), options.data)
+    job = all_jobs()[options.job]
+    if options.output:
+        if "output" not in inspect.signature(job).parameters:
+            raise SystemExit(f"topictables: {options.job} keeps no tables; use --save for its result")
+        job = partial(job, output=options.output)
+    result = job(build_session(), options.data)
     if options.save:
         result.write.parquet(options.save)
     else:
-        result.show()
+        result.show(options.limit)
 
 
 def _list_jobs(_options: argparse.Namespace) -> None:
@@ -138,14 +172,24 @@ def _list_jobs(_options: argparse.Namespace) -> None:
 
 
 def _stream(job: StreamJob, options: argparse.Namespace, codec: Codec) -> None:
-    query = job.start(
+    start = partial(
+        job.start,
         _source(job.spark, options.source, codec).subscribe(options.topic),
         options.checkpoint,
         flush=FlushPolicy(options.flush_rows, options.flush_seconds),
         progress=ProgressLog(job.spark, options.progress) if options.progress else None,
         until_drained=options.drain,
     )
-    query.awaitTermination()
+    run_supervised(start, options.max_restarts)
+
+
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), options.warehouse)
+
+
+def _catch_up(options: argparse.Namespace) -> CatchUp:
+    warehouse = _warehouse(options)
+    return CatchUp(warehouse, _source(warehouse.spark, options.source, JSON).read())
 
 
 def _source(spark: SparkSession, place: str, codec: Codec) -> TopicSource:

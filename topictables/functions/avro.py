@@ -1,126 +1,73 @@
-"""Avro's binary encoding of flat records, as Spark expressions.
+"""Flat Avro records as columns.
 
-Spark's own `from_avro` needs an extra package and accepts broken UTF-8. These expressions run in
-the JVM, need nothing installed and give null wherever a value is cut short or invalid.
+Spark's own `from_avro` needs an extra package and accepts broken UTF-8. These functions need nothing
+installed and give null wherever a value is cut short or invalid.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from topictables.functions.avro_wire import read_records, write_records
 from topictables.functions.columns import bind
 from topictables.functions.times import MAX_EPOCH_MILLIS, MIN_EPOCH_MILLIS
 
-# In hex: bytes with the high bit set, then one without. The last possible byte of an int has four
-# bits left to give, and that of a long one.
-_INT_VARINT = r"\A(?:(?:[89A-F].){0,3}[0-7].|(?:[89A-F].){4}0.)"
-_LONG_VARINT = r"\A(?:(?:[89A-F].){0,8}[0-7].|(?:[89A-F].){9}0[01])"
+
+def _unchanged(value: Column) -> Column:
+    return value
 
 
 @dataclass(frozen=True)
 class AvroType:
-    """How values of one type are written and read.
-
-    `write(value)` gives bytes, or null if the type cannot hold the value. `read(data, start)` gives
-    a struct of the `value` at the 1-based byte `start` and the `next` position; `value` is null if
-    the bytes are not valid.
-    """
-
-    write: Callable[[Column], Column]
-    read: Callable[[Column, Column], Column]
-
-
-def _token(value: Column, following: Column) -> Column:
-    return F.struct(value.alias("value"), following.alias("next"))
-
-
-def _write_long(value: Column) -> Column:
-    def groups_of_seven(zigzag: Column) -> Column:
-        parts = []
-        for shift in range(0, 64, 7):
-            rest = F.shiftrightunsigned(zigzag, shift)
-            byte = F.when(rest.between(0, 127), rest).otherwise(rest.bitwiseAND(127) + 128)
-            digits = F.lpad(F.hex(byte), 2, "0")
-            parts.append(F.when(rest != 0, digits) if shift else digits)
-        return F.unhex(F.concat_ws("", *parts))
-
-    value = value.cast("long")
-    zigzag = F.shiftleft(value, 1).bitwiseXOR(F.shiftright(value, 63))
-    return F.when(value.isNotNull(), bind(zigzag, groups_of_seven))
+    """A field's type on the wire, and the way there and back. Either way gives null for an invalid value."""
 
+    wire_type: str
+    to_wire: Callable[[Column], Column] = _unchanged
+    from_wire: Callable[[Column], Column] = _unchanged
 
-def _read_varint(data: Column, start: Column, pattern: str) -> Column:
-    def read(digits: Column) -> Column:
-        size = F.shiftright(F.length(digits), 1)
-        zigzag = F.aggregate(
-            F.sequence(size, F.lit(1)),
-            F.lit(0).cast("long"),
-            lambda high, place: F.shiftleft(high, 7).bitwiseOR(
-                F.conv(F.substring(digits, place * 2 - 1, 2), 16, 10).cast("long").bitwiseAND(127)
-            ),
-            lambda bits: F.shiftrightunsigned(bits, 1).bitwiseXOR(-bits.bitwiseAND(1)),
-        )
-        return F.when(size > 0, _token(zigzag, start + size))
 
-    return bind(F.regexp_extract(F.hex(F.substring(data, start, 10)), pattern, 0), read)
+INT = AvroType("int")
+DOUBLE = AvroType("double")
+STRING = AvroType("binary", from_wire=lambda data: F.try_validate_utf8(data.cast("string")))
+TIMESTAMP_MILLIS = AvroType(
+    "bigint",
+    to_wire=F.unix_millis,
+    from_wire=lambda millis: F.timestamp_millis(F.when(millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), millis)),
+)
 
 
-def _reading_number(pattern: str, convert: Callable[[Column], Column]) -> Callable[[Column, Column], Column]:
-    return lambda data, start: bind(
-        _read_varint(data, start, pattern), lambda number: _token(convert(number["value"]), number["next"])
+def enum(symbols: list[str]) -> AvroType:
+    """A type whose values are stored as their place in `symbols`."""
+    return AvroType(
+        "int",
+        to_wire=lambda symbol: F.nullifzero(F.array_position(F.lit(symbols), symbol)) - 1,
+        from_wire=lambda index: F.get(F.lit(symbols), index),
     )
 
 
-def _write_string(value: Column) -> Column:
-    return F.concat(_write_long(F.octet_length(value)), value.cast("binary"))
-
-
-def _read_string(data: Column, start: Column) -> Column:
-    def read(prefix: Column) -> Column:
-        size, first = prefix["value"].try_cast("int"), prefix["next"]
-        text = F.try_validate_utf8(F.substring(data, first, size).cast("string"))
-        return F.when(size.between(0, F.octet_length(data) - first + 1), _token(text, first + size))
+def from_avro(data: Column, record: dict[str, AvroType]) -> Column:
+    """A struct of the `record`'s fields, of which at least one is null if the bytes are not valid."""
+    wire_types = {name: field.wire_type for name, field in record.items()}
 
-    return bind(_read_varint(data, start, _LONG_VARINT), read)
+    @F.arrow_udf(", ".join(f"`{name}` {wire_type}" for name, wire_type in wire_types.items()))
+    def read(values: pa.Array) -> pa.Array:
+        return read_records(values, wire_types)
 
+    def converted(sent: Column) -> Column:
+        return F.struct(*(field.from_wire(sent[name]).alias(name) for name, field in record.items()))
 
-def _swap_byte_order(digits: Column) -> Column:
-    return F.regexp_replace(digits, "(..)" * 8, "$8$7$6$5$4$3$2$1")
+    return bind(read(data), converted)
 
 
-def _java_double(method: str, argument: Column) -> Column:
-    """Spark SQL has no function for the bits of a double, but it can call Java's."""
-    return F.reflect(F.lit("java.lang.Double"), F.lit(method), argument)
+def to_avro(record: dict[str, AvroType]) -> Column:
+    """The columns that `record` names, in their shortest encoding; null if one is null or does not fit."""
 
+    @F.arrow_udf("binary")
+    def write(records: pa.Array) -> pa.Array:
+        return write_records(records)
 
-def _write_double(value: Column) -> Column:
-    bits = _java_double("doubleToLongBits", value).cast("long")
-    return F.when(value.isNotNull(), F.unhex(_swap_byte_order(F.lpad(F.hex(bits), 16, "0"))))
-
-
-def _read_double(data: Column, start: Column) -> Column:
-    bits = F.conv(_swap_byte_order(F.hex(F.substring(data, start, 8))), 16, -10).cast("long")
-    value = _java_double("longBitsToDouble", bits).cast("double")
-    return F.when(start + 7 <= F.octet_length(data), _token(value, start + 8))
-
-
-def _millis_to_time(millis: Column) -> Column:
-    return F.timestamp_millis(F.when(millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), millis))
-
-
-STRING = AvroType(_write_string, _read_string)
-DOUBLE = AvroType(_write_double, _read_double)
-INT = AvroType(_write_long, _reading_number(_INT_VARINT, lambda number: number.cast("int")))
-TIMESTAMP_MILLIS = AvroType(
-    lambda time: _write_long(F.unix_millis(time)), _reading_number(_LONG_VARINT, _millis_to_time)
-)
-
-
-def enum(symbols: list[str]) -> AvroType:
-    """A type whose values are stored as their place in `symbols`."""
-    return AvroType(
-        lambda symbol: _write_long(F.nullifzero(F.array_position(F.lit(symbols), symbol)) - 1),
-        _reading_number(_INT_VARINT, lambda index: F.get(F.lit(symbols), index.cast("int"))),
-    )
+    fields = (field.to_wire(F.col(name)).cast(field.wire_type).alias(name) for name, field in record.items())
+    return write(F.struct(*fields))

@@ -24,18 +24,23 @@ from topictables.tables.warehouse import Warehouse
 from topictables.workflows.catch_up import CatchUp
 from topictables.workflows.registry import Registry
 
+_DRAIN_REPORT = ["table_id", "table_name", "n_drained", "n_rejected", "status", "error_text", "records_written"]
+
 
 def materialize_orders_topic(
     spark: SparkSession,
     data_dir: str,
+    output: str | None = None,
     topic: str = ORDERS_TOPIC,
     table_name: str = "orders",
-    warehouse: str | None = None,
     checkpoint: str | None = None,
     flush: FlushPolicy = DEFAULT_FLUSH,
 ) -> DataFrame:
-    """Stream one topic into an append-only table, one atomic snapshot per batch; returns the table."""
-    job = TopicMaterializer(topic, table_name, Warehouse(spark, output_folder(spark, warehouse)))
+    """Stream one topic into an append-only table, one atomic snapshot per batch; returns the table.
+
+    `output` is the warehouse that holds the table, and by default the `checkpoint` too.
+    """
+    job = TopicMaterializer(topic, table_name, Warehouse(spark, output_folder(spark, output)))
     job.start(topic_source(spark, data_dir), checkpoint, flush=flush, until_drained=True).awaitTermination()
     return job.table.read()
 
@@ -56,24 +61,21 @@ def materialize_avro_topics(spark: SparkSession, data_dir: str, output: str | No
 
 def materialize_from_saved_offsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Resume every active registration at its saved offsets, decoding leniently; returns the new rows."""
-    catch_up = CatchUp(spark, output_folder(spark, output), Mode.LENIENT)
-    batch = catch_up.run(
-        active(read_table(spark, data_dir, "table_registry")),
-        read_table(spark, data_dir, "offset_commits"),
-        topic_source(spark, data_dir).read(),
-    )
+    catch_up = _catch_up(Warehouse(spark, output_folder(spark, output)), data_dir, Mode.LENIENT)
+    batch = catch_up.run(active(read_table(spark, data_dir, "table_registry")))
     return catch_up.appended_by(batch).select("table_id", *TABLE_POSITION, *ORDER_FIELDS)
 
 
+def sync_registered_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write what active registrations have pending, and bring their status and counter in the registry up to date."""
+    warehouse = Warehouse(spark, output_folder(spark, output))
+    return _registry(warehouse, data_dir).sync(_catch_up(warehouse, data_dir)).select(*_DRAIN_REPORT)
+
+
 def stop_and_drain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write what stopping registrations have pending, save their offsets and keep them as stopped."""
-    folder = output_folder(spark, output)
-    stopped = Registry(spark, folder, table_path(data_dir, "table_registry")).finish_stops(
-        CatchUp(spark, folder),
-        read_table(spark, data_dir, "offset_commits"),
-        read_table(spark, data_dir, "topic_records"),
-    )
-    return stopped.select("table_id", "table_name", "n_drained", "n_rejected", "status", "error_text", "records_written")
+    warehouse = Warehouse(spark, output_folder(spark, output))
+    return _registry(warehouse, data_dir).finish_stops(_catch_up(warehouse, data_dir)).select(*_DRAIN_REPORT)
 
 
 def dedupe_records_stream(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
@@ -115,9 +117,19 @@ def broker_to_catalog_ingest(
     source = BrokerTopics(spark, servers) if servers else topic_source(spark, data_dir)
     placed = BrokerOutput(servers) if servers else OutputFolder(spark, f"{folder}/topics")
     own_table = f"ingest_{hashlib.sha256(folder.encode()).hexdigest()[:12]}.orders"
-    orders = CatalogTable(spark, table or own_table, MULTI_TOPIC_ORDERS, provider, None if table else f"{folder}/catalog")
+    location = None if table else f"{folder}/catalog"
+    orders = CatalogTable(spark, table or own_table, MULTI_TOPIC_ORDERS, provider, location)
     ingest = Materializer(spark, f"{folder}/ingest", orders)
     branches = {"ingest": ingest, "publish": PlacedForwarder(spark, f"{folder}/publish", placed)}
     application = Application(spark, folder, branches).drain(source.subscribe(topic))
     counts = count_each(PARTITION, n_stored=orders.read(), n_rejected=ingest.quarantine.read())
     return application.ledger.positions().join(counts, PARTITION)
+
+
+def _registry(warehouse: Warehouse, data_dir: str) -> Registry:
+    return Registry(warehouse, table_path(data_dir, "table_registry"))
+
+
+def _catch_up(warehouse: Warehouse, data_dir: str, mode: Mode = Mode.STRICT) -> CatchUp:
+    records = topic_source(warehouse.spark, data_dir).read()
+    return CatchUp(warehouse, records, read_table(warehouse.spark, data_dir, "offset_commits"), mode)

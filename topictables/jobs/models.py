@@ -50,8 +50,9 @@ def cancellation_risk(
 
 def flush_time_model(spark: SparkSession, data_dir: str, slow_factor: float = 3.0) -> DataFrame:
     """Fit flush time to batch size, and flag the flushes that were slow for their size."""
-    flushes = timed_flushes(read_table(spark, data_dir, "table_snapshots"))
-    return FlushTimeModel.fit(flushes).judge(flushes.select("snapshot_id", "added_records", "flush_seconds"), slow_factor)
+    snapshots = read_table(spark, data_dir, "table_snapshots")
+    flushes = timed_flushes(snapshots).select("snapshot_id", "added_records", "flush_seconds")
+    return FlushTimeModel.fit(flushes).judge(flushes, slow_factor)
 
 
 def revenue_anomaly_model(

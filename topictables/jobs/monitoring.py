@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topictables.operators import metrics, workers
+from topictables.operators import exposition, metrics, workers
 from topictables.operators.decoding import accepted, decode_orders
 from topictables.operators.replays import first_copies
 from topictables.operators.snapshots import with_commit_time
@@ -23,6 +23,12 @@ def worker_error_episodes(spark: SparkSession, data_dir: str, max_restarts: int
     return workers.error_episodes(read_table(spark, data_dir, "worker_reports"), max_restarts)
 
 
+def supervise_workers(spark: SparkSession, data_dir: str, max_restarts: int = workers.MAX_RESTARTS) -> DataFrame:
+    """Which live workers to restart, give up or remove, given how often each has already been restarted."""
+    reports = read_table(spark, data_dir, "worker_reports")
+    return workers.supervision(read_table(spark, data_dir, "live_workers"), reports, max_restarts)
+
+
 def active_workers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of reporting, active and failed workers in every minute."""
     return workers.activity(read_table(spark, data_dir, "worker_reports"))
@@ -38,10 +44,16 @@ def commit_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.latency_histogram(read_table(spark, data_dir, "table_snapshots"))
 
 
+def export_service_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write rows written, flush times and active workers as Prometheus samples, for an exporter to serve."""
+    snapshots, live = read_table(spark, data_dir, "table_snapshots"), read_table(spark, data_dir, "live_workers")
+    return save(exposition.samples(snapshots, live), f"{output_folder(spark, output)}/samples").drop("line")
+
+
 def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long events took to become visible in each table, as exact percentiles per day."""
-    committed = with_commit_time(read_table(spark, data_dir, "order_rows"), read_table(spark, data_dir, "table_snapshots"))
-    return metrics.freshness(first_copies(committed))
+    rows, snapshots = read_table(spark, data_dir, "order_rows"), read_table(spark, data_dir, "table_snapshots")
+    return metrics.freshness(first_copies(with_commit_time(rows, snapshots)))
 
 
 def approx_send_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

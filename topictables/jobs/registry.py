@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topictables.operators import registry
 from topictables.plans.workspace import output_folder
 from topictables.sources.datasets import read_table, table_path
+from topictables.tables.warehouse import Warehouse
 from topictables.workflows.registry import Registry
 
 
@@ -47,4 +48,4 @@ def table_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_registry(spark: SparkSession, data_dir: str, output: str | None) -> Registry:
-    return Registry(spark, output_folder(spark, output), table_path(data_dir, "table_registry"))
+    return Registry(Warehouse(spark, output_folder(spark, output)), table_path(data_dir, "table_registry"))

@@ -36,7 +36,9 @@ def late_records(spark: SparkSession, data_dir: str, grace_seconds: int = 0) ->
     return late.select(*POSITION, "product_id", "price", "record_ts", "window_start", "stream_time", "late_by_us")
 
 
-def grace_period_losses(spark: SparkSession, data_dir: str, graces: Sequence[int] = (0, 10, 60, 300, 3600)) -> DataFrame:
+def grace_period_losses(
+    spark: SparkSession, data_dir: str, graces: Sequence[int] = (0, 10, 60, 300, 3600)
+) -> DataFrame:
     """The records and revenue that each candidate grace period would lose, for choosing one."""
     return revenue.grace_losses(_sales(spark, data_dir), graces)
 

@@ -20,6 +20,7 @@ _SHARED_VIEWS = [
     "sales",
     "timed_sales",
     "saved_positions",
+    "pending_records",
     "first_copies",
     "committed_rows",
     "ancestry",

@@ -3,5 +3,6 @@ SELECT table_name,
            AS row_no,
        total_records, committed_rows.* EXCLUDE (table_name, committed_at)
 FROM committed_rows
-JOIN (SELECT table_name, sum(added_records)::BIGINT AS total_records FROM table_snapshots GROUP BY ALL) USING (table_name)
+JOIN (SELECT table_name, sum(added_records)::BIGINT AS total_records FROM table_snapshots GROUP BY ALL)
+    USING (table_name)
 QUALIFY row_no <= 20

@@ -1,4 +1,5 @@
-SELECT table_id, coalesce(stored.topic, live.topic) AS topic, coalesce(stored.table_name, live.table_name) AS table_name,
+SELECT table_id, coalesce(stored.topic, live.topic) AS topic,
+       coalesce(stored.table_name, live.table_name) AS table_name,
        stored.status AS stored_status, live.status AS live_status,
        CASE WHEN stored.table_id IS NULL THEN 'stop'
             WHEN live.table_id IS NULL AND stored.status IN ('starting', 'running') THEN 'restart'

@@ -5,6 +5,7 @@ SELECT * EXCLUDE (braces),
             THEN braces END AS body
 FROM (SELECT DISTINCT *,
              regexp_extract(record_value,
-                            '^[ \t\r\n]*(' || repeat('\{(?:"(?:[^"\\]|\\.)*"|[^{}"]|', 8) || ' ' || repeat(')*\}', 8) || ')',
+                            '^[ \t\r\n]*(' || repeat('\{(?:"(?:[^"\\]|\\.)*"|[^{}"]|', 8)
+                            || ' ' || repeat(')*\}', 8) || ')',
                             1) AS braces
       FROM topic_records)

@@ -1,10 +1,5 @@
-WITH pending AS (
-    SELECT table_id, reason IS NULL AS stored
-    FROM table_registry JOIN decoded_records USING (topic)
-    LEFT JOIN saved_positions USING (table_id, topic, kafka_partition)
-    WHERE kafka_offset >= coalesce(saved_offset, 0))
 SELECT table_id, table_name, count(*) FILTER (stored) AS n_drained, count(*) FILTER (NOT stored) AS n_rejected,
        'stopped' AS status, NULL::VARCHAR AS error_text, any_value(records_written) + n_drained AS records_written
-FROM table_registry LEFT JOIN pending USING (table_id)
+FROM table_registry LEFT JOIN pending_records USING (table_id)
 WHERE table_registry.status = 'stopping'
 GROUP BY table_id, table_name

@@ -1,0 +1,9 @@
+WITH polls AS (
+    SELECT table_id, status, lag(status) OVER (PARTITION BY table_id ORDER BY polled_at) AS status_before
+    FROM (SELECT DISTINCT * FROM worker_reports)),
+recoveries AS (
+    SELECT table_id, count(*) AS n FROM polls WHERE status_before = 'error' AND status <> 'error' GROUP BY table_id)
+SELECT table_id, topic, table_name, status, error_text, coalesce(n, 0) AS restarts_used,
+       CASE WHEN status = 'stopped' THEN 'remove' WHEN status <> 'error' THEN 'none'
+            WHEN restarts_used < 5 THEN 'restart' ELSE 'give_up' END AS action
+FROM live_workers LEFT JOIN recoveries USING (table_id)

@@ -50,6 +50,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def offset_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commits that moved a saved position backwards, which is where replayed rows come from."""
+    return offsets.rewinds(read_table(spark, data_dir, "offset_commits"))
+
+
 def flush_batches(spark: SparkSession, data_dir: str, policy: FlushPolicy = DEFAULT_FLUSH) -> DataFrame:
     """The repeatable offset ranges into which a flush policy cuts each partition's backlog."""
     return flushes.cut_batches(read_table(spark, data_dir, "topic_records"), policy)

@@ -1,7 +1,5 @@
 """Orders in Avro's binary encoding, framed by a zero byte and a four-byte schema id."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,32 +24,17 @@ ORDER_RECORD = {
 
 def decode_binary_orders(records: DataFrame) -> DataFrame:
     """Add the seven order fields and `reason`. An unreadable record has a reason and no fields."""
-    decoded = records
-    for name, token in _tokens().items():
-        decoded = decoded.withColumn(name, token)
-    fields = [f"if(reason IS NULL, {name}.value, NULL) AS {name}" for name in ORDER_RECORD]
-    return decoded.withColumn("reason", _reason()).selectExpr(*records.columns, *fields, "reason")
-
-
-@cache
-def _tokens() -> dict[str, Column]:
-    """Each field is read where the one before it ended. Behind a wrong header nothing is read."""
-    data, tokens = F.col("record_value"), {}
-    start = F.when(F.substring(data, 1, len(HEADER)) == F.lit(HEADER), len(HEADER) + 1)
-    for name, avro_type in ORDER_RECORD.items():
-        tokens[name], start = evaluated_once(avro_type.read(data, start)), F.col(name)["next"]
-    return tokens
-
-
-@cache
-def _reason() -> Column:
     data = F.col("record_value")
-    return first_that_applies(
+    reason = first_that_applies(
         null_value=data.isNull(),
         bad_header=(F.octet_length(data) < len(HEADER)) | (F.substring(data, 1, 1) != F.lit(HEADER[:1])),
         unknown_schema=F.substring(data, 1, len(HEADER)) != F.lit(HEADER),
-        bad_body=F.expr(" OR ".join(f"{name}.value IS NULL" for name in ORDER_RECORD)),
+        bad_body=F.expr(" OR ".join(f"body.{name} IS NULL" for name in ORDER_RECORD)),
     )
+    body = avro.from_avro(F.substr(data, F.lit(len(HEADER) + 1)), ORDER_RECORD)
+    fields = [f"if(reason IS NULL, body.{name}, NULL) AS {name}" for name in ORDER_RECORD]
+    decoded = records.withColumn("body", evaluated_once(body)).withColumn("reason", reason)
+    return decoded.selectExpr(*records.columns, *fields, "reason")
 
 
 def misfit_reason() -> Column:
@@ -60,7 +43,6 @@ def misfit_reason() -> Column:
     return first_that_applies(**nulls, unknown_status=~is_one_of("status", ORDER_STATUSES))
 
 
-@cache
 def binary_order() -> Column:
     """The framed bytes of the order in the row; null if it does not fit."""
-    return F.concat(F.lit(HEADER), *(avro_type.write(F.col(name)) for name, avro_type in ORDER_RECORD.items()))
+    return F.concat(F.lit(HEADER), avro.to_avro(ORDER_RECORD))

@@ -106,15 +106,25 @@ def readable(decoded: DataFrame) -> DataFrame:
     return decoded.where("coalesce(reason, 'null_order_id') = 'null_order_id'")
 
 
-def rejected(decoded: DataFrame, *columns: str) -> DataFrame:
-    """Each rejected record once, unchanged, with its `reason` and any further `columns`."""
-    return decoded.where("reason IS NOT NULL").select(*RECORDS.names, "reason", *columns).distinct()
+def rejected(decoded: DataFrame) -> DataFrame:
+    """Each rejected record once, unchanged, with its `reason`."""
+    return decoded.where(is_rejected()).select(*RECORDS.names, "reason").distinct()
 
 
-def triaged(decoded: DataFrame) -> DataFrame:
-    """Decoded records cut down to what `accepted` and `rejected` need, small enough to cache."""
-    evidence = F.when(F.col("reason").isNotNull(), F.col("record_value"))
-    return decoded.drop("payload").withColumn("record_value", evidence)
+def is_rejected() -> Column:
+    """Whether the decoder refused the record."""
+    return F.isnotnull("reason")
+
+
+def triaged(decoded: DataFrame, *columns: Column | str) -> DataFrame:
+    """`accepted` and `rejected` in one: each record once, keeping its payload only if it was refused."""
+    evidence = [F.when(is_rejected(), F.col(name)).alias(name) for name in RECORDS.names if name not in POSITION]
+    return decoded.select(*POSITION, *columns, *ORDER_FIELDS, *evidence, "reason").distinct()
+
+
+def without_payloads(decoded: DataFrame) -> DataFrame:
+    """Decoded records without the payloads that were accepted, which makes them small enough to cache."""
+    return decoded.drop("payload").withColumn("record_value", F.when(is_rejected(), F.col("record_value")))
 
 
 def event_time_forms(records: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ that many places. Each chunk works out where it would be left for every one of t
 composed by doubling, and then all chunks are cut at once from their true entries.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,11 +22,6 @@ from topictables.settings import DEFAULT_FLUSH, FlushPolicy, block_rows
 ship_with_tasks(__name__)
 
 _CHUNK = [*PARTITION, "chunk"]
-_ROUTES = "topic string, kafka_partition int, chunk bigint, routes array<struct<entry: bigint, batches: bigint>>"
-_BATCHES = (
-    "topic string, kafka_partition int, batch_no bigint, first_offset bigint, next_offset bigint, "
-    "n_records int, closed_by string"
-)
 
 
 def cut_batches(records: DataFrame, policy: FlushPolicy = DEFAULT_FLUSH) -> DataFrame:
@@ -32,24 +29,36 @@ def cut_batches(records: DataFrame, policy: FlushPolicy = DEFAULT_FLUSH) -> Data
 
     Time is the highest stamp seen so far in the partition, so the cut is the same on every run.
     """
-    most, patience = policy.rows, policy.millis * 1000
-    size = max(block_rows(records.sparkSession), most)
-    chunks, measured = checkpointed_with(_chunks(records, size, most), last=F.max("chunk"))
+    rule = _ChunkRule(max(block_rows(records.sparkSession), policy.rows), policy.rows, policy.millis * 1000)
+
+    @F.arrow_udf("array<struct<entry: bigint, batches: bigint>>")
+    def routes_through(clocks: pa.Array) -> pa.Array:
+        return _lists([rule.routes(chunk.values.to_numpy()) for chunk in clocks])
+
+    @F.arrow_udf("array<struct<start: int, stop: int>>")
+    def spans_in(clocks: pa.Array, entries: pa.Array) -> pa.Array:
+        entered = zip(clocks, entries.to_pylist(), strict=True)
+        return _lists([rule.spans(chunk.values.to_numpy(), entry) for chunk, entry in entered])
+
+    chunks, measured = checkpointed_with(_chunks(records, rule.size, policy.rows), last=F.max("chunk"))
     if measured["last"]:
-        continued = chunks.where(F.col("place") == size).select(*_CHUNK)
-        routes = (
-            chunks.join(continued, _CHUNK, "left_semi")
-            .groupBy(*_CHUNK)
-            .applyInArrow(lambda chunk: _routes_through(chunk, size, most, patience), _ROUTES)
-        )
+        routes = chunks.where(F.size("clocks") > rule.size).select(*_CHUNK, routes_through("clocks").alias("routes"))
         chunks = chunks.join(_entries(routes, measured["last"]), _CHUNK, "left").fillna(0, ["entry", "batches"])
     else:
-        chunks = chunks.withColumns({"entry": F.lit(0), "batches": F.lit(0)})
-    return chunks.groupBy(*_CHUNK).applyInArrow(lambda chunk: _cut(chunk, size, most, patience), _BATCHES)
+        chunks = chunks.withColumns({"entry": F.lit(0), "batches": F.lit(0).cast("long")})
+    return chunks.select("*", F.posexplode(spans_in("clocks", "entry")).alias("place", "span")).selectExpr(
+        *PARTITION,
+        "batches + place + 1 AS batch_no",
+        "offsets[span.start] AS first_offset",
+        "offsets[span.stop - 1] + 1 AS next_offset",
+        "span.stop - span.start AS n_records",
+        f"""CASE WHEN span.stop - span.start = {policy.rows} THEN 'size'
+                 WHEN span.stop = size(offsets) THEN 'drain' ELSE 'time' END AS closed_by""",
+    )
 
 
 def _chunks(records: DataFrame, size: int, overlap: int) -> DataFrame:
-    """Records by `chunk` and `place`; a chunk also sees the first `overlap` records of the next."""
+    """The `offsets` and `clocks` of every `size` records, followed by the first `overlap` of the next chunk."""
     clocked = scan_by_offset(
         records.select(*POSITION, "record_ts").distinct(),
         PARTITION,
@@ -58,8 +67,13 @@ def _chunks(records: DataFrame, size: int, overlap: int) -> DataFrame:
         number=row_number(),
     )
     seen_by = F.expr(f"sequence(greatest(number - 1 - {overlap}, 0) DIV {size}, (number - 1) DIV {size})")
-    return clocked.withColumn("chunk", F.explode(seen_by)).selectExpr(
-        *_CHUNK, f"number - 1 - chunk * {size} AS place", "kafka_offset", "clock"
+    return (
+        clocked.withColumn("chunk", F.explode(seen_by))
+        .groupBy(*_CHUNK)
+        .agg(
+            F.sort_array(F.collect_list("kafka_offset")).alias("offsets"),
+            F.sort_array(F.collect_list("clock")).alias("clocks"),
+        )
     )
 
 
@@ -80,38 +94,35 @@ def _entries(routes: DataFrame, last_chunk: int) -> DataFrame:
     )
 
 
-def _batch_ends(chunk: pa.Table, most: int, patience: int) -> np.ndarray:
-    """For each place, where a batch that opened there would end."""
-    clocks = np.sort(chunk["clock"].to_numpy())
-    return np.minimum(np.searchsorted(clocks, clocks + patience), np.arange(len(clocks)) + most)
-
-
-def _routes_through(chunk: pa.Table, size: int, most: int, patience: int) -> pa.Table:
-    """For each possible entry: the entry into the next chunk and the batches opened on the way."""
-    places = np.arange(len(chunk))
-    reached = np.where(places < size, _batch_ends(chunk, most, patience), places)
-    opened = (places < size).astype(np.int64)
-    while reached[:most].min() < size:
-        reached, opened = reached[reached], opened + opened[reached]
-    ways = pa.StructArray.from_arrays([reached[:most] - size, opened[:most]], ["entry", "batches"])
-    return chunk.select(_CHUNK).slice(0, 1).append_column("routes", pa.ListArray.from_arrays([0, most], ways))
-
-
-def _cut(chunk: pa.Table, size: int, most: int, patience: int) -> pa.Table:
-    """The batches that open in one chunk."""
-    ends, offsets = _batch_ends(chunk, most, patience).tolist(), np.sort(chunk["kafka_offset"].to_numpy())
-    bounds, own_rows = [chunk["entry"][0].as_py()], min(size, len(chunk))
-    while bounds[-1] < own_rows:
-        bounds.append(ends[bounds[-1]])
-    starts, stops = np.array(bounds[:-1], np.int64), np.array(bounds[1:], np.int64)
-    closed_by = np.select([stops - starts == most, stops == len(chunk)], ["size", "drain"], "time")
-    return pa.table(
-        {name: chunk[name].slice(0, len(starts)) for name in PARTITION}
-        | {
-            "batch_no": np.arange(len(starts)) + chunk["batches"][0].as_py() + 1,
-            "first_offset": offsets[starts],
-            "next_offset": offsets[stops - 1] + 1,
-            "n_records": (stops - starts).astype(np.int32),
-            "closed_by": pa.array(closed_by, pa.string()),
-        }
-    )
+@dataclass(frozen=True)
+class _ChunkRule:
+    """The flush rule inside one chunk, whose own records are the first `size` of its clocks."""
+
+    size: int
+    most_rows: int
+    patience_us: int
+
+    def routes(self, clocks: np.ndarray) -> pa.StructArray:
+        """For each possible entry: the entry into the next chunk and the batches opened on the way."""
+        places, entries = np.arange(len(clocks)), slice(self.most_rows)
+        reached = np.where(places < self.size, self._stops(clocks), places)
+        opened = (places < self.size).astype(np.int64)
+        while reached[entries].min() < self.size:
+            reached, opened = reached[reached], opened + opened[reached]
+        return pa.StructArray.from_arrays([reached[entries] - self.size, opened[entries]], ["entry", "batches"])
+
+    def spans(self, clocks: np.ndarray, entry: int) -> pa.StructArray:
+        """The places at which the batches that open in the chunk start and stop."""
+        stops, bounds = self._stops(clocks).tolist(), [entry]
+        while bounds[-1] < min(self.size, len(clocks)):
+            bounds.append(stops[bounds[-1]])
+        places = pa.array(bounds, pa.int32())
+        return pa.StructArray.from_arrays([places[:-1], places[1:]], ["start", "stop"])
+
+    def _stops(self, clocks: np.ndarray) -> np.ndarray:
+        """For each place, where a batch that opened there would stop."""
+        return np.minimum(np.searchsorted(clocks, clocks + self.patience_us), np.arange(len(clocks)) + self.most_rows)
+
+
+def _lists(parts: list[pa.Array]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)]), pa.concat_arrays(parts))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topictables.functions.times import micros_between
 from topictables.plans.joins import join_lookup
+from topictables.plans.ranking import first_row
 from topictables.plans.scans import row_number, scan_sorted
 from topictables.plans.workspace import checkpointed
 from topictables.schemas import PARTITION, POSITION
@@ -17,13 +18,12 @@ SEND_ORDER = ["record_ts", "kafka_partition", "kafka_offset"]
 
 def latest_per_key(records: DataFrame) -> DataFrame:
     """What log compaction would leave: each key's last record per partition, unless that is null."""
-    keyed = records.where("record_key IS NOT NULL")
-    winners = keyed.groupBy(*_KEY_IN_PARTITION).agg(
-        F.max("kafka_offset").alias("kafka_offset"), F.count_distinct("kafka_offset").alias("n_versions")
+    keyed, key = records.where("record_key IS NOT NULL"), ["record_key", *PARTITION]
+    versions = keyed.groupBy(*key).agg(F.count_distinct("kafka_offset").alias("n_versions"))
+    winners = first_row(keyed, key, [F.desc("kafka_offset")]).where("record_value IS NOT NULL")
+    return winners.join(versions, key).select(
+        *_KEY_IN_PARTITION, "kafka_offset", "record_ts", "record_value", "n_versions"
     )
-    # Winners are chosen on the narrow columns, so superseded payloads are never sorted or compared.
-    kept = join_lookup(keyed.where("record_value IS NOT NULL"), winners.drop("record_key"), POSITION)
-    return kept.select(*_KEY_IN_PARTITION, "kafka_offset", "record_ts", "record_value", "n_versions").distinct()
 
 
 def split_keys(records: DataFrame) -> DataFrame:

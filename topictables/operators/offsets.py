@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topictables.functions.bitmaps import bit_of, word_of
 from topictables.functions.columns import first_that_applies
 from topictables.plans.joins import join_lookup
-from topictables.plans.scans import running_min, running_sum, scan_by_offset
+from topictables.plans.scans import previous, running_max, running_min, running_sum, scan_by_offset, scan_sorted
 from topictables.plans.workspace import checkpointed
 from topictables.schemas import CONSUMER_PARTITION, PARTITION, POSITION
 
@@ -73,10 +73,24 @@ def saved_offsets(commits: DataFrame) -> DataFrame:
     return commits.groupBy(*CONSUMER_PARTITION).agg(F.max_by("next_offset", "commit_id").alias("saved_offset"))
 
 
+def rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that moved a position backwards, and how far below its highest point they left it."""
+    steps = {"before": previous("next_offset"), "highest": running_max("next_offset")}
+    moves = scan_sorted(commits, CONSUMER_PARTITION, ["commit_id"], **steps)
+    return moves.where("next_offset < before.next_offset").selectExpr(
+        *CONSUMER_PARTITION,
+        "commit_id",
+        "committed_at",
+        "before.next_offset AS from_offset",
+        "next_offset AS to_offset",
+        "highest - next_offset AS n_offsets_to_reread",
+    )
+
+
 def consumer_positions(registrations: DataFrame, saved: DataFrame, records: DataFrame) -> DataFrame:
     """One row per registration and partition of its topic, with the partition's extent and any saved offset."""
     consumers = registrations.select("table_id", "topic", "table_name")
-    return consumers.join(partition_extents(records), "topic").join(saved, CONSUMER_PARTITION, "left")
+    return join_lookup(consumers, partition_extents(records), ["topic"]).join(saved, CONSUMER_PARTITION, "left")
 
 
 def consumer_lag(registrations: DataFrame, commits: DataFrame, records: DataFrame) -> DataFrame:

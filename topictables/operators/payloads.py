@@ -46,21 +46,24 @@ def flattened(struct: Column, schema: StructType, prefix: str = "") -> Iterator[
 
 def schema_drift(records: DataFrame, known_fields: list[str] = ORDER_FIELDS) -> DataFrame:
     """Per topic, each top-level field and JSON type that was sent, how often and since when."""
-    kind = ["field_name", "json_type"]
+    seen = [
+        F.sum("n_records").alias("n_records"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    ]
+    # Payloads come in few shapes, so they are counted per shape and only the shapes are taken apart.
     return (
         records.where(is_object(text_fields("record_value", [])))
-        .select(*POSITION, "record_ts", F.inline(field_types("record_value")))
-        .groupBy(*PARTITION, word_of(), *kind)
+        .groupBy(*PARTITION, word_of(), field_types("record_value").alias("shape"))
         .agg(
             F.bit_count(F.bit_or(bit_of())).alias("n_records"),
             F.min("record_ts").alias("first_seen"),
             F.max("record_ts").alias("last_seen"),
         )
-        .groupBy("topic", *kind)
-        .agg(
-            F.sum("n_records").alias("n_records"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
+        .groupBy("topic", "shape")
+        .agg(*seen)
+        .select("*", F.inline("shape"))
+        .groupBy("topic", "field_name", "json_type")
+        .agg(*seen)
         .withColumn("is_known", F.col("field_name").isin(known_fields))
     )

@@ -8,17 +8,20 @@ from topictables.plans.scans import previous, running_sum, scan_by_offset, scan_
 from topictables.plans.workspace import checkpointed
 from topictables.schemas import ORDER_FIELDS, TABLE_PARTITION, TABLE_POSITION
 
+# Spark sorts fastest when the first key alone tells most rows apart.
+_RECORD = ["kafka_offset", *TABLE_PARTITION]
+
 
 def first_copies(rows: DataFrame) -> DataFrame:
     """Each stored record as it was first written. Columns that are not used later are not read."""
-    return first_row(rows, TABLE_POSITION, ["snapshot_id"])
+    return first_row(rows, _RECORD, ["snapshot_id"])
 
 
 def counted_first_copies(rows: DataFrame) -> DataFrame:
     """`first_copies` with `n_copies`, the number of times that the record was written."""
     content = F.struct(*(name for name in rows.columns if name not in TABLE_POSITION))
     return (
-        rows.groupBy(*TABLE_POSITION)
+        rows.groupBy(*_RECORD)
         .agg(F.min_by(content, "snapshot_id").alias("first"), F.count("*").alias("n_copies"))
         .select(*TABLE_POSITION, "first.*", "n_copies")
         .select(*rows.columns, "n_copies")
@@ -64,7 +67,7 @@ def gaps(rows: DataFrame) -> DataFrame:
 def replay_runs(rows: DataFrame) -> DataFrame:
     """Stretches of records that were all written more than once, and how many of them disagree."""
     content = F.struct(*ORDER_FIELDS)
-    records = rows.groupBy(*TABLE_POSITION).agg(
+    records = rows.groupBy(*_RECORD).agg(
         F.count("*").alias("n_copies"),
         F.min("snapshot_id").alias("earliest"),
         F.max("snapshot_id").alias("latest"),

@@ -30,10 +30,14 @@ def sales_of(decoded: DataFrame, *columns: str) -> DataFrame:
     return readable(decoded).where(is_sale()).select(*POSITION, "record_ts", "product_id", "price", *columns).distinct()
 
 
+def revenue_sums() -> list[Column]:
+    """The aggregates `n_records`, `revenue` and `exact_revenue`."""
+    return [F.count("*").alias("n_records"), F.sum("price").alias("revenue"), F.sum(exact()).alias("exact_revenue")]
+
+
 def window_totals(sales: DataFrame, seconds: int = MINUTE, time_column: str = "record_ts") -> DataFrame:
-    """`n_records`, `revenue` and `exact_revenue` per topic, product and tumbling window."""
-    totals = [F.count("*").alias("n_records"), F.sum("price").alias("revenue"), F.sum(exact()).alias("exact_revenue")]
-    return tumbling(sales, time_column, seconds, PRODUCT, totals)
+    """The `revenue_sums` per topic, product and tumbling window."""
+    return tumbling(sales, time_column, seconds, PRODUCT, revenue_sums())
 
 
 def event_time_totals(sales: DataFrame, seconds: int = MINUTE) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topictables.functions.columns import first_that_applies
 from topictables.functions.times import MINUTE, floor_time
 from topictables.plans.scans import previous, row_number, running_sum, scan_sorted
 from topictables.schemas import ACTIVE_STATUSES
@@ -54,6 +55,29 @@ def error_episodes(reports: DataFrame, max_restarts: int = MAX_RESTARTS) -> Data
     )
 
 
+def supervision(workers: DataFrame, reports: DataFrame, max_restarts: int = MAX_RESTARTS) -> DataFrame:
+    """What to do with each worker: restart a failed one while it has restarts left, and remove a stopped one.
+
+    Every error report that another status follows counts as one restart used.
+    """
+    polls = reports.selectExpr("table_id", "polled_at", "status = 'error' AS failed").distinct()
+    recoveries = (
+        scan_sorted(polls, ["table_id"], ["polled_at"], before=previous("failed"))
+        .where("before.failed AND NOT failed")
+        .groupBy("table_id")
+        .agg(F.count("*").alias("restarts_used"))
+    )
+    status = F.col("status")
+    action = first_that_applies(
+        remove=status == "stopped",
+        none=status != "error",
+        restart=F.col("restarts_used") < max_restarts,
+        give_up=F.lit(True),
+    )
+    counted = workers.drop("records_written").join(recoveries, "table_id", "left").fillna(0, ["restarts_used"])
+    return counted.withColumn("action", action)
+
+
 def progress_of_each(reports: DataFrame) -> DataFrame:
     """Every distinct report as the progress of a worker that reported only once."""
     return reports.selectExpr(

@@ -70,9 +70,9 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         marked = side.join(F.broadcast(heavy), key == F.col("_heavy"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    # The salt depends on the row alone, so a retried task sends it to the same place again.
-    ids = [f.name for f in facts.schema if isinstance(f.dataType, LongType) and f.name not in keys]
+    # The input partition tells exact copies apart. Nothing is random, so a retried task salts alike.
+    ids = [field.name for field in facts.schema if isinstance(field.dataType, LongType)]
     parts = F.coalesce("_parts", F.lit(1))
-    left = salted(facts, F.pmod(F.xxhash64(*(ids or facts.columns)), parts))
+    left = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *ids), parts))
     right = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")

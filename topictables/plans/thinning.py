@@ -1,0 +1,21 @@
+"""Removing copies before a shuffle that would not do so itself."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each Arrow batch, without state and without a shuffle.
+
+    Unlike its batch form, a streaming `dropDuplicates` has no step before its shuffle, so it would
+    send every copy of a much redelivered record to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            unique = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from unique.cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -1,6 +1,7 @@
 """Kafka as a source and a destination. Needs Spark's `spark-sql-kafka-0-10` package."""
 
 import json
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field, replace
 from typing import Self
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from topictables.plans.workspace import cached
 from topictables.schemas import RECORDS
 from topictables.settings import FlushPolicy
 from topictables.tables.table import Batch
@@ -54,6 +56,10 @@ class BrokerTopics:
     def poll_millis(self, flush: FlushPolicy) -> int:
         return min(POLL_MILLIS, flush.millis)
 
+    def holding(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        """A broker sends whole records for every read, so a batch is fetched once and cached."""
+        return cached(batch)
+
     def range_options(self, start: Offsets | None, end: Offsets | None) -> dict[str, str]:
         """Reader options for a bounded scan."""
         return self._options(

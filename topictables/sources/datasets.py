@@ -23,7 +23,7 @@ TABLES = {
 # Payloads compress about fivefold and are slow to parse, so a little Parquet is a task's worth of
 # work. A scan rarely gives a task less than the second figure.
 _BYTES_WORTH_A_TASK = 2**19
-_SMALLEST_SPLIT = 8 * 2**20
+_SMALLEST_SPLIT = 4 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:

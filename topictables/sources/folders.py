@@ -1,5 +1,6 @@
 """Parquet files as batch and streaming sources."""
 
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 from typing import Protocol, Self
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topictables.schemas import POSITION, RECORDS
+from topictables.schemas import RECORDS
 from topictables.settings import FlushPolicy
 from topictables.sources.files import Files
 
@@ -24,6 +25,9 @@ class Source(Protocol):
     def poll_millis(self, flush: FlushPolicy) -> int:
         """How often a stream should look for new rows."""
 
+    def holding(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Makes a batch of the stream cheap to read several times."""
+
 
 class TopicSource(Source, Protocol):
     """A source of topic records."""
@@ -57,6 +61,10 @@ class Folder:
     def poll_millis(self, flush: FlushPolicy) -> int:
         return flush.millis
 
+    def holding(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Nothing is held, as a second read of Parquet fetches only the columns that it needs."""
+        return nullcontext(batch)
+
     def _shaped(self, rows: DataFrame) -> DataFrame:
         return rows
 
@@ -86,4 +94,4 @@ class TopicFolder(Folder):
     def _shaped(self, rows: DataFrame) -> DataFrame:
         if self.topics:
             rows = rows.where(F.col("topic").isin(*self.topics))
-        return rows.repartition(self.min_partitions, *POSITION) if self.min_partitions else rows
+        return rows.repartition(self.min_partitions) if self.min_partitions else rows

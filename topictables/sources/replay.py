@@ -1,4 +1,6 @@
-"""Feeding an archive of records to a streaming job the way a broker would."""
+"""Bootstrapping a streaming job from an archive of records, in batches of bounded size."""
+
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +19,18 @@ class Replay:
     """
 
     def __init__(self, records: DataFrame, folder: str, steps: int) -> None:
-        self._home = DraftFolder(records.sparkSession, folder)
-        self._waiting, self._delivered = f"{self._home.path}/waiting", f"{self._home.path}/delivered"
-        _with_step(records, steps).write.partitionBy("step").parquet(self._waiting)
-        self._home.make_folder(self._delivered)
-        self._steps = [step for step in range(steps) if self._home.exists(f"{self._waiting}/step={step}")]
+        self._waiting, self._delivered = DraftFolder(records.sparkSession, f"{folder}/waiting"), f"{folder}/delivered"
+        _with_step(records, steps).write.partitionBy("step").parquet(self._waiting.path)
+        self._waiting.make_folder(self._delivered)
+        parts = (f"{self._waiting.path}/step={step}" for step in range(steps))
+        self._parts = [part for part in parts if self._waiting.exists(part)]
         self.source = TopicFolder(records.sparkSession, f"{self._delivered}/*", records.schema)
 
     def advance(self) -> bool:
         """Make the next part appear in `source` all at once. False if none is left."""
-        if not self._steps:
+        if not self._parts:
             return False
-        step = self._steps.pop(0)
-        self._home.rename(f"{self._waiting}/step={step}", f"{self._delivered}/{step}")
+        self._waiting.rename(self._parts.pop(0), f"{self._delivered}/{uuid.uuid4().hex}")
         return True
 
 

@@ -4,7 +4,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topictables.operators.decoding import decode_orders, triaged
+from topictables.operators.decoding import decode_orders, without_payloads
 from topictables.operators.messages import PLACED_TOPIC, REVENUE_TOPIC, SOURCE_ORDER, placed_messages
 from topictables.plans.workspace import cached
 from topictables.sources.outputs import Output
@@ -52,7 +52,7 @@ class Application(TopicJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
         written = 0
-        with cached(triaged(decode_orders(rows))) as decoded:
+        with cached(without_payloads(decode_orders(rows))) as decoded:
             for name, branch in self.branches.items():
                 try:
                     written += branch.handle(decoded, batch)

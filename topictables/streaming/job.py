@@ -51,10 +51,11 @@ class StreamJob(ABC):
         writer = self._pair_with(checkpoint)
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            if progress:
-                progress.run(self.run_batch, rows, Batch(writer, number))
-            else:
-                self.run_batch(rows, Batch(writer, number))
+            with source.holding(rows):
+                if progress:
+                    progress.run(self.run_batch, rows, Batch(writer, number))
+                else:
+                    self.run_batch(rows, Batch(writer, number))
 
         stream = self.read(source, flush).writeStream.outputMode("update").foreachBatch(on_batch)
         if until_drained:

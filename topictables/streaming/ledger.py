@@ -36,9 +36,8 @@ class OffsetLedger:
         Copies inside the batch remain; they are cheaper to drop after payloads have been decoded.
         """
         stamp = F.unix_micros("record_ts")
-        words = _merge_words(
-            records.select(*PARTITION, word_of(), bit_of(), F.col("kafka_offset") + 1, stamp, stamp).toDF(*_SCHEMA.names)
-        )
+        singles = records.select(*PARTITION, word_of(), bit_of(), F.col("kafka_offset") + 1, stamp, stamp)
+        words = _merge_words(singles.toDF(*_SCHEMA.names))
         if self._table.row_count():
             delivered = Lookup(words, since=F.min("oldest_us"))
             words, records = delivered.rows, self._without_repeats(records, delivered)

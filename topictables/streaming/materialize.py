@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topictables.operators.binary import decode_binary_orders
-from topictables.operators.decoding import accepted, decode_orders, rejected, triaged
+from topictables.operators.decoding import decode_orders, is_rejected, triaged
 from topictables.plans.joins import Lookup
-from topictables.plans.workspace import cached
 from topictables.schemas import (
     BINARY_RECORDS,
     MULTI_TOPIC_ORDERS,
@@ -25,7 +24,7 @@ from topictables.settings import FlushPolicy
 from topictables.sources.folders import TopicSource
 from topictables.streaming.job import TopicJob
 from topictables.tables.family import TableFamily
-from topictables.tables.table import Batch, Table
+from topictables.tables.table import Batch, Divert, Table
 from topictables.tables.warehouse import Warehouse
 
 
@@ -49,8 +48,8 @@ AVRO = Codec(BINARY_RECORDS, decode_binary_orders)
 class Appendable(Protocol):
     """A table that takes each batch once and shows it whole."""
 
-    def append(self, rows: DataFrame, batch: Batch) -> int:
-        """Commit the rows and return their number."""
+    def append(self, rows: DataFrame, batch: Batch, divert: Divert | None = None) -> int:
+        """Commit the rows that are not diverted, and return their number."""
 
     def read(self) -> DataFrame:
         """All committed rows."""
@@ -68,18 +67,15 @@ class Materializer(TopicJob):
         self.quarantine = Table.create(spark, f"{location}/quarantine", codec.dead_letters)
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
-        with cached(triaged(self.codec.decode(rows))) as decoded:
-            return self.handle(decoded, batch)
+        return self.handle(self.codec.decode(rows), batch)
 
     def handle(self, decoded: DataFrame, batch: Batch) -> int:
         """Store a batch of records that are already decoded."""
-        stored = self.table.append(self.table_rows(accepted(decoded)), batch)
-        self.quarantine.append(rejected(decoded), batch)
-        return stored
+        return self.table.append(self.rows_to_write(decoded), batch, Divert(is_rejected(), self.quarantine))
 
-    def table_rows(self, orders: DataFrame) -> DataFrame:
-        """Accepted orders in the table's columns."""
-        return orders
+    def rows_to_write(self, decoded: DataFrame) -> DataFrame:
+        """The rows for the table and for the quarantine, in the columns of both."""
+        return triaged(decoded)
 
     def stored_orders(self) -> DataFrame:
         """The table's rows with their full position."""
@@ -111,9 +107,6 @@ class TopicMaterializer(Materializer):
     def settings(self) -> dict[str, object]:
         return {"topic": self.topic}
 
-    def table_rows(self, orders: DataFrame) -> DataFrame:
-        return orders.drop("topic")
-
     def stored_orders(self) -> DataFrame:
         return self.table.read().withColumn("topic", F.lit(self.topic))
 
@@ -133,8 +126,10 @@ class RoutedMaterializer(Materializer):
     def process(self, rows: DataFrame, batch: Batch) -> int:
         return super().process(self._routes.join(rows, ["topic"], "left_semi"), batch)
 
-    def table_rows(self, orders: DataFrame) -> DataFrame:
-        return self._routes.join(orders, ["topic"])
+    def rows_to_write(self, decoded: DataFrame) -> DataFrame:
+        # A rejected record belongs to no table, so it is quarantined once however many routes it has.
+        table_name = F.when(~is_rejected(), F.col("table_name")).alias("table_name")
+        return triaged(self._routes.join(decoded, ["topic"]), table_name)
 
 
 class Deduplicator(TopicJob):

@@ -55,7 +55,8 @@ class WorkerProgress(StreamJob):
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
         self.reports = Table.create(spark, f"{location}/reports", WORKER_REPORTS, sort_by=["polled_at"])
-        self.states = UpsertTable(spark, f"{location}/states", progress_of_each(self.reports.read()).schema, ["table_id"])
+        progress = progress_of_each(self.reports.read())
+        self.states = UpsertTable(spark, f"{location}/states", progress.schema, ["table_id"])
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
         self.reports.append(self._unlogged(rows.distinct()), batch)

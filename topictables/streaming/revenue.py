@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from topictables.functions.money import EXACT, exact
+from topictables.functions.money import EXACT
 from topictables.functions.times import MINUTE, instant
 from topictables.operators.decoding import decode_orders, readable
 from topictables.operators.messages import revenue_messages
-from topictables.operators.revenue import PRODUCT, PRODUCT_WINDOW, is_sale, sales_of, window_totals
+from topictables.operators.revenue import PRODUCT, PRODUCT_WINDOW, is_sale, revenue_sums, sales_of, window_totals
 from topictables.operators.windows import hopping, is_late, with_lateness
 from topictables.plans.joins import Lookup
+from topictables.plans.thinning import thin_copies
 from topictables.plans.workspace import cached
 from topictables.schemas import DOUBLE, INT, LONG, PARTITION, POSITION, STRING, TIMESTAMP, optional, required
 from topictables.settings import FlushPolicy, session_setting
@@ -131,15 +132,15 @@ class WatermarkedRevenue(StreamJob):
             return super().start(source, checkpoint, **options)
 
     def read(self, source: Source, flush: FlushPolicy) -> DataFrame:
+        orders = readable(decode_orders(source.stream(flush)))
+        sales = thin_copies(orders.where(is_sale()).select(*POSITION, "record_ts", "product_id", "price"))
         # The window carries the watermark, so repeats are remembered for exactly as long as it is open.
         return (
-            readable(decode_orders(source.stream(flush)))
-            .where(is_sale())
-            .withWatermark("record_ts", f"{self.lateness_seconds} seconds")
+            sales.withWatermark("record_ts", f"{self.lateness_seconds} seconds")
             .select(*POSITION, "product_id", "price", F.window("record_ts", f"{self.window_seconds} seconds"))
             .dropDuplicates([*POSITION, "window"])
             .groupBy(*PRODUCT, "window")
-            .agg(F.count("*").alias("n_records"), F.sum("price").alias("revenue"), F.sum(exact()).alias("exact_revenue"))
+            .agg(*revenue_sums())
             .select(*PRODUCT, F.col("window.start").alias("window_start"), *_SUMS)
         )
 

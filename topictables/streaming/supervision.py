@@ -1,0 +1,34 @@
+"""Keeping a stream alive through failures that pass, such as a broker or a file system being away."""
+
+import logging
+import time
+from collections.abc import Callable
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
+
+from topictables.operators.workers import MAX_RESTARTS
+
+RESTART_PAUSE_SECONDS = 10
+
+log = logging.getLogger(__name__)
+
+
+def run_supervised(
+    start: Callable[[], StreamingQuery], max_restarts: int = MAX_RESTARTS, pause_seconds: float = RESTART_PAUSE_SECONDS
+) -> int:
+    """Wait for the query that `start` makes, starting it again whenever it fails.
+
+    Returns the number of restarts once the query ends cleanly, and raises its last error once they
+    are used up. Every start continues from the checkpoint, so none loses or doubles anything.
+    """
+    for restarts in range(max_restarts):
+        try:
+            start().awaitTermination()
+        except StreamingQueryException as error:
+            log.warning("the stream failed; restart %d of %d follows: %s", restarts + 1, max_restarts, error)
+            time.sleep(pause_seconds)
+        else:
+            return restarts
+    start().awaitTermination()
+    return max_restarts

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from topictables.plans.workspace import cached
 from topictables.schemas import LONG, STRING, optional
 from topictables.tables.evolution import check_same_columns
-from topictables.tables.table import Batch
+from topictables.tables.table import Batch, Divert
 
 _IDENTITY = optional(writer=STRING, batch_id=LONG)
 
@@ -40,8 +41,12 @@ class CatalogTable:
         )
         check_same_columns(spark.table(name).schema, stored)
 
-    def append(self, rows: DataFrame, batch: Batch) -> int:
+    def append(self, rows: DataFrame, batch: Batch, divert: Divert | None = None) -> int:
         """Commit `rows` and return their number. Empty and retried batches add nothing."""
+        if divert:
+            with cached(rows):
+                divert.to.append(rows.where(divert.when).select(*divert.to.current().schema.names), batch)
+                return self.append(rows.where(~divert.when.eqNullSafe(True)).select(*self.schema.names), batch)
         check_same_columns(self.schema, rows.schema)
         if not self.added_by(batch).isEmpty() or rows.isEmpty():
             return 0

@@ -13,14 +13,13 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from topictables.settings import session_setting
-from topictables.sources.files import DraftFolder, Files
+from topictables.sources.files import Files
 from topictables.tables.commits import CommitLog, Snapshot, TableNotFound
-from topictables.tables.evolution import SchemaMismatch, check_evolution, check_same_columns
+from topictables.tables.drafts import Draft, write_apart, write_draft
+from topictables.tables.evolution import check_evolution, check_same_columns
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -36,6 +35,14 @@ class Batch:
     number: int
 
 
+@dataclass(frozen=True)
+class Divert:
+    """Sends the rows of a write that meet a condition to another table, such as a quarantine."""
+
+    when: Column
+    to: "Table"
+
+
 class RowCountMismatch(RuntimeError):
     """A rewrite did not produce the rows it was meant to keep."""
 
@@ -47,7 +54,7 @@ class Table:
         self.spark = spark
         files = Files(spark, path)
         self.path = files.qualified(path)
-        self._log = CommitLog(files, f"{self.path}/commits")
+        self._log, self._data_folder = CommitLog(files, f"{self.path}/commits"), f"{self.path}/data"
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, schema: StructType, sort_by: list[str] | None = None) -> Self:
@@ -83,12 +90,16 @@ class Table:
     def added_by(self, batch: Batch) -> DataFrame:
         """The rows of a writer's latest batch; none if that batch was empty."""
         snapshot = self.current()
-        number, folder = snapshot.batches.get(batch.writer, (None, ""))
-        return self._scan(snapshot.schema, [folder] if number == batch.number else [])
+        number, folder = snapshot.batches.get(batch.writer, (None, None))
+        return self._scan(snapshot.schema, [folder] if folder and number == batch.number else [])
+
+    def latest_batches(self) -> list[Batch]:
+        """The last batch of every writer."""
+        return [Batch(writer, number) for writer, (number, _) in self.current().batches.items()]
 
-    def has(self, batch: Batch) -> bool:
-        """Whether this batch, or a later one of its writer, is committed."""
-        last = self.current().batches.get(batch.writer)
+    def has(self, batch: Batch | None) -> bool:
+        """Whether this batch, or a later one of its writer, is committed. One without an identity never is."""
+        last = batch and self.current().batches.get(batch.writer)
         return last is not None and last[0] >= batch.number
 
     def history(self) -> DataFrame:
@@ -107,31 +118,29 @@ class Table:
         )
 
     def append(
-        self, rows: DataFrame, batch: Batch | None = None, *, fold: Transform | None = None, **properties: int
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        divert: Divert | None = None,
+        *,
+        fold: Transform | None = None,
+        **properties: int,
     ) -> int:
         """Add `rows` as one snapshot and return their number. Empty and retried batches add none.
 
         Once there are many folders, the small recent ones are merged, through `fold` if given.
         """
-        if batch and self.has(batch):
-            return 0
-        base, started = self.current(), time.time()
-        written = self._write(base, rows)
-        if not written:
-            return 0
-        self._commit_rows(base, "append", written, started, batch, properties)
-        if len(base.folders) >= MAX_FOLDERS:
-            self._merge_recent_folders(fold)
-        return sum(written.values())
-
-    def overwrite(self, rows: DataFrame, batch: Batch | None = None, **properties: int) -> int:
+        added = self._write("append", rows, batch, divert, properties)
+        self._merge_recent_folders(fold)
+        if divert:
+            divert.to._merge_recent_folders()
+        return added
+
+    def overwrite(
+        self, rows: DataFrame, batch: Batch | None = None, divert: Divert | None = None, **properties: int
+    ) -> int:
         """Replace the content with `rows`, which may be derived from it. Old snapshots stay readable."""
-        if batch and self.has(batch):
-            return 0
-        base, started = self.current(), time.time()
-        written = self._write(base, rows, keep_empty=True)
-        self._commit_rows(replace(base, folders={}), "overwrite", written, started, batch, properties)
-        return sum(written.values())
+        return self._write("overwrite", rows, batch, divert, properties)
 
     def adopt(self, path: str, **properties: int) -> None:
         """Add existing Parquet data where it lies. It is neither copied nor ever changed."""
@@ -139,8 +148,8 @@ class Table:
         batch = Batch(f"adopt {path}", 0)
         if not self.has(batch):
             base, started = self.current(), time.time()
-            found = {path: self._scan(base.schema, [path]).count()}
-            self._commit_rows(base, "adopt", found, started, batch, properties)
+            found = Draft(path, self._scan(base.schema, [path]).count(), started)
+            self._commit_draft(base, "adopt", found, batch, properties)
 
     def evolve(self, schema: StructType) -> None:
         """Add optional columns or widen types, without touching any data file."""
@@ -163,25 +172,28 @@ class Table:
         if keep:
             rows = keep(rows)
             expected = rows.count()
-        written = self._write(base, self._sized(base, rows, list(base.folders), target_bytes))
+        written = self._rewrite(base, rows, list(base.folders), target_bytes)
         if (found := self._scan(base.schema, list(written)).count()) != expected:
             raise RowCountMismatch(f"compacting {self.path} gave {found} rows instead of {expected}")
         self._commit(base, "compact", folders=written)
 
-    def _merge_recent_folders(self, fold: Transform | None) -> None:
+    def _merge_recent_folders(self, fold: Transform | None = None) -> None:
         """Leave alone each old folder that outweighs all later ones, so a row is rewritten rarely."""
         base = self.current()
+        if len(base.folders) <= MAX_FOLDERS:
+            return
         names, counts = list(base.folders), list(base.folders.values())
         settled = next((i for i in range(len(names) - 2) if counts[i] <= sum(counts[i + 1 :])), len(names) - 2)
         recent = self._scan(base.schema, names[settled:])
-        rows = self._sized(base, fold(recent) if fold else recent, names[settled:], TARGET_FILE_BYTES)
-        kept = {name: base.folders[name] for name in names[:settled]}
-        self._commit(base, "compact", folders=kept | self._write(base, rows))
+        written = self._rewrite(base, fold(recent) if fold else recent, names[settled:], TARGET_FILE_BYTES)
+        self._commit(base, "compact", folders={name: base.folders[name] for name in names[:settled]} | written)
 
-    def _sized(self, base: Snapshot, rows: DataFrame, folders: list[str], target_bytes: int) -> DataFrame:
+    def _rewrite(self, base: Snapshot, rows: DataFrame, folders: list[str], target_bytes: int) -> dict[str, int]:
+        """Write the `rows` that replace some `folders`, in as many files as the size of those calls for."""
         n_bytes = sum(Files(self.spark, folder).size(folder) for folder in folders)
         n_files = max(1, math.ceil(n_bytes / target_bytes))
-        return rows.repartitionByRange(n_files, *base.sort_by) if base.sort_by else rows.repartition(n_files)
+        sized = rows.repartitionByRange(n_files, *base.sort_by) if base.sort_by else rows.repartition(n_files)
+        return write_draft(sized, self._data_folder, base).folders
 
     def _snapshot(self, as_of: int | datetime | None) -> Snapshot:
         current = self.current()
@@ -196,46 +208,37 @@ class Table:
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
         return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
-    def _write(self, base: Snapshot, rows: DataFrame, keep_empty: bool = False) -> dict[str, int]:
-        """Write `rows` into a new, still invisible folder. Returns that folder and its row count."""
-        check_same_columns(base.schema, rows.schema)
-        rows = rows.select(*base.schema.names)
-        if base.sort_by:
-            rows = rows.sortWithinPartitions(*base.sort_by)
-        required = [field.name for field in base.schema if not field.nullable]
-        incomplete = " OR ".join(["false", *(f"`{name}` IS NULL" for name in required)])
-        counts, draft = Observation(), DraftFolder(self.spark, f"{self.path}/data")
-        counted = rows.observe(counts, F.expr("count(*) AS rows"), F.expr(f"count_if({incomplete}) AS incomplete"))
-        # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
-        with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-            counted.write.parquet(draft.path)
-        measured = counts.get
-        if measured["incomplete"]:
-            draft.discard()
-            raise SchemaMismatch(f"{measured['incomplete']} rows lack one of the required columns {required}")
-        if not measured["rows"] and not keep_empty:
-            draft.discard()
-            return {}
-        return {draft.path: measured["rows"]}
-
-    def _commit_rows(
-        self,
-        base: Snapshot,
-        operation: str,
-        written: dict[str, int],
-        started: float,
-        batch: Batch | None,
-        properties: dict[str, int],
+    def _write(
+        self, operation: str, rows: DataFrame, batch: Batch | None, divert: Divert | None, properties: dict[str, int]
+    ) -> int:
+        if self.has(batch):
+            return 0
+        base = self.current()
+        if divert:
+            other = divert.to.current()
+            draft, diverted = write_apart(rows, self._data_folder, base, other, divert.when)
+            # The other table commits first, so once this one has the batch nothing is left to do.
+            if not divert.to.has(batch):
+                divert.to._commit_draft(other, operation, diverted, batch, {})
+        else:
+            draft = write_draft(rows, self._data_folder, base)
+        self._commit_draft(base, operation, draft, batch, properties)
+        return draft.n_rows
+
+    def _commit_draft(
+        self, base: Snapshot, operation: str, draft: Draft, batch: Batch | None, properties: dict[str, int]
     ) -> None:
-        [(folder, n_rows)] = written.items()
+        replaces = operation == "overwrite"
+        if not draft.n_rows and not replaces:
+            return
         self._commit(
             base,
             operation,
-            folders=base.folders | written,
-            batches=base.batches | ({batch.writer: (batch.number, folder)} if batch else {}),
+            folders=draft.folders if replaces else base.folders | draft.folders,
+            batches=base.batches | ({batch.writer: (batch.number, draft.folder)} if batch else {}),
             properties=base.properties | properties,
-            added_records=n_rows,
-            flush_seconds=time.time() - started,
+            added_records=draft.n_rows,
+            flush_seconds=time.time() - draft.started,
         )
 
     def _commit(self, base: Snapshot, operation: str, **changes: Any) -> None:

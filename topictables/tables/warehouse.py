@@ -26,6 +26,11 @@ class Warehouse:
         """Where the tables that are written together lie."""
         return f"{self.path}/{self.namespace}/shared-tables"
 
+    @property
+    def registry_location(self) -> str:
+        """Where the registry of the namespace's topics lies."""
+        return f"{self.path}/{self.namespace}/topic-registry"
+
     def location(self, name: str) -> str:
         """Where a table with a folder of its own lies."""
         if not _FOLDER_NAME.fullmatch(name):

@@ -1,17 +1,17 @@
 """Bringing registrations up to date from their saved offsets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topictables.operators.decoding import Mode, accepted, decode_orders, rejected, triaged
+from topictables.operators.decoding import Mode, decode_orders, is_rejected, triaged
 from topictables.operators.offsets import consumer_positions, records_in, saved_offsets
 from topictables.plans.counting import count_each
-from topictables.plans.workspace import cached
-from topictables.schemas import CONSUMER_PARTITION, INT, LONG, ORDER_FIELDS, RECORDS, SINGLE_TOPIC_ORDERS, STRING, required
+from topictables.schemas import CONSUMER_PARTITION, INT, LONG, RECORDS, SINGLE_TOPIC_ORDERS, STRING, required
 from topictables.tables.family import TableFamily
 from topictables.tables.keyed import UpsertTable
-from topictables.tables.table import Batch, Table
+from topictables.tables.table import Batch, Divert, Table
+from topictables.tables.warehouse import Warehouse
 
 _CONSUMER = required(table_id=STRING, topic=STRING, kafka_partition=INT)
 _OFFSETS = StructType(_CONSUMER + required(saved_offset=LONG))
@@ -21,28 +21,33 @@ _QUARANTINE = StructType(RECORDS.fields + required(reason=STRING, table_id=STRIN
 
 
 class CatchUp:
-    """Appends what each registration has not read yet, for any number of registrations in one pass.
+    """Appends the `records` that each registration has not read yet, for all registrations in one pass.
+
+    A registration reads on from the offsets that this workflow saved, else from the latest of the
+    `commits` that earlier workers made, else from 0.
 
     A run first records the offset ranges that it will read, then writes rows and rejects, and saves
     the new offsets last. If it is interrupted, the next run finishes exactly those ranges.
     """
 
-    def __init__(self, spark: SparkSession, location: str, mode: Mode = Mode.STRICT) -> None:
-        self.mode = mode
-        self.tables = TableFamily.create(spark, f"{location}/tables", _ROWS)
+    def __init__(
+        self, warehouse: Warehouse, records: DataFrame, commits: DataFrame | None = None, mode: Mode = Mode.STRICT
+    ) -> None:
+        spark, location = warehouse.spark, f"{warehouse.family_location}/catch-up"
+        self.records, self.commits, self.mode = records, commits, mode
+        self.tables = TableFamily.create(spark, warehouse.family_location, _ROWS)
         self.quarantine = Table.create(spark, f"{location}/quarantine", _QUARANTINE)
         self.offsets = UpsertTable(spark, f"{location}/offsets", _OFFSETS, CONSUMER_PARTITION)
         self._ranges = Table.create(spark, f"{location}/ranges", _RANGES)
 
-    def run(self, registrations: DataFrame, commits: DataFrame, records: DataFrame, batch: Batch | None = None) -> Batch:
-        """Read on from this workflow's own offsets, else from the latest of `commits`, else from 0."""
+    def run(self, registrations: DataFrame, batch: Batch | None = None) -> Batch:
+        """Bring `registrations` up to date. Returns the identity under which their rows were written."""
         batch = batch or Batch("catch-up", self.offsets.stored.current().snapshot_id)
-        self._ranges.append(self._unread_ranges(registrations, commits, records), batch)
-        ranges = self._ranges.added_by(batch)
-        with cached(triaged(decode_orders(records_in(records, ranges), self.mode))) as decoded:
-            self.tables.append(accepted(decoded, "table_id", "table_name", *ORDER_FIELDS).drop("topic"), batch)
-            self.quarantine.append(rejected(decoded, "table_id"), batch)
-        self.offsets.upsert(ranges.select(*CONSUMER_PARTITION, F.col("end_offset").alias("saved_offset")), batch)
+        for earlier in self._ranges.latest_batches():
+            self._finish(earlier)
+        if not self._ranges.has(batch):
+            self._ranges.append(self._unread_ranges(registrations), batch)
+            self._finish(batch)
         return batch
 
     def appended_by(self, batch: Batch) -> DataFrame:
@@ -53,12 +58,21 @@ class CatchUp:
         """Per registration that had anything to read, the latest run's `n_drained` and `n_rejected`."""
         return count_each(["table_id"], n_drained=self.appended_by(batch), n_rejected=self.quarantine.added_by(batch))
 
-    def _unread_ranges(self, registrations: DataFrame, commits: DataFrame, records: DataFrame) -> DataFrame:
-        own = self.offsets.read()
-        saved = saved_offsets(commits).join(own, CONSUMER_PARTITION, "left_anti").unionByName(own)
+    def _unread_ranges(self, registrations: DataFrame) -> DataFrame:
+        saved = self.offsets.read()
+        if self.commits is not None:
+            saved = saved_offsets(self.commits).join(saved, CONSUMER_PARTITION, "left_anti").unionByName(saved)
         return (
-            consumer_positions(registrations, saved, records)
+            consumer_positions(registrations, saved, self.records)
             .withColumn("start_offset", F.zeroifnull("saved_offset"))
             .where("start_offset < end_offset")
             .select(*_RANGES.names)
         )
+
+    def _finish(self, batch: Batch) -> None:
+        if self.offsets.stored.has(batch) or not self._ranges.has(batch):
+            return
+        ranges = self._ranges.added_by(batch)
+        decoded = decode_orders(records_in(self.records, ranges), self.mode)
+        self.tables.append(triaged(decoded, "table_id", "table_name"), batch, Divert(is_rejected(), self.quarantine))
+        self.offsets.upsert(ranges.select(*CONSUMER_PARTITION, F.col("end_offset").alias("saved_offset")), batch)

@@ -1,22 +1,29 @@
 """The stored registry and everything that changes it. Each change is one atomic commit."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topictables.operators.registration import answer_requests, new_registrations
 from topictables.operators.registry import apply_changes, change_violations, newest_first, overlay_live
 from topictables.plans.workspace import checkpointed, checkpointed_with
-from topictables.schemas import REGISTRY
+from topictables.schemas import ACTIVE_STATUSES, REGISTRY
 from topictables.tables.table import Batch, Table
+from topictables.tables.warehouse import Warehouse
 from topictables.workflows.catch_up import CatchUp
 
 
+class RequestRefused(ValueError):
+    """A topic cannot be registered, or a registration does not exist."""
+
+
 class Registry:
-    """The registry below `location`. A new one starts from the Parquet rows at `initial`, if given."""
+    """The registry of a warehouse. A new one starts from the Parquet rows at `initial`, if given."""
 
-    def __init__(self, spark: SparkSession, location: str, initial: str | None = None) -> None:
-        self.table = Table.create(spark, f"{location}/registry", REGISTRY)
-        self.invalid_changes = Table(spark, f"{location}/invalid_changes")
+    def __init__(self, warehouse: Warehouse, initial: str | None = None) -> None:
+        self.table = Table.create(warehouse.spark, f"{warehouse.registry_location}/registrations", REGISTRY)
+        self.invalid_changes = Table(warehouse.spark, f"{warehouse.registry_location}/invalid_changes")
         if initial and self.table.current().snapshot_id == 0:
             self.table.adopt(initial)
 
@@ -42,6 +49,19 @@ class Registry:
         self.table.append(new_registrations(answers))
         return answers.drop("received_at")
 
+    def register_topic(self, topic: str, table_name: str | None = None) -> str:
+        """Register one topic and return the new id. The table is named after the topic by default."""
+        request = self.table.spark.sql(
+            "SELECT 0L AS request_id, current_timestamp() AS received_at, :body AS request_body",
+            {"body": json.dumps({"topic": topic, "table_name": table_name})},
+        )
+        answer = self.register(request).first()
+        if answer.table_id is None:
+            raise RequestRefused("a topic needs a name")
+        if answer.http_status != 201:
+            raise RequestRefused(f"{topic} is already registered as {answer.table_id}")
+        return answer.table_id
+
     def refresh(self, workers: DataFrame) -> None:
         """Take over what the live workers report."""
         self.table.overwrite(overlay_live(self.read(), workers))
@@ -63,29 +83,37 @@ class Registry:
 
     def request_stop(self, table_id: str) -> None:
         """Mark a registration as stopping, for `finish_stops` to drain."""
+        if self.by_id(table_id).isEmpty():
+            raise RequestRefused(f"no registration has the id {table_id!r}")
         asked = (F.col("table_id") == table_id) & (F.col("status") != "stopped")
         self.table.overwrite(self.read().withColumn("status", F.when(asked, "stopping").otherwise(F.col("status"))))
 
-    def finish_stops(self, catch_up: CatchUp, commits: DataFrame, records: DataFrame) -> DataFrame:
+    def sync(self, catch_up: CatchUp) -> DataFrame:
+        """Bring every active registration up to date and mark it as running. Returns the same as `finish_stops`."""
+        return self._drain(catch_up, ACTIVE_STATUSES, "running")
+
+    def finish_stops(self, catch_up: CatchUp) -> DataFrame:
         """Drain every stopping registration, then keep it as stopped.
 
         Returns those registrations as they are stored afterwards, with `n_drained` and `n_rejected`.
         """
+        return self._drain(catch_up, ["stopping"], "stopped")
+
+    def _drain(self, catch_up: CatchUp, statuses: list[str], new_status: str) -> DataFrame:
         version = self.table.current().snapshot_id
-        before = self.table.read(version)
-        stopping = before.where("status = 'stopping'")
+        before, is_due = self.table.read(version), F.col("status").isin(statuses)
         # The drain is named after the registry's version, so a retry finds and counts the same rows.
-        batch = catch_up.run(stopping, commits, records, Batch("stop", version))
-        drained = stopping.join(catch_up.counts(batch), "table_id", "left").fillna(0, ["n_drained", "n_rejected"])
-        drained = checkpointed(drained)
-        stopped = drained.withColumns(
+        batch = catch_up.run(before.where(is_due), Batch(f"drain to {new_status}", version))
+        counted = before.where(is_due).join(catch_up.counts(batch), "table_id", "left")
+        drained = checkpointed(counted.fillna(0, ["n_drained", "n_rejected"]))
+        updated = drained.withColumns(
             {
-                "status": F.lit("stopped"),
+                "status": F.lit(new_status),
                 "error_text": F.lit(None).cast("string"),
                 "records_written": F.col("records_written") + F.col("n_drained"),
             }
         )
-        self.table.overwrite(before.where("status != 'stopping'").union(stopped.select(*before.columns)))
+        self.table.overwrite(before.where(~is_due).union(updated.select(*before.columns)))
         return self.read().join(drained.select("table_id", "n_drained", "n_rejected"), "table_id")
 
 
