@@ -80,8 +80,9 @@ def stop_and_drain(spark: SparkSession, data_dir: str, output: str | None = None
 
 def dedupe_records_stream(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Stream the retained records in several `batches`, passing each on once; returns what was passed on."""
-    job = Deduplicator(spark, output_folder(spark, output))
-    return job.replay(read_table(spark, data_dir, "topic_records"), batches).table.read()
+    folder = output_folder(spark, output)
+    backlog = topic_source(spark, data_dir).in_batches(batches, f"{folder}/backlog")
+    return Deduplicator(spark, folder).drain(backlog).table.read()
 
 
 def upsert_saved_offsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -95,7 +96,7 @@ def ingest_progress_log(spark: SparkSession, data_dir: str, output: str | None =
     folder = output_folder(spark, output)
     progress = ProgressLog(spark, f"{folder}/progress")
     job = Materializer(spark, folder, Table.create(spark, f"{folder}/orders", MULTI_TOPIC_ORDERS))
-    job.replay(read_table(spark, data_dir, "topic_records"), batches, progress)
+    job.drain(topic_source(spark, data_dir).in_batches(batches, f"{folder}/backlog"), progress=progress)
     return progress.read()
 
 

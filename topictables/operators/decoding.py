@@ -1,7 +1,7 @@
 """From JSON payloads to typed order rows, or to the reason why not.
 
 Records are decoded before repeats are removed. Copies of a record are equal in every column, so
-`distinct` over the few decoded columns removes them just as well, and payloads are not shuffled.
+comparing the few decoded columns finds them just as well, and payloads are not shuffled.
 """
 
 from enum import Enum
@@ -14,6 +14,7 @@ from topictables.functions.bitmaps import bit_of, bits_from, word_of
 from topictables.functions.columns import evaluated_once, first_that_applies, is_one_of
 from topictables.functions.json_text import is_object, text_fields, unquoted, was_string
 from topictables.functions.times import MAX_EPOCH_MILLIS, parse_instant, parse_wall_time, zone_seconds
+from topictables.plans.copies import each_once
 from topictables.plans.joins import join_lookup
 from topictables.plans.workspace import checkpointed
 from topictables.schemas import ORDER_FIELDS, PARTITION, POSITION, RECORDS
@@ -98,7 +99,7 @@ def _reason(mode: Mode) -> Column:
 
 def accepted(decoded: DataFrame, *columns: Column | str) -> DataFrame:
     """Each accepted record once: its position and `columns`, by default the order fields."""
-    return decoded.where("reason IS NULL").select(*POSITION, *(columns or ORDER_FIELDS)).distinct()
+    return each_once(decoded.where("reason IS NULL"), *POSITION, *(columns or ORDER_FIELDS))
 
 
 def readable(decoded: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def is_rejected() -> Column:
 def triaged(decoded: DataFrame, *columns: Column | str) -> DataFrame:
     """`accepted` and `rejected` in one: each record once, keeping its payload only if it was refused."""
     evidence = [F.when(is_rejected(), F.col(name)).alias(name) for name in RECORDS.names if name not in POSITION]
-    return decoded.select(*POSITION, *columns, *ORDER_FIELDS, *evidence, "reason").distinct()
+    return each_once(decoded, *POSITION, *columns, *ORDER_FIELDS, *evidence, "reason")
 
 
 def without_payloads(decoded: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from topictables.operators.decoding import readable
 from topictables.operators.keys import SEND_ORDER
 from topictables.operators.messages import revenue_message
 from topictables.operators.windows import is_late, tumbling, with_lateness
+from topictables.plans.copies import each_once
 from topictables.plans.ranking import top_rows
 from topictables.plans.scans import row_number, running_sum, scan_sorted
 from topictables.plans.workspace import checkpointed
@@ -27,7 +28,7 @@ def is_sale() -> Column:
 
 def sales_of(decoded: DataFrame, *columns: str) -> DataFrame:
     """Each revenue-bearing record once: its position, stamp, product and price, and any `columns`."""
-    return readable(decoded).where(is_sale()).select(*POSITION, "record_ts", "product_id", "price", *columns).distinct()
+    return each_once(readable(decoded).where(is_sale()), *POSITION, "record_ts", "product_id", "price", *columns)
 
 
 def revenue_sums() -> list[Column]:

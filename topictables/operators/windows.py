@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topictables.functions.times import MICROS, MINUTE, floor_time, micros_between
-from topictables.plans.joins import join_lookup
 from topictables.plans.scans import running_max, scan_by_offset
 from topictables.schemas import PARTITION
 
+_BEFORE_ALL_OFFSETS = -(2**62)
+
 
 def tumbling(rows: DataFrame, time_column: str, seconds: int, keys: list[str], aggregates: list[Column]) -> DataFrame:
     """Any `aggregates` per `keys` and epoch-aligned window. Rows without a time lie in no window."""
@@ -35,13 +36,12 @@ def with_lateness(records: DataFrame, seconds: int = MINUTE, clocks: DataFrame |
     `late_by_us` is how far it has passed the window's end, and is negative for a record in time.
     `clocks` gives each partition's `stream_time` before these records.
     """
-    timed = scan_by_offset(records, PARTITION, "kafka_offset", stream_time=running_max("record_ts"))
     if clocks is not None:
-        timed = (
-            join_lookup(timed, clocks.withColumnRenamed("stream_time", "earlier"), PARTITION, "left")
-            .withColumn("stream_time", F.greatest("stream_time", "earlier"))
-            .drop("earlier")
-        )
+        # A clock acts as a record that precedes all others, which saves a join.
+        earlier = clocks.selectExpr(*PARTITION, f"{_BEFORE_ALL_OFFSETS} AS kafka_offset", "stream_time AS record_ts")
+        continued = with_lateness(records.unionByName(earlier, allowMissingColumns=True), seconds)
+        return continued.where(F.col("kafka_offset") != _BEFORE_ALL_OFFSETS)
+    timed = scan_by_offset(records, PARTITION, "kafka_offset", stream_time=running_max("record_ts"))
     windowed = timed.withColumn("window_start", floor_time("record_ts", seconds))
     return windowed.withColumn("late_by_us", micros_between("window_start", "stream_time") - seconds * MICROS)
 

@@ -20,15 +20,16 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, **metrics: Column) -> None:
         rows, self.measured = checkpointed_with(rows, n_bytes=F.sum(_row_bytes(rows.schema)), **metrics)
-        self.n_bytes = self.measured["n_bytes"] or 0
+        n_bytes = self.measured["n_bytes"] or 0
+        self.is_empty, self.is_small = n_bytes == 0, n_bytes <= broadcast_bytes(rows.sparkSession)
         # A side that the optimizer knows to be empty removes the join, and often the other scan.
-        self.rows = rows if self.n_bytes else rows.limit(0)
+        self.rows = rows.limit(0) if self.is_empty else rows
 
     def join(self, facts: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
         """`facts.join(lookup, keys, how)` for inner, left, left_semi and left_anti joins."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot take part in a {how} join")
-        if self.n_bytes <= broadcast_bytes(facts.sparkSession):
+        if self.is_small:
             return facts.join(F.broadcast(self.rows), keys, how)
         return _salted_join(facts, self.rows, keys, how)
 

@@ -127,7 +127,10 @@ def _carries(blocks: DataFrame, keys: list[str], order: list[str], steps: dict[s
     window = Window.partitionBy(*keys).orderBy(_BLOCK)
     summaries = [step.summarize(F.struct(*order)).alias(name) for name, step in steps.items()]
     carried = [step.carry(F.col(name), window).alias(f"_carried_{name}") for name, step in steps.items()]
-    return blocks.groupBy(*keys, _BLOCK).agg(*summaries).select(*keys, _BLOCK, *carried)
+    # Below a mere maximum the optimizer would drop a `distinct`, and compute its input a second time
+    # instead of sharing its shuffle with the other reader. Asking for a count keeps it.
+    summarized = blocks.groupBy(*keys, _BLOCK).agg(*summaries, F.count("*").alias("_rows")).where("_rows > 0")
+    return summarized.select(*keys, _BLOCK, *carried)
 
 
 def _combine(scanned: DataFrame, carries: DataFrame, keys: list[str], steps: dict[str, Step]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 BLOCK_ROWS = "spark.topictables.blockRows"
 BROADCAST_BYTES = "spark.topictables.broadcastBytes"
+SMALL_BATCH_ROWS = "spark.topictables.smallBatchRows"
 
 # No result depends on these; they only make long-running jobs cheaper.
 RECOMMENDED = {
@@ -15,6 +16,9 @@ RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch compiles more classes than the default cache holds, and isolated streams share none.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -54,6 +58,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
+def small_batch_rows(spark: SparkSession) -> int:
+    """The size up to which a stream's batch is shuffled whole to remove its copies."""
+    return int(spark.conf.get(SMALL_BATCH_ROWS, "250000"))
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a SQL setting a value for the length of a block, then put the old one back."""

@@ -16,6 +16,7 @@ from topictables.tables.table import Batch
 
 Offsets = dict[str, dict[int, int]]
 
+CONNECTOR = "kafka"
 POLL_MILLIS = 300
 
 # Sends are acknowledged by all replicas, never doubled by a retry, and batched and compressed.
@@ -48,10 +49,10 @@ class BrokerTopics:
 
     def read(self, start: Offsets | None = None, end: Offsets | None = None) -> DataFrame:
         """The records from `start` up to but not including `end`, given per topic and partition."""
-        return self.envelope(self.spark.read.format("kafka").options(**self.range_options(start, end)).load())
+        return self.envelope(self.spark.read.format(CONNECTOR).options(**self.range_options(start, end)).load())
 
     def stream(self, flush: FlushPolicy) -> DataFrame:
-        return self.envelope(self.spark.readStream.format("kafka").options(**self.stream_options(flush)).load())
+        return self.envelope(self.spark.readStream.format(CONNECTOR).options(**self.stream_options(flush)).load())
 
     def poll_millis(self, flush: FlushPolicy) -> int:
         return min(POLL_MILLIS, flush.millis)
@@ -109,7 +110,7 @@ class BrokerOutput:
     def publish(self, messages: DataFrame, order: list[str], batch: Batch) -> int:
         sent = Observation()
         rows = self.producer_rows(messages, order).observe(sent, F.count("*").alias("n"))
-        rows.write.format("kafka").options(**self.options()).mode("append").save()
+        rows.write.format(CONNECTOR).options(**self.options()).mode("append").save()
         return sent.get["n"]
 
     def options(self) -> dict[str, str]:

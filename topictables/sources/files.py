@@ -26,9 +26,6 @@ class Files:
         """The bytes in a file, or in everything below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def make_folder(self, path: str) -> None:
-        self._system.mkdirs(self._path(path))
-
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -44,14 +41,10 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, path)
-
-    def rename(self, source: str, target: str) -> None:
-        """Give a file or folder a name that is not taken yet."""
-        if self.exists(target):
-            raise FileExistsError(target)
-        if not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not rename {source} to {target}")
+        if self.exists(path):
+            raise FileExistsError(path)
+        if not self._system.rename(self._path(draft), self._path(path)):
+            raise OSError(f"could not rename {draft} to {path}")
 
 
 class DraftFolder(Files):

@@ -1,5 +1,7 @@
 """Parquet files as batch and streaming sources."""
 
+import math
+import uuid
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 from typing import Protocol, Self
@@ -8,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topictables.schemas import RECORDS
+from topictables.functions.bitmaps import word_of
+from topictables.schemas import PARTITION, RECORDS
 from topictables.settings import FlushPolicy
 from topictables.sources.files import Files
 
@@ -62,7 +65,7 @@ class Folder:
         return flush.millis
 
     def holding(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
-        """Nothing is held, as a second read of Parquet fetches only the columns that it needs."""
+        """Nothing is held, as reading compressed Parquet again costs less than caching it."""
         return nullcontext(batch)
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
@@ -91,7 +94,25 @@ class TopicFolder(Folder):
     def subscribe(self, *topics: str) -> Self:
         return replace(self, topics=topics)
 
+    def in_batches(self, batches: int, scratch: str) -> Self:
+        """The same records in at least that many batches, so that a backlog is committed piece by piece.
+
+        A stream takes whole files, in no order of offsets. A folder is read where it is and gives at
+        most one batch per file; a single file is first cut into smaller ones below `scratch`.
+        """
+        if batches <= 1:
+            return self
+        source = backlog = self
+        if Files(self.spark, self.path).is_file(self.path):
+            records, source = self.read(), replace(self, path=f"{scratch}/*", min_partitions=None)
+            backlog = replace(source, path=f"{scratch}/{uuid.uuid4().hex}")
+            file_rows = math.ceil(records.count() / (batches * self.spark.sparkContext.defaultParallelism))
+            records.write.option("maxRecordsPerFile", file_rows).parquet(backlog.path)
+        n_files = len(backlog.read().inputFiles())
+        fair_share, leaving_enough = math.ceil(n_files / batches), (n_files - 1) // (batches - 1)
+        return replace(source, files_per_batch=max(1, min(fair_share, leaving_enough)))
+
     def _shaped(self, rows: DataFrame) -> DataFrame:
         if self.topics:
             rows = rows.where(F.col("topic").isin(*self.topics))
-        return rows.repartition(self.min_partitions) if self.min_partitions else rows
+        return rows.repartition(self.min_partitions, *PARTITION, word_of()) if self.min_partitions else rows

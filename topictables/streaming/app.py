@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topictables.operators.decoding import decode_orders, without_payloads
 from topictables.operators.messages import PLACED_TOPIC, REVENUE_TOPIC, SOURCE_ORDER, placed_messages
+from topictables.plans.copies import each_once, flag_copies
 from topictables.plans.workspace import cached
 from topictables.sources.outputs import Output
 from topictables.streaming.job import TopicJob
@@ -52,10 +53,10 @@ class Application(TopicJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
         written = 0
-        with cached(without_payloads(decode_orders(rows))) as decoded:
+        with cached(each_once(without_payloads(decode_orders(rows)))) as decoded:
             for name, branch in self.branches.items():
                 try:
-                    written += branch.handle(decoded, batch)
+                    written += branch.handle(flag_copies(decoded, False), batch)
                 except Exception as error:
                     raise BranchFailed(f"branch {name} failed in batch {batch.number}: {error}") from error
         return written

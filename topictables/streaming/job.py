@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from topictables.settings import DEFAULT_FLUSH, FlushPolicy
 from topictables.sources.files import Files
 from topictables.sources.folders import Source
-from topictables.sources.replay import Replay
 from topictables.streaming.ledger import OffsetLedger
 from topictables.streaming.progress import ProgressLog
 from topictables.tables.table import Batch
@@ -69,13 +68,6 @@ class StreamJob(ABC):
         self.start(source, checkpoint, progress=progress, until_drained=True).awaitTermination()
         return self
 
-    def replay(self, records: DataFrame, steps: int, progress: ProgressLog | None = None) -> Self:
-        """Handle an archive of records in offset order, in up to `steps` batches."""
-        feed = Replay(records, f"{self.location}/replay", steps)
-        while feed.advance():
-            self.drain(feed.source, progress=progress)
-        return self
-
     def read(self, source: Source, flush: FlushPolicy) -> DataFrame:
         """The stream whose batches the job handles."""
         return source.stream(flush)

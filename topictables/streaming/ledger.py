@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topictables.functions.bitmaps import bit_of, word_of
+from topictables.functions.bitmaps import bit_of, has_bit, repeated_bits, word_of
+from topictables.plans.copies import flag_copies
 from topictables.plans.joins import Lookup, join_lookup
 from topictables.schemas import INT, LONG, PARTITION, STRING, required
+from topictables.settings import small_batch_rows
 from topictables.tables.table import Batch, Table
 
 _WORD = [*PARTITION, "word"]
 _SCHEMA = StructType(
-    required(topic=STRING, kafka_partition=INT, word=LONG, bits=LONG, next_offset=LONG, oldest_us=LONG, newest_us=LONG)
+    required(topic=STRING, kafka_partition=INT, word=LONG, bits=LONG, next_offset=LONG, newest_us=LONG)
 )
 
 
@@ -27,22 +29,25 @@ class OffsetLedger:
     """The offsets that one job has handled, kept in a table at `path`."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table.create(spark, path, _SCHEMA)
+        self._table = Table.create(spark, path, _SCHEMA, sort_by=["newest_us"])
 
     @contextmanager
     def unseen(self, records: DataFrame, batch: Batch) -> Iterator[DataFrame]:
         """The records that no earlier batch delivered. They count as handled once the block succeeds.
 
-        Copies inside the batch remain; they are cheaper to drop after payloads have been decoded.
+        Copies inside the batch are only flagged, as `each_once` drops them more cheaply after
+        payloads have been decoded.
         """
-        stamp = F.unix_micros("record_ts")
-        singles = records.select(*PARTITION, word_of(), bit_of(), F.col("kafka_offset") + 1, stamp, stamp)
-        words = _merge_words(singles.toDF(*_SCHEMA.names))
-        if self._table.row_count():
-            delivered = Lookup(words, since=F.min("oldest_us"))
-            words, records = delivered.rows, self._without_repeats(records, delivered)
-        yield records
-        self._table.append(words, batch, fold=_merge_words)
+        delivered = Lookup(
+            _words(records), oldest=F.min("oldest_us"), newest=F.max("newest_us"), n_rows=F.sum("n_rows")
+        )
+        before, newest = self.newest_micros(), delivered.measured["newest"]
+        if before is not None:
+            records = self._without_handled(records, delivered)
+        yield _with_copies_flagged(records, delivered)
+        if newest is not None:
+            newest = newest if before is None else max(before, newest)
+            self._table.append(delivered.rows.select(*_SCHEMA.names), batch, fold=_merge_words, newest_us=newest)
 
     def positions(self) -> DataFrame:
         """Each partition's `next_offset`: one past the highest that was handled, accepted or not."""
@@ -50,25 +55,51 @@ class OffsetLedger:
 
     def newest_micros(self) -> int | None:
         """The highest stamp of any record handled so far."""
-        return self._table.read().agg(F.max("newest_us")).first()[0] if self._table.row_count() else None
+        return self._table.current().properties.get("newest_us")
 
-    def _without_repeats(self, records: DataFrame, delivered: Lookup) -> DataFrame:
+    def _without_handled(self, records: DataFrame, delivered: Lookup) -> DataFrame:
         # Copies share their stamp, so whatever is older than the whole batch is skipped unread.
-        recent = self._table.read().where(F.col("newest_us") >= delivered.measured["since"])
-        repeats = (
-            delivered.join(recent.select(*_WORD, F.col("bits").alias("seen")), _WORD)
-            .where("seen & bits != 0")
+        recent = self._table.read().where(F.col("newest_us") >= delivered.measured["oldest"])
+        overlaps = (
+            delivered.join(recent.select(*_WORD, F.col("bits").alias("handled")), _WORD)
+            .where("handled & bits != 0")
             .groupBy(*_WORD)
-            .agg(F.bit_or("seen").alias("seen"))
+            .agg(F.bit_or("handled").alias("handled"))
         )
-        checked = join_lookup(records.withColumn("word", word_of()), repeats, _WORD, "left")
-        return checked.where(F.zeroifnull("seen").bitwiseAND(bit_of()) == 0).select(*records.columns)
+        checked = join_lookup(records.withColumn("word", word_of()), overlaps, _WORD, "left")
+        return checked.where(~has_bit("handled")).select(*records.columns)
+
+
+def _words(records: DataFrame) -> DataFrame:
+    return records.groupBy(*PARTITION, word_of().alias("word")).agg(
+        F.bit_or(bit_of()).alias("bits"),
+        repeated_bits().alias("repeated"),
+        F.expr("count(*) AS n_rows"),
+        F.expr("max(kafka_offset) + 1 AS next_offset"),
+        F.expr("unix_micros(min(record_ts)) AS oldest_us"),
+        F.expr("unix_micros(max(record_ts)) AS newest_us"),
+    )
+
+
+def _with_copies_flagged(records: DataFrame, delivered: Lookup) -> DataFrame:
+    """Flag the positions that came twice, unless shuffling the whole batch is the better plan.
+
+    It is for a small batch, whose files the shuffle merges, and for one with too many copies to broadcast.
+    """
+    if (delivered.measured["n_rows"] or 0) <= small_batch_rows(records.sparkSession):
+        return records
+    repeats = Lookup(delivered.rows.where("repeated != 0").select(*_WORD, "repeated"))
+    if repeats.is_empty:
+        return flag_copies(records, False)
+    if not repeats.is_small:
+        return records
+    checked = repeats.join(records.withColumn("word", word_of()), _WORD, "left")
+    return flag_copies(checked.select(*records.columns, "repeated"), has_bit("repeated")).drop("repeated")
 
 
 def _merge_words(words: DataFrame) -> DataFrame:
     return words.groupBy(*_WORD).agg(
         F.expr("bit_or(bits) AS bits"),
         F.expr("max(next_offset) AS next_offset"),
-        F.expr("min(oldest_us) AS oldest_us"),
         F.expr("max(newest_us) AS newest_us"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from topictables.operators.binary import decode_binary_orders
 from topictables.operators.decoding import decode_orders, is_rejected, triaged
+from topictables.plans.copies import each_once
 from topictables.plans.joins import Lookup
 from topictables.schemas import (
     BINARY_RECORDS,
@@ -140,4 +141,4 @@ class Deduplicator(TopicJob):
         self.table = Table.create(spark, f"{location}/records", envelope)
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
-        return self.table.append(rows.distinct(), batch)
+        return self.table.append(each_once(rows), batch)

@@ -11,8 +11,8 @@ from topictables.operators.decoding import decode_orders, readable
 from topictables.operators.messages import revenue_messages
 from topictables.operators.revenue import PRODUCT, PRODUCT_WINDOW, is_sale, revenue_sums, sales_of, window_totals
 from topictables.operators.windows import hopping, is_late, with_lateness
+from topictables.plans.copies import thin_copies
 from topictables.plans.joins import Lookup
-from topictables.plans.thinning import thin_copies
 from topictables.plans.workspace import cached
 from topictables.schemas import DOUBLE, INT, LONG, PARTITION, POSITION, STRING, TIMESTAMP, optional, required
 from topictables.settings import FlushPolicy, session_setting
