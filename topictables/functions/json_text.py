@@ -43,6 +43,13 @@ _WRITE_OPTIONS = {
 _MARK = "~"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 
+# One step of `skeleton`: it keeps everything up to the first character of the next string value or
+# number, and drops the rest of that value. It stops at a malformed value, so nothing gets repaired.
+_UP_TO_VALUE = r'(?:[^"\d]++|"(?:[^"\\]++|\\.)*+"\s*+:)*+["\d]'
+_REST_OF_STRING = r'(?<=")(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_REST_OF_NUMBER = r"(?:(?<=0)|(?<=[1-9])\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?![\d.eE])"
+_NEXT_VALUE = rf'\G({_UP_TO_VALUE})(?:{_REST_OF_STRING}(")|{_REST_OF_NUMBER})'
+
 
 def to_payload(*fields: Column | str) -> Column:
     """A JSON object with nulls written out, times in UTC and non-finite numbers as strings."""
@@ -133,6 +140,11 @@ def was_string(payload: Column | str, name: str, text: Column) -> Column:
     return F.when(ambiguous, marked.startswith(_MARK)).otherwise(text.isNotNull())
 
 
+def skeleton(payload: Column | str) -> Column:
+    """The payload with its values emptied. It keeps every name and JSON type, and is as valid as before."""
+    return F.regexp_replace(payload, _NEXT_VALUE, "$1$2")
+
+
 def field_types(payload: Column | str) -> Column:
     """For a JSON object, an array with the `field_name` and `json_type` of each top-level field."""
 

@@ -104,8 +104,9 @@ class _ChunkRule:
 
     def routes(self, clocks: np.ndarray) -> pa.StructArray:
         """For each possible entry: the entry into the next chunk and the batches opened on the way."""
-        places, entries = np.arange(len(clocks)), slice(self.most_rows)
-        reached = np.where(places < self.size, self._stops(clocks), places)
+        # The place after the last record is where a batch stops that ends the partition.
+        places, entries = np.arange(len(clocks) + 1), slice(self.most_rows)
+        reached = np.append(self._stops(clocks)[: self.size], places[self.size :])
         opened = (places < self.size).astype(np.int64)
         while reached[entries].min() < self.size:
             reached, opened = reached[reached], opened + opened[reached]

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topictables.functions.bitmaps import bit_of, word_of
-from topictables.functions.columns import evaluated_once
+from topictables.functions.columns import bind, evaluated_once
 from topictables.functions.json_text import (
     field_types,
     is_object,
     mark_strings,
     marked_fields,
+    skeleton,
     text_fields,
     typed_fields,
 )
@@ -51,10 +52,10 @@ def schema_drift(records: DataFrame, known_fields: list[str] = ORDER_FIELDS) ->
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     ]
-    # Payloads come in few shapes, so they are counted per shape and only the shapes are taken apart.
+    # Payloads come in few shapes, so they are counted per shape and only the shapes are parsed.
+    fields = F.when(bind(text_fields("shape", []), is_object), field_types("shape"))
     return (
-        records.where(is_object(text_fields("record_value", [])))
-        .groupBy(*PARTITION, word_of(), field_types("record_value").alias("shape"))
+        records.groupBy(*PARTITION, word_of(), skeleton("record_value").alias("shape"))
         .agg(
             F.bit_count(F.bit_or(bit_of())).alias("n_records"),
             F.min("record_ts").alias("first_seen"),
@@ -62,7 +63,7 @@ def schema_drift(records: DataFrame, known_fields: list[str] = ORDER_FIELDS) ->
         )
         .groupBy("topic", "shape")
         .agg(*seen)
-        .select("*", F.inline("shape"))
+        .select("*", F.inline(fields))
         .groupBy("topic", "field_name", "json_type")
         .agg(*seen)
         .withColumn("is_known", F.col("field_name").isin(known_fields))
