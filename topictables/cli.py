@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
+from time import sleep
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from topictables.streaming.job import ForeignCheckpoint, StreamJob
 from topictables.streaming.materialize import AVRO, JSON, Codec, TopicMaterializer
 from topictables.streaming.progress import ProgressLog
 from topictables.streaming.supervision import run_supervised
-from topictables.tables.commits import TableNotFound
+from topictables.tables.commits import CommitConflict, TableNotFound
+from topictables.tables.evolution import SchemaMismatch
 from topictables.tables.table import Batch
 from topictables.tables.warehouse import Warehouse
 from topictables.workflows.catch_up import CatchUp
@@ -32,6 +34,8 @@ BROKER_PREFIX = "kafka://"
 _PLACE = f"{BROKER_PREFIX}HOST:PORT or a folder"
 _CODECS = {"json": JSON, "avro": AVRO}
 
+log = logging.getLogger(__name__)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A mistake in what it was asked for ends it with a message instead of a traceback."""
@@ -40,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("topictables").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (ForeignCheckpoint, RequestRefused, TableNotFound) as error:
+    except (CommitConflict, ForeignCheckpoint, RequestRefused, SchemaMismatch, TableNotFound) as error:
         raise SystemExit(f"topictables: {error}") from error
 
 
@@ -77,10 +81,21 @@ def _parser() -> argparse.ArgumentParser:
     register.add_argument("topic")
     register.add_argument("--table", help="by default named after the topic")
 
-    command("sync", _sync, reading, stored, showing)
+    sync = command("sync", _sync, reading, stored, showing)
+    sync.add_argument("--every", type=float, metavar="SECONDS", help="keep syncing, with this pause in between")
+
     command("list", _list, stored, showing).add_argument("id", nargs="?", help="show only this registration")
     command("stop", _stop, reading, stored, showing).add_argument("id")
-    command("query", _query, stored, showing).add_argument("table")
+
+    query = command("query", _query, stored, showing)
+    query.add_argument("table")
+    query.add_argument("--as-of", type=int, metavar="SNAPSHOT", help="read the table as it was at this snapshot")
+
+    command("history", _history, stored, showing).add_argument("table")
+    command("compact", _compact, stored).add_argument("table")
+    restore = command("restore", _restore, stored)
+    restore.add_argument("table")
+    restore.add_argument("snapshot", type=int)
 
     publish = command("publish", _publish, stored)
     publish.add_argument("table")
@@ -119,7 +134,14 @@ def _register(options: argparse.Namespace) -> None:
 
 def _sync(options: argparse.Namespace) -> None:
     """Bring the tables of all active registrations up to date."""
-    Registry(_warehouse(options)).sync(_catch_up(options)).show(options.limit, truncate=False)
+    registry = Registry(_warehouse(options))
+    while options.every is not None:
+        try:
+            registry.sync(_catch_up(options))
+        except CommitConflict as conflict:
+            log.warning("another command came first; the next sync completes this one: %s", conflict)
+        sleep(options.every)
+    registry.sync(_catch_up(options)).show(options.limit, truncate=False)
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -138,11 +160,26 @@ def _stop(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Show a table's row count and some of its rows."""
-    count, rows = _warehouse(options).scan(options.table, options.limit)
+    count, rows = _warehouse(options).scan(options.table, options.limit, options.as_of)
     print(f"{options.table}: {count:,} rows")
     rows.show(options.limit, truncate=False)
 
 
+def _history(options: argparse.Namespace) -> None:
+    """Show a table's snapshots, newest first."""
+    _warehouse(options).history(options.table).orderBy(F.desc("snapshot_id")).show(options.limit, truncate=False)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite a materialized table into few large files."""
+    _warehouse(options).table(options.table).compact()
+
+
+def _restore(options: argparse.Namespace) -> None:
+    """Make an earlier snapshot of a materialized table current again. Its stream does not read again."""
+    _warehouse(options).table(options.table).restore(options.snapshot)
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Publish a table's orders as JSON, keyed by customer."""
     _, rows = _warehouse(options).scan(options.table)

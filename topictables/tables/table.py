@@ -2,7 +2,7 @@
 
 Spark writes each batch into a new folder, which readers ignore until a snapshot names it. That one
 rule gives all-or-nothing batches, time travel and row counts from metadata on plain Parquet.
-A table has one writer at a time and any number of readers.
+Of two writers that start from the same snapshot, the slower one fails with `CommitConflict`.
 """
 
 import math
@@ -78,13 +78,21 @@ class Table:
             return snapshot
         raise TableNotFound(f"no table at {self.path}")
 
+    def snapshot(self, as_of: int | datetime | None = None) -> Snapshot:
+        """The snapshot with this id, or the one that was current at an instant or is now."""
+        current = self.current()
+        if isinstance(as_of, datetime):
+            later_ids = range(1, current.snapshot_id + 1)
+            as_of = bisect_right(later_ids, as_of.timestamp(), key=lambda i: self._log.get(i).committed_at)
+        return current if as_of is None else self._log.get(as_of)
+
     def row_count(self) -> int:
         """The number of rows, from metadata alone."""
         return self.current().total_records
 
     def read(self, as_of: int | datetime | None = None) -> DataFrame:
         """The rows now, or as of a snapshot id or an instant."""
-        snapshot = self._snapshot(as_of)
+        snapshot = self.snapshot(as_of)
         return self._scan(snapshot.schema, list(snapshot.folders))
 
     def added_by(self, batch: Batch) -> DataFrame:
@@ -124,23 +132,37 @@ class Table:
         divert: Divert | None = None,
         *,
         fold: Transform | None = None,
+        base: Snapshot | None = None,
         **properties: int,
     ) -> int:
         """Add `rows` as one snapshot and return their number. Empty and retried batches add none.
 
         Once there are many folders, the small recent ones are merged, through `fold` if given.
+        With a `base`, the write fails if the table has changed since that snapshot. `properties`
+        are committed together with the rows.
         """
-        added = self._write("append", rows, batch, divert, properties)
+        added = self._write("append", rows, batch, divert, base, properties)
         self._merge_recent_folders(fold)
         if divert:
             divert.to._merge_recent_folders()
         return added
 
     def overwrite(
-        self, rows: DataFrame, batch: Batch | None = None, divert: Divert | None = None, **properties: int
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        divert: Divert | None = None,
+        *,
+        base: Snapshot | None = None,
+        **properties: int,
     ) -> int:
-        """Replace the content with `rows`, which may be derived from it. Old snapshots stay readable."""
-        return self._write("overwrite", rows, batch, divert, properties)
+        """Like `append`, but `rows` replace the content and may be derived from it. Old snapshots stay readable."""
+        return self._write("overwrite", rows, batch, divert, base, properties)
+
+    def update(self, change: Transform, **properties: int) -> int:
+        """Replace the content with what `change` makes of it, unless another writer gets in between."""
+        base = self.current()
+        return self.overwrite(change(self.read(base.snapshot_id)), base=base, **properties)
 
     def adopt(self, path: str, **properties: int) -> None:
         """Add existing Parquet data where it lies. It is neither copied nor ever changed."""
@@ -160,7 +182,7 @@ class Table:
 
     def restore(self, as_of: int | datetime) -> None:
         """Make an earlier state current again. No data is deleted or rewritten."""
-        self._commit(self.current(), "restore", folders=self._snapshot(as_of).folders)
+        self._commit(self.current(), "restore", folders=self.snapshot(as_of).folders)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES, keep: Transform | None = None) -> None:
         """Rewrite the rows, or those that `keep` selects, into files of about `target_bytes`.
@@ -195,13 +217,6 @@ class Table:
         sized = rows.repartitionByRange(n_files, *base.sort_by) if base.sort_by else rows.repartition(n_files)
         return write_draft(sized, self._data_folder, base).folders
 
-    def _snapshot(self, as_of: int | datetime | None) -> Snapshot:
-        current = self.current()
-        if isinstance(as_of, datetime):
-            later_ids = range(1, current.snapshot_id + 1)
-            as_of = bisect_right(later_ids, as_of.timestamp(), key=lambda i: self._log.get(i).committed_at)
-        return current if as_of is None else self._log.get(as_of)
-
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if folders:
             return self.spark.read.schema(schema).parquet(*folders)
@@ -209,11 +224,17 @@ class Table:
         return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
     def _write(
-        self, operation: str, rows: DataFrame, batch: Batch | None, divert: Divert | None, properties: dict[str, int]
+        self,
+        operation: str,
+        rows: DataFrame,
+        batch: Batch | None,
+        divert: Divert | None,
+        base: Snapshot | None,
+        properties: dict[str, int],
     ) -> int:
         if self.has(batch):
             return 0
-        base = self.current()
+        base = base or self.current()
         if divert:
             other = divert.to.current()
             draft, diverted = write_apart(rows, self._data_folder, base, other, divert.when)

@@ -37,17 +37,31 @@ class Warehouse:
             raise ValueError(f"{name!r} cannot name a folder: use letters, digits and underscores")
         return f"{self.path}/{self.namespace}/{name}"
 
-    def scan(self, name: str, limit: int | None = None) -> tuple[int, DataFrame]:
-        """A table's row count from metadata, and its rows: all of them, or any `limit`."""
-        if _FOLDER_NAME.fullmatch(name) and (table := Table(self.spark, self.location(name))).exists():
-            count, rows = table.row_count(), table.read()
+    def table(self, name: str) -> Table:
+        """The table with a folder of its own under this name."""
+        return Table(self.spark, self.location(name))
+
+    def scan(self, name: str, limit: int | None = None, as_of: int | None = None) -> tuple[int, DataFrame]:
+        """A table's row count from metadata, and its rows: all or any `limit`, now or as of a snapshot id."""
+        if self._has_folder(name):
+            table = self.table(name)
+            snapshot = table.snapshot(as_of)
+            count, rows = snapshot.total_records, table.read(snapshot.snapshot_id)
         else:
-            count, rows = self._from_family(name)
+            listed, family = self.history(name), TableFamily(self.spark, self.family_location)
+            as_of = family.last_snapshot_id() if as_of is None else as_of
+            count = listed.where(F.col("snapshot_id") <= as_of).agg(F.sum("added_records")).first()[0] or 0
+            rows = family.read(name, as_of).drop("table_name")
         return count, rows if limit is None else rows.limit(limit)
 
-    def _from_family(self, name: str) -> tuple[int, DataFrame]:
+    def history(self, name: str) -> DataFrame:
+        """One row per snapshot of a table, with the rows that it added and the time that took."""
+        if self._has_folder(name):
+            return self.table(name).history()
         family = TableFamily(self.spark, self.family_location)
-        found = family.stored.exists() and family.row_counts().where(F.col("table_name") == name).first()
-        if not found:
-            raise TableNotFound(f"no table {name!r} in {self.path}/{self.namespace}")
-        return found.records_written, family.read(name).drop("table_name")
+        if family.stored.exists() and not (listed := family.snapshots().where(F.col("table_name") == name)).isEmpty():
+            return listed.drop("table_name")
+        raise TableNotFound(f"no table {name!r} in {self.path}/{self.namespace}")
+
+    def _has_folder(self, name: str) -> bool:
+        return bool(_FOLDER_NAME.fullmatch(name)) and self.table(name).exists()

@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from topictables.operators.decoding import Mode, decode_orders, is_rejected, triaged
 from topictables.operators.offsets import consumer_positions, records_in, saved_offsets
-from topictables.plans.counting import count_each
 from topictables.schemas import CONSUMER_PARTITION, INT, LONG, RECORDS, SINGLE_TOPIC_ORDERS, STRING, required
 from topictables.tables.family import TableFamily
 from topictables.tables.keyed import UpsertTable
@@ -54,10 +53,6 @@ class CatchUp:
         """The rows that the latest run appended."""
         return self.tables.stored.added_by(batch)
 
-    def counts(self, batch: Batch) -> DataFrame:
-        """Per registration that had anything to read, the latest run's `n_drained` and `n_rejected`."""
-        return count_each(["table_id"], n_drained=self.appended_by(batch), n_rejected=self.quarantine.added_by(batch))
-
     def _unread_ranges(self, registrations: DataFrame) -> DataFrame:
         saved = self.offsets.read()
         if self.commits is not None:

@@ -1,4 +1,8 @@
-"""The stored registry and everything that changes it. Each change is one atomic commit."""
+"""The stored registry and everything that changes it.
+
+Each change is one atomic commit. One that another process overtakes fails with `CommitConflict`
+and can simply be repeated.
+"""
 
 import json
 
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 
 from topictables.operators.registration import answer_requests, new_registrations
 from topictables.operators.registry import apply_changes, change_violations, newest_first, overlay_live
+from topictables.plans.counting import count_each
 from topictables.plans.workspace import checkpointed, checkpointed_with
 from topictables.schemas import ACTIVE_STATUSES, REGISTRY
 from topictables.tables.table import Batch, Table
@@ -45,8 +50,9 @@ class Registry:
 
     def register(self, requests: DataFrame) -> DataFrame:
         """Add the topics that `requests` validly ask for, and return the answer to each request."""
-        answers = checkpointed(answer_requests(requests, self.read()))
-        self.table.append(new_registrations(answers))
+        base = self.table.current()
+        answers = checkpointed(answer_requests(requests, self.table.read(base.snapshot_id)))
+        self.table.append(new_registrations(answers), base=base)
         return answers.drop("received_at")
 
     def register_topic(self, topic: str, table_name: str | None = None) -> str:
@@ -64,7 +70,7 @@ class Registry:
 
     def refresh(self, workers: DataFrame) -> None:
         """Take over what the live workers report."""
-        self.table.overwrite(overlay_live(self.read(), workers))
+        self.table.update(lambda registry: overlay_live(registry, workers))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that follow the last applied one. Invalid ones go to `invalid_changes`."""
@@ -79,14 +85,15 @@ class Registry:
         invalid = _not_yet_in(self.invalid_changes, pending).where("size(violations) > 0")
         self.invalid_changes.append(invalid, last_change_id=measured["last"])
         merged = apply_changes(self.table.read(base.snapshot_id), pending.where("size(violations) = 0"))
-        self.table.overwrite(merged, last_change_id=measured["last"])
+        self.table.overwrite(merged, base=base, last_change_id=measured["last"])
 
     def request_stop(self, table_id: str) -> None:
         """Mark a registration as stopping, for `finish_stops` to drain."""
         if self.by_id(table_id).isEmpty():
             raise RequestRefused(f"no registration has the id {table_id!r}")
         asked = (F.col("table_id") == table_id) & (F.col("status") != "stopped")
-        self.table.overwrite(self.read().withColumn("status", F.when(asked, "stopping").otherwise(F.col("status"))))
+        status = F.when(asked, "stopping").otherwise(F.col("status"))
+        self.table.update(lambda registry: registry.withColumn("status", status))
 
     def sync(self, catch_up: CatchUp) -> DataFrame:
         """Bring every active registration up to date and mark it as running. Returns the same as `finish_stops`."""
@@ -100,21 +107,26 @@ class Registry:
         return self._drain(catch_up, ["stopping"], "stopped")
 
     def _drain(self, catch_up: CatchUp, statuses: list[str], new_status: str) -> DataFrame:
-        version = self.table.current().snapshot_id
-        before, is_due = self.table.read(version), F.col("status").isin(statuses)
-        # The drain is named after the registry's version, so a retry finds and counts the same rows.
-        batch = catch_up.run(before.where(is_due), Batch(f"drain to {new_status}", version))
-        counted = before.where(is_due).join(catch_up.counts(batch), "table_id", "left")
-        drained = checkpointed(counted.fillna(0, ["n_drained", "n_rejected"]))
-        updated = drained.withColumns(
-            {
-                "status": F.lit(new_status),
-                "error_text": F.lit(None).cast("string"),
-                "records_written": F.col("records_written") + F.col("n_drained"),
-            }
+        base, is_due = self.table.current(), F.col("status").isin(statuses)
+        due = self.table.read(base.snapshot_id).where(is_due)
+        batch = catch_up.run(due, Batch(f"drain to {new_status}", base.snapshot_id))
+        # Counting goes on where the registry left off, so the rows of an interrupted run are not missed.
+        uncounted = catch_up.tables.read().where(F.col("snapshot_id") > base.properties.get("counted_through", 0))
+        counts = checkpointed(
+            count_each(["table_id"], was_due=due, n_drained=uncounted, n_rejected=catch_up.quarantine.added_by(batch))
         )
-        self.table.overwrite(before.where(~is_due).union(updated.select(*before.columns)))
-        return self.read().join(drained.select("table_id", "n_drained", "n_rejected"), "table_id")
+
+        def settled(registry: DataFrame) -> DataFrame:
+            moves_on = is_due & (F.col("was_due") > 0)
+            changes = {
+                "status": F.when(moves_on, new_status).otherwise(F.col("status")),
+                "error_text": F.when(moves_on, None).otherwise(F.col("error_text")),
+                "records_written": F.col("records_written") + F.zeroifnull("n_drained"),
+            }
+            return registry.join(counts, "table_id", "left").withColumns(changes).select(*registry.columns)
+
+        self.table.update(settled, counted_through=catch_up.tables.last_snapshot_id())
+        return self.read().join(counts.where("was_due > 0").drop("was_due"), "table_id")
 
 
 def _not_yet_in(table: Table, changes: DataFrame) -> DataFrame:
