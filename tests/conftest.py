@@ -1,6 +1,6 @@
 import os
-from collections.abc import Iterator
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
 from topictables.settings import BLOCK_ROWS, BROADCAST_BYTES, build_session, session_setting
+from topictables.tables.commits import CommitLog, Snapshot
 
 # Makes a few hundred rows take the paths meant for huge keys, in a time zone that is not UTC.
 AS_IF_HUGE = {
@@ -27,8 +28,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            # Tiny inputs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -45,6 +47,25 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def crash_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], AbstractContextManager]:
+    """A block that must die once it has written rows for the table in the named folder, before they are committed."""
+    commit = CommitLog.add
+
+    @contextmanager
+    def crashing(table_folder: str) -> Iterator[None]:
+        def add(log: CommitLog, snapshot: Snapshot) -> None:
+            if snapshot.snapshot_id and log.folder.endswith(f"/{table_folder}/commits"):
+                raise OSError("staged crash")
+            commit(log, snapshot)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="staged crash"):
+            patch.setattr(CommitLog, "add", add)
+            yield
+
+    return crashing
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

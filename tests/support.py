@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -13,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from topictables.schemas import RECORDS
 from topictables.sources.datasets import TABLES
+from topictables.sources.folders import TopicFolder
 
 NOON = datetime(2025, 3, 10, 12, tzinfo=UTC)
 
@@ -52,6 +55,25 @@ def write_dataset(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+class Feed:
+    """A folder that receives rows one file at a time, and a source that takes one file per batch."""
+
+    def __init__(self, spark: SparkSession, folder: Path, schema: StructType = RECORDS) -> None:
+        folder.mkdir(parents=True)
+        self._folder, self._n_files = folder, 0
+        self.source = TopicFolder(spark, str(folder), schema, files_per_batch=1)
+
+    def send(self, *batches: Iterable[dict]) -> TopicFolder:
+        for rows in batches:
+            self._n_files += 1
+            hidden = self._folder / f".{self._n_files}"
+            pq.write_table(to_arrow(rows, self.source.schema), hidden)
+            # A stream takes files in the order of their times.
+            os.utime(hidden, (self._n_files, self._n_files))
+            hidden.rename(self._folder / f"{self._n_files}.parquet")
+        return self.source
+
+
 def stored_rows(data_dir: str, name: str) -> list[dict]:
     """One of the tables, read without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -62,6 +84,12 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def values_of(result: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or tuples of several."""
+    rows = result.select(*columns).collect()
+    return sorted(row[0] if len(columns) == 1 else tuple(row) for row in rows)
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """The result of a DuckDB query over the tables in a data folder."""
     with duckdb.connect() as connection:
