@@ -48,8 +48,7 @@ def unreachable(rows: DataFrame, traced: DataFrame) -> DataFrame:
     labelled = checkpointed(join_lookup(offsets, files, DATA_FILE, "left"))
     safe = labelled.where("is_current").groupBy(*word).agg(F.bit_or("held").alias("safe"))
     return (
-        labelled.where("is_current IS NOT TRUE")
-        .join(safe, word, "left")
+        join_lookup(labelled.where("is_current IS NOT TRUE"), safe, word, "left")
         .withColumn("reason", F.expr("if(is_current IS NULL, 'uncommitted', 'rolled_back')"))
         .groupBy(*DATA_FILE, "reason", "file_bytes")
         .agg(

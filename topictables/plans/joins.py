@@ -25,13 +25,17 @@ class Lookup:
         # A side that the optimizer knows to be empty removes the join, and often the other scan.
         self.rows = rows.limit(0) if self.is_empty else rows
 
-    def join(self, facts: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-        """`facts.join(lookup, keys, how)` for inner, left, left_semi and left_anti joins."""
+    def join(self, facts: DataFrame, keys: list[str], how: str = "inner", origin: DataFrame | None = None) -> DataFrame:
+        """`facts.join(lookup, keys, how)` for inner, left, left_semi and left_anti joins.
+
+        Finding the heavy keys takes a pass over `facts`. If those are costly to compute, give the
+        `origin` that they were derived from, and its keys are counted instead.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot take part in a {how} join")
         if self.is_small:
             return facts.join(F.broadcast(self.rows), keys, how)
-        return _salted_join(facts, self.rows, keys, how)
+        return _salted_join(facts, self.rows, keys, how, _heavy_keys(facts if origin is None else origin, keys))
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -49,26 +53,29 @@ def _row_bytes(schema: StructType) -> Column:
     return size
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Split each heavy key in proportion to its rows and repeat its lookup rows once per part.
+def _heavy_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that are worth splitting, each with a number of `_parts` in proportion to its rows.
 
     Only as many keys as there are tasks can each hold more than a task's fair share, so the list
-    of heavy keys has a fixed size. All other keys are joined whole.
+    has a fixed size. All other keys are joined whole.
     """
     spark = facts.sparkSession
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.struct(*keys)
-    heavy = checkpointed(
+    return checkpointed(
         facts.groupBy(*keys)
         .agg(F.ceil(F.count("*") / block_rows(spark)).alias("_parts"))
         .where("_parts > 1")
         .orderBy(F.desc("_parts"))
         .limit(n_tasks)
-        .select(key.alias("_heavy"), F.least("_parts", F.lit(n_tasks)).alias("_parts"))
+        .select(F.struct(*keys).alias("_heavy"), F.least("_parts", F.lit(n_tasks)).alias("_parts"))
     )
 
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, heavy: DataFrame) -> DataFrame:
+    """Split the facts of each `heavy` key into its parts, and repeat its lookup rows once per part."""
+
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(heavy), key == F.col("_heavy"), "left")
+        marked = side.join(F.broadcast(heavy), F.struct(*keys) == F.col("_heavy"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     # The input partition tells exact copies apart. Nothing is random, so a retried task salts alike.

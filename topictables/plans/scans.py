@@ -108,8 +108,10 @@ def scan_sorted(rows: DataFrame, keys: list[str], order: list[str], **steps: Ste
     if not keys:
         blocks, keys = blocks.withColumn(_EVERYTHING, F.lit(True)), [_EVERYTHING]
     blocks = checkpointed(blocks)
-    scanned = _inside(blocks, keys, order, steps)
-    if blocks.rdd.getNumPartitions() > 1:
+    n_blocks = blocks.rdd.getNumPartitions()
+    # One task per block: hashing would send several blocks of a hot key to the same one.
+    scanned = _inside(blocks.repartitionById(max(n_blocks, 1), _BLOCK), keys, order, steps)
+    if n_blocks > 1:
         # Only a block's last key can reach into the next block, so both broadcasts hold at most
         # two rows per shuffle partition.
         last_keys = blocks.groupBy(_BLOCK).agg(F.max(F.struct(*keys)).alias("key")).select("key.*")

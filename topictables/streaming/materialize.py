@@ -72,11 +72,7 @@ class Materializer(TopicJob):
 
     def handle(self, decoded: DataFrame, batch: Batch) -> int:
         """Store a batch of records that are already decoded."""
-        return self.table.append(self.rows_to_write(decoded), batch, Divert(is_rejected(), self.quarantine))
-
-    def rows_to_write(self, decoded: DataFrame) -> DataFrame:
-        """The rows for the table and for the quarantine, in the columns of both."""
-        return triaged(decoded)
+        return self._store(triaged(decoded), batch)
 
     def stored_orders(self) -> DataFrame:
         """The table's rows with their full position."""
@@ -93,6 +89,9 @@ class Materializer(TopicJob):
         both = self.ledger.positions().join(stored, PARTITION, "left").join(refused, PARTITION, "left").fillna(0)
         return both.select(*PARTITION, "n_rows", "n_offsets", "n_rejected", "total_quantity", "next_offset")
 
+    def _store(self, rows: DataFrame, batch: Batch) -> int:
+        return self.table.append(rows, batch, Divert(is_rejected(), self.quarantine))
+
 
 class TopicMaterializer(Materializer):
     """Copies one topic into a table of its own, creating the namespace and the table if need be."""
@@ -125,12 +124,14 @@ class RoutedMaterializer(Materializer):
         self._routes = Lookup(routes)
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
-        return super().process(self._routes.join(rows, ["topic"], "left_semi"), batch)
+        # Unrouted topics are dropped before decoding only where that needs no shuffle of payloads.
+        wanted = self._routes.join(rows, ["topic"], "left_semi") if self._routes.is_small else rows
+        return self.handle(self.codec.decode(wanted), batch, origin=rows)
 
-    def rows_to_write(self, decoded: DataFrame) -> DataFrame:
+    def handle(self, decoded: DataFrame, batch: Batch, origin: DataFrame | None = None) -> int:
         # A rejected record belongs to no table, so it is quarantined once however many routes it has.
         table_name = F.when(~is_rejected(), F.col("table_name")).alias("table_name")
-        return triaged(self._routes.join(decoded, ["topic"]), table_name)
+        return self._store(triaged(self._routes.join(decoded, ["topic"], origin=origin), table_name), batch)
 
 
 class Deduplicator(TopicJob):
