@@ -43,22 +43,19 @@ def test_a_materialized_table_can_be_queried_maintained_and_published(spark, run
     assert operations == ["restore", "compact", "append", "append", "create"]
 
 
-def test_a_registration_is_synced_and_stopped(run, send, tmp_path, monkeypatch):
+def test_a_registration_is_followed_synced_and_stopped(run, send, tmp_path):
     lake, source = f"--warehouse {tmp_path}", f"--source {tmp_path}/feed"
     table_id = run(f"register {TOPIC} {lake}").strip()
     with pytest.raises(SystemExit, match=f"already registered as {table_id}"):
         run(f"register {TOPIC} {lake}")
 
-    def interrupt(_seconds):
-        raise KeyboardInterrupt
-
     send(0, 1)
-    monkeypatch.setattr(cli, "sleep", interrupt)
-    with pytest.raises(KeyboardInterrupt):
-        run(f"sync {source} {lake} --every 5")
+    run(f"follow {source} {lake} --drain")
     assert re.search(r"running *\|1 ", run(f"list {lake}"))
 
     send(2)
+    assert re.search(r"running *\|2 ", run(f"sync {source} {lake}"))
+    assert "stopping" in run(f"stop {table_id} {lake}")
     assert re.search(r"stopped *\|2 ", run(f"stop {table_id} {source} {lake}"))
     assert run(f"query shop_orders_v2 {lake}").startswith("shop_orders_v2: 2 rows")
     assert run(f"query shop_orders_v2 {lake} --as-of 1").startswith("shop_orders_v2: 1 rows")

@@ -8,6 +8,7 @@ import pytest
 
 from tests.plain import leading_object
 from tests.support import (
+    Feed,
     assert_matches_sql,
     assert_same_rows,
     at,
@@ -18,13 +19,14 @@ from tests.support import (
     stored_rows,
     values_of,
 )
-from topictables.jobs.audits import backfill_missing_rows, redrive_dead_letters, reconcile_topic_table, validate_orders
+from topictables.jobs.audits import backfill_missing_rows, reconcile_topic_table, redrive_dead_letters, validate_orders
 from topictables.jobs.ingestion import materialize_from_saved_offsets, stop_and_drain
 from topictables.jobs.registry import register_topics
 from topictables.jobs.sql import equivalent_sql, with_shared_views
 from topictables.jobs.tables import compact_small_files
-from topictables.schemas import RECORDS, REGISTRY, TABLE_POSITION
+from topictables.schemas import REGISTRY, TABLE_POSITION
 from topictables.sources.datasets import read_table, table_path
+from topictables.streaming.follower import RegistryFollower
 from topictables.tables.table import Table
 from topictables.tables.warehouse import Warehouse
 from topictables.workflows.catch_up import CatchUp
@@ -93,13 +95,13 @@ def test_a_second_run_finds_nothing_to_do(spark, awkward_dir, tmp_path, job):
     assert job(spark, awkward_dir, str(tmp_path)).isEmpty()
 
 
-def test_interrupted_syncs_write_and_count_each_record_once(spark, warehouse, crash_before_commit):
-    registry = Registry(warehouse)
+def test_interrupted_syncs_write_and_count_each_record_once(spark, warehouse, tmp_path, crash_before_commit):
+    registry, feed = Registry(warehouse), Feed(spark, tmp_path / "feed")
     table_id = registry.register_topic("orders")
 
     def sync(n_records):
         records = [record(offset, order_json() if offset else None) for offset in range(n_records)]
-        registry.sync(CatchUp(warehouse, frame(spark, records, RECORDS)))
+        registry.sync(CatchUp(warehouse, feed.send(records)))
 
     for n_records, unfinished in [(3, "rows"), (4, "offsets"), (4, "registrations")]:
         with crash_before_commit(unfinished):
@@ -111,6 +113,28 @@ def test_interrupted_syncs_write_and_count_each_record_once(spark, warehouse, cr
     assert values_of(registry.by_id(table_id), "status", "records_written") == [("running", 5)]
 
 
+def test_topics_join_and_leave_a_running_stream(spark, warehouse, tmp_path, crash_before_commit):
+    registry, feed = Registry(warehouse), Feed(spark, tmp_path / "feed")
+
+    def follow(*offsets):
+        feed.send(*([record(offset, order_json(), topic=topic) for topic in ("early", "late")] for offset in offsets))
+        RegistryFollower(registry, feed.source).drain(feed.source)
+
+    early = registry.register_topic("early")
+    follow(0)
+    registry.register_topic("late")
+    registry.request_stop(early)
+    with crash_before_commit("offsets"):
+        follow(1)
+    follow(2)
+
+    assert [values_of(warehouse.scan(name)[1], "kafka_offset") for name in ("early", "late")] == [[0, 1], [0, 1, 2]]
+    assert values_of(registry.read(), "topic", "status", "records_written") == [
+        ("early", "stopped", 2),
+        ("late", "running", 3),
+    ]
+
+
 def test_a_second_redrive_moves_nothing(spark, awkward_dir, tmp_path):
     first, second = (rows_of(redrive_dead_letters(spark, awkward_dir, str(tmp_path))) for _ in range(2))
     assert sum(row["n_recovered"] for row in first) == Table(spark, f"{tmp_path}/orders").row_count() > 0
@@ -121,8 +145,9 @@ def test_a_second_redrive_moves_nothing(spark, awkward_dir, tmp_path):
 def test_validation_writes_each_record_to_exactly_one_side(spark, awkward_dir, tmp_path):
     validate_orders(spark, awkward_dir, str(tmp_path))
     valid, quarantined = (Table(spark, f"{tmp_path}/{side}").read() for side in ("valid", "quarantine"))
+    written = valid.select(TABLE_POSITION).union(quarantined.select(TABLE_POSITION))
     every_record = with_shared_views(f"SELECT {', '.join(TABLE_POSITION)} FROM first_copies")
-    assert_matches_sql(valid.select(TABLE_POSITION).union(quarantined.select(TABLE_POSITION)), awkward_dir, every_record)
+    assert_matches_sql(written, awkward_dir, every_record)
 
 
 def test_reconciliation_writes_down_every_finding(spark, awkward_dir, tmp_path):
@@ -132,12 +157,14 @@ def test_reconciliation_writes_down_every_finding(spark, awkward_dir, tmp_path):
     assert dict(written.collect()) == dict(counted.collect()) != {}
 
 
-def test_compaction_keeps_every_committed_row(spark, data_dir):
+def test_compaction_keeps_every_committed_row_and_adds_no_files(spark, data_dir):
     content = """SELECT table_name, count(DISTINCT snapshot_id) AS n_source_files, count(*) AS n_rows,
                         count(DISTINCT (kafka_partition, kafka_offset)) AS n_records,
                         sum(quantity)::BIGINT AS total_quantity,
                         min(event_time) AS min_event_time, max(event_time) AS max_event_time
                  FROM committed_rows GROUP BY ALL"""
-    layout = compact_small_files(spark, data_dir)
+    layout = compact_small_files(spark, data_dir, target_bytes=4000)
     assert_matches_sql(layout.drop("n_files"), data_dir, with_shared_views(content))
-    assert set(values_of(layout, "n_files")) == {1}
+    files = values_of(layout, "n_files", "n_source_files")
+    assert all(1 <= after <= before for after, before in files)
+    assert 1 < max(files)[0] < max(files)[1]

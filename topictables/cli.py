@@ -5,7 +5,6 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
-from time import sleep
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from topictables.sources.broker import BrokerOutput, BrokerTopics
 from topictables.sources.folders import TopicFolder, TopicSource
 from topictables.sources.outputs import Output, OutputFolder
 from topictables.streaming.app import metrics_application
+from topictables.streaming.follower import RegistryFollower
 from topictables.streaming.job import ForeignCheckpoint, StreamJob
 from topictables.streaming.materialize import AVRO, JSON, Codec, TopicMaterializer
 from topictables.streaming.progress import ProgressLog
@@ -34,8 +34,6 @@ BROKER_PREFIX = "kafka://"
 _PLACE = f"{BROKER_PREFIX}HOST:PORT or a folder"
 _CODECS = {"json": JSON, "avro": AVRO}
 
-log = logging.getLogger(__name__)
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A mistake in what it was asked for ends it with a message instead of a traceback."""
@@ -57,11 +55,11 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=function)
         return added
 
-    stored, reading, streaming, showing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored, reading, one_topic, streaming, showing = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     reading.add_argument("--source", required=True, help=_PLACE)
     showing.add_argument("--limit", type=int, default=20, help="how many rows to show")
-    streaming.add_argument("--topic", default=ORDERS_TOPIC)
+    one_topic.add_argument("--topic", default=ORDERS_TOPIC)
     streaming.add_argument("--checkpoint", help="by default beside the job's tables")
     streaming.add_argument("--flush-rows", type=int, default=DEFAULT_FLUSH.rows)
     streaming.add_argument("--flush-seconds", type=float, default=DEFAULT_FLUSH.seconds)
@@ -69,11 +67,11 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--max-restarts", type=int, default=MAX_RESTARTS)
     streaming.add_argument("--drain", action="store_true", help="stop once nothing is left to read")
 
-    materialize = command("materialize", _materialize, reading, stored, streaming)
+    materialize = command("materialize", _materialize, reading, stored, one_topic, streaming)
     materialize.add_argument("--table", help="by default named after the topic")
     materialize.add_argument("--encoding", choices=_CODECS, default="json")
 
-    metrics = command("metrics", _metrics, reading, streaming)
+    metrics = command("metrics", _metrics, reading, one_topic, streaming)
     metrics.add_argument("--state", required=True, help="a folder for window totals and progress")
     metrics.add_argument("--to", required=True, help=_PLACE)
 
@@ -81,11 +79,16 @@ def _parser() -> argparse.ArgumentParser:
     register.add_argument("topic")
     register.add_argument("--table", help="by default named after the topic")
 
-    sync = command("sync", _sync, reading, stored, showing)
-    sync.add_argument("--every", type=float, metavar="SECONDS", help="keep syncing, with this pause in between")
+    command("follow", _follow, reading, stored, streaming)
+    command("sync", _sync, reading, stored, showing)
+
+    listing = command("list", _list, stored, showing).add_mutually_exclusive_group()
+    listing.add_argument("--id", help="show only this registration")
+    listing.add_argument("--topic", help="show only the registrations of this topic")
 
-    command("list", _list, stored, showing).add_argument("id", nargs="?", help="show only this registration")
-    command("stop", _stop, reading, stored, showing).add_argument("id")
+    stop = command("stop", _stop, stored, showing)
+    stop.add_argument("id")
+    stop.add_argument("--source", help=f"{_PLACE} to drain from now; leave it out while `follow` runs")
 
     query = command("query", _query, stored, showing)
     query.add_argument("table")
@@ -97,10 +100,9 @@ def _parser() -> argparse.ArgumentParser:
     restore.add_argument("table")
     restore.add_argument("snapshot", type=int)
 
-    publish = command("publish", _publish, stored)
+    publish = command("publish", _publish, stored, one_topic)
     publish.add_argument("table")
     publish.add_argument("--to", required=True, help=_PLACE)
-    publish.add_argument("--topic", default=ORDERS_TOPIC)
     publish.add_argument("--run", type=int, default=0, help="a folder takes each run number once")
 
     run = command("run", _run, showing)
@@ -117,37 +119,43 @@ def _materialize(options: argparse.Namespace) -> None:
     """Stream a topic into a table."""
     warehouse, codec = _warehouse(options), _CODECS[options.encoding]
     name = options.table or warehouse.spark.range(1).select(default_table_name(F.lit(options.topic))).first()[0]
-    _stream(TopicMaterializer(options.topic, name, warehouse, codec), options, codec)
+    job = TopicMaterializer(options.topic, name, warehouse, codec)
+    _stream(job, _source(options.source, codec), options)
 
 
 def _metrics(options: argparse.Namespace) -> None:
     """Forward a topic's placed orders and publish its revenue per product and minute."""
     spark = build_session()
     outputs = (_output(spark, options.to, topic) for topic in (PLACED_TOPIC, REVENUE_TOPIC))
-    _stream(metrics_application(spark, options.state, *outputs), options, JSON)
+    application = metrics_application(spark, options.state, *outputs)
+    _stream(application, _source(options.source).subscribe(options.topic), options)
 
 
 def _register(options: argparse.Namespace) -> None:
-    """Register a topic for `sync` to copy, and print the registration's id."""
+    """Register a topic for `follow` or `sync` to copy, and print the registration's id."""
     print(Registry(_warehouse(options)).register_topic(options.topic, options.table))
 
 
+def _follow(options: argparse.Namespace) -> None:
+    """Stream all registered topics into their tables, picking up registrations and stops as they come."""
+    source = _source(options.source)
+    _stream(RegistryFollower(Registry(_warehouse(options)), source), source, options)
+
+
 def _sync(options: argparse.Namespace) -> None:
-    """Bring the tables of all active registrations up to date."""
-    registry = Registry(_warehouse(options))
-    while options.every is not None:
-        try:
-            registry.sync(_catch_up(options))
-        except CommitConflict as conflict:
-            log.warning("another command came first; the next sync completes this one: %s", conflict)
-        sleep(options.every)
-    registry.sync(_catch_up(options)).show(options.limit, truncate=False)
+    """Bring the tables of all active registrations up to date once, without a stream."""
+    Registry(_warehouse(options)).sync(_catch_up(options)).show(options.limit, truncate=False)
 
 
 def _list(options: argparse.Namespace) -> None:
     """Show the registrations, newest first."""
     registry = Registry(_warehouse(options))
-    found = registry.by_id(options.id) if options.id else registry.listing().orderBy("list_position")
+    if options.id is not None:
+        found = registry.by_id(options.id)
+    elif options.topic is not None:
+        found = registry.by_topic(options.topic)
+    else:
+        found = registry.listing().orderBy("list_position")
     found.show(options.limit, truncate=False)
 
 
@@ -155,7 +163,8 @@ def _stop(options: argparse.Namespace) -> None:
     """Write what a registration has pending, and keep it as stopped."""
     registry = Registry(_warehouse(options))
     registry.request_stop(options.id)
-    registry.finish_stops(_catch_up(options)).show(options.limit, truncate=False)
+    affected = registry.finish_stops(_catch_up(options)) if options.source else registry.by_id(options.id)
+    affected.show(options.limit, truncate=False)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -208,10 +217,10 @@ def _list_jobs(_options: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _stream(job: StreamJob, options: argparse.Namespace, codec: Codec) -> None:
+def _stream(job: StreamJob, source: TopicSource, options: argparse.Namespace) -> None:
     start = partial(
         job.start,
-        _source(job.spark, options.source, codec).subscribe(options.topic),
+        source,
         options.checkpoint,
         flush=FlushPolicy(options.flush_rows, options.flush_seconds),
         progress=ProgressLog(job.spark, options.progress) if options.progress else None,
@@ -225,14 +234,13 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 
 def _catch_up(options: argparse.Namespace) -> CatchUp:
-    warehouse = _warehouse(options)
-    return CatchUp(warehouse, _source(warehouse.spark, options.source, JSON).read())
+    return CatchUp(_warehouse(options), _source(options.source))
 
 
-def _source(spark: SparkSession, place: str, codec: Codec) -> TopicSource:
+def _source(place: str, codec: Codec = JSON) -> TopicSource:
     if place.startswith(BROKER_PREFIX):
-        return BrokerTopics(spark, place.removeprefix(BROKER_PREFIX), schema=codec.envelope)
-    return TopicFolder(spark, place, codec.envelope)
+        return BrokerTopics(build_session(), place.removeprefix(BROKER_PREFIX), schema=codec.envelope)
+    return TopicFolder(build_session(), place, codec.envelope)
 
 
 def _output(spark: SparkSession, place: str, topic: str) -> Output:

@@ -23,6 +23,11 @@ def bits_from(offset: str) -> Column:
     return F.expr(f"shiftleft(-1L, int(`{offset}` & 63))")
 
 
+def bits_through(offset: str) -> Column:
+    """A word in which the bits of this offset and of all lower ones are set."""
+    return F.expr(f"shiftrightunsigned(-1L, 63 - int(`{offset}` & 63))")
+
+
 def has_bit(word: str, offset: str = "kafka_offset") -> Column:
     """Whether the offset's bit is set in `word`. A null word has no bits."""
     return F.zeroifnull(word).bitwiseAND(bit_of(offset)) != 0

@@ -15,6 +15,7 @@ from topictables.sources.broker import BrokerOutput, BrokerTopics
 from topictables.sources.datasets import read_table, table_path, table_source, topic_source
 from topictables.sources.outputs import OutputFolder
 from topictables.streaming.app import Application, PlacedForwarder
+from topictables.streaming.follower import RegistryFollower
 from topictables.streaming.materialize import AVRO, Deduplicator, Materializer, RoutedMaterializer, TopicMaterializer
 from topictables.streaming.monitoring import SavedOffsets
 from topictables.streaming.progress import ProgressLog
@@ -78,6 +79,14 @@ def stop_and_drain(spark: SparkSession, data_dir: str, output: str | None = None
     return _registry(warehouse, data_dir).finish_stops(_catch_up(warehouse, data_dir)).select(*_DRAIN_REPORT)
 
 
+def follow_registry_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream all registered topics on from their saved offsets, finishing starts and stops; returns the registry."""
+    registry = _registry(Warehouse(spark, output_folder(spark, output)), data_dir)
+    source = topic_source(spark, data_dir)
+    RegistryFollower(registry, source, read_table(spark, data_dir, "offset_commits")).drain(source)
+    return registry.read()
+
+
 def dedupe_records_stream(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Stream the retained records in several `batches`, passing each on once; returns what was passed on."""
     folder = output_folder(spark, output)
@@ -132,5 +141,5 @@ def _registry(warehouse: Warehouse, data_dir: str) -> Registry:
 
 
 def _catch_up(warehouse: Warehouse, data_dir: str, mode: Mode = Mode.STRICT) -> CatchUp:
-    records = topic_source(warehouse.spark, data_dir).read()
-    return CatchUp(warehouse, records, read_table(warehouse.spark, data_dir, "offset_commits"), mode)
+    source = topic_source(warehouse.spark, data_dir)
+    return CatchUp(warehouse, source, read_table(warehouse.spark, data_dir, "offset_commits"), mode)

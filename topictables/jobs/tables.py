@@ -11,7 +11,7 @@ from topictables.operators import snapshots
 from topictables.operators.decoding import accepted, decode_orders
 from topictables.operators.lineage import Histories, unreachable
 from topictables.plans.workspace import output_folder
-from topictables.schemas import LONG, MULTI_TOPIC_ORDERS, ORDER_FIELDS, SINGLE_TOPIC_ORDERS, STRING
+from topictables.schemas import DATA_FILE, LONG, MULTI_TOPIC_ORDERS, ORDER_FIELDS, SINGLE_TOPIC_ORDERS, STRING
 from topictables.sources.datasets import read_table, table_path, topic_source
 from topictables.tables.evolution import with_columns
 from topictables.tables.family import TableFamily
@@ -91,11 +91,14 @@ def rollback_tables(
 def compact_small_files(
     spark: SparkSession, data_dir: str, output: str | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Rewrite the committed flush files into few large ones; returns each table's content and file count."""
+    """Rewrite the committed flush files into few large ones; returns each table's content and file count.
+
+    A flush file is never split, so no table ends up with more files than it had.
+    """
     tables = TableFamily.create(spark, output_folder(spark, output), SINGLE_TOPIC_ORDERS)
     tables.adopt(table_path(data_dir, "order_rows"))
     listed = read_table(spark, data_dir, "table_snapshots")
-    tables.stored.compact(target_bytes, keep=lambda rows: snapshots.visible(rows, listed))
+    tables.stored.compact(target_bytes, keep=lambda rows: snapshots.visible(rows, listed), cut_by=DATA_FILE)
     return snapshots.table_layout(tables.read())
 
 

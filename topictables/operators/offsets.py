@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topictables.functions.bitmaps import bit_of, word_of
+from topictables.functions.bitmaps import bit_of, bits_through, word_of
 from topictables.functions.columns import first_that_applies
 from topictables.plans.joins import join_lookup
 from topictables.plans.scans import previous, running_max, running_min, running_sum, scan_by_offset, scan_sorted
@@ -116,22 +116,21 @@ def consumer_lag(registrations: DataFrame, commits: DataFrame, records: DataFram
 def _backlogs(records: DataFrame, marks: DataFrame) -> DataFrame:
     """Count and oldest stamp of the records at or above each marked position.
 
-    One scan from each partition's end serves all its marks, so the work does not multiply with the
-    number of consumers. Records that all of them have passed are left out of it.
+    Records are first summed up in stretches that end at every mark and every 64 offsets. One scan
+    from each partition's end then serves all its marks, however many consumers there are.
     """
-    floors = marks.groupBy(*PARTITION).agg(F.min("kafka_offset").alias("lowest_mark"))
-    unread = join_lookup(records.select(*POSITION, "record_ts"), floors, PARTITION).where("kafka_offset >= lowest_mark")
-    offsets = (
-        unread.unionByName(marks.withColumn("is_mark", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*POSITION)
-        .agg(F.min("record_ts").alias("record_ts"), F.max("is_mark").alias("is_mark"))
+    word = [*PARTITION, "word"]
+    marked_words = marks.groupBy(*PARTITION, word_of().alias("word")).agg(F.bit_or(bit_of()).alias("marks"))
+    offsets = records.select(*POSITION, "record_ts").unionByName(marks, allowMissingColumns=True)
+    stretches = (
+        join_lookup(offsets.withColumn("word", word_of()), marked_words, word, "left")
+        .groupBy(*word, F.col("marks").bitwiseAND(bits_through("kafka_offset")))
+        .agg(
+            F.min("kafka_offset").alias("kafka_offset"),
+            F.bit_count(F.bit_or(F.when(F.isnotnull("record_ts"), bit_of()).otherwise(0))).alias("n_records"),
+            F.min("record_ts").alias("record_ts"),
+        )
         .withColumn("from_end", -F.col("kafka_offset"))
     )
-    scanned = scan_by_offset(
-        checkpointed(offsets),
-        PARTITION,
-        "from_end",
-        n_pending=running_sum(F.col("record_ts").isNotNull().cast("int")),
-        oldest_pending_ts=running_min("record_ts"),
-    )
-    return scanned.where("is_mark").select(*POSITION, "n_pending", "oldest_pending_ts")
+    steps = {"n_pending": running_sum("n_records"), "oldest_pending_ts": running_min("record_ts")}
+    return scan_by_offset(checkpointed(stretches), PARTITION, "from_end", **steps).select(*POSITION, *steps)

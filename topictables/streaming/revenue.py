@@ -22,20 +22,21 @@ from topictables.streaming.job import StreamJob, TopicJob
 from topictables.tables.keyed import MergeTable, UpsertTable
 from topictables.tables.table import Batch
 
-_SUMS = ["n_records", "revenue", "exact_revenue"]
-_TOTALS = StructType(
-    required(topic=STRING, product_id=STRING, window_start=TIMESTAMP)
-    + optional(n_records=LONG, revenue=DOUBLE, exact_revenue=EXACT)
-)
+_WINDOW = required(topic=STRING, product_id=STRING, window_start=TIMESTAMP)
+_SUMS = {"n_records": LONG, "revenue": DOUBLE}
 _CLOCKS = StructType(required(topic=STRING, kafka_partition=INT, stream_time=TIMESTAMP))
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class WindowTotals(UpsertTable):
-    """Revenue per topic, product and window, in a table that anyone can query between batches."""
+    """Revenue per topic, product and window, in a table that anyone can query between batches.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, _TOTALS, PRODUCT_WINDOW)
+    Totals that are to be rounded `to_cents` also keep their `exact_revenue`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, to_cents: bool = False) -> None:
+        self._sums = (_SUMS | {"exact_revenue": EXACT}) if to_cents else _SUMS
+        super().__init__(spark, path, StructType(_WINDOW + optional(**self._sums)), PRODUCT_WINDOW)
 
     def add(self, increments: DataFrame, batch: Batch) -> int:
         """Add a batch's own totals to the stored ones. Windows before its oldest are not read."""
@@ -44,7 +45,7 @@ class WindowTotals(UpsertTable):
         touched = Lookup(increments, since=F.unix_micros(F.min("window_start")))
         recent = self.read().where(F.col("window_start") >= instant(touched.measured["since"]))
         both = touched.join(recent, self.keys, "left_semi").unionByName(touched.rows)
-        return self.upsert(both.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in _SUMS)), batch)
+        return self.upsert(both.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self._sums)), batch)
 
 
 class TumblingRevenue(TopicJob):
@@ -64,7 +65,7 @@ class TumblingRevenue(TopicJob):
     ) -> None:
         super().__init__(spark, location)
         self.output, self.window_seconds, self.grace_seconds = output, window_seconds, grace_seconds
-        self.totals = WindowTotals(spark, f"{location}/totals")
+        self.totals = WindowTotals(spark, f"{location}/totals", to_cents=True)
         self._clocks = MergeTable(spark, f"{location}/clocks", _CLOCKS, _latest_clocks)
 
     def settings(self) -> dict[str, object]:
@@ -106,7 +107,7 @@ class HoppingRevenue(TopicJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
         panes = window_totals(sales_of(decode_orders(rows)), self.hop_seconds)
-        return self.totals.add(hopping(panes, self.window_seconds, self.hop_seconds, PRODUCT, _SUMS), batch)
+        return self.totals.add(hopping(panes, self.window_seconds, self.hop_seconds, PRODUCT, list(_SUMS)), batch)
 
 
 class WatermarkedRevenue(StreamJob):

@@ -184,9 +184,12 @@ class Table:
         """Make an earlier state current again. No data is deleted or rewritten."""
         self._commit(self.current(), "restore", folders=self.snapshot(as_of).folders)
 
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES, keep: Transform | None = None) -> None:
+    def compact(
+        self, target_bytes: int = TARGET_FILE_BYTES, keep: Transform | None = None, cut_by: list[str] | None = None
+    ) -> None:
         """Rewrite the rows, or those that `keep` selects, into files of about `target_bytes`.
 
+        Rows that agree in the `cut_by` columns, by default those of the sort order, share a file.
         Readers switch to the new files only after these are seen to hold the expected row count.
         """
         base = self.current()
@@ -194,7 +197,7 @@ class Table:
         if keep:
             rows = keep(rows)
             expected = rows.count()
-        written = self._rewrite(base, rows, list(base.folders), target_bytes)
+        written = self._rewrite(base, rows, list(base.folders), target_bytes, cut_by)
         if (found := self._scan(base.schema, list(written)).count()) != expected:
             raise RowCountMismatch(f"compacting {self.path} gave {found} rows instead of {expected}")
         self._commit(base, "compact", folders=written)
@@ -210,11 +213,13 @@ class Table:
         written = self._rewrite(base, fold(recent) if fold else recent, names[settled:], TARGET_FILE_BYTES)
         self._commit(base, "compact", folders={name: base.folders[name] for name in names[:settled]} | written)
 
-    def _rewrite(self, base: Snapshot, rows: DataFrame, folders: list[str], target_bytes: int) -> dict[str, int]:
+    def _rewrite(
+        self, base: Snapshot, rows: DataFrame, folders: list[str], target_bytes: int, cut_by: list[str] | None = None
+    ) -> dict[str, int]:
         """Write the `rows` that replace some `folders`, in as many files as the size of those calls for."""
         n_bytes = sum(Files(self.spark, folder).size(folder) for folder in folders)
-        n_files = max(1, math.ceil(n_bytes / target_bytes))
-        sized = rows.repartitionByRange(n_files, *base.sort_by) if base.sort_by else rows.repartition(n_files)
+        n_files, cut_by = max(1, math.ceil(n_bytes / target_bytes)), cut_by or base.sort_by
+        sized = rows.repartitionByRange(n_files, *cut_by) if cut_by else rows.repartition(n_files)
         return write_draft(sized, self._data_folder, base).folders
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from topictables.operators.decoding import Mode, decode_orders, is_rejected, triaged
 from topictables.operators.offsets import consumer_positions, records_in, saved_offsets
 from topictables.schemas import CONSUMER_PARTITION, INT, LONG, RECORDS, SINGLE_TOPIC_ORDERS, STRING, required
+from topictables.sources.folders import Source
 from topictables.tables.family import TableFamily
 from topictables.tables.keyed import UpsertTable
 from topictables.tables.table import Batch, Divert, Table
@@ -20,7 +21,7 @@ _QUARANTINE = StructType(RECORDS.fields + required(reason=STRING, table_id=STRIN
 
 
 class CatchUp:
-    """Appends the `records` that each registration has not read yet, for all registrations in one pass.
+    """Appends what each registration has not yet read from `source`, for all registrations in one pass.
 
     A registration reads on from the offsets that this workflow saved, else from the latest of the
     `commits` that earlier workers made, else from 0.
@@ -30,44 +31,46 @@ class CatchUp:
     """
 
     def __init__(
-        self, warehouse: Warehouse, records: DataFrame, commits: DataFrame | None = None, mode: Mode = Mode.STRICT
+        self, warehouse: Warehouse, source: Source, commits: DataFrame | None = None, mode: Mode = Mode.STRICT
     ) -> None:
         spark, location = warehouse.spark, f"{warehouse.family_location}/catch-up"
-        self.records, self.commits, self.mode = records, commits, mode
+        self.source, self.commits, self.mode = source, commits, mode
         self.tables = TableFamily.create(spark, warehouse.family_location, _ROWS)
         self.quarantine = Table.create(spark, f"{location}/quarantine", _QUARANTINE)
         self.offsets = UpsertTable(spark, f"{location}/offsets", _OFFSETS, CONSUMER_PARTITION)
         self._ranges = Table.create(spark, f"{location}/ranges", _RANGES)
 
-    def run(self, registrations: DataFrame, batch: Batch | None = None) -> Batch:
-        """Bring `registrations` up to date. Returns the identity under which their rows were written."""
-        batch = batch or Batch("catch-up", self.offsets.stored.current().snapshot_id)
+    def run(self, registrations: DataFrame, records: DataFrame | None = None) -> Batch:
+        """Bring `registrations` up to date. Returns the identity under which their rows were written.
+
+        A caller that knows which `records` can be unread passes them, and the source is not read.
+        """
         for earlier in self._ranges.latest_batches():
-            self._finish(earlier)
-        if not self._ranges.has(batch):
-            self._ranges.append(self._unread_ranges(registrations), batch)
-            self._finish(batch)
+            if not self.offsets.stored.has(earlier):
+                self._write_ranges(earlier, self.source.read())
+        batch = Batch("catch-up", self.offsets.stored.current().snapshot_id)
+        records = self.source.read() if records is None else records
+        if self._ranges.append(self._unread_ranges(registrations, records), batch):
+            self._write_ranges(batch, records)
         return batch
 
     def appended_by(self, batch: Batch) -> DataFrame:
         """The rows that the latest run appended."""
         return self.tables.stored.added_by(batch)
 
-    def _unread_ranges(self, registrations: DataFrame) -> DataFrame:
+    def _unread_ranges(self, registrations: DataFrame, records: DataFrame) -> DataFrame:
         saved = self.offsets.read()
         if self.commits is not None:
             saved = saved_offsets(self.commits).join(saved, CONSUMER_PARTITION, "left_anti").unionByName(saved)
         return (
-            consumer_positions(registrations, saved, self.records)
+            consumer_positions(registrations, saved, records)
             .withColumn("start_offset", F.zeroifnull("saved_offset"))
             .where("start_offset < end_offset")
             .select(*_RANGES.names)
         )
 
-    def _finish(self, batch: Batch) -> None:
-        if self.offsets.stored.has(batch) or not self._ranges.has(batch):
-            return
+    def _write_ranges(self, batch: Batch, records: DataFrame) -> None:
         ranges = self._ranges.added_by(batch)
-        decoded = decode_orders(records_in(self.records, ranges), self.mode)
+        decoded = decode_orders(records_in(records, ranges), self.mode)
         self.tables.append(triaged(decoded, "table_id", "table_name"), batch, Divert(is_rejected(), self.quarantine))
         self.offsets.upsert(ranges.select(*CONSUMER_PARTITION, F.col("end_offset").alias("saved_offset")), batch)

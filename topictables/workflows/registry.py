@@ -14,7 +14,8 @@ from topictables.operators.registry import apply_changes, change_violations, new
 from topictables.plans.counting import count_each
 from topictables.plans.workspace import checkpointed, checkpointed_with
 from topictables.schemas import ACTIVE_STATUSES, REGISTRY
-from topictables.tables.table import Batch, Table
+from topictables.tables.commits import Snapshot
+from topictables.tables.table import Table
 from topictables.tables.warehouse import Warehouse
 from topictables.workflows.catch_up import CatchUp
 
@@ -27,6 +28,7 @@ class Registry:
     """The registry of a warehouse. A new one starts from the Parquet rows at `initial`, if given."""
 
     def __init__(self, warehouse: Warehouse, initial: str | None = None) -> None:
+        self.warehouse = warehouse
         self.table = Table.create(warehouse.spark, f"{warehouse.registry_location}/registrations", REGISTRY)
         self.invalid_changes = Table(warehouse.spark, f"{warehouse.registry_location}/invalid_changes")
         if initial and self.table.current().snapshot_id == 0:
@@ -88,7 +90,7 @@ class Registry:
         self.table.overwrite(merged, base=base, last_change_id=measured["last"])
 
     def request_stop(self, table_id: str) -> None:
-        """Mark a registration as stopping, for `finish_stops` to drain."""
+        """Mark a registration as stopping, for `finish_stops` or a running stream to drain."""
         if self.by_id(table_id).isEmpty():
             raise RequestRefused(f"no registration has the id {table_id!r}")
         asked = (F.col("table_id") == table_id) & (F.col("status") != "stopped")
@@ -96,20 +98,28 @@ class Registry:
         self.table.update(lambda registry: registry.withColumn("status", status))
 
     def sync(self, catch_up: CatchUp) -> DataFrame:
-        """Bring every active registration up to date and mark it as running. Returns the same as `finish_stops`."""
-        return self._drain(catch_up, ACTIVE_STATUSES, "running")
+        """Bring every active registration up to date and mark it as running."""
+        return self.drain(catch_up, ACTIVE_STATUSES)
 
     def finish_stops(self, catch_up: CatchUp) -> DataFrame:
-        """Drain every stopping registration, then keep it as stopped.
+        """Write what every stopping registration has pending, then keep it as stopped."""
+        return self.drain(catch_up, ["stopping"])
+
+    def drain(
+        self,
+        catch_up: CatchUp,
+        statuses: list[str],
+        base: Snapshot | None = None,
+        records: DataFrame | None = None,
+        **properties: int,
+    ) -> DataFrame:
+        """Run `catch_up` on `records` for the registrations that have one of `statuses` in the `base` version.
 
         Returns those registrations as they are stored afterwards, with `n_drained` and `n_rejected`.
         """
-        return self._drain(catch_up, ["stopping"], "stopped")
-
-    def _drain(self, catch_up: CatchUp, statuses: list[str], new_status: str) -> DataFrame:
-        base, is_due = self.table.current(), F.col("status").isin(statuses)
-        due = self.table.read(base.snapshot_id).where(is_due)
-        batch = catch_up.run(due, Batch(f"drain to {new_status}", base.snapshot_id))
+        base, status = base or self.table.current(), F.col("status")
+        due = self.table.read(base.snapshot_id).where(status.isin(statuses))
+        batch = catch_up.run(due, records)
         # Counting goes on where the registry left off, so the rows of an interrupted run are not missed.
         uncounted = catch_up.tables.read().where(F.col("snapshot_id") > base.properties.get("counted_through", 0))
         counts = checkpointed(
@@ -117,15 +127,15 @@ class Registry:
         )
 
         def settled(registry: DataFrame) -> DataFrame:
-            moves_on = is_due & (F.col("was_due") > 0)
+            moves_on = status.isin(statuses) & (F.col("was_due") > 0)
             changes = {
-                "status": F.when(moves_on, new_status).otherwise(F.col("status")),
+                "status": F.when(moves_on, F.expr("if(status = 'stopping', 'stopped', 'running')")).otherwise(status),
                 "error_text": F.when(moves_on, None).otherwise(F.col("error_text")),
                 "records_written": F.col("records_written") + F.zeroifnull("n_drained"),
             }
             return registry.join(counts, "table_id", "left").withColumns(changes).select(*registry.columns)
 
-        self.table.update(settled, counted_through=catch_up.tables.last_snapshot_id())
+        self.table.update(settled, counted_through=catch_up.tables.last_snapshot_id(), **properties)
         return self.read().join(counts.where("was_due > 0").drop("was_due"), "table_id")
 
 
