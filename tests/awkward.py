@@ -59,6 +59,19 @@ ODD_PAYLOADS = [
 ]
 
 
+def mutated_payloads(count: int, seed: int = 1) -> list[str]:
+    """Payloads with a few characters of JSON's own syntax put in, taken out or swapped."""
+    random, payloads = Random(seed), []
+    extras = {"tags": ['a"b', -0.5, None], "shipping": {"town": "é:\n", "price": 1e-7}, "gift": True}
+    for _ in range(count):
+        text = order_json(quantity=random.choice([10, "2"]), event_time="2025-03-10T12:00:00.5+01:00", **extras)
+        for _ in range(random.randint(1, 3)):
+            place, inserted = random.randrange(len(text)), random.choice(["", *'"\\{}[]:,.-+ \t019Eu'])
+            text = text[:place] + inserted + text[place + random.randrange(2) :]
+        payloads.append(text)
+    return payloads
+
+
 def odd_binary_payloads() -> list[bytes | None]:
     order = {"order_id": "o1", "customer_id": "", "product_id": "商品-📦", "status": "CANCELLED", "event_time": at(0)}
     whole = encode_avro(order | {"quantity": 3, "price": 9.99})

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
-from topictables.settings import BLOCK_ROWS, BROADCAST_BYTES, build_session, session_setting
+from topictables.settings import BLOCK_ROWS, BROADCAST_BYTES, SMALL_BATCH_ROWS, build_session, session_setting
 from topictables.tables.commits import CommitLog, Snapshot
 
 # Makes a few hundred rows take the paths meant for huge keys, in a time zone that is not UTC.
@@ -25,8 +25,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "topictables-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task gets another attempt.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "4",
+            # Lets the sample tables, but not the hand-made rows, count as large.
+            SMALL_BATCH_ROWS: "3000",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

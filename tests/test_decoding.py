@@ -1,17 +1,18 @@
 import math
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.awkward import ODD_PAYLOADS
+from tests.awkward import ODD_PAYLOADS, mutated_payloads
 from tests.support import assert_same_rows, at, frame, order_json, record, rows_of, run_sql, stored_rows
 from topictables.jobs.decoding import decode_avro_orders, encode_avro_orders
 from topictables.jobs.ingestion import materialize_avro_topics
 from topictables.jobs.sql import with_shared_views
 from topictables.operators.decoding import Mode, accepted, decode_orders, rejected
-from topictables.operators.payloads import decode_with_schema
+from topictables.operators.payloads import decode_with_schema, schema_drift
 from topictables.schemas import ORDER_STATUSES, POSITION, RECORDS, TABLE_POSITION
 from topictables.tables.table import Table
 
@@ -26,8 +27,9 @@ def picked(row, names):
 
 @pytest.mark.parametrize("mode", [Mode.STRICT, Mode.LENIENT])
 def test_odd_payloads_decode_as_in_plain_python(spark, mode):
-    decoded = decode_orders(records_of(spark, *ODD_PAYLOADS), mode)
-    expected = [(offset, plain.decode_json(text, mode is Mode.LENIENT)) for offset, text in enumerate(ODD_PAYLOADS)]
+    payloads = ODD_PAYLOADS + mutated_payloads(20_000)
+    decoded = decode_orders(records_of(spark, *payloads), mode)
+    expected = [(offset, plain.decode_json(text, mode is Mode.LENIENT)) for offset, text in enumerate(payloads)]
 
     assert_same_rows(
         rows_of(accepted(decoded).drop("topic", "kafka_partition")),
@@ -39,6 +41,16 @@ def test_odd_payloads_decode_as_in_plain_python(spark, mode):
     )
 
 
+def test_drift_counts_the_fields_that_plain_python_finds(spark):
+    payloads = mutated_payloads(20_000)
+    names = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
+    objects = filter(None, map(plain.leading_object, payloads))
+    expected = Counter((name, names.get(type(value), "null")) for sent in objects for name, value in sent.items())
+
+    found = schema_drift(records_of(spark, *payloads)).collect()
+    assert {(row.field_name, row.json_type): row.n_records for row in found} == expected
+
+
 def test_number_beyond_a_double_is_an_infinite_price_but_no_quantity(spark):
     payloads = ['{"order_id":"a","price":-1e400}', '{"order_id":"a","quantity":1e400}']
     first, second = decode_orders(records_of(spark, *payloads)).orderBy("kafka_offset").collect()

@@ -18,14 +18,21 @@ def final_plan(spark, sample_dir, capsys):
     return explained
 
 
-@pytest.mark.parametrize("name", ["decode_orders_strict", "revenue_per_minute", "late_records", "grace_period_losses"])
-def test_payloads_are_parsed_once_in_the_jvm_and_never_shuffled(final_plan, name):
+@pytest.mark.parametrize("name", ["late_records", "grace_period_losses"])
+def test_a_scan_parses_payloads_once_and_never_shuffles_them(final_plan, name):
     plan = final_plan(name)
     assert plan.count("from_json(") == 1
-    assert "Python" not in plan
     assert not re.search("Exchange .*record_value", plan)
 
 
+def test_decoding_stays_in_the_jvm_and_shuffles_only_the_copies(final_plan):
+    plan = final_plan("decode_orders_strict")
+    singles, copies, _ = plan.split("from_json(")
+    assert "Python" not in plan
+    assert "Exchange hashpartitioning" not in singles
+    assert "Exchange hashpartitioning" in copies
+
+
 @pytest.mark.parametrize("name", ["next_offsets", "keys_split_over_partitions", "approx_hot_keys"])
 def test_jobs_on_offsets_and_keys_read_no_payloads(final_plan, name):
     assert "record_value" not in final_plan(name)

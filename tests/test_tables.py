@@ -2,6 +2,7 @@ from datetime import UTC, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -70,6 +71,17 @@ def test_a_write_that_fails_midway_shows_nothing(spark, table):
     assert not table.has(Batch("loader", 0))
 
 
+def test_tasks_that_die_and_are_retried_write_and_count_each_row_once(spark, table):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("staged loss of a task")
+
+    numbers = spark.range(0, 100, numPartitions=2).selectExpr("int(id) AS n", "'a' AS name")
+    assert table.append(numbers.mapInArrow(dying_once, numbers.schema)) == 100
+    assert values_of(table.read(), "n") == list(range(100))
+
+
 @pytest.mark.parametrize(
     "columns", [["n"], ["n", "name", "1 AS more"], ["bigint(n) AS n", "name"], ["int(NULL) AS n", "name"]]
 )
@@ -146,7 +158,7 @@ def test_the_slower_of_two_writers_is_refused(spark, table, rows):
 
 
 def test_many_small_batches_are_merged_without_rewriting_the_large_old_one(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(table_module, "MAX_SMALL_FOLDERS", 3)
     table.append(rows(*range(20)))
     large = set(table.read().inputFiles())
     for number in range(20, 25):
@@ -157,6 +169,14 @@ def test_many_small_batches_are_merged_without_rewriting_the_large_old_one(table
     assert values_of(table.read(), "n") == list(range(25))
 
 
+def test_large_folders_are_never_merged(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_SMALL_FOLDERS", 1)
+    monkeypatch.setattr(table_module, "SMALL_FOLDER_ROWS", 3)
+    for numbers in [(1,), (2, 3, 4), (5, 6, 7), (8,)]:
+        table.append(rows(*numbers))
+    assert list(table.current().folders.values()) == [3, 3, 2]
+
+
 def test_diverted_rows_are_not_doubled_when_only_they_were_committed(spark, table, rows, tmp_path):
     odd = Table.create(spark, f"{tmp_path}/odd", StructType(required(n=INT)))
     odd.append(rows(1, 3).select("n"), Batch("loader", 0))
@@ -165,7 +185,7 @@ def test_diverted_rows_are_not_doubled_when_only_they_were_committed(spark, tabl
 
 
 def test_upserts_and_deletes_survive_the_merging_of_folders(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(table_module, "MAX_SMALL_FOLDERS", 2)
     keyed = UpsertTable(spark, str(tmp_path), SCHEMA, ["n"])
     keyed.upsert(rows(*range(9)))
     keyed.upsert(rows(1, name="b"), delete=rows(0, 1, 2))

@@ -18,6 +18,7 @@ from tests.support import (
     rows_of,
     stored_rows,
     values_of,
+    write_dataset,
 )
 from topictables.jobs.audits import backfill_missing_rows, reconcile_topic_table, redrive_dead_letters, validate_orders
 from topictables.jobs.ingestion import materialize_from_saved_offsets, stop_and_drain
@@ -168,3 +169,7 @@ def test_compaction_keeps_every_committed_row_and_adds_no_files(spark, data_dir)
     files = values_of(layout, "n_files", "n_source_files")
     assert all(1 <= after <= before for after, before in files)
     assert 1 < max(files)[0] < max(files)[1]
+
+
+def test_compacting_nothing_gives_no_tables(spark, tmp_path):
+    assert compact_small_files(spark, write_dataset(tmp_path)).isEmpty()

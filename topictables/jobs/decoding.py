@@ -8,9 +8,10 @@ from topictables.operators import binary, decoding, payloads
 from topictables.operators.decoding import Mode, accepted, decode_orders, rejected
 from topictables.operators.messages import SOURCE_ORDER, order_messages
 from topictables.operators.replays import first_copies
+from topictables.plans.copies import each_once
 from topictables.plans.workspace import cached, output_folder
 from topictables.schemas import ORDER_FIELDS, POSITION
-from topictables.sources.datasets import read_table, topic_source
+from topictables.sources.datasets import read_records, read_table, topic_source
 from topictables.sources.outputs import OutputFolder
 from topictables.tables.table import Batch, save
 
@@ -21,12 +22,12 @@ CHECKOUT_SCHEMA = (
 
 def decode_orders_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that can be stored, once, as a typed order with its position."""
-    return accepted(decode_orders(topic_source(spark, data_dir).read()))
+    return accepted(decode_orders(read_records(spark, data_dir)))
 
 
 def decode_orders_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable record, once, with defaults for what is missing and no need for an order id."""
-    return accepted(decode_orders(topic_source(spark, data_dir).read(), Mode.LENIENT))
+    return accepted(decode_orders(read_records(spark, data_dir), Mode.LENIENT))
 
 
 def dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -37,7 +38,7 @@ def dead_letters(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each order's time was written, the instant meant, and where ignoring the zone would put it."""
-    return decoding.event_time_forms(topic_source(spark, data_dir).read())
+    return decoding.event_time_forms(read_records(spark, data_dir))
 
 
 def decode_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def decode_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_custom_schema(spark: SparkSession, data_dir: str, schema: StructType | str = CHECKOUT_SCHEMA) -> DataFrame:
     """Payloads under the caller's `schema`, without coercion. An object's fields become `object_field` columns."""
-    decoded = payloads.decode_with_schema(topic_source(spark, data_dir).read(), schema)
+    decoded = payloads.decode_with_schema(read_records(spark, data_dir), schema)
     return decoded.select(*POSITION, *payloads.flattened(F.col("payload"), decoded.schema["payload"].dataType))
 
 
@@ -59,7 +60,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_avro_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every binary record, once, as a typed order or with the reason why it cannot be read."""
     # A binary payload is no larger than its fields, so repeats can go before decoding.
-    records = topic_source(spark, data_dir, "avro_records").read().select(*POSITION, "record_value").distinct()
+    records = each_once(read_records(spark, data_dir, "avro_records"), *POSITION, "record_value")
     return binary.decode_binary_orders(records).select(*POSITION, *ORDER_FIELDS, "reason")
 
 

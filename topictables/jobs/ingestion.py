@@ -12,7 +12,7 @@ from topictables.plans.workspace import output_folder
 from topictables.schemas import MULTI_TOPIC_ORDERS, ORDER_FIELDS, PARTITION, TABLE_POSITION
 from topictables.settings import DEFAULT_FLUSH, FlushPolicy
 from topictables.sources.broker import BrokerOutput, BrokerTopics
-from topictables.sources.datasets import read_table, table_path, table_source, topic_source
+from topictables.sources.datasets import read_records, read_table, table_path, table_source, topic_source
 from topictables.sources.outputs import OutputFolder
 from topictables.streaming.app import Application, PlacedForwarder
 from topictables.streaming.follower import RegistryFollower
@@ -63,7 +63,7 @@ def materialize_avro_topics(spark: SparkSession, data_dir: str, output: str | No
 def materialize_from_saved_offsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Resume every active registration at its saved offsets, decoding leniently; returns the new rows."""
     catch_up = _catch_up(Warehouse(spark, output_folder(spark, output)), data_dir, Mode.LENIENT)
-    batch = catch_up.run(active(read_table(spark, data_dir, "table_registry")))
+    batch = catch_up.run(active(read_table(spark, data_dir, "table_registry")), read_records(spark, data_dir))
     return catch_up.appended_by(batch).select("table_id", *TABLE_POSITION, *ORDER_FIELDS)
 
 

@@ -14,7 +14,7 @@ from topictables.operators.metrics import timed_flushes
 from topictables.operators.replays import first_copies
 from topictables.operators.revenue import sales_of, window_totals
 from topictables.plans.workspace import checkpointed, output_folder
-from topictables.sources.datasets import read_table, topic_source
+from topictables.sources.datasets import read_records, read_table
 from topictables.tables.table import save
 
 
@@ -61,5 +61,5 @@ def revenue_anomaly_model(
     """Score the topics' one-minute windows against what stored orders say is normal for each product."""
     version = ModelVersion(spark, output_folder(spark, output))
     model = save(anomaly.fit(first_copies(read_table(spark, data_dir, "order_rows"))), version.model_path)
-    totals = window_totals(sales_of(decode_orders(topic_source(spark, data_dir).read())))
+    totals = window_totals(sales_of(decode_orders(read_records(spark, data_dir))))
     return anomaly.score(model, totals, threshold)

@@ -7,7 +7,7 @@ from topictables.operators.decoding import accepted, decode_orders
 from topictables.operators.replays import first_copies
 from topictables.operators.snapshots import with_commit_time
 from topictables.plans.workspace import output_folder
-from topictables.sources.datasets import read_table, table_source, topic_source
+from topictables.sources.datasets import read_records, read_table, table_source
 from topictables.streaming.monitoring import WorkerProgress
 from topictables.tables.table import save
 
@@ -58,7 +58,7 @@ def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_send_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long producers took to send events, as estimated percentiles per topic."""
-    decoded = decode_orders(topic_source(spark, data_dir).read())
+    decoded = decode_orders(read_records(spark, data_dir))
     return metrics.send_delay_quantiles(accepted(decoded, "event_time", "record_ts"))
 
 

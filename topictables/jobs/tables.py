@@ -12,7 +12,7 @@ from topictables.operators.decoding import accepted, decode_orders
 from topictables.operators.lineage import Histories, unreachable
 from topictables.plans.workspace import output_folder
 from topictables.schemas import DATA_FILE, LONG, MULTI_TOPIC_ORDERS, ORDER_FIELDS, SINGLE_TOPIC_ORDERS, STRING
-from topictables.sources.datasets import read_table, table_path, topic_source
+from topictables.sources.datasets import read_records, read_table, table_path
 from topictables.tables.evolution import with_columns
 from topictables.tables.family import TableFamily
 from topictables.tables.table import TARGET_FILE_BYTES, Batch, Table, save
@@ -112,7 +112,7 @@ def evolve_table_schema(
 
     The files written before the change stay as they are and are read under the new schema.
     """
-    records, early = topic_source(spark, data_dir).read(), F.col("record_ts") < cutover
+    records, early = read_records(spark, data_dir), F.col("record_ts") < cutover
     table = Table(spark, f"{output_folder(spark, output)}/orders")
     if not table.exists():
         Table.create(spark, table.path, MULTI_TOPIC_ORDERS)

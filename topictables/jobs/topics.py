@@ -10,10 +10,11 @@ from topictables.operators.decoding import decode_orders
 from topictables.operators.messages import ORDERS_TOPIC, SOURCE_ORDER, order_messages
 from topictables.operators.replays import first_copies
 from topictables.operators.revenue import sales_of
+from topictables.plans.copies import each_once
 from topictables.plans.workspace import output_folder
-from topictables.schemas import ORDER_FIELDS, POSITION
+from topictables.schemas import ORDER_FIELDS, POSITION, RECORDS
 from topictables.settings import DEFAULT_FLUSH, FlushPolicy
-from topictables.sources.datasets import read_table, topic_source
+from topictables.sources.datasets import read_records, read_table, topic_source
 from topictables.sources.outputs import DEFAULT_PARTITIONS, OutputFolder
 from topictables.streaming.app import PlacedForwarder
 from topictables.tables.table import Batch, save
@@ -35,10 +36,9 @@ def topic_range_scan(
 
     `ranges` gives each partition's `start_offset` and `end_offset` directly instead.
     """
-    records = read_table(spark, data_dir, "topic_records")
     if ranges is None:
-        ranges = offsets.ranges_between(records, start, end)
-    return offsets.records_in(records, ranges).select(*records.columns).distinct()
+        ranges = offsets.ranges_between(read_table(spark, data_dir, "topic_records"), start, end)
+    return each_once(offsets.records_in(read_records(spark, data_dir), ranges), *RECORDS.names)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def decode_orders(records: DataFrame, mode: Mode = Mode.STRICT, extra_fields: tu
     field as the text that was sent, including any `extra_fields`.
     """
     parsed = records.select("*", _payload(extra_fields)).select("*", _numbers(mode))
-    return parsed.select("*", *_texts_and_time(mode), _reason(mode).alias("reason"))
+    decoded = parsed.select("*", *_texts_and_time(mode), _reason(mode).alias("reason"))
+    return decoded.where(_is_not_fatal()) if mode is Mode.FAIL_FAST else decoded
 
 
 @cache
@@ -83,7 +84,7 @@ def _texts_and_time(mode: Mode) -> tuple[Column, ...]:
 @cache
 def _reason(mode: Mode) -> Column:
     value, unparsed = F.col("record_value"), ~is_object(F.col("payload"))
-    reason = first_that_applies(
+    return first_that_applies(
         null_value=value.isNull(),
         empty_value=unparsed & value.rlike(r"\A[ \t\r\n]*\z"),
         corrupt_json=unparsed,
@@ -91,10 +92,12 @@ def _reason(mode: Mode) -> Column:
         bad_price=F.col("price").isNull(),
         null_order_id=F.col("order_id").isNull() & F.lit(mode is Mode.STRICT),
     )
-    if mode is not Mode.FAIL_FAST:
-        return reason
-    message = F.format_string("%s in topic %s, partition %d, offset %d", reason, *POSITION)
-    return F.when(reason.isin(FATAL_REASONS), F.raise_error(message)).otherwise(reason)
+
+
+def _is_not_fatal() -> Column:
+    """True, or an error. As a filter it runs even when the caller has no use for `reason`."""
+    message = F.format_string("%s in topic %s, partition %d, offset %d", "reason", *POSITION)
+    return F.assert_true(~is_one_of("reason", FATAL_REASONS), message).isNull()
 
 
 def accepted(decoded: DataFrame, *columns: Column | str) -> DataFrame:

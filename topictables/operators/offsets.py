@@ -10,7 +10,7 @@ from topictables.functions.columns import first_that_applies
 from topictables.plans.joins import join_lookup
 from topictables.plans.scans import previous, running_max, running_min, running_sum, scan_by_offset, scan_sorted
 from topictables.plans.workspace import checkpointed
-from topictables.schemas import CONSUMER_PARTITION, PARTITION, POSITION
+from topictables.schemas import CONSUMER_PARTITION, OFFSET_WORD, PARTITION, POSITION
 
 
 def partition_extents(records: DataFrame) -> DataFrame:
@@ -119,12 +119,11 @@ def _backlogs(records: DataFrame, marks: DataFrame) -> DataFrame:
     Records are first summed up in stretches that end at every mark and every 64 offsets. One scan
     from each partition's end then serves all its marks, however many consumers there are.
     """
-    word = [*PARTITION, "word"]
     marked_words = marks.groupBy(*PARTITION, word_of().alias("word")).agg(F.bit_or(bit_of()).alias("marks"))
     offsets = records.select(*POSITION, "record_ts").unionByName(marks, allowMissingColumns=True)
     stretches = (
-        join_lookup(offsets.withColumn("word", word_of()), marked_words, word, "left")
-        .groupBy(*word, F.col("marks").bitwiseAND(bits_through("kafka_offset")))
+        join_lookup(offsets.withColumn("word", word_of()), marked_words, OFFSET_WORD, "left")
+        .groupBy(*OFFSET_WORD, F.col("marks").bitwiseAND(bits_through("kafka_offset")))
         .agg(
             F.min("kafka_offset").alias("kafka_offset"),
             F.bit_count(F.bit_or(F.when(F.isnotnull("record_ts"), bit_of()).otherwise(0))).alias("n_records"),

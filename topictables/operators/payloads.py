@@ -17,6 +17,7 @@ from topictables.functions.json_text import (
     text_fields,
     typed_fields,
 )
+from topictables.plans.copies import each_once
 from topictables.schemas import ORDER_FIELDS, PARTITION, POSITION
 
 
@@ -27,13 +28,9 @@ def decode_with_schema(records: DataFrame, schema: StructType | str) -> DataFram
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = F.col("fields")
-    return (
-        records.withColumn("fields", evaluated_once(marked_fields(mark_strings("record_value"), schema.names)))
-        .where(is_object(fields))
-        .select(*POSITION, fields)
-        .distinct()
-        .select(*POSITION, F.struct(*typed_fields(fields, schema)).alias("payload"))
-    )
+    parsed = records.withColumn("fields", evaluated_once(marked_fields(mark_strings("record_value"), schema.names)))
+    objects = each_once(parsed.where(is_object(fields)), *POSITION, fields)
+    return objects.select(*POSITION, F.struct(*typed_fields(fields, schema)).alias("payload"))
 
 
 def flattened(struct: Column, schema: StructType, prefix: str = "") -> Iterator[Column]:

@@ -1,8 +1,8 @@
 """Removing redelivered records while shuffling as few rows as possible.
 
 Copies of a record are equal in every column, so `distinct` removes them, at the price of shuffling
-all the other records too. A reader that knows which positions were delivered twice says so in the
-column `may_repeat`, and then only those are shuffled.
+all the other records too. `find_copies` looks at positions alone and marks the records that came
+twice in the column `may_repeat`. `each_once` then shuffles only those.
 """
 
 from collections.abc import Iterator
@@ -11,9 +11,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topictables.functions.bitmaps import has_bit, repeated_bits, word_of
+from topictables.plans.joins import Lookup
+from topictables.schemas import OFFSET_WORD, PARTITION
+
 MAY_REPEAT = "may_repeat"
 
 
+def find_copies(records: DataFrame, words: DataFrame | None = None) -> DataFrame:
+    """Flag the records that came more than once, unless there are too many of them to broadcast.
+
+    A caller that already has the `repeated` bits of the records' `words` passes them to save a read.
+    """
+    if words is None:
+        words = records.groupBy(*PARTITION, word_of().alias("word")).agg(repeated_bits().alias("repeated"))
+    repeats = Lookup(words.where("repeated != 0").select(*OFFSET_WORD, "repeated"))
+    if repeats.is_empty:
+        return flag_copies(records, False)
+    if not repeats.is_small:
+        return records
+    checked = repeats.join(records.withColumn("word", word_of()), OFFSET_WORD, "left")
+    return flag_copies(checked, has_bit("repeated")).select(*records.columns, MAY_REPEAT)
+
+
 def flag_copies(records: DataFrame, may_repeat: Column | bool) -> DataFrame:
     """Tell `each_once` which records may have a copy. The flag must be true on every copy."""
     return records.withColumn(MAY_REPEAT, F.lit(may_repeat))

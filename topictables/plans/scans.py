@@ -88,7 +88,8 @@ def scan_by_offset(rows: DataFrame, keys: list[str], offset: str, **steps: Step)
     """Add `steps`, computed per key in the order of a counter such as a partition's offsets.
 
     A fixed range of a counter holds a bounded number of rows, so blocks follow from arithmetic and
-    the plan stays lazy. Keys and offsets must not be null.
+    the plan stays lazy. A key's summaries do meet in one task, but even a trillion offsets make only
+    sixty million of those short rows. Keys and offsets must not be null.
     """
     # Stating the join's null filter up front lets both readers of `rows` share their last shuffle.
     placed = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in [*keys, offset]))

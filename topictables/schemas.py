@@ -24,6 +24,7 @@ ACTIVE_STATUSES = ["starting", "running"]
 
 PARTITION = ["topic", "kafka_partition"]
 POSITION = [*PARTITION, "kafka_offset"]
+OFFSET_WORD = [*PARTITION, "word"]
 TABLE_PARTITION = ["table_name", "kafka_partition"]
 TABLE_POSITION = [*TABLE_PARTITION, "kafka_offset"]
 DATA_FILE = ["table_name", "snapshot_id"]

@@ -49,6 +49,11 @@ def build_session(name: str = "topictables", config: dict[str, str] | None = Non
     return SparkSession.builder.appName(name).config(map=RECOMMENDED | (config or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def block_rows(spark: SparkSession) -> int:
     """How many rows of one key are handled together before the key is split."""
     return int(spark.conf.get(BLOCK_ROWS, "16384"))
@@ -60,8 +65,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def small_batch_rows(spark: SparkSession) -> int:
-    """The size up to which a stream's batch is shuffled whole to remove its copies."""
-    return int(spark.conf.get(SMALL_BATCH_ROWS, "250000"))
+    """The number of records up to which all are shuffled to remove copies, instead of finding these first."""
+    return int(spark.conf.get(SMALL_BATCH_ROWS, "1000000"))
 
 
 @contextmanager

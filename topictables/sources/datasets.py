@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topictables import schemas
+from topictables.plans.copies import find_copies
+from topictables.settings import small_batch_rows
 from topictables.sources.files import Files
 from topictables.sources.folders import Folder, TopicFolder
 
@@ -25,6 +27,9 @@ TABLES = {
 _BYTES_WORTH_A_TASK = 2**19
 _SMALLEST_SPLIT = 4 * 2**20
 
+# About what a record takes in Parquet, for judging an input's size without reading it.
+_BYTES_PER_RECORD = 100
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where one of the tables lies."""
@@ -52,3 +57,10 @@ def topic_source(spark: SparkSession, data_dir: str, name: str = "topic_records"
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     spread = tasks > 1 and size < cores * _SMALLEST_SPLIT
     return TopicFolder(spark, path, TABLES[name], min_partitions=tasks if spread else None)
+
+
+def read_records(spark: SparkSession, data_dir: str, name: str = "topic_records") -> DataFrame:
+    """The retained records, for jobs that go through `each_once` of them a single time."""
+    source = topic_source(spark, data_dir, name)
+    is_large = Files(spark, source.path).size(source.path) > small_batch_rows(spark) * _BYTES_PER_RECORD
+    return find_copies(source.read()) if is_large else source.read()

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topictables.functions.bitmaps import bit_of, has_bit, repeated_bits, word_of
-from topictables.plans.copies import flag_copies
+from topictables.plans.copies import find_copies
 from topictables.plans.joins import Lookup, join_lookup
-from topictables.schemas import INT, LONG, PARTITION, STRING, required
+from topictables.schemas import INT, LONG, OFFSET_WORD, PARTITION, STRING, required
 from topictables.settings import small_batch_rows
 from topictables.tables.table import Batch, Table
 
-_WORD = [*PARTITION, "word"]
 _SCHEMA = StructType(
     required(topic=STRING, kafka_partition=INT, word=LONG, bits=LONG, next_offset=LONG, newest_us=LONG)
 )
@@ -44,7 +43,10 @@ class OffsetLedger:
         before, newest = self.newest_micros(), delivered.measured["newest"]
         if before is not None:
             records = self._without_handled(records, delivered)
-        yield _with_copies_flagged(records, delivered)
+        # A small batch is better shuffled whole, which also merges the files that it will make.
+        if (delivered.measured["n_rows"] or 0) > small_batch_rows(records.sparkSession):
+            records = find_copies(records, delivered.rows)
+        yield records
         if newest is not None:
             newest = newest if before is None else max(before, newest)
             self._table.append(delivered.rows.select(*_SCHEMA.names), batch, fold=_merge_words, newest_us=newest)
@@ -61,12 +63,12 @@ class OffsetLedger:
         # Copies share their stamp, so whatever is older than the whole batch is skipped unread.
         recent = self._table.read().where(F.col("newest_us") >= delivered.measured["oldest"])
         overlaps = (
-            delivered.join(recent.select(*_WORD, F.col("bits").alias("handled")), _WORD)
+            delivered.join(recent.select(*OFFSET_WORD, F.col("bits").alias("handled")), OFFSET_WORD)
             .where("handled & bits != 0")
-            .groupBy(*_WORD)
+            .groupBy(*OFFSET_WORD)
             .agg(F.bit_or("handled").alias("handled"))
         )
-        checked = join_lookup(records.withColumn("word", word_of()), overlaps, _WORD, "left")
+        checked = join_lookup(records.withColumn("word", word_of()), overlaps, OFFSET_WORD, "left")
         return checked.where(~has_bit("handled")).select(*records.columns)
 
 
@@ -81,24 +83,8 @@ def _words(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_copies_flagged(records: DataFrame, delivered: Lookup) -> DataFrame:
-    """Flag the positions that came twice, unless shuffling the whole batch is the better plan.
-
-    It is for a small batch, whose files the shuffle merges, and for one with too many copies to broadcast.
-    """
-    if (delivered.measured["n_rows"] or 0) <= small_batch_rows(records.sparkSession):
-        return records
-    repeats = Lookup(delivered.rows.where("repeated != 0").select(*_WORD, "repeated"))
-    if repeats.is_empty:
-        return flag_copies(records, False)
-    if not repeats.is_small:
-        return records
-    checked = repeats.join(records.withColumn("word", word_of()), _WORD, "left")
-    return flag_copies(checked.select(*records.columns, "repeated"), has_bit("repeated")).drop("repeated")
-
-
 def _merge_words(words: DataFrame) -> DataFrame:
-    return words.groupBy(*_WORD).agg(
+    return words.groupBy(*OFFSET_WORD).agg(
         F.expr("bit_or(bits) AS bits"),
         F.expr("max(next_offset) AS next_offset"),
         F.expr("max(newest_us) AS newest_us"),

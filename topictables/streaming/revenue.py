@@ -1,5 +1,7 @@
 """Live revenue per product and window."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from topictables.plans.copies import thin_copies
 from topictables.plans.joins import Lookup
 from topictables.plans.workspace import cached
 from topictables.schemas import DOUBLE, INT, LONG, PARTITION, POSITION, STRING, TIMESTAMP, optional, required
-from topictables.settings import FlushPolicy, session_setting
+from topictables.settings import FlushPolicy, is_local, session_setting
 from topictables.sources.folders import Source
 from topictables.sources.outputs import Output
 from topictables.streaming.job import StreamJob, TopicJob
@@ -26,6 +28,11 @@ _WINDOW = required(topic=STRING, product_id=STRING, window_start=TIMESTAMP)
 _SUMS = {"n_records": LONG, "revenue": DOUBLE}
 _CLOCKS = StructType(required(topic=STRING, kafka_partition=INT, stream_time=TIMESTAMP))
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    # A batch without input changes no total, and the next real one evicts old state just as well.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 class WindowTotals(UpsertTable):
@@ -129,7 +136,13 @@ class WatermarkedRevenue(StreamJob):
         return {"window_seconds": self.window_seconds}
 
     def start(self, source: Source, checkpoint: str | None = None, **options: object) -> StreamingQuery:
-        with session_setting(self.spark, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
+        wanted = dict(_STATE_SETTINGS)
+        if is_local(self.spark):
+            # Every shuffle partition opens and commits stores of its own, however little it holds.
+            wanted["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with ExitStack() as settings:
+            for key, value in wanted.items():
+                settings.enter_context(session_setting(self.spark, key, value))
             return super().start(source, checkpoint, **options)
 
     def read(self, source: Source, flush: FlushPolicy) -> DataFrame:

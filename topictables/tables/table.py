@@ -23,9 +23,12 @@ from topictables.tables.evolution import check_evolution, check_same_columns
 
 Transform = Callable[[DataFrame], DataFrame]
 
-MAX_FOLDERS = 30
 TARGET_FILE_BYTES = 128 * 2**20
 
+# An append merges only small folders, so the pause that this causes does not grow with the table.
+MAX_SMALL_FOLDERS = 30
+SMALL_FOLDER_ROWS = 50_000_000
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -137,14 +140,14 @@ class Table:
     ) -> int:
         """Add `rows` as one snapshot and return their number. Empty and retried batches add none.
 
-        Once there are many folders, the small recent ones are merged, through `fold` if given.
+        Once there are many small folders, the recent ones are merged, through `fold` if given.
         With a `base`, the write fails if the table has changed since that snapshot. `properties`
         are committed together with the rows.
         """
         added = self._write("append", rows, batch, divert, base, properties)
-        self._merge_recent_folders(fold)
+        self._merge_small_folders(fold)
         if divert:
-            divert.to._merge_recent_folders()
+            divert.to._merge_small_folders()
         return added
 
     def overwrite(
@@ -202,16 +205,18 @@ class Table:
             raise RowCountMismatch(f"compacting {self.path} gave {found} rows instead of {expected}")
         self._commit(base, "compact", folders=written)
 
-    def _merge_recent_folders(self, fold: Transform | None = None) -> None:
-        """Leave alone each old folder that outweighs all later ones, so a row is rewritten rarely."""
+    def _merge_small_folders(self, fold: Transform | None = None) -> None:
+        """Leave alone each old folder that outweighs all later ones, so that a row is rewritten rarely."""
         base = self.current()
-        if len(base.folders) <= MAX_FOLDERS:
+        small = [name for name, n_rows in base.folders.items() if n_rows < SMALL_FOLDER_ROWS]
+        if len(small) <= MAX_SMALL_FOLDERS:
             return
-        names, counts = list(base.folders), list(base.folders.values())
-        settled = next((i for i in range(len(names) - 2) if counts[i] <= sum(counts[i + 1 :])), len(names) - 2)
-        recent = self._scan(base.schema, names[settled:])
-        written = self._rewrite(base, fold(recent) if fold else recent, names[settled:], TARGET_FILE_BYTES)
-        self._commit(base, "compact", folders={name: base.folders[name] for name in names[:settled]} | written)
+        while len(small) > 2 and base.folders[small[0]] > sum(base.folders[name] for name in small[1:]):
+            del small[0]
+        rows = self._scan(base.schema, small)
+        written = self._rewrite(base, fold(rows) if fold else rows, small, TARGET_FILE_BYTES)
+        untouched = {name: n_rows for name, n_rows in base.folders.items() if name not in small}
+        self._commit(base, "compact", folders=untouched | written)
 
     def _rewrite(
         self, base: Snapshot, rows: DataFrame, folders: list[str], target_bytes: int, cut_by: list[str] | None = None
@@ -223,10 +228,9 @@ class Table:
         return write_draft(sized, self._data_folder, base).folders
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if folders:
-            return self.spark.read.schema(schema).parquet(*folders)
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        # The limit tells the optimizer that there is nothing to join or to add.
+        return rows if folders else rows.limit(0)
 
     def _write(
         self,
