@@ -117,7 +117,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _materialize(options: argparse.Namespace) -> None:
     """Stream a topic into a table."""
-    warehouse, codec = _warehouse(options), _CODECS[options.encoding]
+    warehouse = _warehouse(options)
+    codec = _CODECS[options.encoding]
     name = options.table or warehouse.spark.range(1).select(default_table_name(F.lit(options.topic))).first()[0]
     job = TopicMaterializer(options.topic, name, warehouse, codec)
     _stream(job, _source(options.source, codec), options)

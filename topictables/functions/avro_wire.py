@@ -37,12 +37,14 @@ class _Cursor:
         bounds = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
         # The padding lets rows that have failed be read along with the others.
         self._data = np.pad(np.frombuffer(data, np.uint8), (0, 8))
-        self._at, self._end = bounds[:-1], bounds[1:]
+        self._at = bounds[:-1]
+        self._end = bounds[1:]
         self.ok = np.ones(len(values), bool)
 
     def varints(self, bits: int) -> np.ndarray:
         """Numbers in groups of seven bits, lowest first, with the sign in the lowest bit."""
-        zigzag, unfinished = np.zeros(len(self.ok), np.uint64), self.ok.copy()
+        zigzag = np.zeros(len(self.ok), np.uint64)
+        unfinished = self.ok.copy()
         for shift in range(0, bits, 7):
             byte = (self._data[self._skip(unfinished)] * unfinished).astype(np.uint64)
             self.ok &= byte < 2 ** min(bits - shift, 8)

@@ -149,7 +149,8 @@ def field_types(payload: Column | str) -> Column:
     """For a JSON object, an array with the `field_name` and `json_type` of each top-level field."""
 
     def last_of_each_name(fields: Column) -> Column:
-        names, entries = F.reverse(F.map_keys(fields)), F.reverse(F.map_entries(fields))
+        names = F.reverse(F.map_keys(fields))
+        entries = F.reverse(F.map_entries(fields))
         distinct = F.array_distinct(names)
         winners = F.transform(distinct, lambda name: F.get(entries, (F.array_position(names, name) - 1).cast("int")))
         return F.when(F.size(distinct) < F.size(fields), winners).otherwise(F.map_entries(fields))

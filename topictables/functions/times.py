@@ -4,10 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
-MINUTE, HOUR, DAY = 60, 3600, 86400
+MINUTE = 60
+HOUR = 3600
+DAY = 86400
 
 # The first and last millisecond of the years 1 to 9999.
-MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS = -62135596800000, 253402300799999
+MIN_EPOCH_MILLIS = -62135596800000
+MAX_EPOCH_MILLIS = 253402300799999
 
 _ISO_TIME = (
     r"\A((?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?)"

@@ -52,7 +52,7 @@ def flush_time_model(spark: SparkSession, data_dir: str, slow_factor: float = 3.
     """Fit flush time to batch size, and flag the flushes that were slow for their size."""
     snapshots = read_table(spark, data_dir, "table_snapshots")
     flushes = timed_flushes(snapshots).select("snapshot_id", "added_records", "flush_seconds")
-    return FlushTimeModel.fit(flushes).judge(flushes, slow_factor)
+    return FlushTimeModel.fit(flushes).score(flushes, slow_factor)
 
 
 def revenue_anomaly_model(

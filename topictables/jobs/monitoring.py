@@ -46,13 +46,15 @@ def commit_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_service_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write rows written, flush times and active workers as Prometheus samples, for an exporter to serve."""
-    snapshots, live = read_table(spark, data_dir, "table_snapshots"), read_table(spark, data_dir, "live_workers")
+    snapshots = read_table(spark, data_dir, "table_snapshots")
+    live = read_table(spark, data_dir, "live_workers")
     return save(exposition.samples(snapshots, live), f"{output_folder(spark, output)}/samples").drop("line")
 
 
 def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long events took to become visible in each table, as exact percentiles per day."""
-    rows, snapshots = read_table(spark, data_dir, "order_rows"), read_table(spark, data_dir, "table_snapshots")
+    rows = read_table(spark, data_dir, "order_rows")
+    snapshots = read_table(spark, data_dir, "table_snapshots")
     return metrics.freshness(first_copies(with_commit_time(rows, snapshots)))
 
 

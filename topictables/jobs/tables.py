@@ -112,7 +112,8 @@ def evolve_table_schema(
 
     The files written before the change stay as they are and are read under the new schema.
     """
-    records, early = read_records(spark, data_dir), F.col("record_ts") < cutover
+    records = read_records(spark, data_dir)
+    early = F.col("record_ts") < cutover
     table = Table(spark, f"{output_folder(spark, output)}/orders")
     if not table.exists():
         Table.create(spark, table.path, MULTI_TOPIC_ORDERS)

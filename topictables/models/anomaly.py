@@ -44,7 +44,8 @@ def score(model: DataFrame, totals: DataFrame, threshold: float = 4.0) -> DataFr
 
     Without any history the expectation and the score are null and nothing is an anomaly.
     """
-    window, totals = ["topic", "window_start"], checkpointed(totals.select(*PRODUCT_WINDOW, "n_records", "revenue"))
+    window = ["topic", "window_start"]
+    totals = checkpointed(totals.select(*PRODUCT_WINDOW, "n_records", "revenue"))
     traffic = totals.groupBy(*window).agg(F.sum("n_records").alias("traffic"))
     products = Lookup(model, **{name: F.max(F.when(F.isnull("product_id"), F.col(name))) for name in _PARAMETERS})
     share, mean, variance = (F.coalesce(name, F.lit(products.measured[name])) for name in _PARAMETERS)

@@ -24,7 +24,7 @@ class FlushTimeModel:
         ).first()
         return cls(mean_seconds - slope * mean_size, slope)
 
-    def judge(self, flushes: DataFrame, slow_factor: float = 3.0) -> DataFrame:
+    def score(self, flushes: DataFrame, slow_factor: float = 3.0) -> DataFrame:
         """Add the line, each flush's `expected_seconds`, and whether it took `slow_factor` times as long."""
         expected = F.col("added_records") * self.seconds_per_record + self.base_seconds
         return flushes.withColumns(

@@ -75,7 +75,8 @@ def fit(hourly: DataFrame, day: datetime) -> DataFrame:
     )
     days_open = F.size(F.filter(F.lit(market.trading_days).cast("array<int>"), lambda back: back <= F.col("age")))
     trust = F.col("n_sales") / (F.col("n_sales") + _SALES_FOR_OWN_PATTERN)
-    own, common = F.zeroifnull(F.try_element_at("in_each_of_24_hours", "hour")), F.col("revenue") * F.col("share")
+    own = F.zeroifnull(F.try_element_at("in_each_of_24_hours", "hour"))
+    common = F.col("revenue") * F.col("share")
     expected = (trust * own + (1 - trust) * common) / F.greatest(days_open, F.lit(1))
     hours = tables.select("*", F.posexplode(F.lit(market.hour_shares)).alias("hour", "share"))
     return hours.select("table_name", "hour", expected.alias("expected_revenue"))
@@ -83,7 +84,8 @@ def fit(hourly: DataFrame, day: datetime) -> DataFrame:
 
 def forecast(model: DataFrame, hourly: DataFrame, day: datetime) -> DataFrame:
     """The forecast for each table and hour of `day`, beside the actual revenue and that of a day earlier."""
-    is_today, start = F.col("window_start") >= day, F.col("window_start")
+    is_today = F.col("window_start") >= day
+    start = F.col("window_start")
     observed = (
         hourly.where((start >= day - timedelta(days=1)) & (start < day + timedelta(days=1)))
         .groupBy("table_name", F.when(is_today, start).otherwise(add_seconds(start, DAY)).alias("hour_start"))
@@ -112,7 +114,8 @@ def squared_errors(forecasts: DataFrame) -> dict[str, float | None]:
 def _market(recent: DataFrame) -> _Market:
     # One row per hour of the lookback period, however many tables there are.
     hours = recent.groupBy("days_back", "hour").sum("n_sales", "log_sum", "log_squares").collect()
-    by_day, by_hour = Counter(), Counter()
+    by_day = Counter()
+    by_hour = Counter()
     for days_back, hour, n_sales, _, _ in hours:
         by_day[days_back] += n_sales
         by_hour[hour] += n_sales

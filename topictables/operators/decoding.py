@@ -65,7 +65,8 @@ def _numbers(mode: Mode) -> Column:
         absent = sent.isNull() if mode is Mode.LENIENT else sent.isNull() | (sent == "")
         return F.when(absent, 0.0).when(sent.rlike(pattern), unquoted(sent).try_cast("double"))
 
-    quantity, price = number("quantity", _QUANTITY).try_cast("int"), number("price", _PRICE)
+    quantity = number("quantity", _QUANTITY).try_cast("int")
+    price = number("price", _PRICE)
     return F.inline(F.array(F.struct(quantity.alias("quantity"), price.alias("price"))))
 
 
@@ -83,7 +84,8 @@ def _texts_and_time(mode: Mode) -> tuple[Column, ...]:
 
 @cache
 def _reason(mode: Mode) -> Column:
-    value, unparsed = F.col("record_value"), ~is_object(F.col("payload"))
+    value = F.col("record_value")
+    unparsed = ~is_object(F.col("payload"))
     return first_that_applies(
         null_value=value.isNull(),
         empty_value=unparsed & value.rlike(r"\A[ \t\r\n]*\z"),
@@ -133,7 +135,8 @@ def without_payloads(decoded: DataFrame) -> DataFrame:
 
 def event_time_forms(records: DataFrame) -> DataFrame:
     """For each accepted record, how its time was written and what it means with and without the zone."""
-    text, parsed = F.col("payload.event_time"), F.col("event_time")
+    text = F.col("payload.event_time")
+    parsed = F.col("event_time")
     number = F.when(text.rlike(r"\A\d+\z") & ~was_string("record_value", "event_time", text), text.try_cast("long"))
     epoch = F.timestamp_millis(F.when(number <= MAX_EPOCH_MILLIS, number))
     form = first_that_applies(
@@ -153,7 +156,8 @@ def event_time_forms(records: DataFrame) -> DataFrame:
 
 def halting_points(records: DataFrame) -> DataFrame:
     """Per partition, the first record at which `Mode.FAIL_FAST` stops and what lies on either side."""
-    reason, bit = F.col("reason"), bit_of()
+    reason = F.col("reason")
+    bit = bit_of()
     failure = F.when(is_one_of(reason, FATAL_REASONS), F.struct(F.col("kafka_offset").alias("failed_offset"), reason))
     words = checkpointed(
         decode_orders(records)
@@ -165,7 +169,8 @@ def halting_points(records: DataFrame) -> DataFrame:
         )
     )
     failures = words.groupBy(*PARTITION).agg(F.min("failure").alias("first")).select(*PARTITION, "first.*")
-    word, failed_word = F.col("word"), word_of("failed_offset")
+    word = F.col("word")
+    failed_word = word_of("failed_offset")
     blocked = F.when(word > failed_word, -1).when(word == failed_word, bits_from("failed_offset")).otherwise(0)
     return (
         join_lookup(words, failures, PARTITION)

@@ -105,7 +105,8 @@ class _ChunkRule:
     def routes(self, clocks: np.ndarray) -> pa.StructArray:
         """For each possible entry: the entry into the next chunk and the batches opened on the way."""
         # The place after the last record is where a batch stops that ends the partition.
-        places, entries = np.arange(len(clocks) + 1), slice(self.most_rows)
+        places = np.arange(len(clocks) + 1)
+        entries = slice(self.most_rows)
         reached = np.append(self._stops(clocks)[: self.size], places[self.size :])
         opened = (places < self.size).astype(np.int64)
         while reached[entries].min() < self.size:
@@ -114,7 +115,8 @@ class _ChunkRule:
 
     def spans(self, clocks: np.ndarray, entry: int) -> pa.StructArray:
         """The places at which the batches that open in the chunk start and stop."""
-        stops, bounds = self._stops(clocks).tolist(), [entry]
+        stops = self._stops(clocks).tolist()
+        bounds = [entry]
         while bounds[-1] < min(self.size, len(clocks)):
             bounds.append(stops[bounds[-1]])
         places = pa.array(bounds, pa.int32())

@@ -18,7 +18,8 @@ SEND_ORDER = ["record_ts", "kafka_partition", "kafka_offset"]
 
 def latest_per_key(records: DataFrame) -> DataFrame:
     """What log compaction would leave: each key's last record per partition, unless that is null."""
-    keyed, key = records.where("record_key IS NOT NULL"), ["record_key", *PARTITION]
+    keyed = records.where("record_key IS NOT NULL")
+    key = ["record_key", *PARTITION]
     versions = keyed.groupBy(*key).agg(F.count_distinct("kafka_offset").alias("n_versions"))
     winners = first_row(keyed, key, [F.desc("kafka_offset")]).where("record_value IS NOT NULL")
     return winners.join(versions, key).select(
@@ -87,7 +88,8 @@ def hot_keys(records: DataFrame, share: float = 0.05, tolerance: float = 0.01, m
     No key below `share - tolerance` appears, and counts are off by less than half the tolerance.
     """
     # The frequent-items sketch errs by at most 3.5 times the deliveries, divided by the items tracked.
-    tracked, candidates = math.ceil(10 / tolerance), math.ceil(1 / (share - tolerance))
+    tracked = math.ceil(10 / tolerance)
+    candidates = math.ceil(1 / (share - tolerance))
     return (
         records.where("record_key IS NOT NULL")
         .groupBy(*PARTITION)

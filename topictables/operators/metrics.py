@@ -55,7 +55,8 @@ def freshness(orders: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> Data
 
     Spark's exact percentile gathers a group's values in one task; ranking them by a scan does not.
     """
-    day, delay = ["table_name", "commit_date"], F.col("delay")
+    day = ["table_name", "commit_date"]
+    delay = F.col("delay")
     delays = (
         orders.where("event_time IS NOT NULL")
         .groupBy(

@@ -100,7 +100,8 @@ def consumer_lag(registrations: DataFrame, commits: DataFrame, records: DataFram
             "kafka_offset", F.coalesce("saved_offset", "first_offset")
         )
     )
-    saved, end = F.col("saved_offset"), F.col("end_offset")
+    saved = F.col("saved_offset")
+    end = F.col("end_offset")
     state = first_that_applies(
         new=saved.isNull(),
         expired=saved < F.col("first_offset"),

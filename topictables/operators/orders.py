@@ -38,7 +38,8 @@ def status_transitions(orders: DataFrame) -> DataFrame:
         (F.col("order_id") != "") & F.col("event_time").isNotNull() & F.col("status").isin(ORDER_STATUSES)
     ).select(*STORED_ORDER, *EVENT_ORDER, "status")
     moves = scan_sorted(events, STORED_ORDER, EVENT_ORDER, before=previous("status", "event_time"))
-    micros, steps = micros_between("before.event_time", "event_time"), F.lit(ORDER_STATUSES)
+    micros = micros_between("before.event_time", "event_time")
+    steps = F.lit(ORDER_STATUSES)
     return (
         moves.where("before IS NOT NULL")
         .groupBy("table_name", F.col("before.status").alias("from_status"), F.col("status").alias("to_status"))
@@ -128,7 +129,8 @@ def sessions(purchases: DataFrame, gap_seconds: int) -> DataFrame:
 
 def price_findings(orders: DataFrame, prices: DataFrame) -> DataFrame:
     """The orders for unlisted products, or whose total is not the unit price times the quantity."""
-    price, expected = F.col("price"), F.col("unit_price") * F.col("quantity")
+    price = F.col("price")
+    expected = F.col("unit_price") * F.col("quantity")
     finding = first_that_applies(
         unknown_product=F.col("unit_price").isNull(),
         wrong_price=~is_finite(price) | (F.abs(price - expected) > PRICE_TOLERANCE),

@@ -58,7 +58,8 @@ def overlay_live(registry: DataFrame, workers: DataFrame) -> DataFrame:
 
 def worker_decisions(registry: DataFrame, workers: DataFrame) -> DataFrame:
     """For each id on either side, whether its worker must be restarted, stopped or left alone."""
-    stored, live = F.col("stored.status"), F.col("live.status")
+    stored = F.col("stored.status")
+    live = F.col("live.status")
     decision = first_that_applies(
         restart=live.isNull() & stored.isin(ACTIVE_STATUSES), stop=stored.isNull(), none=F.lit(True)
     )
@@ -78,7 +79,8 @@ def worker_decisions(registry: DataFrame, workers: DataFrame) -> DataFrame:
 def change_violations() -> Column:
     """The names of the constraints that a row of the change log breaks."""
     op = F.col("op")
-    sets_state, may_insert = op.isin("upsert", "update"), op == "upsert"
+    sets_state = op.isin("upsert", "update")
+    may_insert = op == "upsert"
     return all_that_apply(
         bad_op=~is_one_of(op, ["upsert", "update", "delete"]),
         bad_status=sets_state & ~is_one_of("status", REGISTRY_STATUSES),

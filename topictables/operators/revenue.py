@@ -130,7 +130,8 @@ def newest_windows(totals: DataFrame) -> DataFrame:
 
 def rollup(orders: DataFrame) -> DataFrame:
     """Stored revenue by table, day and product, with a subtotal at every coarser `grain`."""
-    levels, status = ["table_name", "event_date", "product_id"], F.col("status")
+    levels = ["table_name", "event_date", "product_id"]
+    status = F.col("status")
     # Subtotals are rolled up from the finest groups, so the rows themselves are not repeated per grain.
     finest = (
         orders.where(is_sale() & F.col("event_time").isNotNull())

@@ -81,7 +81,8 @@ def table_totals(snapshots: DataFrame, registry: DataFrame | None = None) -> Dat
 
 def check_counts(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each file's true row count beside the one that its snapshot reports."""
-    listed, found = F.col("added_records"), F.zeroifnull("n_rows")
+    listed = F.col("added_records")
+    found = F.zeroifnull("n_rows")
     verdict = first_that_applies(
         uncommitted=listed.isNull(), ok=listed == found, file_missing=found == 0, count_differs=listed != found
     )

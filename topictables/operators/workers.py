@@ -33,7 +33,8 @@ def activity(reports: DataFrame) -> DataFrame:
 def error_episodes(reports: DataFrame, max_restarts: int = MAX_RESTARTS) -> DataFrame:
     """Each worker's unbroken runs of error reports, with the report that ended them."""
     polls = reports.select("table_id", "polled_at", "status", "error_text").distinct()
-    healthy, failed_at = (F.col("status") != "error").cast("int"), F.expr("if(status = 'error', polled_at, NULL)")
+    healthy = (F.col("status") != "error").cast("int")
+    failed_at = F.expr("if(status = 'error', polled_at, NULL)")
     # An episode and the report that ends it have the same number of healthy reports before them.
     episodes = (
         scan_sorted(polls, ["table_id"], ["polled_at"], n_healthy=running_sum(healthy))
@@ -97,7 +98,8 @@ def combine_progress(progress: DataFrame) -> DataFrame:
 
     A counter that falls was reset, and has since gained its whole new value.
     """
-    counter, before = F.col("records_written"), F.col("before.records_written")
+    counter = F.col("records_written")
+    before = F.col("before.records_written")
     gain = F.when(counter < before, counter).otherwise(F.zeroifnull(counter - before))
     latest = F.max(F.struct("last_polled_at", "status", "records_written", "error_text"))
     return (

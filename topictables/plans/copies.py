@@ -44,7 +44,8 @@ def each_once(records: DataFrame, *columns: Column | str) -> DataFrame:
     columns = columns or records.drop(MAY_REPEAT).columns
     if MAY_REPEAT not in records.columns:
         return records.select(*columns).distinct()
-    singles, copies = records.where(~F.col(MAY_REPEAT)), records.where(F.col(MAY_REPEAT))
+    singles = records.where(~F.col(MAY_REPEAT))
+    copies = records.where(F.col(MAY_REPEAT))
     return singles.select(*columns).union(copies.select(*columns).distinct())
 
 

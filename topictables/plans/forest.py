@@ -71,7 +71,9 @@ def _collapse(nodes: DataFrame) -> DataFrame:
             row_of = {node: row for row, node in enumerate(zip(scopes, pieces, strict=True))}
             above = (row_of.get(parent, len(batch)) for parent in zip(scopes, parents, strict=True))
             edges = [(row, up) for row, up in enumerate(above) if up < row]
-            depths, enters, sizes = [0] * len(batch), [0] * len(batch), [1] * len(batch)
+            depths = [0] * len(batch)
+            enters = [0] * len(batch)
+            sizes = [1] * len(batch)
             for row, up in reversed(edges):
                 enters[row] = sizes[up]
                 sizes[up] += sizes[row]

@@ -21,7 +21,8 @@ class Lookup:
     def __init__(self, rows: DataFrame, **metrics: Column) -> None:
         rows, self.measured = checkpointed_with(rows, n_bytes=F.sum(_row_bytes(rows.schema)), **metrics)
         n_bytes = self.measured["n_bytes"] or 0
-        self.is_empty, self.is_small = n_bytes == 0, n_bytes <= broadcast_bytes(rows.sparkSession)
+        self.is_empty = n_bytes == 0
+        self.is_small = n_bytes <= broadcast_bytes(rows.sparkSession)
         # A side that the optimizer knows to be empty removes the join, and often the other scan.
         self.rows = rows.limit(0) if self.is_empty else rows
 

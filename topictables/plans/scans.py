@@ -107,7 +107,8 @@ def scan_sorted(rows: DataFrame, keys: list[str], order: list[str], **steps: Ste
     """
     blocks = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
     if not keys:
-        blocks, keys = blocks.withColumn(_EVERYTHING, F.lit(True)), [_EVERYTHING]
+        blocks = blocks.withColumn(_EVERYTHING, F.lit(True))
+        keys = [_EVERYTHING]
     blocks = checkpointed(blocks)
     n_blocks = blocks.rdd.getNumPartitions()
     # One task per block: hashing would send several blocks of a hot key to the same one.

@@ -12,8 +12,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-STRING, BINARY, TIMESTAMP = StringType(), BinaryType(), TimestampType()
-INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
+STRING = StringType()
+BINARY = BinaryType()
+TIMESTAMP = TimestampType()
+INT = IntegerType()
+LONG = LongType()
+DOUBLE = DoubleType()
 
 # The steps of an order's life. Their order is also that of the Avro enum.
 ORDER_STATUSES = ["PLACED", "CONFIRMED", "SHIPPED", "DELIVERED", "CANCELLED"]

@@ -53,7 +53,8 @@ def topic_source(spark: SparkSession, data_dir: str, name: str = "topic_records"
     is read, so that raw payloads are never shuffled at scale.
     """
     path = table_path(data_dir, name)
-    size, cores = Files(spark, path).size(path), spark.sparkContext.defaultParallelism
+    size = Files(spark, path).size(path)
+    cores = spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     spread = tasks > 1 and size < cores * _SMALLEST_SPLIT
     return TopicFolder(spark, path, TABLES[name], min_partitions=tasks if spread else None)

@@ -103,12 +103,14 @@ class TopicFolder(Folder):
             return self
         source = backlog = self
         if Files(self.spark, self.path).is_file(self.path):
-            records, source = self.read(), replace(self, path=f"{scratch}/*", min_partitions=None)
+            records = self.read()
+            source = replace(self, path=f"{scratch}/*", min_partitions=None)
             backlog = replace(source, path=f"{scratch}/{uuid.uuid4().hex}")
             file_rows = math.ceil(records.count() / (batches * self.spark.sparkContext.defaultParallelism))
             records.write.option("maxRecordsPerFile", file_rows).parquet(backlog.path)
         n_files = len(backlog.read().inputFiles())
-        fair_share, leaving_enough = math.ceil(n_files / batches), (n_files - 1) // (batches - 1)
+        fair_share = math.ceil(n_files / batches)
+        leaving_enough = (n_files - 1) // (batches - 1)
         return replace(source, files_per_batch=max(1, min(fair_share, leaving_enough)))
 
     def _shaped(self, rows: DataFrame) -> DataFrame:

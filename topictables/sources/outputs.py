@@ -33,7 +33,9 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str, partitions: int = DEFAULT_PARTITIONS) -> None:
         if partitions < 1:
             raise ValueError("a topic needs at least one partition")
-        self.spark, self.path, self.partitions = spark, path, partitions
+        self.spark = spark
+        self.path = path
+        self.partitions = partitions
 
     def publish(self, messages: DataFrame, order: list[str], batch: Batch) -> int:
         placed = messages.withColumn("out_partition", out_partition(self.partitions, *order))

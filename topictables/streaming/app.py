@@ -30,7 +30,8 @@ class PlacedForwarder(TopicJob):
 
     def __init__(self, spark: SparkSession, location: str, output: Output, topic: str = PLACED_TOPIC) -> None:
         super().__init__(spark, location)
-        self.output, self.topic = output, topic
+        self.output = output
+        self.topic = topic
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
         return self.handle(decode_orders(rows), batch)

@@ -27,10 +27,13 @@ class RegistryFollower(StreamJob):
 
     def __init__(self, registry: Registry, source: TopicSource, commits: DataFrame | None = None) -> None:
         super().__init__(registry.warehouse.spark, f"{registry.warehouse.family_location}/follower")
-        self.registry, self.source, self.commits = registry, source, commits
+        self.registry = registry
+        self.source = source
+        self.commits = commits
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
-        catch_up, base = CatchUp(self.registry.warehouse, self.source, self.commits), self.registry.table.current()
+        catch_up = CatchUp(self.registry.warehouse, self.source, self.commits)
+        base = self.registry.table.current()
         rows_before = catch_up.tables.stored.row_count()
         self._admit_newcomers(catch_up, base)
         self.registry.drain(catch_up, _FOLLOWED_STATUSES, base, rows, followed_version=base.snapshot_id)

@@ -30,7 +30,8 @@ class StreamJob(ABC):
     """A streaming job whose tables lie below `location`."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.spark, self.location = spark, location
+        self.spark = spark
+        self.location = location
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: Batch) -> int:
@@ -86,8 +87,10 @@ class StreamJob(ABC):
         A checkpoint used for other tables would skip input, and a fresh one used for these tables
         could count a half-finished batch twice.
         """
-        checkpoints, tables = Files(self.spark, checkpoint), Files(self.spark, self.location)
-        theirs, ours = f"{checkpoint}/job.json", f"{self.location}/checkpoint.json"
+        checkpoints = Files(self.spark, checkpoint)
+        tables = Files(self.spark, self.location)
+        theirs = f"{checkpoint}/job.json"
+        ours = f"{self.location}/checkpoint.json"
         job = {"location": tables.qualified(self.location)} | self.settings()
         if not checkpoints.exists(theirs):
             if tables.exists(ours):

@@ -40,7 +40,8 @@ class OffsetLedger:
         delivered = Lookup(
             _words(records), oldest=F.min("oldest_us"), newest=F.max("newest_us"), n_rows=F.sum("n_rows")
         )
-        before, newest = self.newest_micros(), delivered.measured["newest"]
+        before = self.newest_micros()
+        newest = delivered.measured["newest"]
         if before is not None:
             records = self._without_handled(records, delivered)
         # A small batch is better shuffled whole, which also merges the files that it will make.

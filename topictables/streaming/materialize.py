@@ -64,7 +64,8 @@ class Materializer(TopicJob):
 
     def __init__(self, spark: SparkSession, location: str, table: Appendable, codec: Codec = JSON) -> None:
         super().__init__(spark, location)
-        self.table, self.codec = table, codec
+        self.table = table
+        self.codec = codec
         self.quarantine = Table.create(spark, f"{location}/quarantine", codec.dead_letters)
 
     def process(self, rows: DataFrame, batch: Batch) -> int:

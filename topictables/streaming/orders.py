@@ -89,15 +89,19 @@ class Confirmations(TopicJob):
         relevant = decode_orders(rows).where("order_id != '' AND status IN ('PLACED', 'CONFIRMED', 'CANCELLED')")
         self._events.append(relevant.where("reason IS NULL").select(*_EVENTS.names).distinct(), batch)
 
-        then, newest = self.ledger.newest_micros(), rows.agg(F.unix_micros(F.max("record_ts"))).first()[0]
+        then = self.ledger.newest_micros()
+        newest = rows.agg(F.unix_micros(F.max("record_ts"))).first()[0]
         if newest is None:
             return 0
-        patience, fresh = self.patience_seconds * MICROS, self._events.added_by(batch)
+        patience = self.patience_seconds * MICROS
+        fresh = self._events.added_by(batch)
         if then is None:
-            now, candidates = newest, answer_candidates(fresh, self.patience_seconds)
+            now = newest
+            candidates = answer_candidates(fresh, self.patience_seconds)
         else:
             still_open = (F.col("outcome") == "waiting") & (F.col("placed_ts") >= instant(then - patience))
-            now, candidates = max(then, newest), answer_candidates(self._in_reach_of(fresh), self.patience_seconds)
+            now = max(then, newest)
+            candidates = answer_candidates(self._in_reach_of(fresh), self.patience_seconds)
             expiring = self.outcomes.stored.read().where(still_open & (F.col("placed_ts") < instant(now - patience)))
             candidates = candidates.unionByName(expiring)
         expired = (F.col("outcome") == "waiting") & (F.col("placed_ts") < instant(now - patience))

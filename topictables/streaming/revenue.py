@@ -71,7 +71,9 @@ class TumblingRevenue(TopicJob):
         grace_seconds: int = 0,
     ) -> None:
         super().__init__(spark, location)
-        self.output, self.window_seconds, self.grace_seconds = output, window_seconds, grace_seconds
+        self.output = output
+        self.window_seconds = window_seconds
+        self.grace_seconds = grace_seconds
         self.totals = WindowTotals(spark, f"{location}/totals", to_cents=True)
         self._clocks = MergeTable(spark, f"{location}/clocks", _CLOCKS, _latest_clocks)
 
@@ -106,7 +108,8 @@ class HoppingRevenue(TopicJob):
         self, spark: SparkSession, location: str, window_seconds: int = 5 * MINUTE, hop_seconds: int = MINUTE
     ) -> None:
         super().__init__(spark, location)
-        self.window_seconds, self.hop_seconds = window_seconds, hop_seconds
+        self.window_seconds = window_seconds
+        self.hop_seconds = hop_seconds
         self.totals = WindowTotals(spark, f"{location}/totals")
 
     def settings(self) -> dict[str, object]:
@@ -129,7 +132,8 @@ class WatermarkedRevenue(StreamJob):
         self, spark: SparkSession, location: str, window_seconds: int = MINUTE, lateness_seconds: int = 0
     ) -> None:
         super().__init__(spark, location)
-        self.window_seconds, self.lateness_seconds = window_seconds, lateness_seconds
+        self.window_seconds = window_seconds
+        self.lateness_seconds = lateness_seconds
         self.totals = WindowTotals(spark, f"{location}/totals")
 
     def settings(self) -> dict[str, object]:

@@ -31,7 +31,9 @@ class CatalogTable:
     ) -> None:
         if not re.fullmatch(r"\w+(\.\w+)+", name) or not re.fullmatch(r"[\w.]+", provider):
             raise ValueError(f"expected namespace.table and a format name, got {name!r} and {provider!r}")
-        self.spark, self.name, self.schema = spark, name, schema
+        self.spark = spark
+        self.name = name
+        self.schema = schema
         stored = StructType(schema.fields + _IDENTITY).toNullable()
         placed = " LOCATION :location" if namespace_location else ""
         namespace = name.rpartition(".")[0]

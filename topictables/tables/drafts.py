@@ -32,7 +32,8 @@ class Draft:
 def write_draft(rows: DataFrame, parent: str, target: Snapshot) -> Draft:
     """Write `rows` below `parent`, in the columns and order of the `target` table."""
     check_same_columns(target.schema, rows.schema)
-    started, rows = time.time(), rows.select(*target.schema.names)
+    started = time.time()
+    rows = rows.select(*target.schema.names)
     folder, n_rows, _ = _write(rows, parent, target.sort_by, _is_incomplete(target.schema))
     return Draft(folder, n_rows, started)
 
@@ -44,7 +45,8 @@ def write_apart(rows: DataFrame, parent: str, target: Snapshot, other: Snapshot,
     """
     for schema in (target.schema, other.schema):
         check_same_columns(schema, StructType([field for field in rows.schema if field.name in schema.names]))
-    started, names = time.time(), dict.fromkeys(target.schema.names + other.schema.names)
+    started = time.time()
+    names = dict.fromkeys(target.schema.names + other.schema.names)
     rows = rows.select(*names, when.eqNullSafe(True).alias(_DIVERTED))
     incomplete = F.when(F.col(_DIVERTED), _is_incomplete(other.schema)).otherwise(_is_incomplete(target.schema))
     folder, n_rows, n_diverted = _write(rows, parent, target.sort_by, incomplete, apart=True)
@@ -63,7 +65,9 @@ def _write(
     rows: DataFrame, parent: str, sort_by: list[str], incomplete: Column, apart: bool = False
 ) -> tuple[str | None, int, int]:
     """Returns the new folder, its number of rows and how many of those are diverted."""
-    sides, counts, draft = [_DIVERTED] if apart else [], Observation(), DraftFolder(rows.sparkSession, parent)
+    sides = [_DIVERTED] if apart else []
+    counts = Observation()
+    draft = DraftFolder(rows.sparkSession, parent)
     rows = rows.observe(
         counts,
         F.expr("count(*) AS rows"),

@@ -33,7 +33,8 @@ def check_evolution(old: StructType, new: StructType) -> None:
         if before.name not in new.names:
             raise SchemaMismatch(f"column {before.name} cannot be dropped")
         after = new[before.name]
-        old_type, new_type = before.dataType.simpleString(), after.dataType.simpleString()
+        old_type = before.dataType.simpleString()
+        new_type = after.dataType.simpleString()
         if new_type != old_type and new_type not in _WIDER.get(old_type, ()):
             raise SchemaMismatch(f"column {before.name} cannot change from {old_type} to {new_type}")
         if before.nullable and not after.nullable:

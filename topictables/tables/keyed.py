@@ -22,7 +22,8 @@ class MergeTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, fold: Transform) -> None:
-        self.stored, self._fold = Table.create(spark, path, schema), fold
+        self.stored = Table.create(spark, path, schema)
+        self._fold = fold
 
     def merge(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Combine `rows` with the table in one commit. Returns the number of keys that changed."""
@@ -41,7 +42,8 @@ class UpsertTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> None:
         versioned = StructType(schema.toNullable().fields + required(_version=LONG, _deleted=BooleanType()))
         self.stored = Table.create(spark, path, versioned)
-        self.keys, self._columns = keys, schema.names
+        self.keys = keys
+        self._columns = schema.names
 
     def is_empty(self) -> bool:
         """Whether nothing was ever written."""

@@ -57,7 +57,8 @@ class Table:
         self.spark = spark
         files = Files(spark, path)
         self.path = files.qualified(path)
-        self._log, self._data_folder = CommitLog(files, f"{self.path}/commits"), f"{self.path}/data"
+        self._log = CommitLog(files, f"{self.path}/commits")
+        self._data_folder = f"{self.path}/data"
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, schema: StructType, sort_by: list[str] | None = None) -> Self:
@@ -172,7 +173,8 @@ class Table:
         path = Files(self.spark, path).qualified(path)
         batch = Batch(f"adopt {path}", 0)
         if not self.has(batch):
-            base, started = self.current(), time.time()
+            base = self.current()
+            started = time.time()
             found = Draft(path, self._scan(base.schema, [path]).count(), started)
             self._commit_draft(base, "adopt", found, batch, properties)
 
@@ -196,7 +198,8 @@ class Table:
         Readers switch to the new files only after these are seen to hold the expected row count.
         """
         base = self.current()
-        rows, expected = self._scan(base.schema, list(base.folders)), base.total_records
+        rows = self._scan(base.schema, list(base.folders))
+        expected = base.total_records
         if keep:
             rows = keep(rows)
             expected = rows.count()
@@ -223,7 +226,8 @@ class Table:
     ) -> dict[str, int]:
         """Write the `rows` that replace some `folders`, in as many files as the size of those calls for."""
         n_bytes = sum(Files(self.spark, folder).size(folder) for folder in folders)
-        n_files, cut_by = max(1, math.ceil(n_bytes / target_bytes)), cut_by or base.sort_by
+        n_files = max(1, math.ceil(n_bytes / target_bytes))
+        cut_by = cut_by or base.sort_by
         sized = rows.repartitionByRange(n_files, *cut_by) if cut_by else rows.repartition(n_files)
         return write_draft(sized, self._data_folder, base).folders
 

@@ -46,9 +46,11 @@ class Warehouse:
         if self._has_folder(name):
             table = self.table(name)
             snapshot = table.snapshot(as_of)
-            count, rows = snapshot.total_records, table.read(snapshot.snapshot_id)
+            count = snapshot.total_records
+            rows = table.read(snapshot.snapshot_id)
         else:
-            listed, family = self.history(name), TableFamily(self.spark, self.family_location)
+            listed = self.history(name)
+            family = TableFamily(self.spark, self.family_location)
             as_of = family.last_snapshot_id() if as_of is None else as_of
             count = listed.where(F.col("snapshot_id") <= as_of).agg(F.sum("added_records")).first()[0] or 0
             rows = family.read(name, as_of).drop("table_name")

@@ -33,8 +33,11 @@ class CatchUp:
     def __init__(
         self, warehouse: Warehouse, source: Source, commits: DataFrame | None = None, mode: Mode = Mode.STRICT
     ) -> None:
-        spark, location = warehouse.spark, f"{warehouse.family_location}/catch-up"
-        self.source, self.commits, self.mode = source, commits, mode
+        spark = warehouse.spark
+        location = f"{warehouse.family_location}/catch-up"
+        self.source = source
+        self.commits = commits
+        self.mode = mode
         self.tables = TableFamily.create(spark, warehouse.family_location, _ROWS)
         self.quarantine = Table.create(spark, f"{location}/quarantine", _QUARANTINE)
         self.offsets = UpsertTable(spark, f"{location}/offsets", _OFFSETS, CONSUMER_PARTITION)

@@ -117,7 +117,8 @@ class Registry:
 
         Returns those registrations as they are stored afterwards, with `n_drained` and `n_rejected`.
         """
-        base, status = base or self.table.current(), F.col("status")
+        base = base or self.table.current()
+        status = F.col("status")
         due = self.table.read(base.snapshot_id).where(status.isin(statuses))
         batch = catch_up.run(due, records)
         # Counting goes on where the registry left off, so the rows of an interrupted run are not missed.
