@@ -1,6 +1,7 @@
 """The commands, run in this process against folders. The unreadable payload is made up for the tests."""
 
 import re
+import shlex
 
 import pytest
 
@@ -15,7 +16,7 @@ TOPIC = "shop.orders-v2"
 @pytest.fixture
 def run(spark, capsys):
     def command(line):
-        cli.main(line.split())
+        cli.main(shlex.split(line))
         return capsys.readouterr().out
 
     return command
@@ -43,6 +44,18 @@ def test_a_materialized_table_can_be_queried_maintained_and_published(spark, run
     assert operations == ["restore", "compact", "append", "append", "create"]
 
 
+@pytest.mark.parametrize(
+    ("payloads", "shown"),
+    [("--decoder lenient", r"\| +\| +\| +\|0 "), ("--schema 'id bigint, tags array<string>'", r"\|7 +\|\[a\] ")],
+)
+def test_a_topic_is_materialized_with_another_decoder_or_schema(spark, run, tmp_path, payloads, shown):
+    Feed(spark, tmp_path / "feed").send([record(0, '{"id":7,"tags":["a"]}'), record(1, "{cut")] * 2)
+    run(f"materialize --source {tmp_path}/feed --warehouse {tmp_path} --drain {payloads}")
+    table = run(f"query orders --warehouse {tmp_path}")
+    assert table.startswith("orders: 1 rows")
+    assert re.search(shown, table)
+
+
 def test_a_registration_is_followed_synced_and_stopped(run, send, tmp_path):
     lake, source = f"--warehouse {tmp_path}", f"--source {tmp_path}/feed"
     table_id = run(f"register {TOPIC} {lake}").strip()

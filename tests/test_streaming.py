@@ -15,7 +15,7 @@ from topictables.sources.folders import TopicFolder
 from topictables.sources.outputs import OutputFolder
 from topictables.streaming.app import metrics_application
 from topictables.streaming.job import ForeignCheckpoint
-from topictables.streaming.materialize import Deduplicator, TopicMaterializer
+from topictables.streaming.materialize import Deduplicator, RoutedMaterializer, TopicMaterializer
 from topictables.streaming.orders import Confirmations, CustomerSessions
 from topictables.streaming.progress import ProgressLog
 from topictables.streaming.revenue import TumblingRevenue, WatermarkedRevenue
@@ -70,6 +70,16 @@ def test_large_batches_drop_pairs_triples_and_old_repeats(spark, feed, tmp_path,
     assert values_of(job.table.read(), "kafka_offset") == [0, 1, 2, 3, 63, 64, 65, 66, 200, 2**40]
 
 
+@pytest.mark.parametrize("small_batch_rows", ["0", "1000"])
+def test_a_record_goes_to_every_table_of_its_topic_but_is_quarantined_once(spark, feed, tmp_path, small_batch_rows):
+    routes = spark.sql("SELECT 'orders' AS topic, explode(array('one', 'two')) AS table_name")
+    feed.send([sale(0, 0, 1), record(1, "{cut"), record(1, "{cut", topic="unrouted")])
+    with session_setting(spark, SMALL_BATCH_ROWS, small_batch_rows):
+        job = RoutedMaterializer(routes, Warehouse(spark, f"{tmp_path}/lake")).drain(feed.source)
+    assert dict(job.table.row_counts().collect()) == {"one": 1, "two": 1}
+    assert values_of(job.quarantine.read(), "topic", "kafka_offset") == [("orders", 1)]
+
+
 def test_a_running_stream_commits_what_arrives(feed, ingest):
     job = ingest()
     query = job.start(feed.source, flush=FlushPolicy(seconds=0.1))

@@ -8,9 +8,12 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topictables.functions.names import default_table_name
 from topictables.jobs.catalog import all_jobs
+from topictables.operators.codecs import AVRO, JSON, Codec, json_objects, json_orders
+from topictables.operators.decoding import Mode
 from topictables.operators.messages import ORDERS_TOPIC, PLACED_TOPIC, REVENUE_TOPIC, SOURCE_ORDER, order_messages
 from topictables.operators.workers import MAX_RESTARTS
 from topictables.settings import DEFAULT_FLUSH, FlushPolicy, build_session
@@ -20,7 +23,7 @@ from topictables.sources.outputs import Output, OutputFolder
 from topictables.streaming.app import metrics_application
 from topictables.streaming.follower import RegistryFollower
 from topictables.streaming.job import ForeignCheckpoint, StreamJob
-from topictables.streaming.materialize import AVRO, JSON, Codec, TopicMaterializer
+from topictables.streaming.materialize import TopicMaterializer
 from topictables.streaming.progress import ProgressLog
 from topictables.streaming.supervision import run_supervised
 from topictables.tables.commits import CommitConflict, TableNotFound
@@ -32,7 +35,7 @@ from topictables.workflows.registry import Registry, RequestRefused
 
 BROKER_PREFIX = "kafka://"
 _PLACE = f"{BROKER_PREFIX}HOST:PORT or a folder"
-_CODECS = {"json": JSON, "avro": AVRO}
+_DECODERS = {mode.value: json_orders(mode) for mode in Mode} | {"avro": AVRO}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -69,7 +72,9 @@ def _parser() -> argparse.ArgumentParser:
 
     materialize = command("materialize", _materialize, reading, stored, one_topic, streaming)
     materialize.add_argument("--table", help="by default named after the topic")
-    materialize.add_argument("--encoding", choices=_CODECS, default="json")
+    payloads = materialize.add_mutually_exclusive_group()
+    payloads.add_argument("--decoder", choices=_DECODERS, default=Mode.STRICT.value, help="how orders are read")
+    payloads.add_argument("--schema", help="for JSON other than orders, such as 'id bigint, tags array<string>'")
 
     metrics = command("metrics", _metrics, reading, one_topic, streaming)
     metrics.add_argument("--state", required=True, help="a folder for window totals and progress")
@@ -118,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
 def _materialize(options: argparse.Namespace) -> None:
     """Stream a topic into a table."""
     warehouse = _warehouse(options)
-    codec = _CODECS[options.encoding]
+    codec = json_objects(StructType.fromDDL(options.schema)) if options.schema else _DECODERS[options.decoder]
     name = options.table or warehouse.spark.range(1).select(default_table_name(F.lit(options.topic))).first()[0]
     job = TopicMaterializer(options.topic, name, warehouse, codec)
     _stream(job, _source(options.source, codec), options)

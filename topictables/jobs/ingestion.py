@@ -4,6 +4,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topictables.operators.codecs import AVRO
 from topictables.operators.decoding import Mode
 from topictables.operators.messages import ORDERS_TOPIC
 from topictables.operators.registry import active, routes
@@ -16,7 +17,7 @@ from topictables.sources.datasets import read_records, read_table, table_path, t
 from topictables.sources.outputs import OutputFolder
 from topictables.streaming.app import Application, PlacedForwarder
 from topictables.streaming.follower import RegistryFollower
-from topictables.streaming.materialize import AVRO, Deduplicator, Materializer, RoutedMaterializer, TopicMaterializer
+from topictables.streaming.materialize import Deduplicator, Materializer, RoutedMaterializer, TopicMaterializer
 from topictables.streaming.monitoring import SavedOffsets
 from topictables.streaming.progress import ProgressLog
 from topictables.tables.catalog import CatalogTable

@@ -123,9 +123,9 @@ def is_rejected() -> Column:
 
 
 def triaged(decoded: DataFrame, *columns: Column | str) -> DataFrame:
-    """`accepted` and `rejected` in one: each record once, keeping its payload only if it was refused."""
+    """`accepted` and `rejected` in one: each record's `columns` once, and its payload if it was refused."""
     evidence = [F.when(is_rejected(), F.col(name)).alias(name) for name in RECORDS.names if name not in POSITION]
-    return each_once(decoded, *POSITION, *columns, *ORDER_FIELDS, *evidence, "reason")
+    return each_once(decoded, *POSITION, *columns, *evidence, "reason")
 
 
 def without_payloads(decoded: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topictables.functions.bitmaps import bit_of, word_of
-from topictables.functions.columns import bind, evaluated_once
+from topictables.functions.columns import bind, evaluated_once, first_that_applies
 from topictables.functions.json_text import (
     field_types,
     is_object,
@@ -27,12 +27,22 @@ def decode_with_schema(records: DataFrame, schema: StructType | str) -> DataFram
     A field that is missing or of another JSON type is null and leaves the others intact.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    fields = F.col("fields")
-    parsed = records.withColumn("fields", evaluated_once(marked_fields(mark_strings("record_value"), schema.names)))
-    objects = each_once(parsed.where(is_object(fields)), *POSITION, fields)
+    fields = F.col("_fields")
+    objects = each_once(_with_marked_fields(records, schema).where(is_object(fields)), *POSITION, fields)
     return objects.select(*POSITION, F.struct(*typed_fields(fields, schema)).alias("payload"))
 
 
+def decode_fields(records: DataFrame, schema: StructType) -> DataFrame:
+    """Add the fields of `schema`, typed as in `decode_with_schema`, and a `reason` if there is no object."""
+    fields = F.col("_fields")
+    reason = first_that_applies(null_value=F.isnull("record_value"), corrupt_json=~is_object(fields)).alias("reason")
+    return _with_marked_fields(records, schema).select(*records.columns, *typed_fields(fields, schema), reason)
+
+
+def _with_marked_fields(records: DataFrame, schema: StructType) -> DataFrame:
+    return records.withColumn("_fields", evaluated_once(marked_fields(mark_strings("record_value"), schema.names)))
+
+
 def flattened(struct: Column, schema: StructType, prefix: str = "") -> Iterator[Column]:
     """The leaves of a struct as columns, each named by its path with underscores."""
     for field in schema:

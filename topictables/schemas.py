@@ -46,6 +46,7 @@ def optional(**types: DataType) -> list[StructField]:
 
 
 POSITION_FIELDS = required(topic=STRING, kafka_partition=INT, kafka_offset=LONG)
+AUDIT_FIELDS = required(kafka_offset=LONG, kafka_partition=INT)
 _ENVELOPE = POSITION_FIELDS + required(record_ts=TIMESTAMP) + optional(record_key=STRING)
 
 RECORDS = StructType(_ENVELOPE + optional(record_value=STRING))
@@ -66,7 +67,7 @@ ORDER = StructType(
 ORDER_FIELDS = ORDER.fieldNames()
 
 # A table fed by one topic needs no topic column; one fed by several does.
-SINGLE_TOPIC_ORDERS = StructType(ORDER.fields + required(kafka_offset=LONG, kafka_partition=INT))
+SINGLE_TOPIC_ORDERS = StructType(ORDER.fields + AUDIT_FIELDS)
 MULTI_TOPIC_ORDERS = StructType(POSITION_FIELDS + ORDER.fields)
 
 ORDER_ROWS = StructType(required(table_name=STRING, snapshot_id=LONG) + SINGLE_TOPIC_ORDERS.fields)

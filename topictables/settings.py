@@ -24,6 +24,12 @@ RECOMMENDED = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For these nearly unique columns, a dictionary saves no space and slows every write.
+PARQUET_OPTIONS = {
+    f"parquet.enable.dictionary#{column}": "false"
+    for column in ("kafka_offset", "source_offset", "record_ts", "record_value", "order_id", "event_time")
+}
+
 
 @dataclass(frozen=True)
 class FlushPolicy:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topictables.schemas import RECORDS
-from topictables.settings import FlushPolicy
+from topictables.settings import PARQUET_OPTIONS, FlushPolicy
 from topictables.sources.files import Files
 
 
@@ -107,7 +107,7 @@ class TopicFolder(Folder):
             source = replace(self, path=f"{scratch}/*", min_partitions=None)
             backlog = replace(source, path=f"{scratch}/{uuid.uuid4().hex}")
             file_rows = math.ceil(records.count() / (batches * self.spark.sparkContext.defaultParallelism))
-            records.write.option("maxRecordsPerFile", file_rows).parquet(backlog.path)
+            records.write.options(maxRecordsPerFile=file_rows, **PARQUET_OPTIONS).parquet(backlog.path)
         n_files = len(backlog.read().inputFiles())
         fair_share = math.ceil(n_files / batches)
         leaving_enough = (n_files - 1) // (batches - 1)

@@ -1,26 +1,16 @@
 """Copying topics into append-only tables."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topictables.operators.binary import decode_binary_orders
-from topictables.operators.decoding import decode_orders, is_rejected, triaged
+from topictables.operators.codecs import JSON, Codec
+from topictables.operators.decoding import is_rejected, triaged
 from topictables.plans.copies import each_once
 from topictables.plans.joins import Lookup
-from topictables.schemas import (
-    BINARY_RECORDS,
-    MULTI_TOPIC_ORDERS,
-    PARTITION,
-    RECORDS,
-    SINGLE_TOPIC_ORDERS,
-    STRING,
-    required,
-)
+from topictables.schemas import AUDIT_FIELDS, PARTITION, POSITION_FIELDS, RECORDS
 from topictables.settings import FlushPolicy
 from topictables.sources.folders import TopicSource
 from topictables.streaming.job import TopicJob
@@ -29,23 +19,6 @@ from topictables.tables.table import Batch, Divert, Table
 from topictables.tables.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class Codec:
-    """How a topic's records are typed, and the function that adds the order fields and `reason`."""
-
-    envelope: StructType
-    decode: Callable[[DataFrame], DataFrame]
-
-    @property
-    def dead_letters(self) -> StructType:
-        """The schema of rejected records."""
-        return StructType(self.envelope.fields + required(reason=STRING))
-
-
-JSON = Codec(RECORDS, decode_orders)
-AVRO = Codec(BINARY_RECORDS, decode_binary_orders)
-
-
 class Appendable(Protocol):
     """A table that takes each batch once and shows it whole."""
 
@@ -57,7 +30,7 @@ class Appendable(Protocol):
 
 
 class Materializer(TopicJob):
-    """Appends the orders of all topics in the source to `table`, one snapshot per batch.
+    """Appends the decoded records of all topics in the source to `table`, one snapshot per batch.
 
     Records that cannot be stored go to `quarantine` with the reason and never stop the job.
     """
@@ -73,24 +46,29 @@ class Materializer(TopicJob):
 
     def handle(self, decoded: DataFrame, batch: Batch) -> int:
         """Store a batch of records that are already decoded."""
-        return self._store(triaged(decoded), batch)
+        return self._store(decoded, batch)
 
-    def stored_orders(self) -> DataFrame:
+    def stored_rows(self) -> DataFrame:
         """The table's rows with their full position."""
         return self.table.read()
 
-    def audit(self) -> DataFrame:
-        """Per partition, what was stored and what was rejected, beside the saved position."""
-        stored = self.stored_orders().groupBy(*PARTITION).agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(DISTINCT kafka_offset) AS n_offsets"),
-            F.expr("sum(quantity) AS total_quantity"),
+    def audit(self, **totals: str) -> DataFrame:
+        """Per partition, what was stored and what was rejected, beside the saved position.
+
+        Each column named in `totals` is summed over the stored rows.
+        """
+        sums = (F.sum(column).alias(name) for name, column in totals.items())
+        stored = (
+            self.stored_rows()
+            .groupBy(*PARTITION)
+            .agg(F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT kafka_offset) AS n_offsets"), *sums)
         )
         refused = self.quarantine.read().groupBy(*PARTITION).agg(F.expr("count(*) AS n_rejected"))
         both = self.ledger.positions().join(stored, PARTITION, "left").join(refused, PARTITION, "left").fillna(0)
-        return both.select(*PARTITION, "n_rows", "n_offsets", "n_rejected", "total_quantity", "next_offset")
+        return both.select(*PARTITION, "n_rows", "n_offsets", "n_rejected", *totals, "next_offset")
 
-    def _store(self, rows: DataFrame, batch: Batch) -> int:
+    def _store(self, decoded: DataFrame, batch: Batch, *columns: str) -> int:
+        rows = triaged(decoded, *columns, *self.codec.payload.names)
         return self.table.append(rows, batch, Divert(is_rejected(), self.quarantine))
 
 
@@ -98,7 +76,8 @@ class TopicMaterializer(Materializer):
     """Copies one topic into a table of its own, creating the namespace and the table if need be."""
 
     def __init__(self, topic: str, table_name: str, warehouse: Warehouse, codec: Codec = JSON) -> None:
-        table = Table.create(warehouse.spark, warehouse.location(table_name), SINGLE_TOPIC_ORDERS)
+        schema = StructType(codec.payload.fields + AUDIT_FIELDS)
+        table = Table.create(warehouse.spark, warehouse.location(table_name), schema)
         super().__init__(warehouse.spark, f"{table.path}/ingest", table, codec)
         self.topic = topic
 
@@ -108,7 +87,7 @@ class TopicMaterializer(Materializer):
     def settings(self) -> dict[str, object]:
         return {"topic": self.topic}
 
-    def stored_orders(self) -> DataFrame:
+    def stored_rows(self) -> DataFrame:
         return self.table.read().withColumn("topic", F.lit(self.topic))
 
 
@@ -120,9 +99,11 @@ class RoutedMaterializer(Materializer):
     """
 
     def __init__(self, routes: DataFrame, warehouse: Warehouse, codec: Codec = JSON) -> None:
-        family = TableFamily.create(warehouse.spark, warehouse.family_location, MULTI_TOPIC_ORDERS)
+        schema = StructType(POSITION_FIELDS + codec.payload.fields)
+        family = TableFamily.create(warehouse.spark, warehouse.family_location, schema)
         super().__init__(warehouse.spark, f"{warehouse.family_location}/ingest", family, codec)
-        self._routes = Lookup(routes)
+        # Each topic also gets one route without a table, so a rejected record is quarantined only once.
+        self._routes = Lookup(routes.unionByName(routes.select("topic").distinct(), allowMissingColumns=True))
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
         # Unrouted topics are dropped before decoding only where that needs no shuffle of payloads.
@@ -130,9 +111,8 @@ class RoutedMaterializer(Materializer):
         return self.handle(self.codec.decode(wanted), batch, origin=rows)
 
     def handle(self, decoded: DataFrame, batch: Batch, origin: DataFrame | None = None) -> int:
-        # A rejected record belongs to no table, so it is quarantined once however many routes it has.
-        table_name = F.when(~is_rejected(), F.col("table_name")).alias("table_name")
-        return self._store(triaged(self._routes.join(decoded, ["topic"], origin=origin), table_name), batch)
+        routed = self._routes.join(decoded, ["topic"], origin=origin).where(is_rejected() == F.isnull("table_name"))
+        return self._store(routed, batch, "table_name")
 
 
 class Deduplicator(TopicJob):

@@ -80,7 +80,7 @@ class Confirmations(TopicJob):
         super().__init__(spark, location)
         self.patience_seconds = patience_seconds
         self._events = Table.create(spark, f"{location}/events", _EVENTS, sort_by=["record_ts"])
-        self.outcomes = MergeTable(spark, f"{location}/outcomes", _OUTCOMES, best_answers)
+        self.outcomes = MergeTable(spark, f"{location}/outcomes", _OUTCOMES, best_answers, sort_by=["placed_ts"])
 
     def settings(self) -> dict[str, object]:
         return {"patience_seconds": self.patience_seconds}
@@ -123,7 +123,7 @@ class CustomerSessions(TopicJob):
         super().__init__(spark, location)
         self.gap_seconds = gap_seconds
         self._purchases = Table.create(spark, f"{location}/purchases", _PURCHASES, sort_by=["record_ts"])
-        self.sessions = UpsertTable(spark, f"{location}/sessions", _SESSIONS, [*CUSTOMER, "last_ts"])
+        self.sessions = UpsertTable(spark, f"{location}/sessions", _SESSIONS, [*CUSTOMER, "last_ts"], ["last_ts"])
 
     def settings(self) -> dict[str, object]:
         return {"gap_seconds": self.gap_seconds}

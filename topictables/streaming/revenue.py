@@ -43,7 +43,7 @@ class WindowTotals(UpsertTable):
 
     def __init__(self, spark: SparkSession, path: str, to_cents: bool = False) -> None:
         self._sums = (_SUMS | {"exact_revenue": EXACT}) if to_cents else _SUMS
-        super().__init__(spark, path, StructType(_WINDOW + optional(**self._sums)), PRODUCT_WINDOW)
+        super().__init__(spark, path, StructType(_WINDOW + optional(**self._sums)), PRODUCT_WINDOW, ["window_start"])
 
     def add(self, increments: DataFrame, batch: Batch) -> int:
         """Add a batch's own totals to the stored ones. Windows before its oldest are not read."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topictables.settings import session_setting
+from topictables.settings import PARQUET_OPTIONS, session_setting
 from topictables.sources.files import DraftFolder
 from topictables.tables.commits import Snapshot
 from topictables.tables.evolution import SchemaMismatch, check_same_columns
@@ -78,7 +78,7 @@ def _write(
         rows = rows.sortWithinPartitions(*sides, *sort_by)
     # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
     with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-        rows.write.parquet(draft.path, partitionBy=sides or None)
+        rows.write.options(**PARQUET_OPTIONS).parquet(draft.path, partitionBy=sides or None)
     measured = counts.get
     if measured["incomplete"]:
         draft.discard()

@@ -2,7 +2,8 @@
 
 Rewriting a keyed table for every batch would cost as much as the table. Instead a batch is appended
 as it is, readers combine the rows of each key, and the table's periodic merge of small folders
-combines them for good. A filter on key columns reaches the Parquet scan.
+combines them for good. A filter on key columns reaches the Parquet scan, and on `sort_by` columns
+it skips most files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,10 @@ class MergeTable:
     however its input is split up or ordered: sums, minima and latest values all qualify.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, fold: Transform) -> None:
-        self.stored = Table.create(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, fold: Transform, sort_by: list[str] | None = None
+    ) -> None:
+        self.stored = Table.create(spark, path, schema, sort_by)
         self._fold = fold
 
     def merge(self, rows: DataFrame, batch: Batch | None = None) -> int:
@@ -39,9 +42,11 @@ class MergeTable:
 class UpsertTable:
     """A table in which a newer row replaces, or deletes, the row with the same key."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: list[str], sort_by: list[str] | None = None
+    ) -> None:
         versioned = StructType(schema.toNullable().fields + required(_version=LONG, _deleted=BooleanType()))
-        self.stored = Table.create(spark, path, versioned)
+        self.stored = Table.create(spark, path, versioned, sort_by)
         self.keys = keys
         self._columns = schema.names
 

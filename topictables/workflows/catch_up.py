@@ -6,7 +6,16 @@ from pyspark.sql.types import StructType
 
 from topictables.operators.decoding import Mode, decode_orders, is_rejected, triaged
 from topictables.operators.offsets import consumer_positions, records_in, saved_offsets
-from topictables.schemas import CONSUMER_PARTITION, INT, LONG, RECORDS, SINGLE_TOPIC_ORDERS, STRING, required
+from topictables.schemas import (
+    CONSUMER_PARTITION,
+    INT,
+    LONG,
+    ORDER_FIELDS,
+    RECORDS,
+    SINGLE_TOPIC_ORDERS,
+    STRING,
+    required,
+)
 from topictables.sources.folders import Source
 from topictables.tables.family import TableFamily
 from topictables.tables.keyed import UpsertTable
@@ -75,5 +84,6 @@ class CatchUp:
     def _write_ranges(self, batch: Batch, records: DataFrame) -> None:
         ranges = self._ranges.added_by(batch)
         decoded = decode_orders(records_in(records, ranges), self.mode)
-        self.tables.append(triaged(decoded, "table_id", "table_name"), batch, Divert(is_rejected(), self.quarantine))
+        rows = triaged(decoded, "table_id", "table_name", *ORDER_FIELDS)
+        self.tables.append(rows, batch, Divert(is_rejected(), self.quarantine))
         self.offsets.upsert(ranges.select(*CONSUMER_PARTITION, F.col("end_offset").alias("saved_offset")), batch)
