@@ -82,11 +82,18 @@ def test_metrics_feed_both_output_topics(spark, run, send, tmp_path):
     assert message.endswith('"revenue_usd":20.00}')
 
 
-def test_a_job_is_run_by_name(spark, run, awkward_dir, tmp_path):
-    run(f"run next_offsets --data {awkward_dir} --save {tmp_path}/result")
-    assert "next_offset" in spark.read.parquet(f"{tmp_path}/result").columns
-    with pytest.raises(SystemExit, match="keeps no tables"):
-        run(f"run next_offsets --data {awkward_dir} --output {tmp_path}")
+def test_a_job_is_run_by_name_with_its_parameters(spark, run, awkward_dir, tmp_path):
+    run(f"run latest_rows --data {awkward_dir} --set limit=2 --save {tmp_path}/newest")
+    assert set(values_of(spark.read.parquet(f"{tmp_path}/newest"), "row_no")) == {1, 2}
+    assert "orders" not in run(f"run table_as_of --data {awkward_dir} --set point=2020-01-01")
+    run(f"run dead_letters --data {awkward_dir} --set output={tmp_path}/kept")
+    assert (tmp_path / "kept" / "quarantine").exists()
+
+
+@pytest.mark.parametrize(("assignment", "message"), [("output=x", "no parameter 'output'"), ("limit=x", "cannot read")])
+def test_a_wrong_job_parameter_ends_with_a_message(run, assignment, message):
+    with pytest.raises(SystemExit, match=message):
+        run(f"run latest_rows --data unused --set {assignment}")
 
 
 def test_every_job_is_listed(run):

@@ -93,6 +93,14 @@ def test_a_running_stream_commits_what_arrives(feed, ingest):
         query.stop()
 
 
+def test_a_file_that_turns_up_with_an_old_time_is_still_read(spark, feed, tmp_path):
+    job = Deduplicator(spark, f"{tmp_path}/job")
+    feed.send([record(0, None)])
+    (tmp_path / "feed" / "1.parquet").touch()
+    job.drain(feed.source).drain(feed.send([record(1, None)]))
+    assert job.table.row_count() == 2
+
+
 def test_a_checkpoint_serves_only_its_own_table_and_topic(feed, ingest, tmp_path):
     checkpoint = f"{tmp_path}/checkpoint"
     ingest().drain(feed.send([sale(0, 0, 1)]), checkpoint)

@@ -31,7 +31,7 @@ from topictables.streaming.follower import RegistryFollower
 from topictables.tables.table import Table
 from topictables.tables.warehouse import Warehouse
 from topictables.workflows.catch_up import CatchUp
-from topictables.workflows.registry import Registry
+from topictables.workflows.registry import Registry, RequestRefused
 
 
 @pytest.fixture
@@ -76,6 +76,20 @@ def test_an_id_that_is_taken_is_drawn_again(spark, warehouse):
     assert values_of(registry.by_topic("orders"), "table_id") == [drawn] != [first_choice]
 
 
+def test_of_two_racing_requests_for_a_topic_only_one_succeeds(warehouse, monkeypatch):
+    slower = Registry(warehouse)
+
+    def overtaken(*arguments, **named):
+        monkeypatch.undo()
+        Registry(warehouse).register_topic("orders", "faster")
+        return slower.table.append(*arguments, **named)
+
+    monkeypatch.setattr(slower.table, "append", overtaken)
+    with pytest.raises(RequestRefused, match="already registered"):
+        slower.register_topic("orders", "slower")
+    assert values_of(slower.read(), "table_name") == ["faster"]
+
+
 def test_a_change_log_merged_in_overlapping_pieces_gives_the_same_registry(spark, awkward_dir, warehouse):
     registry = Registry(warehouse, table_path(awkward_dir, "table_registry"))
     changes = read_table(spark, awkward_dir, "registry_changes")

@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topictables.functions.names import default_table_name
-from topictables.jobs.catalog import all_jobs
+from topictables.jobs.catalog import Job, all_jobs
 from topictables.operators.codecs import AVRO, JSON, Codec, json_objects, json_orders
 from topictables.operators.decoding import Mode
 from topictables.operators.messages import ORDERS_TOPIC, PLACED_TOPIC, REVENUE_TOPIC, SOURCE_ORDER, order_messages
@@ -113,7 +115,14 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, showing)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder with the service's tables")
-    run.add_argument("--output", help="where a job that writes keeps its tables and its progress")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        dest="parameters",
+        metavar="NAME=VALUE",
+        help="a parameter of the job as text, JSON or an ISO time, such as output=state/ or limit=5",
+    )
     run.add_argument("--save", help="a new folder for the whole result, instead of showing its first rows")
 
     command("jobs", _list_jobs)
@@ -206,11 +215,8 @@ def _publish(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run one of the ready-made jobs."""
     job = all_jobs()[options.job]
-    if options.output:
-        if "output" not in inspect.signature(job).parameters:
-            raise SystemExit(f"topictables: {options.job} keeps no tables; use --save for its result")
-        job = partial(job, output=options.output)
-    result = job(build_session(), options.data)
+    parameters = dict(_job_parameter(job, assignment) for assignment in options.parameters)
+    result = job(build_session(), options.data, **parameters)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -223,6 +229,22 @@ def _list_jobs(_options: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _job_parameter(job: Job, assignment: str) -> tuple[str, object]:
+    name, _, text = assignment.partition("=")
+    optional = {key: known for key, known in inspect.signature(job).parameters.items() if known.default != known.empty}
+    if name not in optional:
+        raise SystemExit(f"topictables: {job.__name__} has no parameter {name!r}, only {list(optional)}")
+    if optional[name].annotation in (str, str | None):
+        return name, text
+    try:
+        if isinstance(optional[name].default, datetime) and not text.isdigit():
+            moment = datetime.fromisoformat(text)
+            return name, moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+        return name, json.loads(text)
+    except ValueError as error:
+        raise SystemExit(f"topictables: cannot read {text!r} as {name}") from error
+
+
 def _stream(job: StreamJob, source: TopicSource, options: argparse.Namespace) -> None:
     start = partial(
         job.start,

@@ -101,8 +101,9 @@ def rekey_by_product(
     """Republish revenue-bearing records under their product, so that a product's records share a partition."""
     topics = OutputFolder(spark, output_folder(spark, output), partitions)
     sales = sales_of(decode_orders(topic_source(spark, data_dir).read()), "record_value")
-    topics.publish(keys.rekey(sales, "product_id"), ["key_seq"], Batch("rekey", run))
-    return topics.read().select(*POSITION, "record_key", "record_ts", "price", "key_seq", "out_partition")
+    topics.publish(keys.rekey(sales, "product_id"), keys.SEND_ORDER, Batch("rekey", run))
+    numbered = keys.numbered_per_key(topics.read().drop("record_value"))
+    return numbered.select(*POSITION, "record_key", "record_ts", "price", "key_seq", "out_partition")
 
 
 def forward_placed_orders(

@@ -102,6 +102,10 @@ def hot_keys(records: DataFrame, share: float = 0.05, tolerance: float = 0.01, m
 
 
 def rekey(records: DataFrame, new_key: str) -> DataFrame:
-    """Key distinct records by the column `new_key`, numbering each topic's and key's in `key_seq`."""
-    keyed = records.drop("record_key").withColumnRenamed(new_key, "record_key")
-    return scan_sorted(keyed, ["topic", "record_key"], SEND_ORDER, key_seq=row_number())
+    """The records with the column `new_key` as their key."""
+    return records.drop("record_key").withColumnRenamed(new_key, "record_key")
+
+
+def numbered_per_key(records: DataFrame) -> DataFrame:
+    """Add `key_seq` to distinct records: their place from 1 among those of their topic and key, as sent."""
+    return scan_sorted(records, ["topic", "record_key"], SEND_ORDER, key_seq=row_number())

@@ -14,6 +14,9 @@ from topictables.schemas import RECORDS
 from topictables.settings import PARQUET_OPTIONS, FlushPolicy
 from topictables.sources.files import Files
 
+# By default a stream silently skips a file that turns up with a time more than a week in the past.
+_ANY_AGE = "36500d"
+
 
 class Source(Protocol):
     """Rows that can be read as they stand or followed as they arrive."""
@@ -55,7 +58,7 @@ class Folder:
         return self._shaped(self.spark.read.schema(self.schema).parquet(self.path))
 
     def stream(self, flush: FlushPolicy) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", _ANY_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return self._shaped(reader.parquet(self._stream_path()))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from topictables.sources.files import Files
-from topictables.tables.commits import CommitLog, Snapshot, TableNotFound
+from topictables.tables.commits import CommitLog, Snapshot, TableNotFound, retried_on_conflict
 from topictables.tables.drafts import Draft, write_apart, write_draft
 from topictables.tables.evolution import check_evolution, check_same_columns
 
@@ -163,8 +163,9 @@ class Table:
         """Like `append`, but `rows` replace the content and may be derived from it. Old snapshots stay readable."""
         return self._write("overwrite", rows, batch, divert, base, properties)
 
+    @retried_on_conflict
     def update(self, change: Transform, **properties: int) -> int:
-        """Replace the content with what `change` makes of it, unless another writer gets in between."""
+        """Replace the content with what `change` makes of it, starting over if another writer gets in between."""
         base = self.current()
         return self.overwrite(change(self.read(base.snapshot_id)), base=base, **properties)
 

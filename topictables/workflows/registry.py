@@ -1,7 +1,7 @@
 """The stored registry and everything that changes it.
 
-Each change is one atomic commit. One that another process overtakes fails with `CommitConflict`
-and can simply be repeated.
+Each change is one atomic commit. One that another process overtakes is worked out again, so topics
+can be registered and stopped while a stream keeps the counters.
 """
 
 import json
@@ -14,7 +14,7 @@ from topictables.operators.registry import apply_changes, change_violations, new
 from topictables.plans.counting import count_each
 from topictables.plans.workspace import checkpointed, checkpointed_with
 from topictables.schemas import ACTIVE_STATUSES, REGISTRY
-from topictables.tables.commits import Snapshot
+from topictables.tables.commits import Snapshot, retried_on_conflict
 from topictables.tables.table import Table
 from topictables.tables.warehouse import Warehouse
 from topictables.workflows.catch_up import CatchUp
@@ -50,6 +50,7 @@ class Registry:
         """The registrations of this topic, whatever their status."""
         return self.read().where(F.col("topic") == topic)
 
+    @retried_on_conflict
     def register(self, requests: DataFrame) -> DataFrame:
         """Add the topics that `requests` validly ask for, and return the answer to each request."""
         base = self.table.current()
@@ -74,6 +75,7 @@ class Registry:
         """Take over what the live workers report."""
         self.table.update(lambda registry: overlay_live(registry, workers))
 
+    @retried_on_conflict
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that follow the last applied one. Invalid ones go to `invalid_changes`."""
         base = self.table.current()
