@@ -59,7 +59,9 @@ def in_time_order(rows):
         ("worker_progress_stream", "worker_reports", in_time_order),
     ],
 )
-def test_pieces_give_the_result_of_the_whole(spark, awkward_dir, tmp_path, name, streamed, cut):
+def test_pieces_give_the_result_of_the_whole(spark, awkward_dir, tmp_path, monkeypatch, name, streamed, cut):
+    # As in a stream that has run for long, the last piece meets state whose folders were merged.
+    monkeypatch.setattr("topictables.tables.table.MAX_SMALL_FOLDERS", 1)
     feed = Feed(spark, tmp_path / "data" / f"{streamed}.parquet", TABLES[streamed])
     for table in TABLES.keys() - {streamed}:
         (tmp_path / "data" / f"{table}.parquet").symlink_to(Path(awkward_dir, f"{table}.parquet"))

@@ -1,3 +1,5 @@
+"""Decoding and encoding, compared with plain Python. The corrupted payloads are made up for the tests."""
+
 import math
 from collections import Counter
 

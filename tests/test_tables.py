@@ -136,6 +136,14 @@ def test_compacting_keeps_the_rows_in_fewer_files(table, rows):
     assert (values_of(table.read(), "n"), len(table.read().inputFiles())) == ([1, 2, 2], 1)
 
 
+def test_compacting_splits_one_huge_sort_key_over_several_files(spark, rows, tmp_path):
+    table = Table.create(spark, str(tmp_path), SCHEMA, sort_by=["name"])
+    table.append(rows(*range(200)))
+    table.compact(target_bytes=500)
+    assert len(table.read().inputFiles()) > 1
+    assert values_of(table.read(), "n") == list(range(200))
+
+
 def test_compacting_does_not_switch_to_files_that_lack_rows(table, rows, monkeypatch):
     table.append(rows(1, 2))
     write = table_module.write_draft

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topictables.functions.bitmaps import bit_of, word_of
+from topictables.operators.offsets import offset_words
 from topictables.operators.snapshots import committed_by
 from topictables.plans.forest import Forest
 from topictables.plans.joins import join_lookup
@@ -43,7 +43,7 @@ class Histories:
 def unreachable(rows: DataFrame, traced: DataFrame) -> DataFrame:
     """The data files outside every current state, and how many of their records exist nowhere else."""
     word = [*TABLE_PARTITION, "word"]
-    offsets = rows.groupBy(*DATA_FILE, "kafka_partition", word_of().alias("word")).agg(F.bit_or(bit_of()).alias("held"))
+    offsets = offset_words(rows, [*DATA_FILE, "kafka_partition"]).withColumnRenamed("bits", "held")
     files = traced.select(*DATA_FILE, "file_bytes", "is_current")
     labelled = checkpointed(join_lookup(offsets, files, DATA_FILE, "left"))
     safe = labelled.where("is_current").groupBy(*word).agg(F.bit_or("held").alias("safe"))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topictables.functions.bitmaps import bit_of, bits_through, word_of
+from topictables.functions.bitmaps import bit_of, bits_through, has_bit, word_of
 from topictables.functions.columns import first_that_applies
 from topictables.plans.joins import join_lookup
 from topictables.plans.scans import previous, running_max, running_min, running_sum, scan_by_offset, scan_sorted
@@ -68,6 +68,18 @@ def records_in(records: DataFrame, ranges: DataFrame) -> DataFrame:
     return join_lookup(records, ranges, PARTITION).where(inside).drop("start_offset", "end_offset")
 
 
+def offset_words(rows: DataFrame, partition: list[str]) -> DataFrame:
+    """The offsets that occur in each `partition`, as the `bits` of one row per `word`."""
+    return rows.groupBy(*partition, word_of().alias("word")).agg(F.bit_or(bit_of()).alias("bits"))
+
+
+def except_offsets(rows: DataFrame, others: DataFrame, partition: list[str]) -> DataFrame:
+    """The rows whose offset does not occur in the same `partition` of `others`: an anti join on bitmaps."""
+    held = offset_words(others, partition)
+    checked = join_lookup(rows.withColumn("word", word_of()), held, [*partition, "word"], "left")
+    return checked.where(~has_bit("bits")).select(*rows.columns)
+
+
 def saved_offsets(commits: DataFrame) -> DataFrame:
     """Where each registration stands in each partition: its latest commit, even a backward one."""
     return commits.groupBy(*CONSUMER_PARTITION).agg(F.max_by("next_offset", "commit_id").alias("saved_offset"))
@@ -120,7 +132,7 @@ def _backlogs(records: DataFrame, marks: DataFrame) -> DataFrame:
     Records are first summed up in stretches that end at every mark and every 64 offsets. One scan
     from each partition's end then serves all its marks, however many consumers there are.
     """
-    marked_words = marks.groupBy(*PARTITION, word_of().alias("word")).agg(F.bit_or(bit_of()).alias("marks"))
+    marked_words = offset_words(marks, PARTITION).withColumnRenamed("bits", "marks")
     offsets = records.select(*POSITION, "record_ts").unionByName(marks, allowMissingColumns=True)
     stretches = (
         join_lookup(offsets.withColumn("word", word_of()), marked_words, OFFSET_WORD, "left")

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topictables.functions.columns import first_that_applies
+from topictables.operators.offsets import except_offsets, offset_words
 from topictables.operators.replays import first_copies
 from topictables.plans.joins import join_lookup
 from topictables.plans.ranking import top_rows
-from topictables.schemas import DATA_FILE, TABLE_POSITION
+from topictables.schemas import DATA_FILE, TABLE_PARTITION
 
 
 def committed_by(point: datetime | int) -> Column:
@@ -35,9 +36,8 @@ def with_commit_time(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
 def new_between(rows: DataFrame, snapshots: DataFrame, after: datetime | int, through: datetime | int) -> DataFrame:
     """The records first committed in a period, once each. Adjoining periods share no record."""
     known = with_commit_time(rows, snapshots.where(committed_by(after) | committed_by(through)))
-    delivered = known.where(committed_by(after)).select(*TABLE_POSITION).distinct()
-    fresh = first_copies(known.where(~committed_by(after)))
-    return fresh.join(delivered, TABLE_POSITION, "left_anti").select(*rows.columns)
+    fresh = except_offsets(known.where(~committed_by(after)), known.where(committed_by(after)), TABLE_PARTITION)
+    return first_copies(fresh).select(*rows.columns)
 
 
 def file_row_counts(rows: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def may_hold_times(start: datetime, end: datetime) -> Column:
 
 def table_layout(rows: DataFrame) -> DataFrame:
     """Per table, a summary of rows read straight from Parquet, and the number of files that hold them."""
-    located = rows.withColumn("file", F.col("_metadata.file_path"))
+    located = rows.withColumn("file", F.input_file_name())
     # Rows are summed per flush and file first, so only those few sums meet the distinct counts.
     per_flush = located.groupBy(*DATA_FILE, "file").agg(
         F.expr("count(*) AS n_rows"),
@@ -121,7 +121,7 @@ def table_layout(rows: DataFrame) -> DataFrame:
         F.expr("min(event_time) AS earliest"),
         F.expr("max(event_time) AS latest"),
     )
-    records = rows.select(*TABLE_POSITION).distinct().groupBy("table_name").agg(F.count("*").alias("n_records"))
+    records = offset_words(rows, TABLE_PARTITION).select("table_name", F.bit_count("bits").alias("n_records"))
     return (
         per_flush.unionByName(records, allowMissingColumns=True)
         .groupBy("table_name")

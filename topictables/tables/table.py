@@ -14,6 +14,7 @@ from datetime import datetime
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topictables.sources.files import Files
@@ -195,7 +196,7 @@ class Table:
     ) -> None:
         """Rewrite the rows, or those that `keep` selects, into files of about `target_bytes`.
 
-        Rows that agree in the `cut_by` columns, by default those of the sort order, share a file.
+        Rows that agree in the `cut_by` columns, if any are given, share a file.
         Readers switch to the new files only after these are seen to hold the expected row count.
         """
         base = self.current()
@@ -228,14 +229,17 @@ class Table:
         """Write the `rows` that replace some `folders`, in as many files as the size of those calls for."""
         n_bytes = sum(Files(self.spark, folder).size(folder) for folder in folders)
         n_files = max(1, math.ceil(n_bytes / target_bytes))
-        cut_by = cut_by or base.sort_by
+        if base.sort_by and not cut_by:
+            # The hash lets the rows of one huge sort key go to many files.
+            cut_by = [*base.sort_by, F.xxhash64(*rows.columns)]
         sized = rows.repartitionByRange(n_files, *cut_by) if cut_by else rows.repartition(n_files)
         return write_draft(sized, self._data_folder, base).folders
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*folders)
+        if folders:
+            return self.spark.read.schema(schema).parquet(*folders)
         # The limit tells the optimizer that there is nothing to join or to add.
-        return rows if folders else rows.limit(0)
+        return self.spark.createDataFrame([], schema.toNullable()).limit(0)
 
     def _write(
         self,
