@@ -67,10 +67,14 @@ def test_scan_of_nothing_is_empty(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_beyond_the_broadcast_limit_equals_a_plain_join(spark, skewed, as_if_huge, how):
-    facts = skewed.withColumn("key", F.nullif("key", F.lit(3)))
-    names = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (None, "d"), (99, "e")], "key int, name string")
-    assert_same_rows(rows_of(Lookup(names).join(facts, ["key"], how)), rows_of(facts.join(names, "key", how)))
+@pytest.mark.parametrize("limit", ["0", "1000"], ids=["salted", "partly_broadcast"])
+def test_lookup_beyond_the_broadcast_limit_equals_a_plain_join(spark, skewed, as_if_huge, how, limit):
+    facts = skewed.withColumn("key", F.expr("if(key > 20, NULL, key)"))
+    listed = [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (99, "e" * 1000)]
+    names = spark.createDataFrame(listed, "key int, name string")
+    with session_setting(spark, BROADCAST_BYTES, limit):
+        joined = Lookup(names).join(facts, ["key"], how)
+    assert_same_rows(rows_of(joined), rows_of(facts.join(names, "key", how)))
 
 
 def test_lookup_beyond_the_broadcast_limit_spreads_a_hot_key(spark, skewed, as_if_huge):

@@ -14,7 +14,8 @@ class Lookup:
     """The right side of a join, computed once and measured.
 
     A lookup within the broadcast limit is broadcast, so the other side is not shuffled at all.
-    A larger one is joined by a shuffle in which heavy keys are spread over several tasks.
+    Of a larger one, only the rows for the other side's heavy keys are broadcast, and the light keys
+    are shuffled. If even those rows are too many, the heavy keys are salted.
     Any further aggregates in `metrics` are taken in the same pass and left in `measured`.
     """
 
@@ -36,7 +37,14 @@ class Lookup:
             raise ValueError(f"a lookup cannot take part in a {how} join")
         if self.is_small:
             return facts.join(F.broadcast(self.rows), keys, how)
-        return _salted_join(facts, self.rows, keys, how, _heavy_keys(facts if origin is None else origin, keys))
+        heavy = _heavy_keys(facts if origin is None else origin, keys)
+        if heavy.isEmpty():
+            return facts.join(self.rows, keys, how)
+        partners = Lookup(_match_heavy(self.rows, heavy, keys, "left_semi"))
+        if not partners.is_small:
+            return _salted_join(facts, self.rows, keys, how, heavy)
+        light = _match_heavy(facts, heavy, keys, "left_anti").join(self.rows, keys, how)
+        return partners.join(_match_heavy(facts, heavy, keys, "left_semi"), keys, how).union(light)
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -72,12 +80,16 @@ def _heavy_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _match_heavy(side: DataFrame, heavy: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Keys are compared as structs, so that a null key can be a heavy one too."""
+    return side.join(F.broadcast(heavy), F.struct(*keys) == F.col("_heavy"), how)
+
+
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, heavy: DataFrame) -> DataFrame:
     """Split the facts of each `heavy` key into its parts, and repeat its lookup rows once per part."""
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(heavy), F.struct(*keys) == F.col("_heavy"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        return _match_heavy(side, heavy, keys, "left").select(*side.columns, salt.alias("_salt"))
 
     # The input partition tells exact copies apart. Nothing is random, so a retried task salts alike.
     ids = [field.name for field in facts.schema if isinstance(field.dataType, LongType)]
