@@ -22,7 +22,8 @@ class RegistryFollower(StreamJob):
 
     A new registration first gets what `source` still retains of its topic and then joins the stream.
     A stopping one takes a last batch and is kept as stopped. Each registration has its own saved
-    offsets, so partitions must arrive in offset order, as they do from a broker.
+    offsets, so partitions must arrive in offset order, as they do from a broker. Changes to the
+    registry take effect with the next batch, of whatever topic.
     """
 
     def __init__(self, registry: Registry, source: TopicSource, commits: DataFrame | None = None) -> None:

@@ -32,7 +32,7 @@ class Appendable(Protocol):
 class Materializer(TopicJob):
     """Appends the decoded records of all topics in the source to `table`, one snapshot per batch.
 
-    Records that cannot be stored go to `quarantine` with the reason and never stop the job.
+    Records that cannot be stored go to `quarantine` with the reason. Only a fail-fast codec stops at them.
     """
 
     def __init__(self, spark: SparkSession, location: str, table: Appendable, codec: Codec = JSON) -> None:
