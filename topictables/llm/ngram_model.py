@@ -1,8 +1,8 @@
 """Interpolated, modified Kneser-Ney language models (Chen and Goodman, 1998), one per language.
 
 The unit is the byte of UTF-8, with A to Z in lower case and all digits and all blanks alike. So the
-vocabulary is closed, no language needs a tokenizer, and a text that the corpus repeats a thousand
-times looks hardly more likely for it. Spark counts every n-gram of every text and prunes nothing.
+vocabulary is closed, no language needs a tokenizer, and a text that the corpus repeats gains much
+less from that than it would by words. Spark counts every n-gram of every text and prunes nothing.
 
 An n-gram is a number whose lowest byte came first. Texts are given as `text` and `language`, a long.
 """
@@ -27,6 +27,9 @@ _START, _END = 0xFF, 0xFE
 _N_SYMBOLS = 255
 _FOLDED = bytes.maketrans(b"123456789" + BLANKS, b"0" * 9 + b" " * len(BLANKS)).lower()
 
+# The constants of the XXH64 hash.
+_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+
 _ENTRY_BYTES = 12
 _SHARD_ENTRIES = 2**16
 
@@ -180,18 +183,21 @@ def _log_probabilities(grams: np.ndarray, language: int, order: int, keys: np.nd
 
 
 def _key(tag: Column) -> Column:
-    return F.xxhash64(tag.bitwiseXOR(F.col("language")))
+    return F.xxhash64("language", tag)
 
 
 def _array_keys(tags: np.ndarray, language: int) -> np.ndarray:
-    """`_key` in NumPy: XXH64 of one long, with Spark's seed."""
-    primes = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
-    lane = (tags ^ language).view(np.uint64) * primes[1]
-    state = (lane << 31 | lane >> 33) * primes[0] ^ (42 + primes[4] + 8)
-    state = (state << 27 | state >> 37) * primes[0] + primes[3]
-    state = (state ^ state >> 33) * primes[1]
-    state = (state ^ state >> 29) * primes[2]
-    return (state ^ state >> 32).view(np.int64)
+    """`_key` in NumPy. Spark seeds the hash of each argument with that of the one before, and the first with 42."""
+    return _xxhash64(tags, _xxhash64(np.array([language]), np.array([42], np.uint64))).view(np.int64)
+
+
+def _xxhash64(longs: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    lane = longs.view(np.uint64) * _PRIMES[1]
+    state = (lane << 31 | lane >> 33) * _PRIMES[0] ^ (seed + _PRIMES[4] + 8)
+    state = (state << 27 | state >> 37) * _PRIMES[0] + _PRIMES[3]
+    state = (state ^ state >> 33) * _PRIMES[1]
+    state = (state ^ state >> 29) * _PRIMES[2]
+    return state ^ state >> 32
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
