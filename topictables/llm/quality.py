@@ -1,6 +1,5 @@
 """Rejecting documents that are far less or far more predictable than is usual in their language."""
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,13 +10,14 @@ from pyspark.sql import functions as F
 
 from topictables.llm.documents import ROW_KEY, row_key, text_of
 from topictables.llm.ngram_model import fit_ngram_model
-from topictables.llm.words import BLANKS, hashed_texts, window_hashes
+from topictables.llm.words import BLANKS, NOT_ALPHANUMERIC, hashed_texts, window_hashes
 from topictables.plans.joins import join_lookup
 from topictables.plans.workspace import checkpointed
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 _SYMBOLS = b"#*$%&|<>"
+_LETTER_OR_BLANK = b"".join(b" " if code in NOT_ALPHANUMERIC else b"a" for code in range(256))
 _REPEAT_WIDTH = 5
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 
@@ -26,16 +26,18 @@ _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 class QualityRules:
     """A document needs `min_words`, may repeat `max_repeat_percent` of them, and must lie in its language's band.
 
-    A band reaches from the median perplexity per word, on a log scale, `deviations` robust standard
-    deviations to either side, and at least a factor of `min_factor`. A mean over few words is noisy,
-    so for documents shorter than usual the band widens with the root of the shortfall.
+    A band lies around the median perplexity per run of letters and digits. On a log scale it reaches so
+    many robust standard deviations up and down, each of at least `min_deviation`; further down, as a
+    good text that is much copied looks somewhat predictable. A mean over few words is noisy, so for
+    documents shorter than usual the band widens with the root of the shortfall.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     order: int = 5
-    deviations: float = 5.0
-    min_factor: float = 4.0
+    deviations_above: float = 5.0
+    deviations_below: float = 8.0
+    min_deviation: float = 0.3
 
 
 DEFAULT_RULES = QualityRules()
@@ -69,23 +71,24 @@ def _language() -> Column:
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = docs.select("doc_id", *row_key(), _language(), text_of().alias("text"))
-    count = F.arrow_udf(_counts, ", ".join(f"{name} long" for name in COUNTS))
+    count = F.arrow_udf(_counts, ", ".join(f"{name} long" for name in [*COUNTS, "n_runs"]))
     scored = fit_ngram_model(texts, rules.order).with_log_likelihood(texts).withColumn("counts", count("text"))
-    # The end of a text is predicted too, and counts as one more word.
-    entropy = -F.col("log_likelihood") / (F.col("counts.n_words") + 1)
+    # The end of a text is predicted too, and counts as one more run.
+    entropy = -F.col("log_likelihood") / (F.col("counts.n_runs") + 1)
     scored = checkpointed(scored.select("doc_id", *ROW_KEY, "language", "counts.*", entropy.alias("entropy")))
 
     n_words, centre = F.col("n_words"), F.col("centre")
-    reach = F.col("reach") * F.sqrt(F.greatest(F.col("usual_words") / (n_words + 1), F.lit(1.0)))
+    deviation = F.col("deviation") * F.sqrt(F.greatest(F.col("usual_words") / (n_words + 1), F.lit(1.0)))
+    lower, upper = centre - rules.deviations_below * deviation, centre + rules.deviations_above * deviation
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     return join_lookup(scored, _bands(scored, rules), ["language"]).select(
         "doc_id",
         *COUNTS,
         base_failed.alias("base_failed"),
-        (~base_failed & F.col("entropy").between(centre - reach, centre + reach)).alias("kept"),
+        (~base_failed & F.col("entropy").between(lower, upper)).alias("kept"),
         F.exp("entropy").alias("perplexity"),
-        F.exp(centre - reach).alias("min_perplexity"),
-        F.exp(centre + reach).alias("max_perplexity"),
+        F.exp(lower).alias("min_perplexity"),
+        F.exp(upper).alias("max_perplexity"),
         *ROW_KEY,
         "language",
     )
@@ -97,10 +100,9 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
         F.count("*").alias("n_docs"), F.sum(F.log1p("n_words").cast("decimal(12, 6)")).alias("log_words")
     )
     lower, centre, upper = (F.expm1(F.percentile("step", share, F.col("n_docs"))) for share in (0.25, 0.5, 0.75))
-    reach = rules.deviations * (upper - lower) / _QUARTILE_RANGE_IN_DEVIATIONS
     return histogram.groupBy("language").agg(
         centre.alias("centre"),
-        F.greatest(reach, F.lit(math.log(rules.min_factor))).alias("reach"),
+        F.greatest((upper - lower) / _QUARTILE_RANGE_IN_DEVIATIONS, F.lit(rules.min_deviation)).alias("deviation"),
         F.exp(F.sum("log_words") / F.sum("n_docs")).alias("usual_words"),
     )
 
@@ -111,8 +113,9 @@ def _counts(texts: pa.Array) -> pa.Array:
         data = text.as_buffer().to_pybytes()
         lines = [line for line in data.split(b"\n") if line.strip()]
         n_blanks, n_symbols = (len(data) - len(data.translate(None, wanted)) for wanted in (BLANKS, _SYMBOLS))
-        rows.append((len(words), n_chars - n_blanks, n_symbols, len(lines) - len(set(lines)), _n_repeat_words(words)))
-    return pa.array(rows, pa.struct(dict.fromkeys(COUNTS, pa.int64())))
+        n_dup_lines, n_runs = len(lines) - len(set(lines)), (b" " + data).translate(_LETTER_OR_BLANK).count(b" a")
+        rows.append((len(words), n_chars - n_blanks, n_symbols, n_dup_lines, _n_repeat_words(words), n_runs))
+    return pa.array(rows, pa.struct(dict.fromkeys([*COUNTS, "n_runs"], pa.int64())))
 
 
 def _n_repeat_words(words: np.ndarray) -> int:
