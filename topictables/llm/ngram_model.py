@@ -7,18 +7,20 @@ less from that than it would by words. Spark counts every n-gram of every text a
 An n-gram is a number whose lowest byte came first. Texts are given as `text` and `language`, a long.
 """
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topictables.llm.words import BLANKS, eight_bytes_from_each, list_array, portions, wrapped_bytes
-from topictables.plans.joins import Lookup, join_lookup
+from topictables.plans.joins import join_lookup
 from topictables.plans.workspace import checkpointed, checkpointed_with
 from topictables.settings import broadcast_bytes
 
@@ -36,85 +38,100 @@ _SHARD_ENTRIES = 2**16
 
 @dataclass(frozen=True)
 class NgramModel:
-    """`shards` has a row per range of hashes: the sorted array `keys`, and their `values`.
+    """`shards` has a row per range of hashes: the sorted array `keys`, their `values` and their `magnitudes`.
 
     An n-gram's value is its discounted share of its context. A context's value is the share that it
-    leaves to the next shorter one.
+    leaves to the next shorter one. A magnitude is the binary logarithm of how often either occurs, and
+    `n_entries` says how many entries have each.
     """
 
     shards: DataFrame
     order: int
-    n_entries: int
+    n_entries: dict[int, int]
 
-    def with_log_likelihood(self, texts: DataFrame) -> DataFrame:
-        """Add the natural logarithm of each text's probability.
+    def score(self, texts: DataFrame) -> DataFrame:
+        """In place of each `text`, its `log_likelihood`: the natural logarithm of its probability.
 
-        A model whose measured size is within the broadcast limit is searched inside the tasks that read
-        the texts. A larger one is joined with their n-grams, to the same result.
+        The commonest entries, as many as the broadcast limit allows, are searched inside the tasks that
+        read the texts. Only n-grams that need any other entry are shuffled and joined with the shards.
         """
-        fits = self.n_entries * _ENTRY_BYTES <= broadcast_bytes(texts.sparkSession)
-        return self._searched(texts) if fits else self._joined(texts)
-
-    def _searched(self, texts: DataFrame) -> DataFrame:
-        shards, order = self.shards.toArrow().sort_by("shard"), self.order
-        arrays = [pc.list_flatten(shards[name]).to_numpy() for name in ("keys", "values")]
-        shared = texts.sparkSession.sparkContext.broadcast(arrays)
-
-        @F.arrow_udf("double")
-        def log_likelihood(text: pa.Array, languages: pa.Array) -> pa.Array:
-            totals = np.zeros(len(text))
+        scored = texts.withColumn("found", self._searched(texts.sparkSession)).drop("text")
+        scored = scored.withColumn("row_id", F.monotonically_increasing_id())
+        scored, measured = checkpointed_with(scored, most_left=F.max(F.size("found.left")))
+        total = F.col("found.total")
+        if measured["most_left"]:
+            uses = scored.select("row_id", "language", F.explode("found.left").alias("gram"))
+            scored, total = scored.join(self._joined(uses), "row_id", "left"), total + F.zeroifnull("rest")
+        return scored.select(*texts.drop("text").columns, total.alias("log_likelihood"))
+
+    def _searched(self, spark: SparkSession) -> Column:
+        """The `total` over a text's common n-grams, and the n-grams that are `left`."""
+        room, order = broadcast_bytes(spark) // _ENTRY_BYTES, self.order
+        commonest_first = sorted(self.n_entries, reverse=True)
+        n_fitting = bisect_right(list(accumulate(map(self.n_entries.get, commonest_first))), room)
+        is_whole = n_fitting == len(commonest_first)
+        too_rare = -1 if is_whole else commonest_first[n_fitting]
+        common = F.filter(F.arrays_zip("keys", "values", "magnitudes"), lambda entry: entry.magnitudes > too_rare)
+        head = self.shards.select("shard", common.alias("common")).select("shard", "common.keys", "common.values")
+        arrays = [pc.list_flatten(column).to_numpy() for column in head.toArrow().sort_by("shard").columns[1:]]
+        shared = spark.sparkContext.broadcast(arrays)
+
+        @F.arrow_udf("total double, left array<long>")
+        def search(text: pa.Array, languages: pa.Array) -> pa.Array:
+            totals, left = np.zeros(len(text)), [np.empty(0, np.int64)] * len(text)
             for language, rows in _portions_by_language(text, languages):
                 grams, starts = _grams(text.take(rows), order)
                 coded = pa.array(grams).dictionary_encode()
-                logs = _log_probabilities(coded.dictionary.to_numpy(), language, order, *shared.value)
-                totals[rows] = np.add.reduceat(logs[coded.indices.to_numpy()], starts)
-            return pa.array(totals)
-
-        return texts.withColumn("log_likelihood", log_likelihood("text", "language"))
-
-    def _joined(self, texts: DataFrame) -> DataFrame:
-        texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-        count = partial(_count_per_text, order=self.order)
-        distinct = texts.select("language", "digest", "text").dropDuplicates(["language", "digest"])
-        packed = checkpointed(distinct.mapInArrow(count, "language long, digest binary, gram array<long>, n array<long>"))
-        uses = packed.select("language", "digest", F.inline(F.arrays_zip("gram", "n")))
+                logs = _log_probabilities(coded.dictionary.to_numpy(), language, order, is_whole, *shared.value)
+                logs = logs[coded.indices.to_numpy()]
+                unknown = np.flatnonzero(np.isnan(logs))
+                logs[unknown] = 0
+                totals[rows] = np.add.reduceat(logs, starts)
+                for row, of_row in zip(rows, np.split(grams[unknown], unknown.searchsorted(starts[1:])), strict=True):
+                    left[row] = of_row
+            return pa.StructArray.from_arrays([pa.array(totals), list_array(left, np.int64)], ["total", "left"])
+
+        return search("text", "language")
+
+    def _joined(self, uses: DataFrame) -> DataFrame:
+        """For each `row_id`, the `rest` of its logarithm from these uses of n-grams."""
         tags = _tags(F.col("gram"), self.order, F.shiftright, Column.bitwiseAND)
-        asked = uses.select("language", "gram").distinct().select("*", F.posexplode(F.array(*tags)).alias("slot", "tag"))
-        entries = Lookup(self.shards.select(F.inline(F.arrays_zip("keys", "values")).alias("key", "value")))
-        found = entries.join(checkpointed(asked.withColumn("key", _key(F.col("tag")))), ["key"], "left")
+        grams = uses.select("language", "gram").distinct()
+        asked = grams.select("*", F.posexplode(F.array(*map(_key, tags))).alias("slot", "key"))
+        entries = self.shards.select(F.inline(F.arrays_zip("keys", "values")).alias("key", "value"))
+        found = join_lookup(checkpointed(asked), entries, ["key"], "left")
         value = [F.max(F.when(F.col("slot") == slot, F.col("value").cast("double"))) for slot in range(len(tags))]
         probability = _interpolated(lambda slot, absent: F.coalesce(value[slot], F.lit(absent)), self.order)
         logs = found.groupBy("language", "gram").agg(F.log(probability).alias("log"))
-        weighted = join_lookup(uses, logs, ["language", "gram"]).groupBy("language", "digest")
-        totals = weighted.agg(F.sum(F.col("n") * F.col("log")).alias("log_likelihood"))
-        return join_lookup(texts, totals, ["language", "digest"]).drop("digest")
+        return join_lookup(uses, logs, ["language", "gram"]).groupBy("row_id").agg(F.sum("log").alias("rest"))
 
 
 def fit_ngram_model(texts: DataFrame, order: int = 5) -> NgramModel:
     """Count all n-grams of up to `order` bytes and estimate the model."""
     if not 2 <= order <= 7:
         raise ValueError("the order must be from 2 to 7")
-    counts = checkpointed(_adjusted_counts(texts, order))
-    entries, measured = checkpointed_with(_entries(counts), n_entries=F.count("*"))
-    n_entries = measured["n_entries"] or 0
-    shard = F.shiftright("key", 63 - (n_entries // _SHARD_ENTRIES).bit_length())
-    pairs = entries.groupBy(shard.alias("shard")).agg(F.sort_array(F.collect_list(F.struct("key", "value"))).alias("pair"))
-    shards = pairs.select("shard", F.col("pair.key").alias("keys"), F.col("pair.value").alias("values"))
-    return NgramModel(shards, order, n_entries)
+    entries = checkpointed(_entries(checkpointed(_adjusted_counts(texts, order))))
+    n_entries = dict(entries.groupBy("magnitude").count().collect())
+    shard = F.shiftright("key", 63 - (sum(n_entries.values()) // _SHARD_ENTRIES).bit_length())
+    listed = entries.groupBy(shard.alias("shard")).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("entry"))
+    arrays = (F.col("entry")[name].alias(f"{name}s") for name in entries.columns)
+    return NgramModel(listed.select("shard", *arrays), order, n_entries)
 
 
 def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
-    """The longest n-grams count their occurrences, shorter ones the different bytes that precede them."""
+    """Each n-gram's `occurrences`, which are also its `n` at full order; else that counts the bytes that precede it."""
     count = partial(_count_per_portion, order=order)
-    partial_counts = texts.select("language", "text").mapInArrow(count, "language long, gram long, n long")
-    longest = checkpointed(partial_counts.groupBy("language", "gram").agg(F.sum("n").alias("n")))
-    extended = (
+    partial_counts = texts.select("language", "text").mapInArrow(count, "language long, gram long, occurrences long")
+    occurrences = F.sum("occurrences").alias("occurrences")
+    longest = checkpointed(partial_counts.groupBy("language", "gram").agg(occurrences))
+    shorter = (
         longest.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(order - 1))))
-        .select("language", "size", F.expr(f"shiftright(gram, 8 * ({order} - size - 1))").alias("gram"))
-        .distinct()
+        .groupBy("language", "size", F.expr(f"shiftright(gram, 8 * ({order} - size - 1)) AS extended"))
+        .agg(occurrences)
+        .groupBy("language", "size", F.shiftright("extended", 8).alias("gram"))
+        .agg(occurrences, F.count("*").alias("n"))
     )
-    shorter = extended.groupBy("language", "size", F.shiftright("gram", 8).alias("gram")).agg(F.count("*").alias("n"))
-    return shorter.unionByName(longest.withColumn("size", F.lit(order)))
+    return shorter.unionByName(longest.withColumns({"size": F.lit(order), "n": F.col("occurrences")}))
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
@@ -127,7 +144,7 @@ def _discounts(counts: DataFrame) -> DataFrame:
 
 
 def _entries(counts: DataFrame) -> DataFrame:
-    """`key` and `value` of every n-gram and context. A context has at most one row per byte value."""
+    """`key`, `value` and `magnitude` of every n-gram and context. A context has at most 256 n-grams."""
     siblings = Window.partitionBy("language", "size", "context")
     rows = join_lookup(counts, _discounts(counts), ["language", "size"]).withColumns(
         {
@@ -139,14 +156,18 @@ def _entries(counts: DataFrame) -> DataFrame:
         {
             "own": (F.col("n") - F.col("discount")) / F.sum("n").over(siblings),
             "left": F.sum("discount").over(siblings) / F.sum("n").over(siblings),
+            "context_occurrences": F.sum("occurrences").over(siblings),
             "is_first": F.col("gram") == F.min("gram").over(siblings),
         }
     )
-    slot = F.col("size").cast("long") * 2
-    gram = F.struct(_key(slot * 2**56 + F.col("gram")).alias("key"), F.col("own").alias("value"))
-    context = F.struct(_key((slot + 1) * 2**56 + F.col("context")).alias("key"), F.col("left").alias("value"))
-    entries = shares.select(F.inline(F.when(F.col("is_first"), F.array(gram, context)).otherwise(F.array(gram))))
-    return entries.withColumn("value", F.col("value").cast("float"))
+
+    def entry(slot: int, content: str, value: str, occurrences: str) -> Column:
+        key = _key((2 * F.col("size").cast("long") + slot) * 2**56 + F.col(content))
+        magnitude = F.log2(occurrences).cast("byte")
+        return F.struct(key.alias("key"), F.col(value).cast("float").alias("value"), magnitude.alias("magnitude"))
+
+    gram, context = entry(0, "gram", "own", "occurrences"), entry(1, "context", "left", "context_occurrences")
+    return shares.select(F.inline(F.when(F.col("is_first"), F.array(gram, context)).otherwise(F.array(gram))))
 
 
 def _tags(grams: Column | np.ndarray, order: int, shift_right: Callable, bitwise_and: Callable) -> list:
@@ -166,7 +187,10 @@ def _interpolated(value: Callable, order: int) -> Column | np.ndarray:
     return probability
 
 
-def _log_probabilities(grams: np.ndarray, language: int, order: int, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+def _log_probabilities(
+    grams: np.ndarray, language: int, order: int, is_whole: bool, keys: np.ndarray, values: np.ndarray
+) -> np.ndarray:
+    """By binary search in the sorted keys. Unless these are the whole model, NaN where one is missing."""
     tags = _tags(grams, order, np.right_shift, np.bitwise_and)
 
     def value(slot: int, absent: float) -> np.ndarray:
@@ -175,7 +199,7 @@ def _log_probabilities(grams: np.ndarray, language: int, order: int, keys: np.nd
         places = np.searchsorted(keys, wanted)
         is_found = places < len(keys)
         is_found[is_found] = keys[places[is_found]] == wanted[is_found]
-        found = np.full(len(wanted), absent)
+        found = np.full(len(wanted), absent if is_whole else np.nan)
         found[is_found] = values[places[is_found]]
         return found[coded.indices.to_numpy()]
 
@@ -212,12 +236,6 @@ def _is_real(grams: np.ndarray, order: int) -> np.ndarray:
     return grams >> 8 * (order - 1) != _START
 
 
-def _counted(texts: pa.Array, order: int) -> list[pa.Array]:
-    """The different n-grams of the texts, and their counts."""
-    counts = pc.value_counts(pa.array(_grams(texts, order)[0]))
-    return counts.filter(_is_real(counts.field("values").to_numpy(), order)).flatten()
-
-
 def _portions_by_language(texts: pa.Array, languages: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     for language in pc.unique(languages).to_pylist():
         rows = np.flatnonzero(languages.to_numpy() == language)
@@ -227,12 +245,6 @@ def _portions_by_language(texts: pa.Array, languages: pa.Array) -> Iterator[tupl
 def _count_per_portion(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language, rows in _portions_by_language(batch["text"], batch["language"]):
-            grams, counts = _counted(batch["text"].take(rows), order)
-            yield pa.record_batch({"language": np.full(len(grams), language), "gram": grams, "n": counts})
-
-
-def _count_per_text(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for part in (batch[portion] for batch in batches for portion in portions(batch["text"])):
-        counted = [_counted(part["text"][row : row + 1], order) for row in range(len(part))]
-        grams, counts = (list_array([array.to_numpy() for array in side], np.int64) for side in zip(*counted, strict=True))
-        yield pa.record_batch({"language": part["language"], "digest": part["digest"], "gram": grams, "n": counts})
+            counts = pc.value_counts(pa.array(_grams(batch["text"].take(rows), order)[0]))
+            grams, counts = counts.filter(_is_real(counts.field("values").to_numpy(), order)).flatten()
+            yield pa.record_batch({"language": np.full(len(grams), language), "gram": grams, "occurrences": counts})
