@@ -1,7 +1,8 @@
 """Labelled texts for training the detector when a corpus has no labels of its own.
 
 Made-up personal data and harmless look-alikes are set into excerpts of the corpus, with and without
-a word that announces them. All values are drawn at random and belong to nobody.
+a word that announces them, and at times behind a misleading one. All values
+are drawn at random and belong to nobody.
 """
 
 import re
@@ -38,7 +39,9 @@ _ONLY_IF_ANNOUNCED = {
     "birth_date": ["19##-0#-1#", "1#.0#.19##", "0#/2#/200#"],
 }
 _LOOK_ALIKES = [
-    *("##", "###", "####", "######", "##.##", "###.##", "## ###", "## ### ###", "19##-20##", "##-##", "##/##"),
+    *("#" * length for length in range(2, 13)),
+    *("~" * 16, "~" * 40, "*##########*"),
+    *("##.##", "###.##", "## ###", "## ### ###", "19##-20##", "##-##", "##/##"),
     *("1#:##:##", "20##-0#-1#", "#.##.####.###", "3##.#.9##.#", "978-#-###-#####-#", "97###########"),
     *("1#########", "9###############", "8###-####-####-####", "##-####-###", "## ## ##", "XK##############"),
 ]
@@ -73,6 +76,8 @@ def _example(excerpt: str, random: Random) -> dict:
     cue = ""
     if is_announced or (not is_personal and random.random() < 0.5):
         cue = random.choice(CUES[kind] if is_announced else OTHER_CUES) + random.choice([" ", ": ", " is ", " me on "])
+        if kind and random.random() < 0.3:
+            cue = f"{random.choice(OTHER_CUES if is_announced else CUES[kind])} {cue}"
     place = random.randint(0, len(words))
     before, value = " ".join([*words[:place], cue]), _filled(random.choice(shapes), random)
     after = " ".join([random.choice(["", ".", ","]), *words[place:]])
