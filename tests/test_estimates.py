@@ -3,12 +3,24 @@
 import json
 import math
 from bisect import bisect_left, bisect_right
+from datetime import timedelta
 
 import pytest
 
-from tests.support import assert_matches_sql, at, order_json, record, rows_of, run_sql, stored_rows, write_dataset
+from tests.support import (
+    assert_matches_sql,
+    at,
+    order_json,
+    record,
+    rows_of,
+    run_sql,
+    stored_rows,
+    values_of,
+    write_dataset,
+)
 from topictables.jobs import models, monitoring
 from topictables.jobs.sql import with_shared_views
+from topictables.models import anomaly
 
 CUT = "TIMESTAMPTZ '2025-03-09 00:00:00+00'"
 CUT_TIME = at(-36 * 3600)
@@ -82,6 +94,41 @@ def test_forecasts_are_finite_and_ignore_later_events(spark, awkward_dir, tmp_pa
     assert forecasts("all", past + later) == pytest.approx(known)
 
 
+def test_old_revenue_still_gives_a_forecast_and_an_absurd_price_hardly_moves_it(spark, tmp_path):
+    usual = {"snapshot_id": 1, "order_id": "o", "quantity": 1, "kafka_partition": 0, "price": 10.0}
+    ages = {"dormant": 40, "busy": 1, "typo": 1}
+    rows = [
+        usual | {"table_name": name, "kafka_offset": n, "event_time": CUT_TIME - timedelta(days=age, minutes=-n)}
+        for name, age in ages.items()
+        for n in range(1200)
+    ]
+    rows[-1]["price"] = 1e30
+    forecast = models.revenue_forecast(spark, write_dataset(tmp_path, order_rows=rows))
+    totals = dict(forecast.groupBy("table_name").sum("forecast_revenue").collect())
+    assert 0 < totals["dormant"] < totals["busy"] == pytest.approx(12_000)
+    assert totals["busy"] < totals["typo"] < 13_000
+
+
+def test_the_anomaly_fit_uses_every_sale(spark):
+    prices = [("yacht", 2e9)] * 98 + [("pen", 2.0)] * 97 + [("pen", 1e300)]
+    model = {
+        row.product_id: row for row in anomaly.fit(spark.createDataFrame(prices, ["product_id", "price"])).collect()
+    }
+    assert model["yacht"].share == model["pen"].share == 100 / 202
+    assert model["yacht"].usual_price > 1e9 and model["pen"].usual_price < 4
+
+
+def test_copies_of_rows_in_another_file_change_no_estimate(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr(
+        "'t' AS table_name", "string(id) AS customer_id", "timestamp(0) AS event_time"
+    )
+    estimates = []
+    for _ in range(2):
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/order_rows.parquet")
+        estimates.append(values_of(monitoring.approx_distinct_customers(spark, str(tmp_path)), "approx_customers"))
+    assert estimates[0] == estimates[1]
+
+
 def test_cancellation_risk_ranks_unseen_orders_better_than_chance(spark, sample_dir, tmp_path):
     orders = f"""SELECT table_name, order_id, min(event_time) FILTER (status = 'PLACED') AS placed_at,
                         bool_or(status IS NOT DISTINCT FROM 'CANCELLED') AS was_cancelled

@@ -5,38 +5,48 @@ everything. The model instead learns each product's share of sales and its line
 surprising the window is given the number of sales that its topic had in that same window.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topictables.operators.revenue import PRODUCT_WINDOW, is_sale
 from topictables.plans.joins import Lookup, join_lookup
 from topictables.plans.workspace import checkpointed, checkpointed_with
 
-_PARAMETERS = ["share", "mean_price", "price_variance"]
+_PARAMETERS = ["share", "usual_price", "price_variation"]
 
-# Each product starts with this many average sales, which keeps rare and new products cautious.
+# Each product starts with this many ordinary sales, which keeps rare and new products cautious.
 _PRIOR_SALES = 2
 
-# Line totals from here on are input errors, which would otherwise pass for normal ever after.
-_IMPLAUSIBLE_PRICE = 1e9
+_QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 
 
 def fit(orders: DataFrame) -> DataFrame:
-    """Each product's `share`, `mean_price` and `price_variance`. A null product stands for unseen ones."""
+    """Each product's `share`, `usual_price` and relative `price_variation`. A null product stands for unseen ones.
+
+    Prices are described by their quartiles, so every sale counts and an absurd one shifts little.
+    """
+    groups = orders.where(is_sale()).rollup("product_id")
+    quartiles = groups.agg(F.count("*").alias("n"), F.percentile_approx("price", [0.25, 0.5, 0.75], 1000).alias("q"))
+    price = F.greatest(F.expr("q[0] / 4 + q[1] / 2 + q[2] / 4"), F.expr("q[0]"))
+    variation = F.expr("q[2] - q[0]") / _QUARTILE_RANGE_IN_DEVIATIONS / price
+    is_total = F.isnull("product_id")
     products, overall = checkpointed_with(
-        orders.where(is_sale() & (F.col("price") < _IMPLAUSIBLE_PRICE))
-        .groupBy("product_id")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(price) AS total"), F.expr("sum(price * price) AS squares")),
-        weight=F.expr(f"coalesce(sum(n + {_PRIOR_SALES}), 0) + {_PRIOR_SALES}"),
-        mean=F.expr("try_divide(sum(total), sum(n))"),
-        mean_square=F.expr("try_divide(sum(squares), sum(n))"),
+        quartiles.select(
+            "product_id",
+            F.when(is_total, 0).otherwise(F.col("n")).alias("n"),
+            F.log(price).alias("log_price"),
+            variation.alias("variation"),
+        ),
+        weight=F.sum(F.col("n") + _PRIOR_SALES),
+        **{name: F.max(F.when(is_total, F.col(name))) for name in ("log_price", "variation")},
     )
-    unseen = orders.sparkSession.sql("SELECT string(NULL), 0L, 0D, 0D")
     weight = F.col("n") + _PRIOR_SALES
-    mean = (F.col("total") + F.lit(overall["mean"]) * _PRIOR_SALES) / weight
-    mean_square = (F.col("squares") + F.lit(overall["mean_square"]) * _PRIOR_SALES) / weight
-    parameters = (weight / overall["weight"], mean, F.abs(mean_square - mean * mean))
-    return products.union(unseen).select("product_id", *parameters).toDF("product_id", *_PARAMETERS)
+
+    def cautious(name: str) -> Column:
+        return (F.col("n") * F.col(name) + F.lit(overall[name]) * _PRIOR_SALES) / weight
+
+    parameters = (weight / F.lit(overall["weight"]), F.exp(cautious("log_price")), cautious("variation"))
+    return products.select("product_id", *parameters).toDF("product_id", *_PARAMETERS)
 
 
 def score(model: DataFrame, totals: DataFrame, threshold: float = 4.0) -> DataFrame:
@@ -48,13 +58,13 @@ def score(model: DataFrame, totals: DataFrame, threshold: float = 4.0) -> DataFr
     totals = checkpointed(totals.select(*PRODUCT_WINDOW, "n_records", "revenue"))
     traffic = totals.groupBy(*window).agg(F.sum("n_records").alias("traffic"))
     products = Lookup(model, **{name: F.max(F.when(F.isnull("product_id"), F.col(name))) for name in _PARAMETERS})
-    share, mean, variance = (F.coalesce(name, F.lit(products.measured[name])) for name in _PARAMETERS)
+    share, price, variation = (F.coalesce(name, F.lit(products.measured[name])) for name in _PARAMETERS)
 
     # A window exists because of one sale; each of the topic's other sales is this product's by chance.
     others = (F.col("traffic") - 1) * share
-    expected = (1 + others) * mean
-    spread = F.sqrt((1 + others) * variance + others * (1 - share) * mean * mean)
-    deviation = (F.col("revenue") - expected) / F.greatest(spread, F.lit(0.01))
+    expected = (1 + others) * price
+    spread = F.sqrt((1 + others) * variation * variation + others * (1 - share))
+    deviation = (F.try_divide("revenue", price) - (1 + others)) / F.greatest(spread, F.lit(0.01))
     return products.join(join_lookup(totals, traffic, window), ["product_id"], "left").select(
         *totals.columns,
         expected.alias("expected_revenue"),

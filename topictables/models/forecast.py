@@ -1,51 +1,35 @@
-"""Each table's revenue by hour of the day.
+"""Each table's revenue by hour of the day, as its expected number of sales times its usual line total.
 
-A table's forecast blends its own mean for that hour with its mean day spread over the hourly pattern
-of all tables. A busy table follows its own pattern; a small shop, whose hours are mostly noise,
-borrows the common one.
+A table's sales blend its own mean for that hour with its mean day spread over the hourly pattern of
+all tables. A busy table follows its own pattern; a small shop, whose hours are mostly noise, borrows
+the common one. All history counts, with weights that fade but never reach zero. Line totals are
+averaged as logarithms, so that an absurd price need not be cut to do no harm.
 """
 
-import math
-from collections import Counter
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topictables.functions.money import is_revenue
 from topictables.functions.times import DAY, HOUR, add_seconds
 from topictables.operators.windows import tumbling
+from topictables.plans.joins import join_lookup
+from topictables.plans.workspace import checkpointed_with
 
-LOOKBACK_DAYS = 14
-
+# A day this long ago weighs a quarter as much as today would.
+_FADING_DAYS = 14
 # With this many sales, a table's own hourly pattern weighs as much as the common one.
 _SALES_FOR_OWN_PATTERN = 2400
-# A day with less than this share of the mean day's sales holds only strays and is not a trading day.
+# A day with this share of the mean day's sales weighs half, as it may hold only misdated strays.
 _TRADING_DAY_SHARE = 0.1
-# An hour's mean price is capped this many standard deviations above the mean log price.
-_PRICE_CAP_DEVIATIONS = 4
-_HIGHEST_PRICE_CAP = 1e15
-
-
-@dataclass(frozen=True)
-class _Market:
-    """What all tables have in common. Days are counted back from the day to be forecast."""
-
-    trading_days: list[int]
-    hour_shares: list[float]
-    price_cap: float
+# The logarithm of the largest power of e that a double holds.
+_LARGEST_LOG = 709.0
 
 
 def hourly_revenue(orders: DataFrame) -> DataFrame:
     """Revenue per table and hour of event time, with the price statistics that `fit` needs."""
-    log_price = F.log("price")
-    aggregates = [
-        F.sum("price").alias("revenue"),
-        F.count("*").alias("n_sales"),
-        F.sum(log_price).alias("log_sum"),
-        F.sum(log_price * log_price).alias("log_squares"),
-    ]
+    aggregates = [F.sum("price").alias("revenue"), F.count("*").alias("n_sales"), F.sum(F.log("price")).alias("logs")]
     return tumbling(orders.where(is_revenue()), "event_time", HOUR, ["table_name"], aggregates)
 
 
@@ -55,31 +39,26 @@ def fit(hourly: DataFrame, day: datetime) -> DataFrame:
     past = hourly.where(F.col("window_start") < day).withColumns(
         {"days_back": F.ceil(hours_back / 24), "hour": F.pmod(-hours_back, 24).cast("int")}
     )
-    market = _market(past.where(F.col("days_back") <= LOOKBACK_DAYS))
-    counts = F.col("days_back").isin(market.trading_days)
-    revenue = F.when(counts, F.least("revenue", F.col("n_sales") * market.price_cap)).otherwise(0.0)
-    tables = (
-        past.groupBy("table_name", "hour")
-        .agg(
-            F.sum(revenue).alias("revenue"),
-            F.sum(F.when(counts, F.col("n_sales")).otherwise(0)).alias("n_sales"),
-            F.max("days_back").alias("age"),
-        )
-        .groupBy("table_name")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("hour", "revenue"))).alias("in_each_of_24_hours"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("n_sales").alias("n_sales"),
-            F.max("age").alias("age"),
-        )
+    hours = join_lookup(past, _day_weights(past), ["days_back"]).withColumn("sales", F.expr("n_sales * weight"))
+    tables, market = checkpointed_with(
+        hours.groupBy("table_name").agg(
+            F.array(*(F.sum(F.expr(f"if(hour = {hour}, sales, 0)")) for hour in range(24))).alias("by_hour"),
+            F.expr("sum(sales) AS sales"),
+            F.expr("sum(n_sales) AS n_sales"),
+            F.expr("max(weight_since) AS days_open"),
+            F.expr("sum(logs * weight) / sum(sales) AS log_price"),
+            F.expr("log(sum(revenue) / sum(n_sales)) - sum(logs) / sum(n_sales) AS skew"),
+        ),
+        shares=F.array(*(F.expr(f"try_divide(sum(by_hour[{hour}]), sum(sales))") for hour in range(24))),
     )
-    days_open = F.size(F.filter(F.lit(market.trading_days).cast("array<int>"), lambda back: back <= F.col("age")))
+    # How far a mean price lies above the mean of its logarithms, at the median sale's table.
+    skew = tables.agg(F.percentile(F.round("skew", 2), 0.5, F.col("n_sales"))).first()[0]
     trust = F.col("n_sales") / (F.col("n_sales") + _SALES_FOR_OWN_PATTERN)
-    own = F.zeroifnull(F.try_element_at("in_each_of_24_hours", "hour"))
-    common = F.col("revenue") * F.col("share")
-    expected = (trust * own + (1 - trust) * common) / F.greatest(days_open, F.lit(1))
-    hours = tables.select("*", F.posexplode(F.lit(market.hour_shares)).alias("hour", "share"))
-    return hours.select("table_name", "hour", expected.alias("expected_revenue"))
+    common = F.col("sales") * F.lit(market["shares"]).cast("array<double>")[F.col("hour")]
+    sales = (trust * F.col("own") + (1 - trust) * common) / F.col("days_open")
+    log_revenue = F.least(F.log(sales) + F.col("log_price") + F.lit(skew), F.lit(_LARGEST_LOG))
+    expected = F.when(sales > 0, F.exp(log_revenue)).otherwise(0.0).alias("expected_revenue")
+    return tables.select("*", F.posexplode("by_hour").alias("hour", "own")).select("table_name", "hour", expected)
 
 
 def forecast(model: DataFrame, hourly: DataFrame, day: datetime) -> DataFrame:
@@ -111,20 +90,9 @@ def squared_errors(forecasts: DataFrame) -> dict[str, float | None]:
     return errors.first().asDict()
 
 
-def _market(recent: DataFrame) -> _Market:
-    # One row per hour of the lookback period, however many tables there are.
-    hours = recent.groupBy("days_back", "hour").sum("n_sales", "log_sum", "log_squares").collect()
-    by_day = Counter()
-    by_hour = Counter()
-    for days_back, hour, n_sales, _, _ in hours:
-        by_day[days_back] += n_sales
-        by_hour[hour] += n_sales
-    if not (n_sales := by_day.total()):
-        return _Market([], [1 / 24] * 24, _HIGHEST_PRICE_CAP)
-    mean_log, mean_square = (math.fsum(row[column] for row in hours) / n_sales for column in (3, 4))
-    log_cap = mean_log + _PRICE_CAP_DEVIATIONS * math.sqrt(max(mean_square - mean_log**2, 0.0))
-    return _Market(
-        trading_days=sorted(back for back, n in by_day.items() if n >= _TRADING_DAY_SHARE * n_sales / len(by_day)),
-        hour_shares=[(by_hour[hour] + 1) / (n_sales + 24) for hour in range(24)],
-        price_cap=math.exp(min(log_cap, math.log(_HIGHEST_PRICE_CAP))),
-    )
+def _day_weights(past: DataFrame) -> DataFrame:
+    """The `weight` of each day with sales, and its sum with that of all later days. There is one row per day."""
+    days = past.groupBy("days_back").agg(F.sum("n_sales").alias("n_sales"))
+    trading = F.col("n_sales") / (F.col("n_sales") + _TRADING_DAY_SHARE * F.avg("n_sales").over(Window.partitionBy()))
+    weighted = days.select("days_back", (trading / F.pow(1 + F.col("days_back") / _FADING_DAYS, 2)).alias("weight"))
+    return weighted.withColumn("weight_since", F.sum("weight").over(Window.orderBy("days_back")))

@@ -103,6 +103,8 @@ def customer_sketches(rows: DataFrame) -> DataFrame:
         rows.where("customer_id IS NOT NULL AND event_time IS NOT NULL")
         .groupBy("table_name", utc_date("event_time").alias("event_date"))
         .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
+        # A sketch that was never merged estimates from the order of its input; a merged one from its content alone.
+        .withColumn("sketch", F.hll_union("sketch", "sketch"))
     )
 
 
