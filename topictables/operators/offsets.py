@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topictables.functions.bitmaps import bit_of, bits_through, has_bit, word_of
 from topictables.functions.columns import first_that_applies
-from topictables.plans.joins import join_lookup
+from topictables.plans.joins import Lookup, bounds_of, join_lookup, within_bounds
 from topictables.plans.scans import previous, running_max, running_min, running_sum, scan_by_offset, scan_sorted
 from topictables.plans.workspace import checkpointed
 from topictables.schemas import CONSUMER_PARTITION, OFFSET_WORD, PARTITION, POSITION
@@ -65,7 +65,10 @@ def records_in(records: DataFrame, ranges: DataFrame) -> DataFrame:
     and a record appears once for every range that holds it.
     """
     inside = "kafka_offset >= start_offset AND (end_offset IS NULL OR kafka_offset < end_offset)"
-    return join_lookup(records, ranges, PARTITION).where(inside).drop("start_offset", "end_offset")
+    offsets = F.array(F.min("start_offset"), F.max(F.coalesce("end_offset", F.lit(2**63 - 1))))
+    lookup = Lookup(ranges, kafka_offset=offsets, **bounds_of(*PARTITION))
+    nearby = records.where(within_bounds(lookup.measured, *POSITION))
+    return lookup.join(nearby, PARTITION).where(inside).drop("start_offset", "end_offset")
 
 
 def offset_words(rows: DataFrame, partition: list[str]) -> DataFrame:

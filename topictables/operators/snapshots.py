@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from topictables.functions.columns import first_that_applies
 from topictables.operators.offsets import except_offsets, offset_words
 from topictables.operators.replays import first_copies
-from topictables.plans.joins import join_lookup
+from topictables.plans.joins import Lookup, bounds_of, within_bounds
 from topictables.plans.ranking import top_rows
+from topictables.plans.workspace import checkpointed
 from topictables.schemas import DATA_FILE, TABLE_PARTITION
 
 
@@ -25,19 +26,24 @@ def committed_by(point: datetime | int) -> Column:
 
 def visible(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The rows of the given snapshots."""
-    return join_lookup(rows, snapshots.select(*DATA_FILE), DATA_FILE, "left_semi")
+    return _in_files(rows, snapshots.select(*DATA_FILE), "left_semi")
 
 
 def with_commit_time(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The rows of the given snapshots, each with its `committed_at`."""
-    return join_lookup(rows, snapshots.select(*DATA_FILE, "committed_at"), DATA_FILE)
+    return _in_files(rows, snapshots.select(*DATA_FILE, "committed_at"), "inner")
+
+
+def _in_files(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    lookup = Lookup(files, **bounds_of(*DATA_FILE))
+    return lookup.join(rows.where(within_bounds(lookup.measured, *DATA_FILE)), DATA_FILE, how)
 
 
 def new_between(rows: DataFrame, snapshots: DataFrame, after: datetime | int, through: datetime | int) -> DataFrame:
     """The records first committed in a period, once each. Adjoining periods share no record."""
-    known = with_commit_time(rows, snapshots.where(committed_by(after) | committed_by(through)))
-    fresh = except_offsets(known.where(~committed_by(after)), known.where(committed_by(after)), TABLE_PARTITION)
-    return first_copies(fresh).select(*rows.columns)
+    earlier = visible(rows, snapshots.where(committed_by(after)))
+    in_period = visible(rows, snapshots.where(~committed_by(after) & committed_by(through)))
+    return first_copies(except_offsets(in_period, earlier, TABLE_PARTITION)).select(*rows.columns)
 
 
 def file_row_counts(rows: DataFrame) -> DataFrame:
@@ -48,14 +54,18 @@ def file_row_counts(rows: DataFrame) -> DataFrame:
 def newest_rows(rows: DataFrame, snapshots: DataFrame, limit: int) -> DataFrame:
     """Each table's `limit` most recently committed rows, numbered in `row_no`.
 
-    The few files that hold them are found first, so all other rows are neither sorted nor shuffled.
+    Only the files that should hold them by their `added_records` are read. Where these turn out to be
+    short or gone, that table's older files are read too.
     """
-    listed = file_row_counts(rows).join(snapshots, DATA_FILE, "left_semi")
-    newest_files = top_rows(listed, ["table_name"], [F.desc("snapshot_id")], limit, "age")
-    rows_before = F.sum("n_rows").over(Window.partitionBy("table_name").orderBy("age")) - F.col("n_rows")
-    needed = newest_files.withColumn("rows_before", rows_before).where(F.col("rows_before") < limit)
-    order = [F.desc("snapshot_id"), F.desc("kafka_offset"), "kafka_partition"]
-    return top_rows(visible(rows, needed), ["table_name"], order, limit, "row_no")
+    table, order = ["table_name"], [F.desc("snapshot_id"), F.desc("kafka_offset"), "kafka_partition"]
+    newest = top_rows(snapshots.select(*DATA_FILE, "added_records"), table, order[:1], limit, "age")
+    rows_before = F.sum("added_records").over(Window.partitionBy(*table).orderBy("age")) - F.col("added_records")
+    likely = newest.withColumn("rows_before", rows_before).where(F.col("rows_before") < limit)
+    found = checkpointed(top_rows(visible(rows, likely), table, order, limit, "row_no"))
+    last_places = found.where(F.col("row_no") == limit).select(*table, F.col("snapshot_id").alias("last_needed"))
+    unread = snapshots.join(likely, DATA_FILE, "left_anti").join(last_places, table, "left")
+    further = visible(rows, unread.where("last_needed IS NULL OR snapshot_id > last_needed"))
+    return top_rows(found.drop("row_no").unionByName(further), table, order, limit, "row_no")
 
 
 def preview(rows: DataFrame, snapshots: DataFrame, limit: int, names: Sequence[str] | None = None) -> DataFrame:

@@ -1,5 +1,9 @@
 """Joins of a large, skewed side with a lookup side of unknown size."""
 
+from functools import reduce
+from operator import and_
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, LongType, StringType, StructType
@@ -52,6 +56,16 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     return Lookup(lookup).join(facts, keys, how)
 
 
+def bounds_of(*columns: str) -> dict[str, Column]:
+    """Metrics for a lookup that take the lowest and the highest value of each column."""
+    return {name: F.array(F.min(name), F.max(name)) for name in columns}
+
+
+def within_bounds(measured: dict[str, Any], *columns: str) -> Column:
+    """Whether a row lies within the measured `bounds_of` these columns. Unlike a join, this reaches the scan."""
+    return reduce(and_, (F.col(name).between(*measured[name] or (None, None)) for name in columns))
+
+
 def _row_bytes(schema: StructType) -> Column:
     size = F.lit(_BYTES_PER_COLUMN * len(schema))
     for field in schema:
