@@ -1,9 +1,12 @@
 """Small files and folders on any file system that the Spark session is configured for."""
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_LOCAL = "file:"
+
 
 class Files:
     """The Hadoop file system that holds `root`."""
@@ -33,18 +36,38 @@ class Files:
         finally:
             stream.close()
 
+    def names_in(self, folder: str) -> list[str]:
+        return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
+
     def create_text(self, path: str, text: str) -> None:
-        """Make a new file appear whole or not at all. Raises `FileExistsError` if the name is taken."""
+        """Make a new file appear whole or not at all. Raises `FileExistsError` if the name is taken.
+
+        Of two processes that race for a name only one wins: on a mounted disk by a hard link, and
+        elsewhere if the file system refuses to rename onto a file, as HDFS does.
+        """
+        path = self.qualified(path)
+        if path.startswith(_LOCAL):
+            create_on_disk(Path(path.removeprefix(_LOCAL)), text)
+            return
         draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path):
-            raise FileExistsError(path)
-        if not self._system.rename(self._path(draft), self._path(path)):
-            raise OSError(f"could not rename {draft} to {path}")
+        if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
+            raise FileExistsError(path) if self.exists(path) else OSError(f"could not rename {draft} to {path}")
+
+
+def create_on_disk(target: Path, text: str) -> None:
+    """`Files.create_text` for a mounted disk, where a rename would overwrite but a link does not."""
+    draft = target.with_name(f".{uuid.uuid4().hex}")
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    draft.write_text(text, "utf-8")
+    try:
+        target.hardlink_to(draft)
+    finally:
+        draft.unlink()
 
 
 class DraftFolder(Files):
