@@ -7,13 +7,14 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
-from topictables.settings import BLOCK_ROWS, BROADCAST_BYTES, SMALL_BATCH_ROWS, build_session, session_setting
+from topictables.settings import BLOCK_ROWS, BROADCAST_BYTES, PARTITION_BYTES, build_session, session_setting
 from topictables.tables.commits import CommitLog, Snapshot
 
 # Makes a few hundred rows take the paths meant for huge keys, in a time zone that is not UTC.
 AS_IF_HUGE = {
     BLOCK_ROWS: "7",
     BROADCAST_BYTES: "0",
+    PARTITION_BYTES: "3000",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
     "spark.sql.session.timeZone": "America/St_Johns",
@@ -28,8 +29,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # As on a cluster, a failed task gets another attempt.
             "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "4",
-            # Lets the sample tables, but not the hand-made rows, count as large.
-            SMALL_BATCH_ROWS: "3000",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -50,14 +49,14 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
 
 
 @pytest.fixture
-def crash_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], AbstractContextManager]:
-    """A block that must die once it has written rows for the table in the named folder, before they are committed."""
+def crash_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[..., AbstractContextManager]:
+    """A block that must die once it has written rows for a table in a named folder, before they are committed."""
     commit = CommitLog.add
 
     @contextmanager
-    def crashing(table_folder: str) -> Iterator[None]:
+    def crashing(*table_folders: str) -> Iterator[None]:
         def add(log: CommitLog, snapshot: Snapshot) -> None:
-            if snapshot.snapshot_id and log.folder.endswith(f"/{table_folder}/commits"):
+            if snapshot.snapshot_id and log.folder.split("/")[-2] in table_folders:
                 raise OSError("staged crash")
             commit(log, snapshot)
 

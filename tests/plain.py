@@ -4,7 +4,9 @@ import io
 import json
 import re
 import struct
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 
 from topictables.schemas import ORDER_FIELDS, ORDER_STATUSES
 
@@ -14,12 +16,20 @@ TEXT_FIELDS = ["order_id", "customer_id", "product_id", "status"]
 NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity", re.ASCII)
 
 
+@dataclass
+class Spelled:
+    """A number with a fraction or an exponent, as it was written."""
+
+    text: str
+
+
 def leading_object(text: str | None) -> dict | None:
     def refuse(constant: str) -> None:
         raise ValueError(constant)
 
     try:
-        value, _ = json.JSONDecoder(parse_constant=refuse).raw_decode((text or "").lstrip(" \t\r\n"))
+        decoder = json.JSONDecoder(parse_constant=refuse, parse_float=Spelled)
+        value, _ = decoder.raw_decode((text or "").lstrip(" \t\r\n"))
     except ValueError:
         return None
     return value if isinstance(value, dict) else None
@@ -32,26 +42,33 @@ def decode_json(text: str | None, lenient: bool = False) -> dict | str:
     if (sent := leading_object(text)) is None:
         return "corrupt_json" if text.strip(" \t\r\n") else "empty_value"
     quantity = _number(sent.get("quantity"), lenient)
-    if quantity is None or not -(2**31) - 1 < quantity < 2**31:
+    if quantity is None or not (abs(float(quantity)) < 2**32 and -(2**31) <= int(Decimal(quantity)) < 2**31):
         return "bad_quantity"
     if (price := _number(sent.get("price"), lenient)) is None:
         return "bad_price"
     order = {name: _text(sent.get(name, "" if lenient else None)) for name in TEXT_FIELDS}
     if order["order_id"] is None and not lenient:
         return "null_order_id"
-    return order | {"quantity": int(quantity), "price": price, "event_time": _instant(sent.get("event_time"))}
+    numbers = {"quantity": int(Decimal(quantity)), "price": float(price)}
+    return order | numbers | {"event_time": _instant(sent.get("event_time"))}
 
 
 def _text(value: object) -> str | None:
-    return value if isinstance(value, str | None) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return value if isinstance(value, str | None) else _compact(value)
+
+
+def _compact(value: object) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact(name)}:{_compact(item)}" for name, item in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    return value.text if isinstance(value, Spelled) else json.dumps(value, ensure_ascii=False)
 
 
-def _number(value: object, lenient: bool) -> float | None:
+def _number(value: object, lenient: bool) -> str | None:
     if value is None or (value == "" and not lenient):
-        return 0.0
-    if isinstance(value, str):
-        return float(value) if NUMBER.fullmatch(value) else None
-    return float(value) if type(value) in (int, float) else None
+        return "0"
+    return _text(value) if NUMBER.fullmatch(_text(value)) else None
 
 
 def _instant(value: object) -> datetime | None:

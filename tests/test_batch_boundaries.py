@@ -9,7 +9,7 @@ import pytest
 from tests.support import Feed, assert_matches_sql, stored_rows
 from topictables.jobs.catalog import all_jobs
 from topictables.jobs.sql import equivalent_sql
-from topictables.settings import SMALL_BATCH_ROWS, session_setting
+from topictables.settings import PARTITION_BYTES, session_setting
 from topictables.sources.datasets import TABLES
 
 N_PIECES = 3
@@ -59,14 +59,13 @@ def in_time_order(rows):
         ("worker_progress_stream", "worker_reports", in_time_order),
     ],
 )
-def test_pieces_give_the_result_of_the_whole(spark, awkward_dir, tmp_path, monkeypatch, name, streamed, cut):
-    # As in a stream that has run for long, the last piece meets state whose folders were merged.
-    monkeypatch.setattr("topictables.tables.table.MAX_SMALL_FOLDERS", 1)
+def test_pieces_give_the_result_of_the_whole(spark, awkward_dir, tmp_path, name, streamed, cut):
     feed = Feed(spark, tmp_path / "data" / f"{streamed}.parquet", TABLES[streamed])
     for table in TABLES.keys() - {streamed}:
         (tmp_path / "data" / f"{table}.parquet").symlink_to(Path(awkward_dir, f"{table}.parquet"))
 
-    with session_setting(spark, SMALL_BATCH_ROWS, "0"):
+    # As in a stream that has run for long, later pieces meet state whose buckets were split.
+    with session_setting(spark, PARTITION_BYTES, "2500"):
         for piece in cut(stored_rows(awkward_dir, streamed)):
             feed.send(piece)
             result = all_jobs()[name](spark, f"{tmp_path}/data", output=f"{tmp_path}/output")

@@ -3,6 +3,7 @@
 import json
 import uuid
 from datetime import UTC, datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -21,29 +22,34 @@ from topictables.plans.shipping import ship_with_tasks
 from topictables.settings import DEFAULT_FLUSH
 from topictables.sources import broker
 from topictables.sources.broker import BrokerTopics
+from topictables.tables.warehouse import Warehouse
+from topictables.workflows.catch_up import CatchUp
+from topictables.workflows.registry import Registry
 
 ship_with_tasks(__name__)
 
 PAYLOADS = [b'{"order_id":"a","status":"PLACED"}', b"\xff", b'{"order_id":"b"}', b'{"order_id":"c","status":"PLACED"}']
 
 
-class Fetcher(DataSourceReader, DataSourceStreamReader):
+class Fetcher(DataSourceReader):
     def __init__(self, options):
-        self.topic = options["subscribe"]
+        self.topics = options["subscribe"].split(",")
 
+    def partitions(self, *_bounds):
+        return [InputPartition(0)]
+
+    def read(self, partition):
+        for topic, (offset, value) in product(self.topics, enumerate(PAYLOADS)):
+            yield b"c1", value, topic, partition.value, offset, datetime(2025, 3, 10, tzinfo=UTC)
+
+
+class StreamFetcher(Fetcher, DataSourceStreamReader):
     def initialOffset(self):
         return {"offset": 0}
 
     def latestOffset(self):
         return {"offset": len(PAYLOADS)}
 
-    def partitions(self, *_bounds):
-        return [InputPartition(0)]
-
-    def read(self, partition):
-        for offset, value in enumerate(PAYLOADS):
-            yield b"c1", value, self.topic, partition.value, offset, datetime(2025, 3, 10, tzinfo=UTC)
-
 
 class Sender(DataSourceWriter):
     """Writes down what it is sent, in the folder that stands for the servers."""
@@ -66,10 +72,11 @@ class StandIn(DataSource):
         return "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
     def reader(self, schema):
+        Path(self.options["kafka.bootstrap.servers"], "last-read").write_text(json.dumps(dict(self.options)))
         return Fetcher(self.options)
 
     def streamReader(self, schema):
-        return Fetcher(self.options)
+        return StreamFetcher(self.options)
 
     def writer(self, schema, overwrite):
         return Sender(self.options)
@@ -99,6 +106,21 @@ def test_a_bounded_scan_has_the_envelope_columns(spark, connector):
     }
 
 
+def test_a_stop_fetches_only_its_own_topic_from_its_saved_offsets(spark, connector, tmp_path, monkeypatch):
+    monkeypatch.setattr(BrokerTopics, "partition_counts", lambda _, topics: dict.fromkeys(topics - {"absent"}, 2))
+    warehouse = Warehouse(spark, f"{tmp_path}/lake")
+    registry, catch_up = Registry(warehouse), CatchUp(warehouse, BrokerTopics(spark, str(tmp_path)))
+    ids = [registry.register_topic(topic) for topic in ("a", "b", "absent")]
+    assert values_of(registry.sync(catch_up).where("topic = 'a'"), "n_drained", "error_text") == [(3, None)]
+    registry.request_stop(ids[0])
+    registry.finish_stops(catch_up)
+
+    asked = json.loads((tmp_path / "last-read").read_text())
+    assert (asked["subscribe"], json.loads(asked["startingoffsets"])) == ("a", {"a": {"0": 4, "1": -2}})
+    found = values_of(registry.read(), "topic", "status", "records_written")
+    assert found == [("a", "stopped", 3), ("absent", "error", 0), ("b", "running", 3)]
+
+
 def test_the_flush_policy_delays_a_batch_but_never_caps_it(spark):
     options = BrokerTopics(spark, "broker.invalid:9092").subscribe("a", "b").stream_options(DEFAULT_FLUSH)
     assert (options["minOffsetsPerTrigger"], options["maxTriggerDelay"]) == ("100", "5000ms")

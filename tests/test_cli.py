@@ -72,6 +72,21 @@ def test_a_registration_is_followed_synced_and_stopped(run, send, tmp_path):
     assert re.search(r"stopped *\|2 ", run(f"stop {table_id} {source} {lake}"))
     assert run(f"query shop_orders_v2 {lake}").startswith("shop_orders_v2: 2 rows")
     assert run(f"query shop_orders_v2 {lake} --as-of 1").startswith("shop_orders_v2: 1 rows")
+    assert 'topictables_records_written_total{table="shop_orders_v2"} 2' in run(f"stats {lake}")
+    run(f"compact shop_orders_v2 {lake}")
+    run(f"restore shop_orders_v2 1 {lake}")
+    assert re.findall(r"\d rows|\bo\d", run(f"query shop_orders_v2 {lake}")) == ["1 rows", "o1"]
+
+
+def test_a_catalog_table_holds_each_record_once_after_a_crash(spark, run, send, tmp_path, crash_before_commit):
+    lake = f"--warehouse {tmp_path} --catalog from_command"
+    send(0, 1, 2)
+    with crash_before_commit("offsets"):
+        run(f"materialize --source {tmp_path}/feed --topic {TOPIC} {lake} --drain")
+    send(2, 3)
+    run(f"materialize --source {tmp_path}/feed --topic {TOPIC} {lake} --drain")
+    assert values_of(spark.table("from_command.shop_orders_v2"), "kafka_offset") == [1, 2, 3]
+    assert run(f"query shop_orders_v2 {lake}").startswith("shop_orders_v2: 3 rows")
 
 
 def test_metrics_feed_both_output_topics(spark, run, send, tmp_path):

@@ -45,7 +45,7 @@ def test_odd_payloads_decode_as_in_plain_python(spark, mode):
 
 def test_drift_counts_the_fields_that_plain_python_finds(spark):
     payloads = mutated_payloads(20_000)
-    names = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
+    names = {str: "string", int: "number", plain.Spelled: "number", bool: "boolean", list: "array", dict: "object"}
     objects = filter(None, map(plain.leading_object, payloads))
     expected = Counter((name, names.get(type(value), "null")) for sent in objects for name, value in sent.items())
 
@@ -126,3 +126,23 @@ def test_stored_orders_encode_as_in_plain_python(spark, data_dir, tmp_path):
         ],
     )
     assert Table(spark, f"{tmp_path}/quarantine").row_count() == len(orders) - len(fitting)
+
+
+def test_numbers_keep_their_own_text_and_are_cut_before_any_rounding(spark):
+    cases = [
+        ("product_id", "12345678.5", "12345678.5"),
+        ("product_id", "1e400", "1e400"),
+        ("product_id", "0.12345678901234567890123", "0.12345678901234567890123"),
+        ("product_id", '[1.50, "2.50", {"a": -1E2}]', '[1.50,"2.50",{"a":-1E2}]'),
+        ("price", "1e400", math.inf),
+        ("price", r'"\"Infinity\""', None),
+        ("quantity", "0.99999999999999999999", 0),
+        ("quantity", '"2147483647.99999999"', 2147483647),
+        ("quantity", "-2147483648.99999999", -2147483648),
+        ("quantity", "2.99999999999999999999999999999999e1", 29),
+        ("quantity", "1e-999999999", 0),
+        ("quantity", "2147483648.0", None),
+    ]
+    decoded = decode_orders(records_of(spark, *(f'{{"order_id":"o","{name}":{sent}}}' for name, sent, _ in cases)))
+    rows = rows_of(decoded.orderBy("kafka_offset"))
+    assert [(name, sent, row[name]) for (name, sent, _), row in zip(cases, rows, strict=True)] == cases

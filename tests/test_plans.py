@@ -8,9 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, values_of
-from topictables.functions.bitmaps import repeated_bits
 from topictables.plans import scans
-from topictables.plans.copies import each_once, flag_copies, thin_copies
 from topictables.plans.forest import Forest
 from topictables.plans.joins import Lookup
 from topictables.plans.workspace import shared_folder
@@ -118,25 +116,6 @@ def test_forest_equals_a_walk_along_the_parents(spark, as_if_huge):
     ]
 
 
-@pytest.mark.parametrize(
-    ("offsets", "expected"),
-    [([0, 1, 63], 0), ([0, 1, 1, 2], 0b10), ([5, 63, 63], -(2**63)), ([0, 1, 1, 1], 0b11), ([2, 2, 2, 2, 3], 0b1100)],
-)
-def test_repeated_bits_name_pairs_exactly_and_never_miss_a_copy(spark, offsets, expected):
-    word = spark.createDataFrame([(offset,) for offset in offsets], "kafka_offset bigint")
-    assert word.agg(repeated_bits()).first()[0] == expected
-
-
-def test_each_once_shuffles_nothing_when_no_record_repeats(spark, capsys):
-    each_once(flag_copies(spark.range(9), False)).explain()
-    assert "Exchange" not in capsys.readouterr().out
-
-
-def test_thin_copies_keeps_one_of_each_row_in_a_batch(spark):
-    rows = spark.range(0, 90, numPartitions=1).selectExpr("nullif(id % 3, 0) AS n", "'x' AS text")
-    assert_same_rows(rows_of(thin_copies(rows)), [{"n": n, "text": "x"} for n in (None, 1, 2)])
-
-
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

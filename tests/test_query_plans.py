@@ -5,32 +5,41 @@ import re
 import pytest
 
 from topictables.jobs.catalog import all_jobs
+from topictables.settings import session_setting
 
 
 @pytest.fixture
 def final_plan(spark, sample_dir, capsys):
     def explained(name):
-        result = all_jobs()[name](spark, sample_dir)
-        result.collect()
-        result.explain()
+        with session_setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
+            result = all_jobs()[name](spark, sample_dir)
+            result.collect()
+            result.explain()
         return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
     return explained
 
 
 @pytest.mark.parametrize("name", ["late_records", "grace_period_losses"])
-def test_a_scan_parses_payloads_once_and_never_shuffles_them(final_plan, name):
+def test_a_scan_reads_payloads_once_and_never_shuffles_them(final_plan, name):
     plan = final_plan(name)
-    assert plan.count("from_json(") == 1
+    assert plan.count("FileScan") == 1
     assert not re.search("Exchange .*record_value", plan)
 
 
-def test_decoding_stays_in_the_jvm_and_shuffles_only_the_copies(final_plan):
-    plan = final_plan("decode_orders_strict")
-    singles, copies, _ = plan.split("from_json(")
+@pytest.mark.parametrize("name", ["decode_orders_strict", "topic_range_scan"])
+def test_copies_are_removed_in_the_jvm_by_one_shuffle_on_the_position(final_plan, name):
+    plan = re.sub(r"#\d+L?", "", final_plan(name))
     assert "Python" not in plan
-    assert "Exchange hashpartitioning" not in singles
-    assert "Exchange hashpartitioning" in copies
+    assert re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan) == ["kafka_offset, kafka_partition, topic"]
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("topic_range_scan", "kafka_offset"), ("table_as_of", "snapshot_id"), ("incremental_table_read", "snapshot_id")],
+)
+def test_bounds_reach_the_scan(final_plan, name, column):
+    assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({column},.*LessThanOrEqual\({column},", final_plan(name))
 
 
 @pytest.mark.parametrize("name", ["next_offsets", "keys_split_over_partitions", "approx_hot_keys"])

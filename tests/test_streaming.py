@@ -7,10 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import Feed, assert_matches_sql, at, order_json, record, values_of
 from topictables.jobs.ingestion import ingest_progress_log
-from topictables.jobs.revenue import revenue_watermark_stream
-from topictables.jobs.sql import equivalent_sql, with_shared_views
+from topictables.jobs.sql import with_shared_views
 from topictables.operators.messages import last_published_revenue
-from topictables.settings import BROADCAST_BYTES, SMALL_BATCH_ROWS, FlushPolicy, session_setting
+from topictables.settings import BROADCAST_BYTES, FlushPolicy, session_setting
 from topictables.sources.folders import TopicFolder
 from topictables.sources.outputs import OutputFolder
 from topictables.streaming.app import metrics_application
@@ -18,8 +17,7 @@ from topictables.streaming.job import ForeignCheckpoint
 from topictables.streaming.materialize import Deduplicator, RoutedMaterializer, TopicMaterializer
 from topictables.streaming.orders import Confirmations, CustomerSessions
 from topictables.streaming.progress import ProgressLog
-from topictables.streaming.revenue import TumblingRevenue, WatermarkedRevenue
-from topictables.streaming.supervision import run_supervised
+from topictables.streaming.revenue import TumblingRevenue
 from topictables.tables.warehouse import Warehouse
 
 NOON_MS = int(at(0).timestamp() * 1000)
@@ -62,27 +60,25 @@ def test_a_finished_batch_that_spark_offers_again_changes_nothing(spark, feed, i
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
-def test_large_batches_drop_pairs_triples_and_old_repeats(spark, feed, tmp_path, broadcast_bytes):
+def test_batches_drop_pairs_triples_and_old_repeats(spark, feed, tmp_path, broadcast_bytes):
     batches = [[1, 2, 64], [2, 3, 3, 63, 63, 65, 65, 65, 66, 200], [0, 1, 1, 200, 2**40]]
     feed.send(*([record(offset, None, -offset % 999) for offset in offsets] for offsets in batches))
-    with session_setting(spark, SMALL_BATCH_ROWS, "0"), session_setting(spark, BROADCAST_BYTES, broadcast_bytes):
+    with session_setting(spark, BROADCAST_BYTES, broadcast_bytes):
         job = Deduplicator(spark, f"{tmp_path}/job").drain(feed.source)
     assert values_of(job.table.read(), "kafka_offset") == [0, 1, 2, 3, 63, 64, 65, 66, 200, 2**40]
 
 
-@pytest.mark.parametrize("small_batch_rows", ["0", "1000"])
-def test_a_record_goes_to_every_table_of_its_topic_but_is_quarantined_once(spark, feed, tmp_path, small_batch_rows):
-    routes = spark.sql("SELECT 'orders' AS topic, explode(array('one', 'two')) AS table_name")
-    feed.send([sale(0, 0, 1), record(1, "{cut"), record(1, "{cut", topic="unrouted")])
-    with session_setting(spark, SMALL_BATCH_ROWS, small_batch_rows):
-        job = RoutedMaterializer(routes, Warehouse(spark, f"{tmp_path}/lake")).drain(feed.source)
-    assert dict(job.table.row_counts().collect()) == {"one": 1, "two": 1}
-    assert values_of(job.quarantine.read(), "topic", "kafka_offset") == [("orders", 1)]
+def test_a_record_goes_to_every_table_of_its_topic(spark, feed, tmp_path):
+    routes = spark.sql("SELECT 'orders' AS topic, stack(2, 'a', 'one', 'b', 'two') AS (table_id, table_name)")
+    feed.send([sale(0, 0, 1), record(1, "{cut"), record(1, "{cut"), record(1, "{cut", topic="unrouted")])
+    written = RoutedMaterializer(routes, Warehouse(spark, f"{tmp_path}/lake"), feed.source).drain(feed.source).catch_up
+    assert dict(written.tables.row_counts().collect()) == {"one": 1, "two": 1}
+    assert values_of(written.quarantine.read(), "table_name", "kafka_offset") == [("one", 1), ("two", 1)]
 
 
-def test_a_running_stream_commits_what_arrives(feed, ingest):
+def test_a_running_stream_commits_enough_rows_without_waiting_for_the_time_limit(feed, ingest):
     job = ingest()
-    query = job.start(feed.source, flush=FlushPolicy(seconds=0.1))
+    query = job.start(feed.source, flush=FlushPolicy(rows=1, seconds=3600))
     try:
         for offset in range(2):
             feed.send([sale(offset, 0, 1), sale(offset, 0, 1, topic="Orders")])
@@ -110,13 +106,15 @@ def test_a_checkpoint_serves_only_its_own_table_and_topic(feed, ingest, tmp_path
             job.drain(feed.source, saved_state)
 
 
-@pytest.mark.parametrize(("n_files", "path"), [(1, "feed/1.parquet"), (4, "feed"), (9, "feed")])
+@pytest.mark.parametrize(
+    ("n_files", "path"), [(1, "feed/1.parquet"), (1, "feed"), (2, "feed"), (4, "feed"), (9, "feed")]
+)
 def test_a_backlog_is_cut_into_at_least_the_batches_asked_for(spark, feed, tmp_path, n_files, path):
     feed.send(*([record(offset, None) for offset in range(file, 36, n_files)] for file in range(n_files)))
     backlog = TopicFolder(spark, f"{tmp_path}/{path}").in_batches(3, f"{tmp_path}/scratch")
     assert len(backlog.read().inputFiles()) > 2 * backlog.files_per_batch
     assert values_of(backlog.read(), "kafka_offset") == list(range(36))
-    assert (tmp_path / "scratch").exists() == (n_files == 1)
+    assert (tmp_path / "scratch").exists() == (n_files < 3)
 
 
 def test_the_metrics_application_finishes_a_batch_that_crashes_cut_short(spark, feed, tmp_path, crash_before_commit):
@@ -127,8 +125,8 @@ def test_the_metrics_application_finishes_a_batch_that_crashes_cut_short(spark,
 
     run([sale(0, 10, 1.0)])
     feed.send([sale(1, 20, 2.0), sale(2, 70, 4.0), sale(3, 30, 8.0)])
-    for unfinished in ["placed", "totals", "revenue", "clocks", "offsets"]:
-        with crash_before_commit(unfinished):
+    for unfinished in ["placed totals", "totals", "revenue", "clocks", "offsets"]:
+        with crash_before_commit(*unfinished.split()):
             run()
     run()
 
@@ -163,18 +161,6 @@ def test_a_failing_branch_is_named_and_logged(spark, feed, tmp_path):
     assert "broker away" in attempt.error_text
 
 
-def test_supervision_restarts_a_stream_until_its_restarts_are_used_up(spark, feed, tmp_path):
-    application = metrics_application(spark, f"{tmp_path}/state", FlakyOutput(3), FlakyOutput(0))
-    feed.send([sale(0, 0, 1)])
-
-    def supervised():
-        return run_supervised(lambda: application.start(feed.source, until_drained=True), 1, pause_seconds=0)
-
-    with pytest.raises(StreamingQueryException):
-        supervised()
-    assert supervised() == 1
-
-
 def test_each_partition_closes_its_own_windows_and_changes_are_published(spark, feed, tmp_path):
     output = OutputFolder(spark, f"{tmp_path}/out")
     feed.send([sale(0, 59, 0.125), sale(1, 60, 1)], [sale(2, 59, 100), sale(0, 0, 2, kafka_partition=1)])
@@ -190,16 +176,6 @@ def test_each_partition_closes_its_own_windows_and_changes_are_published(spark,
     ]
 
 
-def test_watermarked_revenue_drops_repeats_and_forgets_old_windows(spark, feed, tmp_path):
-    feed.send([sale(0, 0, 1), sale(1, 600, 2)], [sale(1, 600, 2), sale(2, 590, 4)], [sale(3, 5, 8)])
-    job = WatermarkedRevenue(spark, f"{tmp_path}/job", lateness_seconds=30).drain(feed.source)
-    assert [revenue for _, revenue in values_of(job.totals.read(), "window_start", "revenue")] == [1, 4, 2]
-
-
-def test_watermarked_revenue_of_one_batch_is_the_full_recount(spark, data_dir):
-    assert_matches_sql(revenue_watermark_stream(spark, data_dir), data_dir, equivalent_sql("revenue_per_minute"))
-
-
 def test_a_late_purchase_joins_two_sessions(spark, feed, tmp_path):
     job = CustomerSessions(spark, f"{tmp_path}/job").drain(feed.send([sale(0, 0, 1), sale(1, 3600, 2)]))
     assert values_of(job.sessions.read(), "amount") == [1, 2]
@@ -210,7 +186,7 @@ def test_a_late_purchase_joins_two_sessions(spark, feed, tmp_path):
 def test_an_order_waits_falls_overdue_and_is_settled_by_a_late_answer(spark, feed, tmp_path):
     job = Confirmations(spark, f"{tmp_path}/job")
     arrivals = [sale(0, 0, 1), record(1, json.dumps("ping"), 901), record(2, order_json(status="CONFIRMED"), 900)]
-    outcomes = [values_of(job.drain(feed.send([arrival])).outcomes.read(), "outcome") for arrival in arrivals]
+    outcomes = [values_of(job.drain(feed.send([arrival])).outcomes(), "outcome") for arrival in arrivals]
     assert outcomes == [["waiting"], ["overdue"], ["confirmed"]]
 
 

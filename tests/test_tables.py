@@ -1,4 +1,7 @@
+import subprocess
+import sys
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,12 +12,13 @@ from pyspark.sql.types import StructType
 
 from tests.support import values_of
 from topictables.schemas import INT, LONG, STRING, optional, required
+from topictables.settings import PARTITION_BYTES, session_setting
 from topictables.tables import table as table_module
 from topictables.tables.catalog import CatalogTable
 from topictables.tables.commits import CommitConflict, TableNotFound
 from topictables.tables.evolution import SchemaMismatch, with_columns
 from topictables.tables.family import TableFamily
-from topictables.tables.keyed import MergeTable, UpsertTable
+from topictables.tables.partitioned import ByKey, PartitionedTable
 from topictables.tables.table import Batch, Divert, RowCountMismatch, Table
 from topictables.tables.warehouse import Warehouse
 
@@ -153,36 +157,46 @@ def test_compacting_does_not_switch_to_files_that_lack_rows(table, rows, monkeyp
     assert values_of(table.read(), "n") == [1, 2]
 
 
-def test_the_slower_of_two_writers_is_refused(spark, table, rows):
-    table.append(rows(1))
-
-    def overtaken(stored):
-        Table(spark, table.path).append(rows(2))
-        return stored
+def test_compaction_keeps_a_batch_that_arrives_meanwhile_but_yields_to_an_overwrite(spark, table, rows):
+    def overtaken_by(write):
+        return lambda stored: stored if write(Table(spark, table.path), rows(2)) else None
 
-    with pytest.raises(CommitConflict):
-        table.compact(keep=overtaken)
+    table.append(rows(1))
+    table.compact(keep=overtaken_by(Table.append))
     assert values_of(table.read(), "n") == [1, 2]
+    with pytest.raises(CommitConflict):
+        table.compact(keep=overtaken_by(Table.overwrite))
+    assert values_of(table.read(), "n") == [2]
 
 
-def test_many_small_batches_are_merged_without_rewriting_the_large_old_one(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_SMALL_FOLDERS", 3)
-    table.append(rows(*range(20)))
-    large = set(table.read().inputFiles())
-    for number in range(20, 25):
-        table.append(rows(number))
-
-    assert len(table.current().folders) <= 3
-    assert large < set(table.read().inputFiles())
-    assert values_of(table.read(), "n") == list(range(25))
-
-
-def test_large_folders_are_never_merged(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_SMALL_FOLDERS", 1)
+def test_only_compaction_merges_batches_and_it_leaves_large_ones_alone(table, rows, monkeypatch):
     monkeypatch.setattr(table_module, "SMALL_FOLDER_ROWS", 3)
     for numbers in [(1,), (2, 3, 4), (5, 6, 7), (8,)]:
         table.append(rows(*numbers))
-    assert list(table.current().folders.values()) == [3, 3, 2]
+    assert list(table.current().folders.values()) == [1, 3, 3, 1]
+    table.compact()
+    assert list(table.current().folders.values()) == [2, 3, 3]
+
+
+def test_of_processes_that_race_for_a_commit_file_exactly_one_wins(tmp_path):
+    racer = """
+import contextlib, pathlib, sys
+from topictables.sources.files import create_on_disk
+print(flush=True), input()
+for number in range(500):
+    with contextlib.suppress(FileExistsError):
+        create_on_disk(pathlib.Path(sys.argv[1], str(number)), sys.argv[2])
+        print(number)
+"""
+    pipes = {"stdin": subprocess.PIPE, "stdout": subprocess.PIPE, "bufsize": 0, "cwd": Path(__file__).parents[1]}
+    racers = {name: subprocess.Popen([sys.executable, "-c", racer, tmp_path, name], **pipes) for name in "ab"}
+    for process in racers.values():
+        process.stdout.readline()
+    for process in racers.values():
+        process.stdin.write(b"\n")
+    claims = [(won.decode(), name) for name, process in racers.items() for won in process.communicate()[0].split()]
+    assert sorted(claims) == sorted((file.name, file.read_text()) for file in tmp_path.iterdir())
+    assert len(claims) == 500
 
 
 def test_diverted_rows_are_not_doubled_when_only_they_were_committed(spark, table, rows, tmp_path):
@@ -192,22 +206,39 @@ def test_diverted_rows_are_not_doubled_when_only_they_were_committed(spark, tabl
     assert (values_of(table.read(), "n"), values_of(odd.read(), "n")) == ([2], [1, 3])
 
 
-def test_upserts_and_deletes_survive_the_merging_of_folders(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_SMALL_FOLDERS", 2)
-    keyed = UpsertTable(spark, str(tmp_path), SCHEMA, ["n"])
-    keyed.upsert(rows(*range(9)))
-    keyed.upsert(rows(1, name="b"), delete=rows(0, 1, 2))
-    keyed.upsert(rows(2, name="c"))
-    assert values_of(keyed.read().where("n < 4"), "n", "name") == [(1, "b"), (2, "c"), (3, "a")]
+def test_a_batch_replaces_only_its_own_buckets_and_only_once(spark, rows, tmp_path):
+    def greatest(versions):
+        return versions.groupBy("n").agg(F.max("name").alias("name"))
+
+    keyed = PartitionedTable(spark, str(tmp_path), SCHEMA, ByKey(["n"]))
+    with session_setting(spark, PARTITION_BYTES, "1000"):
+        keyed.merge(rows(*range(200)), greatest, Batch("loader", 0))
+        keyed.merge(rows(*range(400)), greatest, Batch("loader", 1))
+    before = set(keyed.read().inputFiles())
+    keyed.merge(rows(1, name="b"), greatest, Batch("loader", 2))
+    keyed.merge(rows(1, name="c"), greatest, Batch("loader", 2))
+    assert len(before) > 2 and len(before - set(keyed.read().inputFiles())) == 1
+    assert values_of(keyed.read(), "n", "name") == [(n, "b" if n == 1 else "a") for n in range(400)]
 
 
-def test_merge_table_combines_each_batch_once(spark, rows, tmp_path):
-    totals = MergeTable(
-        spark, str(tmp_path), SCHEMA, lambda parts: parts.groupBy("name").agg(F.expr("int(sum(n)) AS n"))
+def test_a_small_table_of_a_family_lies_in_at_most_two_files_of_a_batch(spark, tmp_path, as_if_huge):
+    batch = spark.range(3000).selectExpr(
+        "id AS kafka_offset", "if(id % 3 = 0, 'large', string(id % 100)) AS table_name"
     )
-    for number, offered in [(0, rows(1, 2)), (1, rows(4)), (1, rows(4))]:
-        totals.merge(offered, Batch("loader", number))
-    assert values_of(totals.read(), "name", "n") == [("a", 7)]
+    family = TableFamily.create(spark, str(tmp_path), StructType(required(kafka_offset=LONG)))
+    family.append(batch)
+    files = dict(
+        family.read().select("table_name", F.input_file_name()).distinct().groupBy("table_name").count().collect()
+    )
+    assert files.pop("large") > 1 and max(files.values()) <= 2 < len(family.read().inputFiles())
+
+
+def test_a_name_that_stands_for_two_tables_is_refused(spark, rows, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    Table.create(spark, warehouse.location("t"), SCHEMA)
+    TableFamily.create(spark, warehouse.family_location, SCHEMA).append(rows(1).withColumn("table_name", F.lit("t")))
+    with pytest.raises(TableNotFound, match="both"):
+        warehouse.scan("t")
 
 
 def test_a_family_keeps_tables_apart_whatever_their_names(spark, rows, tmp_path):
@@ -246,5 +277,7 @@ def test_catalog_table_takes_each_batch_once(spark, rows, tmp_path):
     offers = [(rows(1, 2), 0), (rows(1, 2), 0), (rows(), 1), (rows(3), 2)]
     assert [orders.append(offered, Batch("loader", number)) for offered, number in offers] == [2, 0, 0, 1]
     assert values_of(spark.table("shop.numbers"), "n") == [1, 2, 3]
+    assert CatalogTable(spark, "shop.numbers", SCHEMA).append(rows(3, 4), Batch("loader", 2)) == 1
+    assert [found.name for found in spark.catalog.listColumns("shop.numbers") if found.isPartition] == ["ingest_date"]
     with pytest.raises(SchemaMismatch):
         CatalogTable(spark, "shop.numbers", with_columns(SCHEMA, n=LONG))

@@ -8,13 +8,10 @@ import pytest
 
 from tests.plain import leading_object
 from tests.support import (
-    Feed,
     assert_matches_sql,
     assert_same_rows,
     at,
     frame,
-    order_json,
-    record,
     rows_of,
     stored_rows,
     values_of,
@@ -27,10 +24,8 @@ from topictables.jobs.sql import equivalent_sql, with_shared_views
 from topictables.jobs.tables import compact_small_files
 from topictables.schemas import REGISTRY, TABLE_POSITION
 from topictables.sources.datasets import read_table, table_path
-from topictables.streaming.follower import RegistryFollower
 from topictables.tables.table import Table
 from topictables.tables.warehouse import Warehouse
-from topictables.workflows.catch_up import CatchUp
 from topictables.workflows.registry import Registry, RequestRefused
 
 
@@ -110,46 +105,6 @@ def test_a_second_run_finds_nothing_to_do(spark, awkward_dir, tmp_path, job):
     assert job(spark, awkward_dir, str(tmp_path)).isEmpty()
 
 
-def test_interrupted_syncs_write_and_count_each_record_once(spark, warehouse, tmp_path, crash_before_commit):
-    registry, feed = Registry(warehouse), Feed(spark, tmp_path / "feed")
-    table_id = registry.register_topic("orders")
-
-    def sync(n_records):
-        records = [record(offset, order_json() if offset else None) for offset in range(n_records)]
-        registry.sync(CatchUp(warehouse, feed.send(records)))
-
-    for n_records, unfinished in [(3, "rows"), (4, "offsets"), (4, "registrations")]:
-        with crash_before_commit(unfinished):
-            sync(n_records)
-    registry.register_topic("meanwhile")
-    sync(6)
-
-    assert values_of(warehouse.scan("orders")[1], "kafka_offset") == [1, 2, 3, 4, 5]
-    assert values_of(registry.by_id(table_id), "status", "records_written") == [("running", 5)]
-
-
-def test_topics_join_and_leave_a_running_stream(spark, warehouse, tmp_path, crash_before_commit):
-    registry, feed = Registry(warehouse), Feed(spark, tmp_path / "feed")
-
-    def follow(*offsets):
-        feed.send(*([record(offset, order_json(), topic=topic) for topic in ("early", "late")] for offset in offsets))
-        RegistryFollower(registry, feed.source).drain(feed.source)
-
-    early = registry.register_topic("early")
-    follow(0)
-    registry.register_topic("late")
-    registry.request_stop(early)
-    with crash_before_commit("offsets"):
-        follow(1)
-    follow(2)
-
-    assert [values_of(warehouse.scan(name)[1], "kafka_offset") for name in ("early", "late")] == [[0, 1], [0, 1, 2]]
-    assert values_of(registry.read(), "topic", "status", "records_written") == [
-        ("early", "stopped", 2),
-        ("late", "running", 3),
-    ]
-
-
 def test_a_second_redrive_moves_nothing(spark, awkward_dir, tmp_path):
     first, second = (rows_of(redrive_dead_letters(spark, awkward_dir, str(tmp_path))) for _ in range(2))
     assert sum(row["n_recovered"] for row in first) == Table(spark, f"{tmp_path}/orders").row_count() > 0

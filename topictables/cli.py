@@ -6,7 +6,6 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +15,8 @@ from topictables.functions.names import default_table_name
 from topictables.jobs.catalog import Job, all_jobs
 from topictables.operators.codecs import AVRO, JSON, Codec, json_objects, json_orders
 from topictables.operators.decoding import Mode
+from topictables.operators.exposition import samples
 from topictables.operators.messages import ORDERS_TOPIC, PLACED_TOPIC, REVENUE_TOPIC, SOURCE_ORDER, order_messages
-from topictables.operators.workers import MAX_RESTARTS
 from topictables.settings import DEFAULT_FLUSH, FlushPolicy, build_session
 from topictables.sources.broker import BrokerOutput, BrokerTopics
 from topictables.sources.folders import TopicFolder, TopicSource
@@ -27,8 +26,8 @@ from topictables.streaming.follower import RegistryFollower
 from topictables.streaming.job import ForeignCheckpoint, StreamJob
 from topictables.streaming.materialize import TopicMaterializer
 from topictables.streaming.progress import ProgressLog
-from topictables.streaming.supervision import run_supervised
 from topictables.tables.commits import CommitConflict, TableNotFound
+from topictables.tables.destinations import Catalog
 from topictables.tables.evolution import SchemaMismatch
 from topictables.tables.table import Batch
 from topictables.tables.warehouse import Warehouse
@@ -62,6 +61,9 @@ def _parser() -> argparse.ArgumentParser:
 
     stored, reading, one_topic, streaming, showing = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--warehouse", required=True, help="the folder that holds the tables")
+    ingested = argparse.ArgumentParser(add_help=False, parents=[stored])
+    ingested.add_argument("--catalog", metavar="NAMESPACE", help="keep the rows in this namespace of a Spark catalog")
+    ingested.add_argument("--provider", default="parquet", help="the format of catalog tables, such as iceberg")
     reading.add_argument("--source", required=True, help=_PLACE)
     showing.add_argument("--limit", type=int, default=20, help="how many rows to show")
     one_topic.add_argument("--topic", default=ORDERS_TOPIC)
@@ -69,10 +71,9 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--flush-rows", type=int, default=DEFAULT_FLUSH.rows)
     streaming.add_argument("--flush-seconds", type=float, default=DEFAULT_FLUSH.seconds)
     streaming.add_argument("--progress", help="a folder for a table that logs every batch")
-    streaming.add_argument("--max-restarts", type=int, default=MAX_RESTARTS)
     streaming.add_argument("--drain", action="store_true", help="stop once nothing is left to read")
 
-    materialize = command("materialize", _materialize, reading, stored, one_topic, streaming)
+    materialize = command("materialize", _materialize, reading, ingested, one_topic, streaming)
     materialize.add_argument("--table", help="by default named after the topic")
     payloads = materialize.add_mutually_exclusive_group()
     payloads.add_argument("--decoder", choices=_DECODERS, default=Mode.STRICT.value, help="how orders are read")
@@ -86,28 +87,29 @@ def _parser() -> argparse.ArgumentParser:
     register.add_argument("topic")
     register.add_argument("--table", help="by default named after the topic")
 
-    command("follow", _follow, reading, stored, streaming)
-    command("sync", _sync, reading, stored, showing)
+    command("follow", _follow, reading, ingested, streaming)
+    command("sync", _sync, reading, ingested, showing)
 
     listing = command("list", _list, stored, showing).add_mutually_exclusive_group()
     listing.add_argument("--id", help="show only this registration")
     listing.add_argument("--topic", help="show only the registrations of this topic")
 
-    stop = command("stop", _stop, stored, showing)
+    stop = command("stop", _stop, ingested, showing)
     stop.add_argument("id")
     stop.add_argument("--source", help=f"{_PLACE} to drain from now; leave it out while `follow` runs")
 
-    query = command("query", _query, stored, showing)
+    query = command("query", _query, ingested, showing)
     query.add_argument("table")
     query.add_argument("--as-of", type=int, metavar="SNAPSHOT", help="read the table as it was at this snapshot")
 
     command("history", _history, stored, showing).add_argument("table")
+    command("stats", _stats, stored)
     command("compact", _compact, stored).add_argument("table")
     restore = command("restore", _restore, stored)
     restore.add_argument("table")
     restore.add_argument("snapshot", type=int)
 
-    publish = command("publish", _publish, stored, one_topic)
+    publish = command("publish", _publish, ingested, one_topic)
     publish.add_argument("table")
     publish.add_argument("--to", required=True, help=_PLACE)
     publish.add_argument("--run", type=int, default=0, help="a folder takes each run number once")
@@ -153,8 +155,8 @@ def _register(options: argparse.Namespace) -> None:
 
 def _follow(options: argparse.Namespace) -> None:
     """Stream all registered topics into their tables, picking up registrations and stops as they come."""
-    source = _source(options.source)
-    _stream(RegistryFollower(Registry(_warehouse(options)), source), source, options)
+    catch_up = _catch_up(options)
+    _stream(RegistryFollower(Registry(_warehouse(options)), catch_up), catch_up.source, options)
 
 
 def _sync(options: argparse.Namespace) -> None:
@@ -194,14 +196,21 @@ def _history(options: argparse.Namespace) -> None:
     _warehouse(options).history(options.table).orderBy(F.desc("snapshot_id")).show(options.limit, truncate=False)
 
 
+def _stats(options: argparse.Namespace) -> None:
+    """Print the records written, flush times and active registrations of a warehouse as Prometheus samples."""
+    warehouse = _warehouse(options)
+    for sample in samples(warehouse.flushes(), Registry(warehouse).read()).orderBy("line").toLocalIterator():
+        print(sample.line)
+
+
 def _compact(options: argparse.Namespace) -> None:
-    """Rewrite a materialized table into few large files."""
-    _warehouse(options).table(options.table).compact()
+    """Merge a table's small batches into few large files. Run it regularly; its stream can go on meanwhile."""
+    _warehouse(options).compact(options.table)
 
 
 def _restore(options: argparse.Namespace) -> None:
-    """Make an earlier snapshot of a materialized table current again. Its stream does not read again."""
-    _warehouse(options).table(options.table).restore(options.snapshot)
+    """Make an earlier snapshot of a table current again. Its stream does not read again."""
+    _warehouse(options).restore(options.table, options.snapshot)
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -246,19 +255,15 @@ def _job_parameter(job: Job, assignment: str) -> tuple[str, object]:
 
 
 def _stream(job: StreamJob, source: TopicSource, options: argparse.Namespace) -> None:
-    start = partial(
-        job.start,
-        source,
-        options.checkpoint,
-        flush=FlushPolicy(options.flush_rows, options.flush_seconds),
-        progress=ProgressLog(job.spark, options.progress) if options.progress else None,
-        until_drained=options.drain,
-    )
-    run_supervised(start, options.max_restarts)
+    flush = FlushPolicy(options.flush_rows, options.flush_seconds)
+    progress = ProgressLog(job.spark, options.progress) if options.progress else None
+    job.wait_for(job.start(source, options.checkpoint, flush=flush, progress=progress, until_drained=options.drain))
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.warehouse)
+    spark = build_session()
+    catalog = Catalog(spark, options.catalog, options.provider) if getattr(options, "catalog", None) else None
+    return Warehouse(spark, options.warehouse, catalog=catalog)
 
 
 def _catch_up(options: argparse.Namespace) -> CatchUp:

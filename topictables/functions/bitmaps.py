@@ -31,14 +31,3 @@ def bits_through(offset: str) -> Column:
 def has_bit(word: str, offset: str = "kafka_offset") -> Column:
     """Whether the offset's bit is set in `word`. A null word has no bits."""
     return F.zeroifnull(word).bitwiseAND(bit_of(offset)) != 0
-
-
-def repeated_bits(offset: str = "kafka_offset") -> Column:
-    """An aggregate over one word: a superset of the bits whose offsets occur more than once.
-
-    Pairs cancel out of an exclusive or, which reveals them exactly. If they do not explain the
-    row count, some offset came three times or more, and all offsets of the word are named.
-    """
-    present = F.bit_or(bit_of(offset))
-    paired = present.bitwiseXOR(F.bit_xor(bit_of(offset)))
-    return F.when(F.count("*") == F.bit_count(present) + F.bit_count(paired), paired).otherwise(present)

@@ -50,6 +50,10 @@ _REST_OF_STRING = r'(?<=")(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+
 _REST_OF_NUMBER = r"(?:(?<=0)|(?<=[1-9])\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?![\d.eE])"
 _NEXT_VALUE = rf'\G({_UP_TO_VALUE})(?:{_REST_OF_STRING}(")|{_REST_OF_NUMBER})'
 
+# `verbatim_fields` turns each number into a string between these marks, which no producer would send.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
+_NUMBER_MARK = "~number:5f0c27d1~"
+
 
 def to_payload(*fields: Column | str) -> Column:
     """A JSON object with nulls written out, times in UTC and non-finite numbers as strings."""
@@ -62,6 +66,22 @@ def text_fields(payload: Column | str, names: list[str]) -> Column:
     return F.from_json(payload, schema, _STANDARD_JSON)
 
 
+def may_be_respelled(text: Column) -> Column:
+    """Whether one of the `text_fields` may hold a number that went through a double, which loses digits."""
+    return (text.contains(".") | text.contains("Infinity")) & text.rlike(r'\A(?:[\[{"]|-?\d+\.\d+(?:E-?\d+)?\z)')
+
+
+def verbatim_fields(payload: Column | str, names: list[str]) -> Column:
+    """Slower `text_fields` for a valid payload, in which every number keeps the text that was sent."""
+    quoted = F.regexp_replace(payload, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+    marked = f'"?{_NUMBER_MARK}([^~]*+){_NUMBER_MARK}"?'
+
+    def unmarked(fields: Column) -> Column:
+        return F.struct(*(F.regexp_replace(fields[name], marked, "$1").alias(name) for name in [*names, _UNPARSED]))
+
+    return bind(text_fields(quoted, names), unmarked)
+
+
 def is_object(fields: Column) -> Column:
     """Whether the payload behind `text_fields` or `marked_fields` began with a standard JSON object."""
     return fields.isNotNull() & fields[_UNPARSED].isNull()
@@ -136,7 +156,7 @@ def was_string(payload: Column | str, name: str, text: Column) -> Column:
     The payload is read a second time only where the text could also stand for another type.
     """
     marked = marked_field(marked_fields(mark_strings(payload), [name]), name)
-    ambiguous = text.rlike(r'\A(?:[\[{"]|(?:true|false|-?\d+(?:\.\d+(?:E-?\d+)?)?)\z)')
+    ambiguous = text.rlike(r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*+)\z)')
     return F.when(ambiguous, marked.startswith(_MARK)).otherwise(text.isNotNull())
 
 

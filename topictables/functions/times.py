@@ -24,6 +24,11 @@ def floor_time(time: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, seconds * MICROS))
 
 
+def hour_number(time: Column | str) -> Column:
+    """How many whole hours after the epoch `time` lies."""
+    return F.floor(F.unix_seconds(time) / HOUR)
+
+
 def add_seconds(time: Column | str, seconds: Column | int) -> Column:
     """The instant `seconds` later."""
     return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("long") * MICROS)

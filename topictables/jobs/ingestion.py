@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from topictables.operators.codecs import AVRO
 from topictables.operators.decoding import Mode
 from topictables.operators.messages import ORDERS_TOPIC
-from topictables.operators.registry import active, routes
+from topictables.operators.registry import active, one_per_route
 from topictables.plans.counting import count_each
 from topictables.plans.workspace import output_folder
 from topictables.schemas import MULTI_TOPIC_ORDERS, ORDER_FIELDS, PARTITION, TABLE_POSITION
 from topictables.settings import DEFAULT_FLUSH, FlushPolicy
 from topictables.sources.broker import BrokerOutput, BrokerTopics
-from topictables.sources.datasets import read_records, read_table, table_path, table_source, topic_source
+from topictables.sources.datasets import read_table, table_path, table_source, topic_source
 from topictables.sources.outputs import OutputFolder
 from topictables.streaming.app import Application, PlacedForwarder
 from topictables.streaming.follower import RegistryFollower
@@ -49,9 +49,9 @@ def materialize_orders_topic(
 
 def materialize_registered_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream every actively registered topic into its table, all in one query; returns all the tables."""
-    wanted = routes(active(read_table(spark, data_dir, "table_registry")))
-    job = RoutedMaterializer(wanted, Warehouse(spark, output_folder(spark, output)))
-    return job.drain(topic_source(spark, data_dir)).table.read().drop("snapshot_id")
+    wanted, source = one_per_route(active(read_table(spark, data_dir, "table_registry"))), topic_source(spark, data_dir)
+    job = RoutedMaterializer(wanted, Warehouse(spark, output_folder(spark, output)), source)
+    return job.drain(source).catch_up.tables.read().select("table_name", *MULTI_TOPIC_ORDERS.names)
 
 
 def materialize_avro_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -63,9 +63,9 @@ def materialize_avro_topics(spark: SparkSession, data_dir: str, output: str | No
 
 def materialize_from_saved_offsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Resume every active registration at its saved offsets, decoding leniently; returns the new rows."""
-    catch_up = _catch_up(Warehouse(spark, output_folder(spark, output)), data_dir, Mode.LENIENT)
-    batch = catch_up.run(active(read_table(spark, data_dir, "table_registry")), read_records(spark, data_dir))
-    return catch_up.appended_by(batch).select("table_id", *TABLE_POSITION, *ORDER_FIELDS)
+    catch_up = _catch_up(Warehouse(spark, output_folder(spark, output)), data_dir, "table_id", Mode.LENIENT)
+    appended = catch_up.run(active(read_table(spark, data_dir, "table_registry")))
+    return appended.select("table_id", *TABLE_POSITION, *ORDER_FIELDS)
 
 
 def sync_registered_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -77,14 +77,15 @@ def sync_registered_tables(spark: SparkSession, data_dir: str, output: str | Non
 def stop_and_drain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write what stopping registrations have pending, save their offsets and keep them as stopped."""
     warehouse = Warehouse(spark, output_folder(spark, output))
-    return _registry(warehouse, data_dir).finish_stops(_catch_up(warehouse, data_dir)).select(*_DRAIN_REPORT)
+    catch_up = _catch_up(warehouse, data_dir, "table_id")
+    return _registry(warehouse, data_dir).finish_stops(catch_up).select(*_DRAIN_REPORT)
 
 
 def follow_registry_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream all registered topics on from their saved offsets, finishing starts and stops; returns the registry."""
-    registry = _registry(Warehouse(spark, output_folder(spark, output)), data_dir)
-    source = topic_source(spark, data_dir)
-    RegistryFollower(registry, source, read_table(spark, data_dir, "offset_commits")).drain(source)
+    warehouse = Warehouse(spark, output_folder(spark, output))
+    registry, catch_up = _registry(warehouse, data_dir), _catch_up(warehouse, data_dir)
+    RegistryFollower(registry, catch_up).drain(catch_up.source)
     return registry.read()
 
 
@@ -98,7 +99,7 @@ def dedupe_records_stream(spark: SparkSession, data_dir: str, output: str | None
 def upsert_saved_offsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream offset commits into a table of where each existing registration stands; returns the table."""
     job = SavedOffsets(spark, output_folder(spark, output), table_source(spark, data_dir, "table_registry"))
-    return job.drain(table_source(spark, data_dir, "offset_commits")).table.read()
+    return job.drain(table_source(spark, data_dir, "offset_commits")).positions()
 
 
 def ingest_progress_log(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2) -> DataFrame:
@@ -141,6 +142,6 @@ def _registry(warehouse: Warehouse, data_dir: str) -> Registry:
     return Registry(warehouse, table_path(data_dir, "table_registry"))
 
 
-def _catch_up(warehouse: Warehouse, data_dir: str, mode: Mode = Mode.STRICT) -> CatchUp:
+def _catch_up(warehouse: Warehouse, data_dir: str, once_per: str = "table_name", mode: Mode = Mode.STRICT) -> CatchUp:
     source = topic_source(warehouse.spark, data_dir)
-    return CatchUp(warehouse, source, read_table(warehouse.spark, data_dir, "offset_commits"), mode)
+    return CatchUp(warehouse, source, read_table(warehouse.spark, data_dir, "offset_commits"), mode, once_per)

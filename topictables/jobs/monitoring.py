@@ -15,7 +15,7 @@ from topictables.tables.table import save
 def worker_progress_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream worker reports into each worker's latest status and its progress across counter resets."""
     job = WorkerProgress(spark, output_folder(spark, output))
-    return job.drain(table_source(spark, data_dir, "worker_reports")).states.read()
+    return job.drain(table_source(spark, data_dir, "worker_reports")).states.read().drop("first_polled_at")
 
 
 def worker_error_episodes(spark: SparkSession, data_dir: str, max_restarts: int = workers.MAX_RESTARTS) -> DataFrame:
@@ -23,12 +23,6 @@ def worker_error_episodes(spark: SparkSession, data_dir: str, max_restarts: int
     return workers.error_episodes(read_table(spark, data_dir, "worker_reports"), max_restarts)
 
 
-def supervise_workers(spark: SparkSession, data_dir: str, max_restarts: int = workers.MAX_RESTARTS) -> DataFrame:
-    """Which live workers to restart, give up or remove, given how often each has already been restarted."""
-    reports = read_table(spark, data_dir, "worker_reports")
-    return workers.supervision(read_table(spark, data_dir, "live_workers"), reports, max_restarts)
-
-
 def active_workers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of reporting, active and failed workers in every minute."""
     return workers.activity(read_table(spark, data_dir, "worker_reports"))

@@ -32,7 +32,7 @@ def order_confirmation_stream(
 ) -> DataFrame:
     """Stream all topics into a table of which placed orders got an answer in time; returns the table."""
     job = Confirmations(spark, output_folder(spark, output), patience_seconds)
-    return job.drain(topic_source(spark, data_dir)).outcomes.read()
+    return job.drain(topic_source(spark, data_dir)).outcomes()
 
 
 def customer_sessions_stream(

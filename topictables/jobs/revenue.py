@@ -17,7 +17,7 @@ from topictables.plans.workspace import output_folder
 from topictables.schemas import POSITION
 from topictables.sources.datasets import read_records, read_table, topic_source
 from topictables.sources.outputs import OutputFolder
-from topictables.streaming.revenue import HoppingRevenue, TumblingRevenue, WatermarkedRevenue
+from topictables.streaming.revenue import HoppingRevenue, TumblingRevenue
 
 
 def revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def revenue_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_records(spark: SparkSession, data_dir: str, grace_seconds: int = 0) -> DataFrame:
     """The records that arrive after their one-minute window has closed, and by how much."""
-    late = with_lateness(_sales_to_scan(spark, data_dir)).where(is_late(grace_seconds))
+    late = with_lateness(_sales(spark, data_dir)).where(is_late(grace_seconds))
     return late.select(*POSITION, "product_id", "price", "record_ts", "window_start", "stream_time", "late_by_us")
 
 
@@ -40,12 +40,12 @@ def grace_period_losses(
     spark: SparkSession, data_dir: str, graces: Sequence[int] = (0, 10, 60, 300, 3600)
 ) -> DataFrame:
     """The records and revenue that each candidate grace period would lose, for choosing one."""
-    return revenue.grace_losses(_sales_to_scan(spark, data_dir), graces)
+    return revenue.grace_losses(_sales(spark, data_dir), graces)
 
 
 def revenue_changelog(spark: SparkSession, data_dir: str, grace_seconds: int = 0) -> DataFrame:
     """Every single update of the one-minute totals, with the message that would announce it."""
-    return revenue.changelog(_sales_to_scan(spark, data_dir), grace_seconds)
+    return revenue.changelog(_sales(spark, data_dir), grace_seconds)
 
 
 def revenue_spikes(spark: SparkSession, data_dir: str, factor: int = 3) -> DataFrame:
@@ -104,23 +104,10 @@ def revenue_hopping_stream(
     return _with_window_end(job.totals.read(), seconds)
 
 
-def revenue_watermark_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, lateness_seconds: int = 0
-) -> DataFrame:
-    """Stream all topics into one-minute revenue whose state a watermark keeps small; returns the totals."""
-    job = WatermarkedRevenue(spark, output_folder(spark, output), lateness_seconds=lateness_seconds)
-    return _with_window_end(job.drain(topic_source(spark, data_dir)).totals.read(), MINUTE)
-
-
 def _sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return revenue.sales_of(decode_orders(read_records(spark, data_dir)), *columns)
 
 
-def _sales_to_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A scan reads its input twice. Removing copies by a full shuffle lets both reads share one decoding."""
-    return revenue.sales_of(decode_orders(topic_source(spark, data_dir).read()))
-
-
 def _with_window_end(totals: DataFrame, seconds: int) -> DataFrame:
     window_end = add_seconds("window_start", seconds).alias("window_end")
     return totals.select(*revenue.PRODUCT_WINDOW, window_end, "n_records", "revenue")

@@ -21,6 +21,7 @@ _SHARED_VIEWS = [
     "timed_sales",
     "saved_positions",
     "pending_records",
+    "unknown_topics",
     "first_copies",
     "committed_rows",
     "ancestry",

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictables.operators import flushes, keys, offsets
-from topictables.operators.decoding import decode_orders
+from topictables.operators.decoding import decode_orders, readable
 from topictables.operators.messages import ORDERS_TOPIC, SOURCE_ORDER, order_messages
 from topictables.operators.replays import first_copies
-from topictables.operators.revenue import sales_of
+from topictables.operators.revenue import is_sale
 from topictables.plans.copies import each_once
 from topictables.plans.workspace import output_folder
 from topictables.schemas import ORDER_FIELDS, POSITION, RECORDS
@@ -100,7 +100,8 @@ def rekey_by_product(
 ) -> DataFrame:
     """Republish revenue-bearing records under their product, so that a product's records share a partition."""
     topics = OutputFolder(spark, output_folder(spark, output), partitions)
-    sales = sales_of(decode_orders(topic_source(spark, data_dir).read()), "record_value")
+    orders = readable(decode_orders(read_records(spark, data_dir)))
+    sales = orders.where(is_sale()).select(*POSITION, "record_ts", "product_id", "price", "record_value")
     topics.publish(keys.rekey(sales, "product_id"), keys.SEND_ORDER, Batch("rekey", run))
     numbered = keys.numbered_per_key(topics.read().drop("record_value"))
     return numbered.select(*POSITION, "record_key", "record_ts", "price", "key_seq", "out_partition")

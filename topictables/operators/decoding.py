@@ -1,18 +1,19 @@
 """From JSON payloads to typed order rows, or to the reason why not.
 
-Records are decoded before repeats are removed. Copies of a record are equal in every column, so
-comparing the few decoded columns finds them just as well, and payloads are not shuffled.
+Records are decoded before repeats are removed, so that payloads are not shuffled.
 """
 
+from collections.abc import Callable
 from enum import Enum
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topictables.functions.bitmaps import bit_of, bits_from, word_of
 from topictables.functions.columns import evaluated_once, first_that_applies, is_one_of
-from topictables.functions.json_text import is_object, text_fields, unquoted, was_string
+from topictables.functions.json_text import is_object, may_be_respelled, text_fields, verbatim_fields, was_string
 from topictables.functions.times import MAX_EPOCH_MILLIS, parse_instant, parse_wall_time, zone_seconds
 from topictables.plans.copies import each_once
 from topictables.plans.joins import join_lookup
@@ -24,7 +25,7 @@ FATAL_REASONS = ["empty_value", "corrupt_json", "bad_quantity", "bad_price"]
 
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _QUANTITY = rf"\A{_DECIMAL}\z"
-_PRICE = rf'\A(?:{_DECIMAL}|NaN|-?Infinity|"-?Infinity")\z'
+_PRICE = rf"\A(?:{_DECIMAL}|NaN|-?Infinity)\z"
 
 
 class Mode(Enum):
@@ -46,7 +47,8 @@ def decode_orders(records: DataFrame, mode: Mode = Mode.STRICT, extra_fields: tu
     No row is dropped, so this works on batches and streams alike. The struct `payload` keeps each
     field as the text that was sent, including any `extra_fields`.
     """
-    parsed = records.select("*", _payload(extra_fields)).select("*", _numbers(mode))
+    parsed = records.select("*", _payload(extra_fields)).withColumn("payload", _as_sent(extra_fields))
+    parsed = parsed.select("*", _numbers(mode))
     decoded = parsed.select("*", *_texts_and_time(mode), _reason(mode).alias("reason"))
     return decoded.where(_is_not_fatal()) if mode is Mode.FAIL_FAST else decoded
 
@@ -56,18 +58,35 @@ def _payload(extra_fields: tuple[str, ...]) -> Column:
     return evaluated_once(text_fields("record_value", [*ORDER_FIELDS, *extra_fields])).alias("payload")
 
 
+@cache
+def _as_sent(extra_fields: tuple[str, ...]) -> Column:
+    """`payload`, parsed once more in the rare case that a number lost its spelling. A price is a double anyway."""
+    payload = F.col("payload")
+    suspects = [may_be_respelled(payload[name]) for name in ORDER_FIELDS if name not in ("price", "event_time")]
+    is_suspect = reduce(or_, suspects, payload["price"].startswith('"')) & is_object(payload)
+    verbatim = verbatim_fields("record_value", [*ORDER_FIELDS, *extra_fields])
+    return evaluated_once(F.when(is_suspect, verbatim).otherwise(payload))
+
+
 @cache
 def _numbers(mode: Mode) -> Column:
     """The columns `quantity` and `price`, each null if it cannot be read, and computed only once."""
 
-    def number(name: str, pattern: str) -> Column:
+    def number(name: str, pattern: str, read: Callable[[Column], Column]) -> Column:
         sent = F.col("payload")[name]
         absent = sent.isNull() if mode is Mode.LENIENT else sent.isNull() | (sent == "")
-        return F.when(absent, 0.0).when(sent.rlike(pattern), unquoted(sent).try_cast("double"))
+        return F.when(absent, 0).when(sent.rlike(pattern), read(sent)).alias(name)
+
+    price = number("price", _PRICE, lambda sent: sent.try_cast("double"))
+    return F.inline(F.array(F.struct(number("quantity", _QUANTITY, _truncated), price)))
+
 
-    quantity = number("quantity", _QUANTITY).try_cast("int")
-    price = number("price", _PRICE)
-    return F.inline(F.array(F.struct(quantity.alias("quantity"), price.alias("price"))))
+def _truncated(decimal: Column) -> Column:
+    """A decimal number's text cut toward zero, or null beyond 32 bits. A double would round before it is cut."""
+    size = F.abs(decimal.try_cast("double"))
+    exact = F.regexp_replace(decimal, r"(\.0*+\d{17})\d++", "$1").try_cast("decimal(38, 27)")
+    whole = F.when(exact < 0, F.ceil(exact)).otherwise(F.floor(exact)).try_cast("int")
+    return F.coalesce(decimal.try_cast("int"), F.when(size < 0.5, 0).when(size < 2**32, whole))
 
 
 @cache
@@ -114,7 +133,7 @@ def readable(decoded: DataFrame) -> DataFrame:
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """Each rejected record once, unchanged, with its `reason`."""
-    return decoded.where(is_rejected()).select(*RECORDS.names, "reason").distinct()
+    return each_once(decoded.where(is_rejected()), *RECORDS.names, "reason")
 
 
 def is_rejected() -> Column:
@@ -123,9 +142,9 @@ def is_rejected() -> Column:
 
 
 def triaged(decoded: DataFrame, *columns: Column | str) -> DataFrame:
-    """`accepted` and `rejected` in one: each record's `columns` once, and its payload if it was refused."""
-    evidence = [F.when(is_rejected(), F.col(name)).alias(name) for name in RECORDS.names if name not in POSITION]
-    return each_once(decoded, *POSITION, *columns, *evidence, "reason")
+    """For a table and its quarantine: each delivery's stamp and `columns`, and its payload if it was refused."""
+    evidence = [F.when(is_rejected(), F.col(name)).alias(name) for name in ("record_key", "record_value")]
+    return decoded.select(*POSITION, "record_ts", *columns, *evidence, "reason")
 
 
 def without_payloads(decoded: DataFrame) -> DataFrame:

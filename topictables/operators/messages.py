@@ -7,6 +7,7 @@ from topictables.functions.columns import evaluated_once
 from topictables.functions.json_text import to_payload
 from topictables.functions.money import dollars, is_revenue
 from topictables.operators.decoding import decode_orders, readable
+from topictables.plans.copies import each_once
 from topictables.schemas import ORDER_FIELDS, POSITION
 
 # The topic that is read by default, and the two that are derived from it.
@@ -34,8 +35,8 @@ def order_messages(orders: DataFrame, topic: Column, key: str, value: Column | N
 
 def placed_messages(decoded: DataFrame, topic: str = PLACED_TOPIC) -> DataFrame:
     """Each newly placed order once, under the key that it arrived with and without unknown fields."""
-    placed = readable(decoded.where("status = 'PLACED'")).select(*POSITION, "record_key", *ORDER_FIELDS)
-    return order_messages(placed.distinct(), F.lit(topic), "record_key")
+    placed = readable(decoded.where("status = 'PLACED'"))
+    return order_messages(each_once(placed, *POSITION, "record_key", *ORDER_FIELDS), F.lit(topic), "record_key")
 
 
 def revenue_message() -> Column:

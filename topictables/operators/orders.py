@@ -89,44 +89,60 @@ def answer_candidates(events: DataFrame, patience_seconds: int) -> DataFrame:
     return placings.join(answers, TOPIC_ORDER).where(in_time).unionByName(waiting, allowMissingColumns=True)
 
 
-def best_answers(candidates: DataFrame) -> DataFrame:
-    """Per order, its earliest placing with the earliest answer to it.
+def best_answers(candidates: DataFrame, *per: Column) -> DataFrame:
+    """Per order, and `per` anything else, its earliest placing with the earliest answer to it.
 
     Outcomes break ties in alphabetical order: cancelled before confirmed, overdue before waiting.
     """
     preference = F.struct("placed_ts", F.isnull("answered_ts"), "answered_ts", "outcome")
-    best = candidates.groupBy(*TOPIC_ORDER).agg(F.min(preference).alias("best"))
+    best = candidates.groupBy(*TOPIC_ORDER, *per).agg(F.min(preference).alias("best"))
     return best.select(*TOPIC_ORDER, "best.placed_ts", "best.answered_ts", "best.outcome")
 
 
-def sessions(purchases: DataFrame, gap_seconds: int) -> DataFrame:
-    """Each customer's runs of purchases that lie at most `gap_seconds` apart.
+def session_pieces(purchases: DataFrame, gap_seconds: int) -> DataFrame:
+    """Each customer's purchases, summed up by periods so short that those of one always share a session."""
+    periods = purchases.groupBy(*CUSTOMER, floor_time("record_ts", gap_seconds).alias("period"))
+    return periods.agg(
+        F.min("record_ts").alias("first_ts"),
+        F.max("record_ts").alias("last_ts"),
+        F.count("*").alias("n_records"),
+        sum_where(is_revenue()).alias("amount"),
+    ).drop("period")
 
-    Purchases within one period of that length always share a session. Sessions are therefore cut on
-    one row per customer and period, which stays few even for a customer with most of the traffic.
+
+def joined_sessions(pieces: DataFrame, resends: DataFrame, gap_seconds: int) -> DataFrame:
+    """Sessions from the pieces, or earlier sessions, of a customer that lie at most `gap_seconds` apart.
+
+    A purchase among the `resends` is no further order if its session had begun by the previous placing.
+    A period's purchases all belong to the last session that starts before the period ends.
     """
-    slotted = purchases.withColumn("slot", floor_time("record_ts", gap_seconds))
-    slot = [*CUSTOMER, "slot"]
-    in_order = Window.partitionBy(*CUSTOMER).orderBy("slot")
-    continues = micros_between(F.lag("closes").over(in_order), "opens") <= gap_seconds * MICROS
-    starts = (
-        slotted.groupBy(*slot)
-        .agg(F.min("record_ts").alias("opens"), F.max("record_ts").alias("closes"))
-        .withColumn("start", F.when(continues, None).otherwise(F.col("opens")))
-        .select(*slot, F.max("start").over(in_order).alias("first_ts"))
-    )
+    in_order = Window.partitionBy(*CUSTOMER).orderBy("first_ts")
+    reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    start = F.when(micros_between(reached, "first_ts") <= gap_seconds * MICROS, None).otherwise(F.col("first_ts"))
+    to_end = gap_seconds * MICROS - 1
+    ends = (F.timestamp_micros(F.unix_micros(name) + to_end) for name in ("period", "previous_period"))
+    marks = resends.select(*CUSTOMER, *ends, "n").toDF(*CUSTOMER, "first_ts", "previous_ts", "n")
     return (
-        join_lookup(slotted, starts, slot)
+        pieces.unionByName(marks, allowMissingColumns=True)
+        .withColumn("start", F.when(F.isnotnull("last_ts"), start))
+        .withColumn("first_ts", F.max("start").over(in_order))
         .groupBy(*CUSTOMER, "first_ts")
         .agg(
-            F.max("record_ts").alias("last_ts"),
-            F.count("*").alias("n_records"),
-            F.count_distinct("order_id").alias("n_orders"),
-            sum_where(is_revenue()).alias("amount"),
+            F.expr("max(last_ts) AS last_ts"),
+            F.expr("sum(n_records) AS n_records"),
+            F.expr("sum(n_records) - sum(if(previous_ts >= first_ts, n, 0)) AS n_orders"),
+            F.expr("sum(amount) AS amount"),
         )
     )
 
 
+def resends_of(placings: DataFrame) -> DataFrame:
+    """Of the `n` placings of an order in each `period`, how many directly follow one in `previous_period`."""
+    earlier = F.lag("period").over(Window.partitionBy(*CUSTOMER, "order_id").orderBy("period"))
+    both_kinds = "stack(2, earlier, nvl2(earlier, 1L, 0L), period, n - 1) AS (previous_period, n)"
+    return placings.withColumn("earlier", earlier).selectExpr(*CUSTOMER, "period", both_kinds).where("n > 0")
+
+
 def price_findings(orders: DataFrame, prices: DataFrame) -> DataFrame:
     """The orders for unlisted products, or whose total is not the unit price times the quantity."""
     price = F.col("price")

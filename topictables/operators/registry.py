@@ -25,6 +25,11 @@ def routes(registry: DataFrame) -> DataFrame:
     return registry.select(*ROUTE).distinct()
 
 
+def one_per_route(registry: DataFrame) -> DataFrame:
+    """For each pair of topic and table, the lowest `table_id` that is registered for it."""
+    return registry.groupBy(*ROUTE).agg(F.min("table_id").alias("table_id"))
+
+
 def sole_routes(registry: DataFrame) -> DataFrame:
     """The routes into tables that only one topic feeds, so that their offsets are unambiguous."""
     feeds = routes(registry).groupBy("table_name").agg(F.min("topic").alias("topic"), F.count("*").alias("n"))

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topictables.functions.columns import first_that_applies
 from topictables.functions.times import MINUTE, floor_time
 from topictables.plans.scans import previous, row_number, running_sum, scan_sorted
 from topictables.schemas import ACTIVE_STATUSES
 
-# How often a failed worker is restarted before it is given up.
+# A worker with more outages than this is over its limit.
 MAX_RESTARTS = 5
 
+COUNTERS = ["n_reports", "n_resets", "rows_gained"]
+
 
 def activity(reports: DataFrame) -> DataFrame:
     """Per minute, how many workers reported and how many were last seen active or failed."""
@@ -56,60 +57,24 @@ def error_episodes(reports: DataFrame, max_restarts: int = MAX_RESTARTS) -> Data
     )
 
 
-def supervision(workers: DataFrame, reports: DataFrame, max_restarts: int = MAX_RESTARTS) -> DataFrame:
-    """What to do with each worker: restart a failed one while it has restarts left, and remove a stopped one.
-
-    Every error report that another status follows counts as one restart used.
-    """
-    polls = reports.selectExpr("table_id", "polled_at", "status = 'error' AS failed").distinct()
-    recoveries = (
-        scan_sorted(polls, ["table_id"], ["polled_at"], before=previous("failed"))
-        .where("before.failed AND NOT failed")
-        .groupBy("table_id")
-        .agg(F.count("*").alias("restarts_used"))
-    )
-    status = F.col("status")
-    action = first_that_applies(
-        remove=status == "stopped",
-        none=status != "error",
-        restart=F.col("restarts_used") < max_restarts,
-        give_up=F.lit(True),
-    )
-    counted = workers.drop("records_written").join(recoveries, "table_id", "left").fillna(0, ["restarts_used"])
-    return counted.withColumn("action", action)
-
-
-def progress_of_each(reports: DataFrame) -> DataFrame:
-    """Every distinct report as the progress of a worker that reported only once."""
-    return reports.selectExpr(
-        "table_id",
-        "1L AS n_reports",
-        "polled_at AS last_polled_at",
-        "status",
-        "records_written",
-        "error_text",
-        "0L AS n_resets",
-        "0L AS rows_gained",
-    )
-
-
-def combine_progress(progress: DataFrame) -> DataFrame:
-    """Chain each worker's rows of progress into one. All but its earliest must be single reports.
+def progress(reports: DataFrame) -> DataFrame:
+    """Per worker, the span and the latest of its distinct reports, and the `COUNTERS` over them.
 
     A counter that falls was reset, and has since gained its whole new value.
     """
     counter = F.col("records_written")
     before = F.col("before.records_written")
     gain = F.when(counter < before, counter).otherwise(F.zeroifnull(counter - before))
-    latest = F.max(F.struct("last_polled_at", "status", "records_written", "error_text"))
+    latest = F.max(F.struct(F.col("polled_at").alias("last_polled_at"), "status", "records_written", "error_text"))
     return (
-        scan_sorted(progress, ["table_id"], ["last_polled_at"], before=previous("records_written"))
+        scan_sorted(reports, ["table_id"], ["polled_at"], before=previous("records_written"))
         .groupBy("table_id")
         .agg(
-            F.sum("n_reports").alias("n_reports"),
+            F.count("*").alias("n_reports"),
+            F.min("polled_at").alias("first_polled_at"),
             latest.alias("latest"),
-            (F.sum("n_resets") + F.count_if(counter < before)).alias("n_resets"),
-            F.sum(F.col("rows_gained") + gain).alias("rows_gained"),
+            F.count_if(counter < before).alias("n_resets"),
+            F.sum(gain).alias("rows_gained"),
         )
-        .select("table_id", "n_reports", "latest.*", "n_resets", "rows_gained")
+        .select("table_id", "n_reports", "first_polled_at", "latest.*", "n_resets", "rows_gained")
     )

@@ -1,64 +1,21 @@
-"""Removing redelivered records while shuffling as few rows as possible.
+"""Removing redelivered records."""
 
-Copies of a record are equal in every column, so `distinct` removes them, at the price of shuffling
-all the other records too. `find_copies` looks at positions alone and marks the records that came
-twice in the column `may_repeat`. `each_once` then shuffles only those.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topictables.functions.bitmaps import has_bit, repeated_bits, word_of
-from topictables.plans.joins import Lookup
-from topictables.schemas import OFFSET_WORD, PARTITION
-
-MAY_REPEAT = "may_repeat"
 
+def each_once(
+    records: DataFrame, *columns: Column | str, per: Sequence[str] = (), lowest: str | None = None
+) -> DataFrame:
+    """The `columns` of every record once, or once `per` value of some of them. They must include its position.
 
-def find_copies(records: DataFrame, words: DataFrame | None = None) -> DataFrame:
-    """Flag the records that came more than once, unless there are too many of them to broadcast.
-
-    A caller that already has the `repeated` bits of the records' `words` passes them to save a read.
+    Only positions are compared, and the rest travels as values: from any copy, or from that with the
+    `lowest` value in a column. Each task drops the copies that it read before the shuffle.
     """
-    if words is None:
-        words = records.groupBy(*PARTITION, word_of().alias("word")).agg(repeated_bits().alias("repeated"))
-    repeats = Lookup(words.where("repeated != 0").select(*OFFSET_WORD, "repeated"))
-    if repeats.is_empty:
-        return flag_copies(records, False)
-    if not repeats.is_small:
-        return records
-    checked = repeats.join(records.withColumn("word", word_of()), OFFSET_WORD, "left")
-    return flag_copies(checked, has_bit("repeated")).select(*records.columns, MAY_REPEAT)
-
-
-def flag_copies(records: DataFrame, may_repeat: Column | bool) -> DataFrame:
-    """Tell `each_once` which records may have a copy. The flag must be true on every copy."""
-    return records.withColumn(MAY_REPEAT, F.lit(may_repeat))
-
-
-def each_once(records: DataFrame, *columns: Column | str) -> DataFrame:
-    """The `columns` of every record once; by default all of them. They must include its position."""
-    columns = columns or records.drop(MAY_REPEAT).columns
-    if MAY_REPEAT not in records.columns:
-        return records.select(*columns).distinct()
-    singles = records.where(~F.col(MAY_REPEAT))
-    copies = records.where(F.col(MAY_REPEAT))
-    return singles.select(*columns).union(copies.select(*columns).distinct())
-
-
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Keep one of the equal rows in each Arrow batch, without state and without a shuffle.
-
-    Unlike its batch form, a streaming `dropDuplicates` has no step before its shuffle, so it would
-    send every copy of a much redelivered record to one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            unique = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from unique.cast(batch.schema).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+    # The offset comes first because it decides nearly every comparison.
+    keys, rows = ["kafka_offset", "kafka_partition", "topic", *per], records.select(*columns or ["*"])
+    values = F.struct(*rows.drop(*keys).columns)
+    chosen = F.min_by(values, lowest) if lowest else F.first(values)
+    return rows.groupBy(*keys).agg(chosen.alias("values")).select(*keys, "values.*").select(*rows.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 BLOCK_ROWS = "spark.topictables.blockRows"
 BROADCAST_BYTES = "spark.topictables.broadcastBytes"
-SMALL_BATCH_ROWS = "spark.topictables.smallBatchRows"
+PARTITION_BYTES = "spark.topictables.partitionBytes"
 
 # No result depends on these; they only make long-running jobs cheaper.
 RECOMMENDED = {
@@ -19,6 +19,9 @@ RECOMMENDED = {
     # A batch compiles more classes than the default cache holds, and isolated streams share none.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -46,6 +49,11 @@ class FlushPolicy:
     def millis(self) -> int:
         return round(self.seconds * 1000)
 
+    @property
+    def poll_millis(self) -> int:
+        """How often a stream looks for new rows."""
+        return min(300, self.millis)
+
 
 DEFAULT_FLUSH = FlushPolicy()
 
@@ -70,9 +78,9 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
-def small_batch_rows(spark: SparkSession) -> int:
-    """The number of records up to which all are shuffled to remove copies, instead of finding these first."""
-    return int(spark.conf.get(SMALL_BATCH_ROWS, "1000000"))
+def partition_bytes(spark: SparkSession) -> int:
+    """The size beyond which a key range of a state table is written as several."""
+    return int(spark.conf.get(PARTITION_BYTES, str(4 * 2**20)))
 
 
 @contextmanager

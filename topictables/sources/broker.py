@@ -1,9 +1,9 @@
 """Kafka as a source and a destination. Needs Spark's `spark-sql-kafka-0-10` package."""
 
 import json
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, closing
 from dataclasses import dataclass, field, replace
-from typing import Self
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,9 @@ from topictables.tables.table import Batch
 Offsets = dict[str, dict[int, int]]
 
 CONNECTOR = "kafka"
-POLL_MILLIS = 300
+
+# The offset by which the connector means the oldest retained record.
+_EARLIEST = -2
 
 # Sends are acknowledged by all replicas, never doubled by a retry, and batched and compressed.
 PRODUCER_SETTINGS = {
@@ -42,6 +44,7 @@ class BrokerTopics:
     topics: tuple[str, ...] = ()
     schema: StructType = RECORDS
     extra: dict[str, str] = field(default_factory=dict)
+    in_order: ClassVar[bool] = True
 
     def subscribe(self, *topics: str) -> Self:
         """The same source, narrowed to the topics with exactly these names."""
@@ -54,8 +57,26 @@ class BrokerTopics:
     def stream(self, flush: FlushPolicy) -> DataFrame:
         return self.envelope(self.spark.readStream.format(CONNECTOR).options(**self.stream_options(flush)).load())
 
-    def poll_millis(self, flush: FlushPolicy) -> int:
-        return min(POLL_MILLIS, flush.millis)
+    def read_from(self, starts: DataFrame) -> DataFrame:
+        """Fetch only these topics, from these offsets. The connector wants them all in one option."""
+        wanted = {(row.topic, row.kafka_partition): row.start_offset for row in starts.collect()}
+        offsets = {
+            topic: {partition: wanted.get((topic, partition)) or _EARLIEST for partition in range(n_partitions)}
+            for topic, n_partitions in sorted(self.partition_counts({topic for topic, _ in wanted}).items())
+        }
+        return self.subscribe(*offsets).read(offsets) if offsets else self.spark.createDataFrame([], self.schema)
+
+    def unknown(self, topics: DataFrame) -> DataFrame:
+        present = self.partition_counts({row.topic for row in topics.collect()})
+        return topics.where(~F.col("topic").isin(list(present)))
+
+    def partition_counts(self, topics: set[str]) -> dict[str, int]:
+        """How many partitions each of these topics has, if it exists, by the connector's own admin client."""
+        settings = {key[len("kafka.") :]: value for key, value in self._options().items() if key.startswith("kafka.")}
+        with closing(getattr(self.spark._jvm, "org.apache.kafka.clients.admin.AdminClient").create(settings)) as admin:
+            present = [topic for topic in admin.listTopics().names().get() if topic in topics]
+            described = admin.describeTopics(present).allTopicNames().get()
+            return {topic: described[topic].partitions().size() for topic in present}
 
     def holding(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
         """A broker sends whole records for every read, so a batch is fetched once and cached."""

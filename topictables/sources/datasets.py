@@ -3,9 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topictables import schemas
-from topictables.plans.copies import find_copies
-from topictables.settings import small_batch_rows
-from topictables.sources.files import Files
 from topictables.sources.folders import Folder, TopicFolder
 
 TABLES = {
@@ -22,14 +19,6 @@ TABLES = {
     "product_prices": schemas.PRODUCT_PRICES,
 }
 
-# Payloads compress about fivefold and are slow to parse, so a little Parquet is a task's worth of
-# work. A scan rarely gives a task less than the second figure.
-_BYTES_WORTH_A_TASK = 2**19
-_SMALLEST_SPLIT = 4 * 2**20
-
-# About what a record takes in Parquet, for judging an input's size without reading it.
-_BYTES_PER_RECORD = 100
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where one of the tables lies."""
@@ -47,21 +36,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def topic_source(spark: SparkSession, data_dir: str, name: str = "topic_records") -> TopicFolder:
-    """The retained records, for jobs that decode their payloads.
-
-    Input too small to give every core a split is spread first. Larger input is decoded where it
-    is read, so that raw payloads are never shuffled at scale.
-    """
-    path = table_path(data_dir, name)
-    size = Files(spark, path).size(path)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    spread = tasks > 1 and size < cores * _SMALLEST_SPLIT
-    return TopicFolder(spark, path, TABLES[name], min_partitions=tasks if spread else None)
+    """The retained records, as a source of topics."""
+    return TopicFolder(spark, table_path(data_dir, name), TABLES[name])
 
 
 def read_records(spark: SparkSession, data_dir: str, name: str = "topic_records") -> DataFrame:
-    """The retained records, for jobs that go through `each_once` of them a single time."""
-    source = topic_source(spark, data_dir, name)
-    is_large = Files(spark, source.path).size(source.path) > small_batch_rows(spark) * _BYTES_PER_RECORD
-    return find_copies(source.read()) if is_large else source.read()
+    """All deliveries of the retained records."""
+    return read_table(spark, data_dir, name)

@@ -4,12 +4,15 @@ import math
 import uuid
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from topictables.plans.joins import Lookup, bounds_of, within_bounds
 from topictables.schemas import RECORDS
 from topictables.settings import PARQUET_OPTIONS, FlushPolicy
 from topictables.sources.files import Files
@@ -17,6 +20,9 @@ from topictables.sources.files import Files
 # By default a stream silently skips a file that turns up with a time more than a week in the past.
 _ANY_AGE = "36500d"
 
+# A scan's filter names the partitions with the most to skip; a longer one would cost more than it saves.
+_PUSHED_PARTITIONS = 32
+
 
 class Source(Protocol):
     """Rows that can be read as they stand or followed as they arrive."""
@@ -27,26 +33,31 @@ class Source(Protocol):
     def stream(self, flush: FlushPolicy) -> DataFrame:
         """Everything that it holds or will receive, from the earliest row."""
 
-    def poll_millis(self, flush: FlushPolicy) -> int:
-        """How often a stream should look for new rows."""
-
     def holding(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
         """Makes a batch of the stream cheap to read several times."""
 
 
 class TopicSource(Source, Protocol):
-    """A source of topic records."""
+    """A source of topic records. It is `in_order` if no record ever appears below an offset already seen."""
+
+    in_order: bool
 
     def subscribe(self, *topics: str) -> Self:
         """The same source, narrowed to the topics with exactly these names."""
 
+    def read_from(self, starts: DataFrame) -> DataFrame:
+        """At least the records of each `topic`, less those below the `start_offset` of a `kafka_partition`."""
+
+    def unknown(self, topics: DataFrame) -> DataFrame:
+        """The rows whose `topic` the source does not have."""
+
 
 @dataclass(frozen=True)
 class Folder:
     """A Parquet file, or a folder into which Parquet files arrive.
 
-    Files carry no row count that a trigger could wait for, so only the time limit of a flush
-    policy applies. Intake is unlimited unless `files_per_batch` is given.
+    A file is a batch that its producer has already flushed, so a stream takes it at the next poll and
+    no row waits for either limit of a flush policy. Intake is unlimited unless `files_per_batch` is given.
     """
 
     spark: SparkSession
@@ -63,9 +74,6 @@ class Folder:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return self._shaped(reader.parquet(self._stream_path()))
 
-    def poll_millis(self, flush: FlushPolicy) -> int:
-        return flush.millis
-
     def holding(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
         """Nothing is held, as reading compressed Parquet again costs less than caching it."""
         return nullcontext(batch)
@@ -75,10 +83,10 @@ class Folder:
 
     def _stream_path(self) -> str:
         """A file stream takes a folder or a pattern, so a single file is given as a pattern."""
-        files = Files(self.spark, self.path)
-        if not files.is_file(self.path):
-            return self.path
-        parent, _, name = files.qualified(self.path).rpartition("/")
+        return self._as_pattern() if Files(self.spark, self.path).is_file(self.path) else self.path
+
+    def _as_pattern(self) -> str:
+        parent, _, name = Files(self.spark, self.path).qualified(self.path).rpartition("/")
         return f"{parent}/{{{name}}}"
 
 
@@ -86,37 +94,50 @@ class Folder:
 class TopicFolder(Folder):
     """Topic records kept as Parquet files, in any order and possibly more than once.
 
-    `min_partitions` spreads the records over that many tasks, like the Kafka option of that name.
+    Promising that files arrive `in_order` lets a catch-up skip everything below its saved offsets.
     """
 
     schema: StructType = RECORDS
     topics: tuple[str, ...] = ()
-    min_partitions: int | None = None
+    in_order: bool = False
 
     def subscribe(self, *topics: str) -> Self:
         return replace(self, topics=topics)
 
+    def read_from(self, starts: DataFrame) -> DataFrame:
+        furthest = starts.where("start_offset > 0").orderBy(F.desc("start_offset")).take(_PUSHED_PARTITIONS)
+        unread = (
+            (F.col("topic") != start.topic)
+            | F.expr(f"kafka_partition != {start.kafka_partition} OR kafka_offset >= {start.start_offset}")
+            for start in furthest
+        )
+        return self.read().where(reduce(and_, unread, F.lit(True)))
+
+    def unknown(self, topics: DataFrame) -> DataFrame:
+        sought = Lookup(topics, **bounds_of("topic"))
+        present = self.read().where(within_bounds(sought.measured, "topic")).select("topic").distinct()
+        return sought.rows.join(present, "topic", "left_anti")
+
     def in_batches(self, batches: int, scratch: str) -> Self:
-        """The same records in at least that many batches, so that a backlog is committed piece by piece.
+        """The same records in at least that many batches, if there are as many records.
 
-        A stream takes whole files, in no order of offsets. A folder is read where it is and gives at
-        most one batch per file; a single file is first cut into smaller ones below `scratch`.
+        A stream takes whole files, so a backlog with too few of them is first cut up below `scratch`.
         """
         if batches <= 1:
             return self
-        source = backlog = self
-        if Files(self.spark, self.path).is_file(self.path):
-            records = self.read()
-            source = replace(self, path=f"{scratch}/*", min_partitions=None)
-            backlog = replace(source, path=f"{scratch}/{uuid.uuid4().hex}")
-            file_rows = math.ceil(records.count() / (batches * self.spark.sparkContext.defaultParallelism))
-            records.write.options(maxRecordsPerFile=file_rows, **PARQUET_OPTIONS).parquet(backlog.path)
-        n_files = len(backlog.read().inputFiles())
+        # Given as a pattern, the backlog can share a checkpoint with the pieces cut by an earlier run.
+        source, n_files = replace(self, path=self._as_pattern()), self._count_files(self.path)
+        if n_files < batches:
+            records, folder = self.read(), f"{scratch}/{uuid.uuid4().hex}"
+            file_rows = max(records.count() // batches, 1)
+            records.write.options(maxRecordsPerFile=file_rows, **PARQUET_OPTIONS).parquet(folder)
+            source, n_files = replace(self, path=f"{scratch}/*"), self._count_files(folder)
         fair_share = math.ceil(n_files / batches)
         leaving_enough = (n_files - 1) // (batches - 1)
         return replace(source, files_per_batch=max(1, min(fair_share, leaving_enough)))
 
+    def _count_files(self, path: str) -> int:
+        return self.spark.read.format("binaryFile").load(path).count()
+
     def _shaped(self, rows: DataFrame) -> DataFrame:
-        if self.topics:
-            rows = rows.where(F.col("topic").isin(*self.topics))
-        return rows.repartition(self.min_partitions) if self.min_partitions else rows
+        return rows.where(F.col("topic").isin(*self.topics)) if self.topics else rows

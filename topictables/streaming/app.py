@@ -1,12 +1,13 @@
 """Forwarding placed orders, and running several consumers of one stream as one application."""
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Protocol
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from topictables.operators.decoding import decode_orders, without_payloads
 from topictables.operators.messages import PLACED_TOPIC, REVENUE_TOPIC, SOURCE_ORDER, placed_messages
-from topictables.plans.copies import each_once, flag_copies
 from topictables.plans.workspace import cached
 from topictables.sources.outputs import Output
 from topictables.streaming.job import TopicJob
@@ -42,7 +43,7 @@ class PlacedForwarder(TopicJob):
 
 
 class Application(TopicJob):
-    """Reads and decodes each batch once for all its branches, which start and stop together.
+    """Reads and decodes each batch once for all its branches, which start and stop together and run side by side.
 
     A failing branch stops the stream with an error that names it. After a restart, the branches
     that had finished the batch ignore it and the others catch up.
@@ -53,14 +54,16 @@ class Application(TopicJob):
         self.branches = branches
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
-        written = 0
-        with cached(each_once(without_payloads(decode_orders(rows)))) as decoded:
-            for name, branch in self.branches.items():
+        with cached(without_payloads(decode_orders(rows))) as decoded, ThreadPoolExecutor() as threads:
+
+            @inheritable_thread_target(rows.sparkSession)
+            def run(name: str) -> int:
                 try:
-                    written += branch.handle(flag_copies(decoded, False), batch)
+                    return self.branches[name].handle(decoded, batch)
                 except Exception as error:
                     raise BranchFailed(f"branch {name} failed in batch {batch.number}: {error}") from error
-        return written
+
+            return sum(threads.map(run, self.branches))
 
 
 def metrics_application(spark: SparkSession, location: str, placed: Output, revenue: Output) -> Application:

@@ -1,55 +1,71 @@
 """The service's main loop: one stream for all registered topics, which come and go while it runs."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from topictables.schemas import ACTIVE_STATUSES
-from topictables.sources.folders import TopicSource
+from topictables.sources.folders import Source
 from topictables.streaming.job import StreamJob
-from topictables.tables.commits import Snapshot
 from topictables.tables.table import Batch
 from topictables.workflows.catch_up import CatchUp
-from topictables.workflows.registry import Registry
+from topictables.workflows.registry import Registry, is_copying
 
-_FOLLOWED_STATUSES = [*ACTIVE_STATUSES, "stopping"]
+SETTLE_SECONDS = 10
 
-# More new topics than this are found by reading the whole source instead of naming them.
-_MAX_NAMED_TOPICS = 1000
+_REGISTRATION = ["table_id", "topic"]
 
 
 class RegistryFollower(StreamJob):
-    """Appends each batch to the tables of the registrations that exist at that moment.
+    """Appends each batch to the tables of the registrations that it follows, in whatever order records come.
 
-    A new registration first gets what `source` still retains of its topic and then joins the stream.
-    A stopping one takes a last batch and is kept as stopped. Each registration has its own saved
-    offsets, so partitions must arrive in offset order, as they do from a broker. Changes to the
-    registry take effect with the next batch, of whatever topic.
+    Before the stream starts, every `settle_seconds` while `wait_for` waits, and when it ends, the registry is
+    settled whether or not records arrive. A new registration then gets what the source retains and
+    joins the stream, a stopping one is drained, and counters are brought up to date. A registration
+    whose records cannot be read or written goes into `error`, and the others go on.
     """
 
-    def __init__(self, registry: Registry, source: TopicSource, commits: DataFrame | None = None) -> None:
+    def __init__(self, registry: Registry, catch_up: CatchUp, settle_seconds: float = SETTLE_SECONDS) -> None:
         super().__init__(registry.warehouse.spark, f"{registry.warehouse.family_location}/follower")
         self.registry = registry
-        self.source = source
-        self.commits = commits
+        self.catch_up = catch_up
+        self.settle_seconds = settle_seconds
+        self._turn = Lock()
+
+    def start(self, source: Source, checkpoint: str | None = None, **options: object) -> StreamingQuery:
+        self.settle()
+        return super().start(source, checkpoint, **options)
+
+    def wait_for(self, query: StreamingQuery) -> None:
+        try:
+            while not query.awaitTermination(self.settle_seconds):
+                self.settle()
+        finally:
+            query.stop()
+        self.settle()
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
-        catch_up = CatchUp(self.registry.warehouse, self.source, self.commits)
-        base = self.registry.table.current()
-        rows_before = catch_up.tables.stored.row_count()
-        self._admit_newcomers(catch_up, base)
-        self.registry.drain(catch_up, _FOLLOWED_STATUSES, base, rows, followed_version=base.snapshot_id)
-        return catch_up.tables.stored.row_count() - rows_before
-
-    def _admit_newcomers(self, catch_up: CatchUp, base: Snapshot) -> None:
-        """Bring the registrations that missed the previous batch up to date. None can miss the first."""
-        previous = base.properties.get("followed_version")
-        if previous is None or base.snapshot_id == previous + 1:
-            return
-        newcomers = self._followed(base.snapshot_id).join(self._followed(previous), ["table_id", "topic"], "left_anti")
-        topics = [row.topic for row in newcomers.select("topic").distinct().take(_MAX_NAMED_TOPICS + 1)]
-        if topics:
-            retained = self.source if len(topics) > _MAX_NAMED_TOPICS else self.source.subscribe(*topics)
-            catch_up.run(newcomers, records=retained.read())
-
-    def _followed(self, version: int) -> DataFrame:
-        return self.registry.table.read(version).where(F.col("status").isin(_FOLLOWED_STATUSES))
+        with self._turn:
+            followed = self.registry.read().where(is_copying()).join(self._admitted(), _REGISTRATION, "left_semi")
+            n_rows, failures = self.catch_up.run_apart(followed, rows)
+            self.registry.record_failures(followed, failures)
+            return n_rows
+
+    def settle(self) -> None:
+        """Finish starts and stops and bring the counters up to date, unless nothing has changed."""
+        with self._turn:
+            base = self.registry.table.current()
+            is_unchanged = base.properties.get("followed_version") == base.snapshot_id - 1
+            if is_unchanged and base.properties["counted_through"] == self.catch_up.version():
+                return
+            present = self.registry.table.read(base.snapshot_id)
+            stopping, copying = present.where(F.col("status") == "stopping"), present.where(is_copying())
+            newcomers = copying.join(self._admitted(), _REGISTRATION, "left_anti")
+            unread = newcomers.unionByName(stopping)
+            self.registry.drain(self.catch_up, copying.union(stopping), unread, followed_version=base.snapshot_id)
+
+    def _admitted(self) -> DataFrame:
+        """The registrations that have missed no batch. The first stream starts at the earliest record, for all."""
+        version = self.registry.table.current().properties.get("followed_version")
+        return self.registry.table.read(version).where(is_copying())

@@ -61,14 +61,18 @@ class StreamJob(ABC):
         if until_drained:
             stream = stream.trigger(availableNow=True)
         else:
-            stream = stream.trigger(processingTime=f"{source.poll_millis(flush)} milliseconds")
+            stream = stream.trigger(processingTime=f"{flush.poll_millis} milliseconds")
         return stream.option("checkpointLocation", checkpoint).start()
 
     def drain(self, source: Source, checkpoint: str | None = None, progress: ProgressLog | None = None) -> Self:
         """Handle everything that the source holds now, then stop. Raises if a batch fails."""
-        self.start(source, checkpoint, progress=progress, until_drained=True).awaitTermination()
+        self.wait_for(self.start(source, checkpoint, progress=progress, until_drained=True))
         return self
 
+    def wait_for(self, query: StreamingQuery) -> None:
+        """Block until the job's query ends. Raises if a batch fails."""
+        query.awaitTermination()
+
     def read(self, source: Source, flush: FlushPolicy) -> DataFrame:
         """The stream whose batches the job handles."""
         return source.stream(flush)
@@ -115,5 +119,5 @@ class TopicJob(StreamJob):
         return OffsetLedger(self.spark, f"{self.location}/offsets")
 
     def run_batch(self, rows: DataFrame, batch: Batch) -> int:
-        with self.ledger.unseen(rows, batch) as records:
+        with self.ledger.handling(rows, batch) as records:
             return self.process(records, batch)

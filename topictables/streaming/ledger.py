@@ -2,91 +2,70 @@
 
 `dropDuplicates` keeps one state entry per record for ever, or forgets by a watermark and then drops
 late records too. The highest offset alone is enough only if records arrive in order. The ledger
-keeps one bit per offset, and so is exact for any order and any delay.
+keeps one bit per offset, and so is exact for any order and any delay. Copies of a record share
+their stamp, so a batch needs only the hours that it is stamped in.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topictables.functions.bitmaps import bit_of, has_bit, repeated_bits, word_of
-from topictables.plans.copies import find_copies
+from topictables.functions.bitmaps import bit_of, has_bit, word_of
+from topictables.functions.times import HOUR, floor_time
 from topictables.plans.joins import Lookup, join_lookup
-from topictables.schemas import INT, LONG, OFFSET_WORD, PARTITION, STRING, required
-from topictables.settings import small_batch_rows
-from topictables.tables.table import Batch, Table
+from topictables.schemas import INT, LONG, OFFSET_WORD, PARTITION, STRING, TIMESTAMP, required
+from topictables.tables.partitioned import ByHour, PartitionedTable
+from topictables.tables.table import Batch
 
-_SCHEMA = StructType(
-    required(topic=STRING, kafka_partition=INT, word=LONG, bits=LONG, next_offset=LONG, newest_us=LONG)
-)
+_FIELDS = required(topic=STRING, kafka_partition=INT, word=LONG, hour=TIMESTAMP, bits=LONG, next_offset=LONG)
 
 
 class OffsetLedger:
-    """The offsets that one job has handled, kept in a table at `path`."""
+    """The handled offsets, kept in a table at `path`, and apart `per` value of some text columns."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table.create(spark, path, _SCHEMA, sort_by=["newest_us"])
+    def __init__(self, spark: SparkSession, path: str, per: Sequence[str] = ()) -> None:
+        schema = StructType(required(**dict.fromkeys(per, STRING)) + _FIELDS)
+        self.table = PartitionedTable(spark, path, schema, ByHour("hour"))
+        self._keys = [*per, *OFFSET_WORD, "hour"]
 
     @contextmanager
-    def unseen(self, records: DataFrame, batch: Batch) -> Iterator[DataFrame]:
-        """The records that no earlier batch delivered. They count as handled once the block succeeds.
-
-        Copies inside the batch are only flagged, as `each_once` drops them more cheaply after
-        payloads have been decoded.
-        """
-        delivered = Lookup(
-            _words(records), oldest=F.min("oldest_us"), newest=F.max("newest_us"), n_rows=F.sum("n_rows")
-        )
-        before = self.newest_micros()
-        newest = delivered.measured["newest"]
-        if before is not None:
-            records = self._without_handled(records, delivered)
-        # A small batch is better shuffled whole, which also merges the files that it will make.
-        if (delivered.measured["n_rows"] or 0) > small_batch_rows(records.sparkSession):
-            records = find_copies(records, delivered.rows)
-        yield records
-        if newest is not None:
-            newest = newest if before is None else max(before, newest)
-            self._table.append(delivered.rows.select(*_SCHEMA.names), batch, fold=_merge_words, newest_us=newest)
+    def handling(self, records: DataFrame, batch: Batch) -> Iterator[DataFrame]:
+        """The records that no earlier batch delivered. They count as handled once the block succeeds."""
+        delivered = self._staged(records)
+        yield self._without_handled(records, delivered)
+        self._save(delivered, batch)
+
+    def unseen(self, records: DataFrame) -> DataFrame:
+        """The records that are not yet marked. Copies among them stay."""
+        return self._without_handled(records, self._staged(records)) if self.table.current().partitions else records
+
+    def mark(self, records: DataFrame, batch: Batch) -> None:
+        """Count records as handled."""
+        self._save(self._staged(records), batch)
 
     def positions(self) -> DataFrame:
         """Each partition's `next_offset`: one past the highest that was handled, accepted or not."""
-        return self._table.read().groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset"))
+        return self.table.read().groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset"))
 
-    def newest_micros(self) -> int | None:
-        """The highest stamp of any record handled so far."""
-        return self._table.current().properties.get("newest_us")
+    def _staged(self, records: DataFrame) -> Lookup:
+        bits = _placed(records).withColumns({"bits": bit_of(), "next_offset": F.col("kafka_offset") + 1})
+        return self.table.stage(self._merged(bits))
 
-    def _without_handled(self, records: DataFrame, delivered: Lookup) -> DataFrame:
-        # Copies share their stamp, so whatever is older than the whole batch is skipped unread.
-        recent = self._table.read().where(F.col("newest_us") >= delivered.measured["oldest"])
-        overlaps = (
-            delivered.join(recent.select(*OFFSET_WORD, F.col("bits").alias("handled")), OFFSET_WORD)
-            .where("handled & bits != 0")
-            .groupBy(*OFFSET_WORD)
-            .agg(F.bit_or("handled").alias("handled"))
-        )
-        checked = join_lookup(records.withColumn("word", word_of()), overlaps, OFFSET_WORD, "left")
-        return checked.where(~has_bit("handled")).select(*records.columns)
+    def _save(self, delivered: Lookup, batch: Batch) -> None:
+        self.table.replace(delivered, self._merged(self.table.touched_by(delivered).union(delivered.rows)), batch)
 
+    def _merged(self, words: DataFrame) -> DataFrame:
+        return words.groupBy(*self._keys).agg(F.bit_or("bits").alias("bits"), F.max("next_offset").alias("next_offset"))
 
-def _words(records: DataFrame) -> DataFrame:
-    return records.groupBy(*PARTITION, word_of().alias("word")).agg(
-        F.bit_or(bit_of()).alias("bits"),
-        repeated_bits().alias("repeated"),
-        F.expr("count(*) AS n_rows"),
-        F.expr("max(kafka_offset) + 1 AS next_offset"),
-        F.expr("unix_micros(min(record_ts)) AS oldest_us"),
-        F.expr("unix_micros(max(record_ts)) AS newest_us"),
-    )
+    def _without_handled(self, records: DataFrame, delivered: Lookup) -> DataFrame:
+        stored = self.table.touched_by(delivered).select(*self._keys, F.col("bits").alias("handled"))
+        overlaps = delivered.join(stored, self._keys).where("handled & bits != 0").select(*self._keys, "handled")
+        checked = join_lookup(_placed(records), overlaps, self._keys, "left")
+        return checked.where(~has_bit("handled")).select(*records.columns)
 
 
-def _merge_words(words: DataFrame) -> DataFrame:
-    return words.groupBy(*OFFSET_WORD).agg(
-        F.expr("bit_or(bits) AS bits"),
-        F.expr("max(next_offset) AS next_offset"),
-        F.expr("max(newest_us) AS newest_us"),
-    )
+def _placed(records: DataFrame) -> DataFrame:
+    return records.withColumns({"word": word_of(), "hour": floor_time("record_ts", HOUR)})

@@ -1,7 +1,5 @@
 """Copying topics into append-only tables."""
 
-from typing import Protocol
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,24 +7,14 @@ from pyspark.sql.types import StructType
 from topictables.operators.codecs import JSON, Codec
 from topictables.operators.decoding import is_rejected, triaged
 from topictables.plans.copies import each_once
-from topictables.plans.joins import Lookup
-from topictables.schemas import AUDIT_FIELDS, PARTITION, POSITION_FIELDS, RECORDS
+from topictables.schemas import AUDIT_FIELDS, PARTITION, RECORDS
 from topictables.settings import FlushPolicy
 from topictables.sources.folders import TopicSource
-from topictables.streaming.job import TopicJob
-from topictables.tables.family import TableFamily
+from topictables.streaming.job import StreamJob, TopicJob
+from topictables.tables.destinations import Destination
 from topictables.tables.table import Batch, Divert, Table
 from topictables.tables.warehouse import Warehouse
-
-
-class Appendable(Protocol):
-    """A table that takes each batch once and shows it whole."""
-
-    def append(self, rows: DataFrame, batch: Batch, divert: Divert | None = None) -> int:
-        """Commit the rows that are not diverted, and return their number."""
-
-    def read(self) -> DataFrame:
-        """All committed rows."""
+from topictables.workflows.catch_up import CatchUp
 
 
 class Materializer(TopicJob):
@@ -35,7 +23,7 @@ class Materializer(TopicJob):
     Records that cannot be stored go to `quarantine` with the reason. Only a fail-fast codec stops at them.
     """
 
-    def __init__(self, spark: SparkSession, location: str, table: Appendable, codec: Codec = JSON) -> None:
+    def __init__(self, spark: SparkSession, location: str, table: Destination, codec: Codec = JSON) -> None:
         super().__init__(spark, location)
         self.table = table
         self.codec = codec
@@ -46,7 +34,8 @@ class Materializer(TopicJob):
 
     def handle(self, decoded: DataFrame, batch: Batch) -> int:
         """Store a batch of records that are already decoded."""
-        return self._store(decoded, batch)
+        rows = each_once(triaged(decoded, *self.codec.payload.names))
+        return self.table.append(rows, batch, Divert(is_rejected(), self.quarantine))
 
     def stored_rows(self) -> DataFrame:
         """The table's rows with their full position."""
@@ -67,18 +56,15 @@ class Materializer(TopicJob):
         both = self.ledger.positions().join(stored, PARTITION, "left").join(refused, PARTITION, "left").fillna(0)
         return both.select(*PARTITION, "n_rows", "n_offsets", "n_rejected", *totals, "next_offset")
 
-    def _store(self, decoded: DataFrame, batch: Batch, *columns: str) -> int:
-        rows = triaged(decoded, *columns, *self.codec.payload.names)
-        return self.table.append(rows, batch, Divert(is_rejected(), self.quarantine))
-
 
 class TopicMaterializer(Materializer):
     """Copies one topic into a table of its own, creating the namespace and the table if need be."""
 
     def __init__(self, topic: str, table_name: str, warehouse: Warehouse, codec: Codec = JSON) -> None:
         schema = StructType(codec.payload.fields + AUDIT_FIELDS)
-        table = Table.create(warehouse.spark, warehouse.location(table_name), schema)
-        super().__init__(warehouse.spark, f"{table.path}/ingest", table, codec)
+        spark, catalog, location = warehouse.spark, warehouse.catalog, warehouse.location(table_name)
+        table = catalog.create(table_name, schema) if catalog else Table.create(spark, location, schema)
+        super().__init__(spark, f"{location}/ingest", table, codec)
         self.topic = topic
 
     def read(self, source: TopicSource, flush: FlushPolicy) -> DataFrame:
@@ -91,28 +77,19 @@ class TopicMaterializer(Materializer):
         return self.table.read().withColumn("topic", F.lit(self.topic))
 
 
-class RoutedMaterializer(Materializer):
-    """Copies many topics into many tables with one stream, decoding each record once.
+class RoutedMaterializer(StreamJob):
+    """Copies the topics of a fixed set of `registrations` into their tables with one stream.
 
-    `routes` holds distinct pairs of `topic` and `table_name`; other topics are ignored. A route that
-    is added at a restart takes effect from the stream's position onwards.
+    Other topics are ignored. What a table already has, by whatever route, is not written again.
     """
 
-    def __init__(self, routes: DataFrame, warehouse: Warehouse, codec: Codec = JSON) -> None:
-        schema = StructType(POSITION_FIELDS + codec.payload.fields)
-        family = TableFamily.create(warehouse.spark, warehouse.family_location, schema)
-        super().__init__(warehouse.spark, f"{warehouse.family_location}/ingest", family, codec)
-        # Each topic also gets one route without a table, so a rejected record is quarantined only once.
-        self._routes = Lookup(routes.unionByName(routes.select("topic").distinct(), allowMissingColumns=True))
+    def __init__(self, registrations: DataFrame, warehouse: Warehouse, source: TopicSource) -> None:
+        super().__init__(warehouse.spark, f"{warehouse.family_location}/ingest")
+        self.registrations = registrations
+        self.catch_up = CatchUp(warehouse, source)
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
-        # Unrouted topics are dropped before decoding only where that needs no shuffle of payloads.
-        wanted = self._routes.join(rows, ["topic"], "left_semi") if self._routes.is_small else rows
-        return self.handle(self.codec.decode(wanted), batch, origin=rows)
-
-    def handle(self, decoded: DataFrame, batch: Batch, origin: DataFrame | None = None) -> int:
-        routed = self._routes.join(decoded, ["topic"], origin=origin).where(is_rejected() == F.isnull("table_name"))
-        return self._store(routed, batch, "table_name")
+        return self.catch_up.run(self.registrations, rows).count()
 
 
 class Deduplicator(TopicJob):

@@ -1,82 +1,115 @@
 """Live views of the service itself: where registrations stand and what workers have done."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topictables.functions.times import instant
-from topictables.operators.workers import combine_progress, progress_of_each
+from topictables.functions.times import hour_number
+from topictables.operators.workers import COUNTERS, progress
 from topictables.plans.joins import Lookup
-from topictables.plans.workspace import checkpointed, checkpointed_with
+from topictables.plans.workspace import checkpointed
 from topictables.schemas import CONSUMER_PARTITION, LONG, OFFSET_COMMITS, WORKER_REPORTS, required
+from topictables.settings import FlushPolicy
 from topictables.sources.folders import Source
 from topictables.streaming.job import StreamJob
-from topictables.tables.keyed import UpsertTable
-from topictables.tables.table import Batch, Table
+from topictables.tables.partitioned import ByHour, ByKey, PartitionedTable
+from topictables.tables.table import Batch
 
 _SAVED_OFFSETS = StructType(OFFSET_COMMITS.fields + required(highest_offset=LONG, n_commits=LONG))
+_POLL = ["table_id", "polled_at"]
 
 
 class SavedOffsets(StreamJob):
     """Keeps the latest commit of each registration and partition, whatever order commits arrive in.
 
-    The table has one row per partition that is being read, so each batch rewrites it, leaving out
-    the registrations that are no longer in `registry`.
+    The running aggregate lives in Spark's state store, without a watermark, and each batch writes the
+    buckets of the keys that changed. Registrations that have left `registry` are removed from a bucket
+    when it is next written, and `positions` never shows them.
     """
 
     def __init__(self, spark: SparkSession, location: str, registry: Source) -> None:
         super().__init__(spark, location)
         self.registry = registry
-        self.table = Table.create(spark, f"{location}/saved_offsets", _SAVED_OFFSETS)
+        self.table = PartitionedTable(spark, f"{location}/saved_offsets", _SAVED_OFFSETS, ByKey(CONSUMER_PARTITION))
 
-    def process(self, rows: DataFrame, batch: Batch) -> int:
-        merged = (
-            rows.selectExpr("*", "next_offset AS highest_offset", "1L AS n_commits")
-            .unionByName(self.table.read())
-            .groupBy(*CONSUMER_PARTITION)
-            .agg(
-                F.expr("max(commit_id) AS commit_id"),
-                F.expr("max_by(next_offset, commit_id) AS next_offset"),
-                F.expr("max_by(committed_at, commit_id) AS committed_at"),
-                F.expr("max(highest_offset) AS highest_offset"),
-                F.expr("sum(n_commits) AS n_commits"),
-            )
+    def read(self, source: Source, flush: FlushPolicy) -> DataFrame:
+        commits = source.stream(flush).groupBy(*CONSUMER_PARTITION)
+        return commits.agg(
+            F.expr("max(commit_id) AS commit_id"),
+            F.expr("max_by(next_offset, commit_id) AS next_offset"),
+            F.expr("max_by(committed_at, commit_id) AS committed_at"),
+            F.expr("max(next_offset) AS highest_offset"),
+            F.expr("count(*) AS n_commits"),
         )
-        return self.table.overwrite(merged.join(self.registry.read(), "table_id", "left_semi"), batch)
+
+    def process(self, rows: DataFrame, batch: Batch) -> int:
+        # Staged even for a retried batch, as the state store commits only what has been read.
+        changed = self.table.stage(rows, n_rows=F.count("*"))
+        unchanged = changed.join(self.table.touched_by(changed), CONSUMER_PARTITION, "left_anti")
+        self.table.replace(changed, self._registered(unchanged.unionByName(changed.rows)), batch)
+        return changed.measured["n_rows"] or 0
+
+    def positions(self) -> DataFrame:
+        """Where each existing registration stands."""
+        return self._registered(self.table.read()).select(*_SAVED_OFFSETS.names)
+
+    def _registered(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.registry.read(), "table_id", "left_semi")
 
 
 class WorkerProgress(StreamJob):
     """Logs every distinct report and keeps each worker's latest status and true progress.
 
-    A worker's progress is continued from its stored row. Only when a report arrives out of order
-    is that one worker's log read again.
+    A report changes its worker's counters only by how it relates to the reports just before and after
+    it. For one in order that is the stored state; for a late one, the hours around it are read.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self.reports = Table.create(spark, f"{location}/reports", WORKER_REPORTS, sort_by=["polled_at"])
-        progress = progress_of_each(self.reports.read())
-        self.states = UpsertTable(spark, f"{location}/states", progress.schema, ["table_id"])
+        self.reports = PartitionedTable(spark, f"{location}/reports", WORKER_REPORTS, ByHour("polled_at"))
+        schema = progress(self.reports.read([])).schema
+        self.states = PartitionedTable(spark, f"{location}/states", schema, ByKey(["table_id"]))
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
-        self.reports.append(self._unlogged(rows.distinct()), batch)
-        fresh = self.reports.added_by(batch)
-        pieces = progress_of_each(fresh) if self.states.is_empty() else self._with_past(fresh)
-        return self.states.upsert(combine_progress(pieces), batch)
-
-    def _unlogged(self, reports: DataFrame) -> DataFrame:
-        if not self.reports.row_count():
-            return reports
-        reports, measured = checkpointed_with(reports, since=F.unix_micros(F.min("polled_at")))
-        logged = self.reports.read().where(F.col("polled_at") >= instant(measured["since"]))
-        return reports.join(logged, ["table_id", "polled_at"], "left_anti")
-
-    def _with_past(self, fresh: DataFrame) -> DataFrame:
-        earliest = fresh.groupBy("table_id").agg(F.min("polled_at").alias("earliest"))
-        known = checkpointed(self.states.read().join(earliest, "table_id"))
-        continued = known.where("last_polled_at < earliest").drop("earliest")
-        disordered = Lookup(known.where("last_polled_at >= earliest").select("table_id"))
-        reports = disordered.join(fresh, ["table_id"], "left_anti").unionByName(
-            disordered.join(self.reports.read(), ["table_id"], "left_semi")
-        )
-        return progress_of_each(reports).unionByName(continued)
+        arrived = self.reports.stage(rows.dropDuplicates(_POLL))
+        logged = self.reports.touched_by(arrived)
+        fresh = self.states.stage(arrived.rows.join(logged, _POLL, "left_anti"), n_rows=F.count("*"))
+        # The log is written last, so a retried batch finds the same reports to be fresh.
+        self.states.replace(fresh, self._updated(self.states.touched_by(fresh), fresh.rows), batch)
+        self.reports.replace(arrived, logged.unionByName(fresh.rows), batch)
+        return fresh.measured["n_rows"] or 0
+
+    def _updated(self, states: DataFrame, fresh: DataFrame) -> DataFrame:
+        last_reports = states.withColumnRenamed("last_polled_at", "polled_at").drop("first_polled_at", *COUNTERS)
+        neighbours = self._around_late_reports(states, fresh).select(*last_reports.columns)
+        known = checkpointed(neighbours.union(last_reports).dropDuplicates(_POLL))
+        before = progress(known).withColumns({name: -F.col(name) for name in COUNTERS})
+        after = progress(known.union(fresh.select(*known.columns)))
+        merged = states.unionByName(before).unionByName(after).groupBy("table_id")
+        return merged.agg(
+            F.min("first_polled_at").alias("first_polled_at"),
+            F.max(F.struct("last_polled_at", "status", "records_written", "error_text")).alias("latest"),
+            *(F.sum(name).alias(name) for name in COUNTERS),
+        ).select("*", "latest.*")
+
+    def _around_late_reports(self, states: DataFrame, fresh: DataFrame) -> DataFrame:
+        """Logged reports that include both neighbours of each late one.
+
+        Only for a worker that was silent for over an hour next to such a report is the whole log read.
+        """
+        spans = states.select("table_id", "first_polled_at", "last_polled_at")
+        late = fresh.select(*_POLL).join(spans, "table_id").where("polled_at < last_polled_at")
+        late = Lookup(late.withColumn("hour", _hours_around("polled_at")), hours=F.collect_set("hour"))
+        nearby = self.reports.read(late.measured["hours"] or []).withColumn("hour", hour_number("polled_at"))
+        nearby = late.join(nearby, ["table_id", "hour"], "left_semi")
+        extents = nearby.groupBy("table_id", "hour").agg(F.min("polled_at").alias("lo"), F.max("polled_at").alias("hi"))
+        is_flanked = "(min(lo) < polled_at OR polled_at < first_polled_at) AND max(hi) > polled_at"
+        checked = late.rows.join(extents, ["table_id", "hour"], "left").groupBy(*_POLL, "first_polled_at")
+        unflanked = checked.agg(F.expr(is_flanked).alias("flanked")).where("flanked IS NOT TRUE")
+        isolated = Lookup(unflanked.select("table_id"))
+        whole_log = self.reports.read([] if isolated.is_empty else None)
+        return nearby.drop("hour").unionByName(isolated.join(whole_log, ["table_id"], "left_semi"))
+
+
+def _hours_around(time: str) -> Column:
+    return F.explode(F.sequence(hour_number(time) - 1, hour_number(time) + 1))

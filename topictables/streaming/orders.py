@@ -1,20 +1,25 @@
 """Live views of orders. Late records always count, so state lives in tables and not behind a watermark."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topictables.functions.times import MICROS, MINUTE, instant
+from topictables.functions.times import HOUR, MICROS, MINUTE, floor_time, hour_number, instant
 from topictables.operators.decoding import accepted, decode_orders
 from topictables.operators.orders import (
     CUSTOMER,
     TOPIC_ORDER,
     answer_candidates,
     best_answers,
+    joined_sessions,
     price_findings,
-    sessions,
+    resends_of,
+    session_pieces,
 )
-from topictables.plans.joins import Lookup
+from topictables.plans.copies import each_once
+from topictables.plans.workspace import cached
 from topictables.schemas import (
     DOUBLE,
     INT,
@@ -30,7 +35,7 @@ from topictables.schemas import (
 )
 from topictables.sources.folders import Source
 from topictables.streaming.job import TopicJob
-from topictables.tables.keyed import MergeTable, UpsertTable
+from topictables.tables.partitioned import ByHour, ByKey, PartitionedTable
 from topictables.tables.table import Batch, Table
 
 _STATES = StructType(MULTI_TOPIC_ORDERS.fields + required(happened_at=TIMESTAMP, n_events=LONG))
@@ -38,7 +43,9 @@ _EVENTS = StructType(required(topic=STRING, order_id=STRING, status=STRING, reco
 _OUTCOMES = StructType(
     required(topic=STRING, order_id=STRING, placed_ts=TIMESTAMP) + optional(answered_ts=TIMESTAMP, outcome=STRING)
 )
-_PURCHASES = StructType(required(topic=STRING, customer_id=STRING, order_id=STRING, price=DOUBLE, record_ts=TIMESTAMP))
+_CUSTOMER_ORDER = [*CUSTOMER, "order_id"]
+_PLACINGS = StructType(required(topic=STRING, customer_id=STRING, order_id=STRING, period=TIMESTAMP, n=LONG))
+_RESENDS = StructType(required(topic=STRING, customer_id=STRING, period=TIMESTAMP, previous_period=TIMESTAMP, n=LONG))
 _SESSIONS = StructType(
     required(topic=STRING, customer_id=STRING, first_ts=TIMESTAMP, last_ts=TIMESTAMP)
     + required(n_records=LONG, n_orders=LONG, amount=DOUBLE)
@@ -54,12 +61,12 @@ class OrderStates(TopicJob):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self.states = MergeTable(spark, f"{location}/states", _STATES, _latest_states)
+        self.states = PartitionedTable(spark, f"{location}/states", _STATES, ByKey(TOPIC_ORDER))
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
         happened_at = F.coalesce("event_time", "record_ts").alias("happened_at")
         events = accepted(decode_orders(rows).where("order_id != ''"), *ORDER_FIELDS, happened_at)
-        return self.states.merge(events.withColumn("n_events", F.lit(1)), batch)
+        return self.states.merge(_latest_states(events.withColumn("n_events", F.lit(1))), _latest_states, batch)
 
 
 def _latest_states(states: DataFrame) -> DataFrame:
@@ -79,78 +86,83 @@ class Confirmations(TopicJob):
     def __init__(self, spark: SparkSession, location: str, patience_seconds: int = 15 * MINUTE) -> None:
         super().__init__(spark, location)
         self.patience_seconds = patience_seconds
-        self._events = Table.create(spark, f"{location}/events", _EVENTS, sort_by=["record_ts"])
-        self.outcomes = MergeTable(spark, f"{location}/outcomes", _OUTCOMES, best_answers, sort_by=["placed_ts"])
+        self._events = PartitionedTable(spark, f"{location}/events", _EVENTS, ByHour("record_ts"))
+        self._placings = PartitionedTable(spark, f"{location}/outcomes", _OUTCOMES, ByHour("placed_ts"))
 
     def settings(self) -> dict[str, object]:
         return {"patience_seconds": self.patience_seconds}
 
+    def outcomes(self) -> DataFrame:
+        """The outcome of each order's first placing. The table has one per hour in which an order was placed."""
+        return best_answers(self._placings.read())
+
     def process(self, rows: DataFrame, batch: Batch) -> int:
         relevant = decode_orders(rows).where("order_id != '' AND status IN ('PLACED', 'CONFIRMED', 'CANCELLED')")
-        self._events.append(relevant.where("reason IS NULL").select(*_EVENTS.names).distinct(), batch)
-
-        then = self.ledger.newest_micros()
+        fresh = self._events.stage(relevant.where("reason IS NULL").select(*_EVENTS.names).distinct())
+        self._events.replace(fresh, self._events.touched_by(fresh).union(fresh.rows), batch)
         newest = rows.agg(F.unix_micros(F.max("record_ts"))).first()[0]
-        if newest is None:
+        if newest is None or self._placings.has(batch):
             return 0
+
         patience = self.patience_seconds * MICROS
-        fresh = self._events.added_by(batch)
-        if then is None:
-            now = newest
-            candidates = answer_candidates(fresh, self.patience_seconds)
-        else:
-            still_open = (F.col("outcome") == "waiting") & (F.col("placed_ts") >= instant(then - patience))
-            now = max(then, newest)
-            candidates = answer_candidates(self._in_reach_of(fresh), self.patience_seconds)
-            expiring = self.outcomes.stored.read().where(still_open & (F.col("placed_ts") < instant(now - patience)))
-            candidates = candidates.unionByName(expiring)
-        expired = (F.col("outcome") == "waiting") & (F.col("placed_ts") < instant(now - patience))
-        outcome = F.when(expired, "overdue").otherwise(F.col("outcome"))
-        return self.outcomes.merge(candidates.withColumn("outcome", outcome), batch)
-
-    def _in_reach_of(self, fresh: DataFrame) -> DataFrame:
-        """The events that new ones can be matched with. An earlier placing keeps its stored outcome."""
-        orders = fresh.groupBy(*TOPIC_ORDER).agg(F.unix_micros(F.min("record_ts")).alias("earliest"))
-        touched = Lookup(orders, since=F.min("earliest") - self.patience_seconds * MICROS)
-        recent = self._events.read().where(F.col("record_ts") >= instant(touched.measured["since"]))
-        return touched.join(recent, TOPIC_ORDER, "left_semi")
+        then = self._placings.current().properties.get("newest_us", newest)
+        now = max(then, newest)
+        expires = (F.col("outcome") == "waiting") & (F.col("placed_ts") < instant(now - patience))
+        expiring = self._placings.read(self._in_reach([then // (HOUR * MICROS)])).where(expires)
+        nearby = self._events.read(self._in_reach(fresh.measured["partitions"] or []))
+        candidates = answer_candidates(fresh.join(nearby, TOPIC_ORDER, "left_semi"), self.patience_seconds)
+        outcome = F.when(expires, "overdue").otherwise(F.col("outcome"))
+        changes = self._placings.stage(candidates.unionByName(expiring).withColumn("outcome", outcome), n=F.count("*"))
+        merged = best_answers(self._placings.touched_by(changes).unionByName(changes.rows), hour_number("placed_ts"))
+        self._placings.replace(changes, merged, batch, newest_us=now)
+        return changes.measured["n"] or 0
+
+    def _in_reach(self, hours: list[int]) -> set[int]:
+        reach = math.ceil(self.patience_seconds / HOUR)
+        return {hour + step for hour in hours for step in range(-reach, reach + 1)}
 
 
 class CustomerSessions(TopicJob):
-    """Keeps each customer's buying sessions. A late order can extend one, or join two into one."""
+    """Keeps each customer's buying sessions. A late order can extend one, or join two into one.
+
+    Stored sessions are merged with new purchases as summaries, and never recomputed. To count each
+    order once, the times of its placings are kept apart.
+    """
 
     def __init__(self, spark: SparkSession, location: str, gap_seconds: int = 30 * MINUTE) -> None:
         super().__init__(spark, location)
         self.gap_seconds = gap_seconds
-        self._purchases = Table.create(spark, f"{location}/purchases", _PURCHASES, sort_by=["record_ts"])
-        self.sessions = UpsertTable(spark, f"{location}/sessions", _SESSIONS, [*CUSTOMER, "last_ts"], ["last_ts"])
+        self._placings = PartitionedTable(spark, f"{location}/placings", _PLACINGS, ByKey(_CUSTOMER_ORDER))
+        self._resends = PartitionedTable(spark, f"{location}/resends", _RESENDS, ByKey(CUSTOMER))
+        self.sessions = PartitionedTable(spark, f"{location}/sessions", _SESSIONS, ByKey(CUSTOMER))
 
     def settings(self) -> dict[str, object]:
         return {"gap_seconds": self.gap_seconds}
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
         placed = decode_orders(rows).where("status = 'PLACED' AND customer_id IS NOT NULL")
-        columns = [name for name in _PURCHASES.names if name not in POSITION]
-        self._purchases.append(accepted(placed, *columns).select(*_PURCHASES.names), batch)
-        fresh = self._purchases.added_by(batch)
-        if self.sessions.is_empty():
-            return self.sessions.upsert(sessions(fresh, self.gap_seconds), batch)
-        reopened = self._within_reach_of(fresh)
-        starts = fresh.select(*CUSTOMER, "record_ts").union(reopened.select(*CUSTOMER, "first_ts"))
-        members = _since(self._purchases.read(), "record_ts", starts)
-        return self.sessions.upsert(sessions(members, self.gap_seconds), batch, delete=reopened)
-
-    def _within_reach_of(self, fresh: DataFrame) -> DataFrame:
-        """The stored sessions that end no more than one gap before a customer's new purchases."""
-        return _since(self.sessions.read(), "last_ts", fresh, self.gap_seconds)
-
-
-def _since(rows: DataFrame, time_column: str, marks: DataFrame, margin_seconds: int = 0) -> DataFrame:
-    """The rows of each customer in `marks`, from a margin before that customer's lowest `record_ts`."""
-    start = F.unix_micros(F.min("record_ts")) - margin_seconds * MICROS
-    starts = Lookup(marks.groupBy(*CUSTOMER).agg(start.alias("start")), since=F.min("start"))
-    recent = rows.where(F.col(time_column) >= instant(starts.measured["since"]))
-    return starts.join(recent, CUSTOMER).where(F.unix_micros(time_column) >= F.col("start")).drop("start")
+        with cached(accepted(placed, "customer_id", "order_id", "price", "record_ts")) as purchases:
+            self._note_resends(purchases, batch)
+            pieces = self.sessions.stage(session_pieces(purchases, self.gap_seconds), n_rows=F.count("*"))
+        both = self.sessions.touched_by(pieces).drop("n_orders").unionByName(pieces.rows)
+        customers = self._resends.stage(both.select(*CUSTOMER).distinct())
+        resends = customers.join(self._resends.touched_by(customers), CUSTOMER, "left_semi")
+        self.sessions.replace(pieces, joined_sessions(both, resends, self.gap_seconds), batch)
+        return pieces.measured["n_rows"] or 0
+
+    def _note_resends(self, purchases: DataFrame, batch: Batch) -> None:
+        """Add the resends that the orders have now, and take away those that they had before."""
+        period = floor_time("record_ts", self.gap_seconds).alias("period")
+        fresh = self._placings.stage(purchases.groupBy(*_CUSTOMER_ORDER, period).agg(F.count("*").alias("n")))
+        stored = self._placings.touched_by(fresh)
+        before = fresh.join(stored, _CUSTOMER_ORDER, "left_semi")
+        changes = resends_of(_counted(before.union(fresh.rows))).union(resends_of(before).withColumn("n", -F.col("n")))
+        self._resends.merge(_counted(changes), _counted, batch)
+        self._placings.replace(fresh, _counted(stored.union(fresh.rows)), batch)
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.drop("n").columns).agg(F.sum("n").alias("n")).where("n != 0")
 
 
 class PriceCheck(TopicJob):
@@ -164,4 +176,4 @@ class PriceCheck(TopicJob):
     def process(self, rows: DataFrame, batch: Batch) -> int:
         orders = decode_orders(rows).where("reason IS NULL")
         lines = orders.select(*POSITION, "order_id", "product_id", "quantity", "price")
-        return self.alerts.append(price_findings(lines, self.prices.read()).distinct(), batch)
+        return self.alerts.append(each_once(price_findings(lines, self.prices.read())), batch)

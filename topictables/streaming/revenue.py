@@ -1,41 +1,28 @@
 """Live revenue per product and window."""
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from topictables.functions.money import EXACT
-from topictables.functions.times import MINUTE, instant
-from topictables.operators.decoding import decode_orders, readable
+from topictables.functions.times import MINUTE
+from topictables.operators.decoding import decode_orders
 from topictables.operators.messages import revenue_messages
-from topictables.operators.revenue import PRODUCT, PRODUCT_WINDOW, is_sale, revenue_sums, sales_of, window_totals
+from topictables.operators.revenue import PRODUCT, PRODUCT_WINDOW, sales_of, window_totals
 from topictables.operators.windows import hopping, is_late, with_lateness
-from topictables.plans.copies import thin_copies
-from topictables.plans.joins import Lookup
 from topictables.plans.workspace import cached
-from topictables.schemas import DOUBLE, INT, LONG, PARTITION, POSITION, STRING, TIMESTAMP, optional, required
-from topictables.settings import FlushPolicy, is_local, session_setting
-from topictables.sources.folders import Source
+from topictables.schemas import DOUBLE, INT, LONG, PARTITION, STRING, TIMESTAMP, optional, required
 from topictables.sources.outputs import Output
-from topictables.streaming.job import StreamJob, TopicJob
-from topictables.tables.keyed import MergeTable, UpsertTable
-from topictables.tables.table import Batch
+from topictables.streaming.job import TopicJob
+from topictables.tables.partitioned import ByHour, PartitionedTable
+from topictables.tables.table import Batch, Table
 
-_WINDOW = required(topic=STRING, product_id=STRING, window_start=TIMESTAMP)
+_WINDOW = required(topic=STRING, product_id=STRING, window_start=TIMESTAMP, last_batch=LONG)
 _SUMS = {"n_records": LONG, "revenue": DOUBLE}
 _CLOCKS = StructType(required(topic=STRING, kafka_partition=INT, stream_time=TIMESTAMP))
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    # A batch without input changes no total, and the next real one evicts old state just as well.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
 
 
-class WindowTotals(UpsertTable):
+class WindowTotals(PartitionedTable):
     """Revenue per topic, product and window, in a table that anyone can query between batches.
 
     Totals that are to be rounded `to_cents` also keep their `exact_revenue`.
@@ -43,16 +30,19 @@ class WindowTotals(UpsertTable):
 
     def __init__(self, spark: SparkSession, path: str, to_cents: bool = False) -> None:
         self._sums = (_SUMS | {"exact_revenue": EXACT}) if to_cents else _SUMS
-        super().__init__(spark, path, StructType(_WINDOW + optional(**self._sums)), PRODUCT_WINDOW, ["window_start"])
+        super().__init__(spark, path, StructType(_WINDOW + optional(**self._sums)), ByHour("window_start"))
 
     def add(self, increments: DataFrame, batch: Batch) -> int:
-        """Add a batch's own totals to the stored ones. Windows before its oldest are not read."""
-        if self.is_empty():
-            return self.upsert(increments, batch)
-        touched = Lookup(increments, since=F.unix_micros(F.min("window_start")))
-        recent = self.read().where(F.col("window_start") >= instant(touched.measured["since"]))
-        both = touched.join(recent, self.keys, "left_semi").unionByName(touched.rows)
-        return self.upsert(both.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self._sums)), batch)
+        """Add a batch's own totals to the stored ones. Only the hours that they lie in are read."""
+        return self.merge(increments.withColumn("last_batch", F.lit(batch.number).cast(LONG)), self._summed, batch)
+
+    def changed_by(self, batch: Batch) -> DataFrame:
+        """The totals that the latest batch added to."""
+        return self.written_by(batch).where(F.col("last_batch") == batch.number)
+
+    def _summed(self, totals: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self._sums)
+        return totals.groupBy(*PRODUCT_WINDOW).agg(F.max("last_batch").alias("last_batch"), *sums)
 
 
 class TumblingRevenue(TopicJob):
@@ -75,7 +65,7 @@ class TumblingRevenue(TopicJob):
         self.window_seconds = window_seconds
         self.grace_seconds = grace_seconds
         self.totals = WindowTotals(spark, f"{location}/totals", to_cents=True)
-        self._clocks = MergeTable(spark, f"{location}/clocks", _CLOCKS, _latest_clocks)
+        self._clocks = Table.create(spark, f"{location}/clocks", _CLOCKS)
 
     def settings(self) -> dict[str, object]:
         return {"window_seconds": self.window_seconds}
@@ -85,7 +75,7 @@ class TumblingRevenue(TopicJob):
 
     def handle(self, decoded: DataFrame, batch: Batch) -> int:
         """Count a batch of records that are already decoded."""
-        clocks = self._clocks.read() if self._clocks.stored.row_count() else None
+        clocks = self._clocks.read()
         with cached(sales_of(decoded)) as sales:
             in_time = with_lateness(sales, self.window_seconds, clocks).where(~is_late(self.grace_seconds))
             changed = self.totals.add(window_totals(in_time, self.window_seconds), batch)
@@ -93,14 +83,11 @@ class TumblingRevenue(TopicJob):
                 messages = revenue_messages(self.totals.changed_by(batch), batch.number)
                 self.output.publish(messages, ["batch_no", "window_start_ms"], batch)
             # Clocks move last, so a retried batch is judged by the same clocks as its first attempt.
-            self._clocks.merge(sales.select(*PARTITION, F.col("record_ts").alias("stream_time")), batch)
+            stamps = clocks.union(sales.select(*PARTITION, "record_ts"))
+            self._clocks.overwrite(stamps.groupBy(*PARTITION).agg(F.max("stream_time").alias("stream_time")), batch)
         return changed
 
 
-def _latest_clocks(clocks: DataFrame) -> DataFrame:
-    return clocks.groupBy(*PARTITION).agg(F.max("stream_time").alias("stream_time"))
-
-
 class HoppingRevenue(TopicJob):
     """Keeps revenue in overlapping windows. A record updates its windows however late it comes."""
 
@@ -118,52 +105,3 @@ class HoppingRevenue(TopicJob):
     def process(self, rows: DataFrame, batch: Batch) -> int:
         panes = window_totals(sales_of(decode_orders(rows)), self.hop_seconds)
         return self.totals.add(hopping(panes, self.window_seconds, self.hop_seconds, PRODUCT, list(_SUMS)), batch)
-
-
-class WatermarkedRevenue(StreamJob):
-    """Keeps tumbling-window revenue in Spark's state store, which forgets whatever its watermark passes.
-
-    Nothing but the result is written to a table, so batches can be short. In return, lateness is
-    judged once per batch and over all partitions: a record within `lateness_seconds` always counts,
-    but a later one may or may not.
-    """
-
-    def __init__(
-        self, spark: SparkSession, location: str, window_seconds: int = MINUTE, lateness_seconds: int = 0
-    ) -> None:
-        super().__init__(spark, location)
-        self.window_seconds = window_seconds
-        self.lateness_seconds = lateness_seconds
-        self.totals = WindowTotals(spark, f"{location}/totals")
-
-    def settings(self) -> dict[str, object]:
-        return {"window_seconds": self.window_seconds}
-
-    def start(self, source: Source, checkpoint: str | None = None, **options: object) -> StreamingQuery:
-        wanted = dict(_STATE_SETTINGS)
-        if is_local(self.spark):
-            # Every shuffle partition opens and commits stores of its own, however little it holds.
-            wanted["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with ExitStack() as settings:
-            for key, value in wanted.items():
-                settings.enter_context(session_setting(self.spark, key, value))
-            return super().start(source, checkpoint, **options)
-
-    def read(self, source: Source, flush: FlushPolicy) -> DataFrame:
-        orders = readable(decode_orders(source.stream(flush)))
-        sales = thin_copies(orders.where(is_sale()).select(*POSITION, "record_ts", "product_id", "price"))
-        # The window carries the watermark, so repeats are remembered for exactly as long as it is open.
-        return (
-            sales.withWatermark("record_ts", f"{self.lateness_seconds} seconds")
-            .select(*POSITION, "product_id", "price", F.window("record_ts", f"{self.window_seconds} seconds"))
-            .dropDuplicates([*POSITION, "window"])
-            .groupBy(*PRODUCT, "window")
-            .agg(*revenue_sums())
-            .select(*PRODUCT, F.col("window.start").alias("window_start"), *_SUMS)
-        )
-
-    def process(self, rows: DataFrame, batch: Batch) -> int:
-        if self.totals.stored.has(batch):
-            # The state store commits only what has been read, even if the table needs nothing.
-            rows.write.format("noop").mode("append").save()
-        return self.totals.upsert(rows, batch)

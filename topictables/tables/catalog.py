@@ -4,21 +4,24 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from topictables.plans.workspace import cached
+from topictables.functions.times import utc_date
+from topictables.plans.workspace import checkpointed_with
 from topictables.schemas import LONG, STRING, optional
 from topictables.tables.evolution import check_same_columns
 from topictables.tables.table import Batch, Divert
 
-_IDENTITY = optional(writer=STRING, batch_id=LONG)
+_IDENTITY = optional(writer=STRING, batch_id=LONG, ingest_date=DateType())
 
 
 class CatalogTable:
     """An append-only table named `[catalog.]namespace.table`, created on first use.
 
-    Each batch is one partition, which the catalog commits at once and which a retry finds or
-    replaces. `provider` is the table format, and `namespace_location` places a new namespace.
+    It is partitioned by the day of writing, and each row names the batch that brought it. A batch
+    that is offered again adds only the rows that are missing, so any engine reads each record once,
+    even from a format without atomic commits. `provider` is the table format, and
+    `namespace_location` places a new namespace.
     """
 
     def __init__(
@@ -34,30 +37,35 @@ class CatalogTable:
         self.spark = spark
         self.name = name
         self.schema = schema
+        self._finished: tuple[Batch, DataFrame] | None = None
         stored = StructType(schema.fields + _IDENTITY).toNullable()
         placed = " LOCATION :location" if namespace_location else ""
         namespace = name.rpartition(".")[0]
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{placed}", {"location": namespace_location})
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({stored.toDDL()}) USING {provider} PARTITIONED BY (writer, batch_id)"
+            f"CREATE TABLE IF NOT EXISTS {name} ({stored.toDDL()}) USING {provider} PARTITIONED BY (ingest_date)"
         )
         check_same_columns(spark.table(name).schema, stored)
 
     def append(self, rows: DataFrame, batch: Batch, divert: Divert | None = None) -> int:
         """Commit `rows` and return their number. Empty and retried batches add nothing."""
+        is_kept = ~divert.when.eqNullSafe(True) if divert else F.lit(True)
+        rows, measured = checkpointed_with(rows, n_rows=F.count_if(is_kept))
         if divert:
-            with cached(rows):
-                divert.to.append(rows.where(divert.when).select(*divert.to.current().schema.names), batch)
-                return self.append(rows.where(~divert.when.eqNullSafe(True)).select(*self.schema.names), batch)
+            divert.to.append(rows.where(divert.when).select(*divert.to.current().schema.names), batch)
+        rows = missing = rows.where(is_kept).select(*self.schema.names)
         check_same_columns(self.schema, rows.schema)
-        if not self.added_by(batch).isEmpty() or rows.isEmpty():
-            return 0
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION (writer = :writer, batch_id = :number) SELECT * FROM {{rows}}",
-            {"writer": batch.writer, "number": batch.number},
-            rows=rows.select(*self.schema.names),
-        )
-        return self.added_by(batch).count()
+        # Only a first batch, or one after a failure, can be in the table already.
+        previous, self._finished = self._finished and self._finished[0], None
+        is_new = previous and previous.writer == batch.writer and previous.number < batch.number
+        if not is_new and not (present := self.added_by(batch)).isEmpty():
+            missing, measured = checkpointed_with(rows.exceptAll(present), n_rows=F.count("*"))
+        if measured["n_rows"]:
+            identity = (F.lit(batch.writer), F.lit(batch.number).cast("long"), utc_date(F.current_timestamp()))
+            missing.select("*", *identity).write.insertInto(self.name)
+            self.spark.catalog.refreshTable(self.name)
+        self._finished = batch, rows
+        return measured["n_rows"] or 0
 
     def read(self) -> DataFrame:
         """All committed rows, including those of other sessions."""
@@ -66,4 +74,7 @@ class CatalogTable:
 
     def added_by(self, batch: Batch) -> DataFrame:
         """The rows of one batch."""
-        return self.read().where((F.col("writer") == batch.writer) & (F.col("batch_id") == batch.number))
+        if self._finished and self._finished[0] == batch:
+            return self._finished[1]
+        of_batch = (F.col("writer") == batch.writer) & (F.col("batch_id") == batch.number)
+        return self.read().where(of_batch).select(*self.schema.names)

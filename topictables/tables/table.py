@@ -2,14 +2,15 @@
 
 Spark writes each batch into a new folder, which readers ignore until a snapshot names it. That one
 rule gives all-or-nothing batches, time travel and row counts from metadata on plain Parquet.
-Of two writers that start from the same snapshot, the slower one fails with `CommitConflict`.
+Appends and compaction can run side by side. A writer that replaces content which another has changed
+meanwhile fails with `CommitConflict`.
 """
 
 import math
 import time
 from bisect import bisect_right
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 from typing import Any, Self
 
@@ -18,17 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topictables.sources.files import Files
-from topictables.tables.commits import CommitLog, Snapshot, TableNotFound, retried_on_conflict
+from topictables.tables.commits import CommitConflict, CommitLog, Snapshot, TableNotFound, retried_on_conflict
 from topictables.tables.drafts import Draft, write_apart, write_draft
 from topictables.tables.evolution import check_evolution, check_same_columns
 
 Transform = Callable[[DataFrame], DataFrame]
 
 TARGET_FILE_BYTES = 128 * 2**20
-
-# An append merges only small folders, so the pause that this causes does not grow with the table.
-MAX_SMALL_FOLDERS = 30
-SMALL_FOLDER_ROWS = 50_000_000
+SMALL_FOLDER_ROWS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -106,14 +104,9 @@ class Table:
         number, folder = snapshot.batches.get(batch.writer, (None, None))
         return self._scan(snapshot.schema, [folder] if folder and number == batch.number else [])
 
-    def latest_batches(self) -> list[Batch]:
-        """The last batch of every writer."""
-        return [Batch(writer, number) for writer, (number, _) in self.current().batches.items()]
-
     def has(self, batch: Batch | None) -> bool:
         """Whether this batch, or a later one of its writer, is committed. One without an identity never is."""
-        last = batch and self.current().batches.get(batch.writer)
-        return last is not None and last[0] >= batch.number
+        return batch is not None and self.current().has(batch.writer, batch.number)
 
     def history(self) -> DataFrame:
         """One row per snapshot, with the rows it added, the time that took and the table's size."""
@@ -136,21 +129,15 @@ class Table:
         batch: Batch | None = None,
         divert: Divert | None = None,
         *,
-        fold: Transform | None = None,
         base: Snapshot | None = None,
         **properties: int,
     ) -> int:
         """Add `rows` as one snapshot and return their number. Empty and retried batches add none.
 
-        Once there are many small folders, the recent ones are merged, through `fold` if given.
         With a `base`, the write fails if the table has changed since that snapshot. `properties`
         are committed together with the rows.
         """
-        added = self._write("append", rows, batch, divert, base, properties)
-        self._merge_small_folders(fold)
-        if divert:
-            divert.to._merge_small_folders()
-        return added
+        return self._write("append", rows, batch, divert, base, properties)
 
     def overwrite(
         self,
@@ -194,34 +181,29 @@ class Table:
     def compact(
         self, target_bytes: int = TARGET_FILE_BYTES, keep: Transform | None = None, cut_by: list[str] | None = None
     ) -> None:
-        """Rewrite the rows, or those that `keep` selects, into files of about `target_bytes`.
+        """Rewrite the small batches, or all rows that `keep` selects, into files of about `target_bytes`.
 
-        Rows that agree in the `cut_by` columns, if any are given, share a file.
-        Readers switch to the new files only after these are seen to hold the expected row count.
+        Rows that agree in the `cut_by` columns, if any are given, share a file. Readers switch to the
+        new files only after these are seen to hold the expected row count. Batches that are appended
+        meanwhile stay as they are.
         """
         base = self.current()
-        rows = self._scan(base.schema, list(base.folders))
-        expected = base.total_records
+        old = {name: n_rows for name, n_rows in base.folders.items() if keep or n_rows < SMALL_FOLDER_ROWS}
+        rows, expected = self._scan(base.schema, list(old)), sum(old.values())
         if keep:
             rows = keep(rows)
             expected = rows.count()
-        written = self._rewrite(base, rows, list(base.folders), target_bytes, cut_by)
+        written = self._rewrite(base, rows, list(old), target_bytes, cut_by)
         if (found := self._scan(base.schema, list(written)).count()) != expected:
             raise RowCountMismatch(f"compacting {self.path} gave {found} rows instead of {expected}")
-        self._commit(base, "compact", folders=written)
+        self._swap_folders(old, written)
 
-    def _merge_small_folders(self, fold: Transform | None = None) -> None:
-        """Leave alone each old folder that outweighs all later ones, so that a row is rewritten rarely."""
+    @retried_on_conflict
+    def _swap_folders(self, old: dict[str, int], new: dict[str, int]) -> None:
         base = self.current()
-        small = [name for name, n_rows in base.folders.items() if n_rows < SMALL_FOLDER_ROWS]
-        if len(small) <= MAX_SMALL_FOLDERS:
-            return
-        while len(small) > 2 and base.folders[small[0]] > sum(base.folders[name] for name in small[1:]):
-            del small[0]
-        rows = self._scan(base.schema, small)
-        written = self._rewrite(base, fold(rows) if fold else rows, small, TARGET_FILE_BYTES)
-        untouched = {name: n_rows for name, n_rows in base.folders.items() if name not in small}
-        self._commit(base, "compact", folders=untouched | written)
+        if not old.keys() <= base.folders.keys():
+            raise CommitConflict(f"the content of {self.path} was replaced while it was being compacted")
+        self._commit(base, "compact", folders=new | {name: n for name, n in base.folders.items() if name not in old})
 
     def _rewrite(
         self, base: Snapshot, rows: DataFrame, folders: list[str], target_bytes: int, cut_by: list[str] | None = None
@@ -252,44 +234,45 @@ class Table:
     ) -> int:
         if self.has(batch):
             return 0
-        base = base or self.current()
+        target = base or self.current()
+        if operation == "overwrite":
+            base = target
         if divert:
-            other = divert.to.current()
-            draft, diverted = write_apart(rows, self._data_folder, base, other, divert.when)
+            draft, diverted = write_apart(rows, self._data_folder, target, divert.to.current(), divert.when)
             # The other table commits first, so once this one has the batch nothing is left to do.
             if not divert.to.has(batch):
-                divert.to._commit_draft(other, operation, diverted, batch, {})
+                divert.to._commit_draft(None, operation, diverted, batch, {})
         else:
-            draft = write_draft(rows, self._data_folder, base)
+            draft = write_draft(rows, self._data_folder, target)
         self._commit_draft(base, operation, draft, batch, properties)
         return draft.n_rows
 
     def _commit_draft(
-        self, base: Snapshot, operation: str, draft: Draft, batch: Batch | None, properties: dict[str, int]
+        self, base: Snapshot | None, operation: str, draft: Draft, batch: Batch | None, properties: dict[str, int]
     ) -> None:
+        """Commit on top of `base`, or without one on top of whatever is current by then."""
         replaces = operation == "overwrite"
-        if not draft.n_rows and not replaces:
-            return
-        self._commit(
-            base,
-            operation,
-            folders=draft.folders if replaces else base.folders | draft.folders,
-            batches=base.batches | ({batch.writer: (batch.number, draft.folder)} if batch else {}),
-            properties=base.properties | properties,
-            added_records=draft.n_rows,
-            flush_seconds=time.time() - draft.started,
-        )
+
+        def commit(parent: Snapshot) -> None:
+            if batch and parent.has(batch.writer, batch.number):
+                raise CommitConflict(f"another process has written {batch} to {self.path}")
+            self._commit(
+                parent,
+                operation,
+                folders=draft.folders if replaces else parent.folders | draft.folders,
+                batches=parent.batches | ({batch.writer: (batch.number, draft.folder)} if batch else {}),
+                properties=parent.properties | properties,
+                added_records=draft.n_rows,
+                flush_seconds=time.time() - draft.started,
+            )
+
+        if base and (draft.n_rows or replaces):
+            commit(base)
+        elif draft.n_rows or replaces:
+            retried_on_conflict(lambda: commit(self.current()))()
 
     def _commit(self, base: Snapshot, operation: str, **changes: Any) -> None:
-        successor = replace(
-            base,
-            snapshot_id=base.snapshot_id + 1,
-            operation=operation,
-            committed_at=max(time.time(), base.committed_at),
-            added_records=0,
-            flush_seconds=None,
-        )
-        self._log.add(replace(successor, **changes))
+        self._log.add(base.followed_by(operation, **changes))
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:

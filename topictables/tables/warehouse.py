@@ -2,11 +2,14 @@
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topictables.sources.files import Files
 from topictables.tables.commits import TableNotFound
+from topictables.tables.destinations import Catalog
 from topictables.tables.family import TableFamily
 from topictables.tables.table import Table
 
@@ -15,11 +18,15 @@ _FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_]*")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A namespace below `path`. A table has a folder of its own or belongs to the shared family."""
+    """A namespace below `path`. A table has a folder of its own or belongs to the shared family.
+
+    With a `catalog`, ingested rows go there instead, and the folder keeps the registry, progress and rejects.
+    """
 
     spark: SparkSession
     path: str
     namespace: str = "topics"
+    catalog: Catalog | None = None
 
     @property
     def family_location(self) -> str:
@@ -43,14 +50,18 @@ class Warehouse:
 
     def scan(self, name: str, limit: int | None = None, as_of: int | None = None) -> tuple[int, DataFrame]:
         """A table's row count from metadata, and its rows: all or any `limit`, now or as of a snapshot id."""
-        if self._has_folder(name):
+        if self.catalog:
+            if as_of is not None:
+                raise TableNotFound("earlier snapshots of a catalog table are read with the catalog's own time travel")
+            rows = self.catalog.read(name)
+            count = rows.count()
+        elif self._has_folder(name):
             table = self.table(name)
             snapshot = table.snapshot(as_of)
             count = snapshot.total_records
             rows = table.read(snapshot.snapshot_id)
         else:
-            listed = self.history(name)
-            family = TableFamily(self.spark, self.family_location)
+            listed, family = self._listed(name), self._family()
             as_of = family.last_snapshot_id() if as_of is None else as_of
             count = listed.where(F.col("snapshot_id") <= as_of).agg(F.sum("added_records")).first()[0] or 0
             rows = family.read(name, as_of).drop("table_name")
@@ -58,12 +69,41 @@ class Warehouse:
 
     def history(self, name: str) -> DataFrame:
         """One row per snapshot of a table, with the rows that it added and the time that took."""
+        return self.table(name).history() if self._has_folder(name) else self._listed(name)
+
+    def flushes(self) -> DataFrame:
+        """`table_name`, `added_records` and `flush_seconds` of every batch that any table has taken."""
+        root = f"{self.path}/{self.namespace}"
+        files, family = Files(self.spark, root), self._family()
+        names = filter(_FOLDER_NAME.fullmatch, files.names_in(root) if files.exists(root) else [])
+        found = [self.table(name).history().withColumn("table_name", F.lit(name)) for name in names]
+        found += [family.snapshots()] if family.stored.exists() else []
+        if not found:
+            raise TableNotFound(f"no tables in {root}")
+        flushes = (rows.select("table_name", "added_records", "flush_seconds") for rows in found)
+        return reduce(DataFrame.union, flushes).where("added_records > 0")
+
+    def compact(self, name: str) -> None:
+        """Merge the small batches of a table, and those of any that share its files."""
+        (self.table(name) if self._has_folder(name) else self._family()).compact()
+
+    def restore(self, name: str, as_of: int) -> None:
+        """Make an earlier snapshot of a table current again."""
         if self._has_folder(name):
-            return self.table(name).history()
-        family = TableFamily(self.spark, self.family_location)
-        if family.stored.exists() and not (listed := family.snapshots().where(F.col("table_name") == name)).isEmpty():
-            return listed.drop("table_name")
-        raise TableNotFound(f"no table {name!r} in {self.path}/{self.namespace}")
+            self.table(name).restore(as_of)
+        else:
+            self._family().restore(name, as_of)
+
+    def _family(self) -> TableFamily:
+        return TableFamily(self.spark, self.family_location)
+
+    def _listed(self, name: str) -> DataFrame:
+        return self._family().snapshots().where(F.col("table_name") == name).drop("table_name")
 
     def _has_folder(self, name: str) -> bool:
-        return bool(_FOLDER_NAME.fullmatch(name)) and self.table(name).exists()
+        """Whether the table has a folder of its own. Raises unless the name stands for exactly one table."""
+        has_folder = bool(_FOLDER_NAME.fullmatch(name)) and self.table(name).exists()
+        if has_folder == (self._family().stored.exists() and not self._listed(name).isEmpty()):
+            found = "both a materialized and a registered" if has_folder else "no"
+            raise TableNotFound(f"{found} table {name!r} in {self.path}/{self.namespace}")
+        return has_folder

@@ -1,89 +1,170 @@
-"""Bringing registrations up to date from their saved offsets."""
+"""Writing registered topics into their tables. Streams, syncs and stops all go through here."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topictables.operators.decoding import Mode, decode_orders, is_rejected, triaged
-from topictables.operators.offsets import consumer_positions, records_in, saved_offsets
+from topictables.operators.offsets import saved_offsets
+from topictables.plans.copies import each_once
+from topictables.plans.joins import Lookup, bounds_of, within_bounds
 from topictables.schemas import (
     CONSUMER_PARTITION,
     INT,
     LONG,
+    MULTI_TOPIC_ORDERS,
     ORDER_FIELDS,
+    PARTITION,
+    POSITION,
     RECORDS,
-    SINGLE_TOPIC_ORDERS,
     STRING,
+    TIMESTAMP,
     required,
 )
-from topictables.sources.folders import Source
+from topictables.sources.folders import TopicSource
+from topictables.streaming.ledger import OffsetLedger
+from topictables.tables.destinations import REGISTERED, Destination
 from topictables.tables.family import TableFamily
-from topictables.tables.keyed import UpsertTable
+from topictables.tables.partitioned import ByKey, PartitionedTable
 from topictables.tables.table import Batch, Divert, Table
 from topictables.tables.warehouse import Warehouse
 
-_CONSUMER = required(table_id=STRING, topic=STRING, kafka_partition=INT)
-_OFFSETS = StructType(_CONSUMER + required(saved_offset=LONG))
-_RANGES = StructType(_CONSUMER + required(table_name=STRING, start_offset=LONG, end_offset=LONG))
-_ROWS = StructType(required(table_id=STRING) + SINGLE_TOPIC_ORDERS.fields)
-_QUARANTINE = StructType(RECORDS.fields + required(reason=STRING, table_id=STRING))
+# More failing topics than this are an outage, and not the fault of their registrations.
+MAX_FAILED_TOPICS = 16
+
+_COUNTS = ["n_drained", "n_rejected"]
+_OFFSETS = StructType(
+    required(table_id=STRING, topic=STRING, kafka_partition=INT)
+    + required(first_offset=LONG, saved_offset=LONG, n_drained=LONG, n_rejected=LONG)
+)
+_ROWS = required(table_id=STRING) + MULTI_TOPIC_ORDERS.fields + required(record_ts=TIMESTAMP)
+_QUARANTINE = StructType(RECORDS.fields + required(reason=STRING, table_id=STRING, table_name=STRING))
+_WRITER = "catch-up"
 
 
 class CatchUp:
-    """Appends what each registration has not yet read from `source`, for all registrations in one pass.
+    """Appends to each registration's table what that table lacks of its topic, for all of them in one pass.
 
-    A registration reads on from the offsets that this workflow saved, else from the latest of the
-    `commits` that earlier workers made, else from 0.
+    A ledger knows which records each table has, so they may come in any order and by any route.
+    `offsets` holds each registration's position and counts. It starts from the `commits` of earlier
+    workers, which are read once; what lies below those is never written. Only one process at a time
+    may write a warehouse's registered tables.
 
-    A run first records the offset ranges that it will read, then writes rows and rejects, and saves
-    the new offsets last. If it is interrupted, the next run finishes exactly those ranges.
+    Where a topic is registered twice for one table, the lower id writes a record that both lack. With
+    `once_per="table_id"`, each writes its own copy, as separate workers would.
+
+    Rows are written first, and offsets and ledger are then derived from what was written. After an
+    interruption, the next run derives them again before it does anything else.
     """
 
     def __init__(
-        self, warehouse: Warehouse, source: Source, commits: DataFrame | None = None, mode: Mode = Mode.STRICT
+        self,
+        warehouse: Warehouse,
+        source: TopicSource,
+        commits: DataFrame | None = None,
+        mode: Mode = Mode.STRICT,
+        once_per: str = "table_name",
     ) -> None:
         spark = warehouse.spark
         location = f"{warehouse.family_location}/catch-up"
         self.source = source
-        self.commits = commits
         self.mode = mode
-        self.tables = TableFamily.create(spark, warehouse.family_location, _ROWS)
+        self.once_per = once_per
+        self.tables: Destination = (
+            warehouse.catalog.create(REGISTERED, StructType(required(table_name=STRING) + _ROWS))
+            if warehouse.catalog
+            else TableFamily.create(spark, warehouse.family_location, StructType(_ROWS))
+        )
         self.quarantine = Table.create(spark, f"{location}/quarantine", _QUARANTINE)
-        self.offsets = UpsertTable(spark, f"{location}/offsets", _OFFSETS, CONSUMER_PARTITION)
-        self._ranges = Table.create(spark, f"{location}/ranges", _RANGES)
+        self.offsets = PartitionedTable(spark, f"{location}/offsets", _OFFSETS, ByKey(["table_id"]))
+        self._ledger = OffsetLedger(spark, f"{location}/ledger", per=["table_name"])
+        self._may_be_interrupted = True
+        if commits is not None:
+            earlier = saved_offsets(commits).withColumns(dict.fromkeys(_COUNTS, F.lit(0)))
+            self.offsets.merge(earlier.withColumn("first_offset", F.col("saved_offset")), _merged, Batch("commits", 0))
 
-    def run(self, registrations: DataFrame, records: DataFrame | None = None) -> Batch:
-        """Bring `registrations` up to date. Returns the identity under which their rows were written.
+    def run(self, registrations: DataFrame, records: DataFrame | None = None) -> DataFrame:
+        """Write these `records`, or else all that the source has pending, and return the appended rows."""
+        if self._may_be_interrupted:
+            self._account_for(self._next_batch(), is_complete=False)
+        self._may_be_interrupted = True
+        batch = self._next_batch()
+        pending = self._ledger.unseen(self.pending(registrations, records))
+        rows = triaged(decode_orders(pending, self.mode), "table_id", "table_name", *ORDER_FIELDS)
+        rows = each_once(rows, per=[self.once_per], lowest="table_id")
+        self.tables.append(rows, batch, Divert(is_rejected(), self.quarantine))
+        self._account_for(batch, is_complete=True)
+        self._may_be_interrupted = False
+        return self.tables.added_by(batch)
+
+    def run_apart(self, registrations: DataFrame, records: DataFrame | None = None) -> tuple[int, dict[str, str]]:
+        """Like `run`, but topics that make Spark fail are found by halving and left out.
 
-        A caller that knows which `records` can be unread passes them, and the source is not read.
+        Returns the number of appended rows, and the error of each such topic.
         """
-        for earlier in self._ranges.latest_batches():
-            if not self.offsets.stored.has(earlier):
-                self._write_ranges(earlier, self.source.read())
-        batch = Batch("catch-up", self.offsets.stored.current().snapshot_id)
-        records = self.source.read() if records is None else records
-        if self._ranges.append(self._unread_ranges(registrations, records), batch):
-            self._write_ranges(batch, records)
-        return batch
-
-    def appended_by(self, batch: Batch) -> DataFrame:
-        """The rows that the latest run appended."""
-        return self.tables.stored.added_by(batch)
-
-    def _unread_ranges(self, registrations: DataFrame, records: DataFrame) -> DataFrame:
-        saved = self.offsets.read()
-        if self.commits is not None:
-            saved = saved_offsets(self.commits).join(saved, CONSUMER_PARTITION, "left_anti").unionByName(saved)
-        return (
-            consumer_positions(registrations, saved, records)
-            .withColumn("start_offset", F.zeroifnull("saved_offset"))
-            .where("start_offset < end_offset")
-            .select(*_RANGES.names)
-        )
+        n_rows, failures, waiting = 0, {}, [registrations]
+        while waiting:
+            tried = waiting.pop()
+            try:
+                n_rows += self.run(tried, records).count()
+            except (Py4JJavaError, PySparkException) as error:
+                topics = tried.select("topic", F.xxhash64("topic").alias("hash")).distinct()
+                topic, low, high = topics.agg(F.min("topic"), F.min("hash"), F.max("hash")).first()
+                if topic is None or len(failures) == MAX_FAILED_TOPICS:
+                    raise
+                if low == high:
+                    failures[topic] = str(error).partition("\n\tat ")[0].strip()
+                else:
+                    is_lower = F.xxhash64("topic") <= (low + high) // 2
+                    waiting += [tried.where(is_lower), tried.where(~is_lower)]
+        return n_rows, failures
 
-    def _write_ranges(self, batch: Batch, records: DataFrame) -> None:
-        ranges = self._ranges.added_by(batch)
-        decoded = decode_orders(records_in(records, ranges), self.mode)
-        rows = triaged(decoded, "table_id", "table_name", *ORDER_FIELDS)
-        self.tables.append(rows, batch, Divert(is_rejected(), self.quarantine))
-        self.offsets.upsert(ranges.select(*CONSUMER_PARTITION, F.col("end_offset").alias("saved_offset")), batch)
+    def pending(self, registrations: DataFrame, records: DataFrame | None = None) -> DataFrame:
+        """The deliveries that each registration may lack, with its `table_id` and `table_name`."""
+        position = F.struct("kafka_partition", F.struct("first_offset", "saved_offset"))
+        positions = F.map_from_entries(F.collect_list(position))
+        saved = self.offsets.read().groupBy("table_id", "topic").agg(positions.alias("positions"))
+        consumers = registrations.select("table_id", "topic", "table_name").join(saved, ["table_id", "topic"], "left")
+        consumers = Lookup(consumers, **bounds_of("topic"))
+        if records is None:
+            records = self.source.read_from(self._starts(consumers.rows))
+        routed = consumers.join(records.where(within_bounds(consumers.measured, "topic")), ["topic"])
+        first = F.try_element_at("positions", "kafka_partition").first_offset
+        return routed.where(F.col("kafka_offset") >= F.zeroifnull(first)).drop("positions")
+
+    def version(self) -> int:
+        """A number that rises whenever records have been written."""
+        return self.offsets.current().snapshot_id
+
+    def counts_since(self, version: int) -> DataFrame:
+        """Each registration's `n_drained` and `n_rejected` since a `version`."""
+        before = self.offsets.read(as_of=version).withColumns({name: -F.col(name) for name in _COUNTS})
+        return self.offsets.read().union(before).groupBy("table_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+    def _starts(self, consumers: DataFrame) -> DataFrame:
+        """Each topic, and the lowest position in those of its partitions where all its consumers have one."""
+        position = F.col("value.saved_offset" if self.source.in_order else "value.first_offset")
+        known = consumers.select("topic", F.explode("positions").alias("kafka_partition", "value"))
+        lowest = known.groupBy(*PARTITION).agg(F.min(position).alias("start_offset"), F.count("*").alias("count"))
+        return consumers.groupBy("topic").count().join(lowest, ["topic", "count"], "left").drop("count")
+
+    def _next_batch(self) -> Batch:
+        return Batch(_WRITER, self._ledger.table.current().snapshot_id)
+
+    def _account_for(self, batch: Batch, is_complete: bool) -> None:
+        columns = ["table_id", "table_name", *POSITION, "record_ts"]
+        stored = self.tables.added_by(batch).selectExpr(*columns, "1L AS n_drained", "0L AS n_rejected")
+        written = stored.union(self.quarantine.added_by(batch).selectExpr(*columns, "0L", "1L"))
+        # An interrupted batch may have left records out, so positions stay where they are.
+        reached = F.col("kafka_offset") + 1 if is_complete else F.lit(0)
+        if is_complete or not written.isEmpty():
+            progress = written.withColumns({"first_offset": F.lit(0), "saved_offset": reached})
+            self.offsets.merge(_merged(progress), _merged, batch)
+            self._ledger.mark(written, batch)
+
+
+def _merged(offsets: DataFrame) -> DataFrame:
+    highest = (F.max(name).cast("long").alias(name) for name in ("first_offset", "saved_offset"))
+    return offsets.groupBy(*CONSUMER_PARTITION).agg(*highest, *(F.sum(name).alias(name) for name in _COUNTS))

@@ -6,19 +6,21 @@ can be registered and stopped while a stream keeps the counters.
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topictables.functions.columns import first_that_applies
 from topictables.operators.registration import answer_requests, new_registrations
 from topictables.operators.registry import apply_changes, change_violations, newest_first, overlay_live
-from topictables.plans.counting import count_each
 from topictables.plans.workspace import checkpointed, checkpointed_with
 from topictables.schemas import ACTIVE_STATUSES, REGISTRY
-from topictables.tables.commits import Snapshot, retried_on_conflict
+from topictables.tables.commits import retried_on_conflict
 from topictables.tables.table import Table
 from topictables.tables.warehouse import Warehouse
 from topictables.workflows.catch_up import CatchUp
 
+UNKNOWN_TOPIC = "the source has no such topic"
+
 
 class RequestRefused(ValueError):
     """A topic cannot be registered, or a registration does not exist."""
@@ -101,45 +103,60 @@ class Registry:
 
     def sync(self, catch_up: CatchUp) -> DataFrame:
         """Bring every active registration up to date and mark it as running."""
-        return self.drain(catch_up, ACTIVE_STATUSES)
+        return self.drain(catch_up, self.read().where(is_copying()))
 
     def finish_stops(self, catch_up: CatchUp) -> DataFrame:
         """Write what every stopping registration has pending, then keep it as stopped."""
-        return self.drain(catch_up, ["stopping"])
-
-    def drain(
-        self,
-        catch_up: CatchUp,
-        statuses: list[str],
-        base: Snapshot | None = None,
-        records: DataFrame | None = None,
-        **properties: int,
-    ) -> DataFrame:
-        """Run `catch_up` on `records` for the registrations that have one of `statuses` in the `base` version.
-
-        Returns those registrations as they are stored afterwards, with `n_drained` and `n_rejected`.
+        return self.drain(catch_up, self.read().where(F.col("status") == "stopping"))
+
+    def drain(self, catch_up: CatchUp, due: DataFrame, unread: DataFrame | None = None, **properties: int) -> DataFrame:
+        """Read the source for the `due` registrations, or for the `unread` ones of them, and move them all on.
+
+        One whose topic fails, or is unknown although it is not stopping, goes into `error`.
+        Returns the due registrations as they are stored afterwards, with `n_drained` and `n_rejected`.
         """
-        base = base or self.table.current()
-        status = F.col("status")
-        due = self.table.read(base.snapshot_id).where(status.isin(statuses))
-        batch = catch_up.run(due, records)
+        unread = due if unread is None else unread
+        if not unread.isEmpty():
+            self.record_failures(unread, catch_up.run_apart(unread)[1])
+        unproven = due.where("status != 'stopping'").join(catch_up.offsets.read(), "topic", "left_anti")
+        unknown = catch_up.source.unknown(unproven.select("topic").distinct()).withColumn("is_unknown", F.lit(True))
+        outcomes = due.join(unknown, "topic", "left").select("table_id", F.col("status").alias("due_as"), "is_unknown")
         # Counting goes on where the registry left off, so the rows of an interrupted run are not missed.
-        uncounted = catch_up.tables.read().where(F.col("snapshot_id") > base.properties.get("counted_through", 0))
-        counts = checkpointed(
-            count_each(["table_id"], was_due=due, n_drained=uncounted, n_rejected=catch_up.quarantine.added_by(batch))
-        )
+        counts = catch_up.counts_since(self.table.current().properties.get("counted_through", 0))
+        outcomes = checkpointed(outcomes.join(counts, "table_id", "full").fillna(0))
 
         def settled(registry: DataFrame) -> DataFrame:
-            moves_on = status.isin(statuses) & (F.col("was_due") > 0)
+            # A status that has changed since the registration was due is newer than this run.
+            moves_on, status = F.col("status") == F.col("due_as"), F.col("status")
+            fails = F.col("is_unknown") & (status != "stopping")
+            next_status = first_that_applies(stopped=status == "stopping", error=fails, running=F.lit(True))
             changes = {
-                "status": F.when(moves_on, F.expr("if(status = 'stopping', 'stopped', 'running')")).otherwise(status),
-                "error_text": F.when(moves_on, None).otherwise(F.col("error_text")),
+                "status": F.when(moves_on, next_status).otherwise(status),
+                "error_text": F.when(moves_on, F.when(fails, UNKNOWN_TOPIC)).otherwise(F.col("error_text")),
                 "records_written": F.col("records_written") + F.zeroifnull("n_drained"),
             }
-            return registry.join(counts, "table_id", "left").withColumns(changes).select(*registry.columns)
+            return registry.join(outcomes, "table_id", "left").withColumns(changes).select(*registry.columns)
+
+        self.table.update(settled, counted_through=catch_up.version(), **properties)
+        return self.read().join(outcomes.where("due_as IS NOT NULL").drop("due_as", "is_unknown"), "table_id")
 
-        self.table.update(settled, counted_through=catch_up.tables.last_snapshot_id(), **properties)
-        return self.read().join(counts.where("was_due > 0").drop("was_due"), "table_id")
+    def record_failures(self, registrations: DataFrame, failures: dict[str, str]) -> None:
+        """Put those of the registrations whose topic has failed into `error`, with the reason."""
+        if not failures:
+            return
+        reasons = self.table.spark.createDataFrame(list(failures.items()), "topic string, failure string")
+        failed = registrations.join(reasons, "topic").select("table_id", "failure")
+        changes = {
+            "status": F.expr("nvl2(failure, 'error', status)"),
+            "error_text": F.coalesce("failure", "error_text"),
+        }
+        self.table.update(lambda rows: rows.join(failed, "table_id", "left").withColumns(changes).select(*rows.columns))
+
+
+def is_copying() -> Column:
+    """Whether a registration is active, or waits only for its topic to appear."""
+    status = F.col("status")
+    return status.isin(ACTIVE_STATUSES) | ((status == "error") & (F.col("error_text") == UNKNOWN_TOPIC))
 
 
 def _not_yet_in(table: Table, changes: DataFrame) -> DataFrame:
