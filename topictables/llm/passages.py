@@ -57,7 +57,8 @@ def find_passages(docs: DataFrame, rule: PassageRule = DEFAULT_RULE) -> DataFram
     """
     texts = one_text_per_id(docs)
     seeds = checkpointed(texts.mapInArrow(partial(_minimizers, rule=rule), _SEEDS))
-    by_pair = _first_occurrences(seeds).groupBy(*_PAIR)
+    # A task holds only stray seeds of any pair, so gathering them before the shuffle would just add overhead.
+    by_pair = _first_occurrences(seeds).repartition(*_PAIR).groupBy(*_PAIR)
     matches = by_pair.agg(F.sort_array(F.collect_list(F.struct("x", "y"))).alias("seeds"))
     matches = checkpointed(matches.select(*_PAIR, "seeds.x", "seeds.y"))
 
@@ -101,7 +102,8 @@ def _with_pages(chained: DataFrame, texts: DataFrame, rule: PassageRule) -> Data
     requests = sides.select("chain_id", "doc_id", F.explode("pages").alias("page"))
     wanted = join_lookup(texts, requests.groupBy("doc_id").agg(F.collect_set("page").alias("pages")), ["doc_id"])
     pages = wanted.mapInArrow(_pages, "doc_id long, page long, words binary")
-    fetched = join_lookup(requests, pages, ["doc_id", "page"]).groupBy("chain_id")
+    # Both sides grow with the corpus. Adaptive execution splits the requests for a much-copied page.
+    fetched = requests.join(pages, ["doc_id", "page"]).groupBy("chain_id")
     fetched = fetched.agg(F.sort_array(F.collect_list(F.struct("doc_id", "page", "words"))).alias("pages"))
     return chained.join(fetched, "chain_id")
 
