@@ -27,7 +27,8 @@ class InvertedIndex:
         order = np.argsort(shingles, kind="stable")
         owners, starts = expand(self._sizes)[0][order], run_starts(shingles[order])
         lengths = np.diff(starts, append=len(order))
-        _, distinct, weights = np.unique(np.add.reduceat(mix(owners + 1), starts), return_index=True, return_counts=True)
+        holder_hashes = np.add.reduceat(mix(owners + 1), starts)
+        _, distinct, weights = np.unique(holder_hashes, return_index=True, return_counts=True)
         by_length = np.argsort(lengths[distinct], kind="stable")
         distinct, self._weights = distinct[by_length], weights[by_length]
         self._lengths = lengths[distinct]

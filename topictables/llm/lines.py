@@ -79,7 +79,9 @@ def _streamed_repeats(lines: DataFrame, min_docs: int) -> DataFrame:
 
 def _crowded_repeats(lines: DataFrame, min_docs: int) -> DataFrame:
     """The same for lines too frequent for one range, whose first occurrence is found by aggregation."""
-    firsts = lines.groupBy("line_hash").agg(F.max("doc_key").alias("first"), F.count_distinct("doc_key").alias("n_docs"))
+    firsts = lines.groupBy("line_hash").agg(
+        F.max("doc_key").alias("first"), F.count_distinct("doc_key").alias("n_docs")
+    )
     marked = join_lookup(lines, firsts.where(F.col("n_docs") >= min_docs), ["line_hash"])
     return marked.where(F.col("doc_key") != F.col("first")).select(*ROW_KEY, "position")
 

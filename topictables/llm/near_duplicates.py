@@ -67,8 +67,8 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_docs: int) -> Da
     rows = join_lookup(rows.select("doc_id", *ROW_KEY, "n_shingles", "node"), roots, ["node"], "left")
     rows = rows.withColumn("root", F.coalesce("root", "node"))
     rank = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_key")
-    groups = rows.groupBy("root").agg(F.min(rank).alias("first"), F.count("*").alias("n_members")).where("n_members > 1")
-    return join_lookup(rows, groups, ["root"], "left").withColumns(
+    groups = rows.groupBy("root").agg(F.min(rank).alias("first"), F.count("*").alias("n_members"))
+    return join_lookup(rows, groups.where("n_members > 1"), ["root"], "left").withColumns(
         {
             "component_id": F.coalesce("first.doc_id", "doc_id"),
             "n_members": F.coalesce("n_members", F.lit(1)),
@@ -108,7 +108,7 @@ def _roots(texts: DataFrame, nodes: DataFrame, similarity: Similarity, tile_docs
 
     # The members of a cut group are dealt twice, which ties its tiles together.
     deals = F.when(F.col("n_tiles") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    tile = F.col("deal") * F.col("n_tiles") + _tile("deal")
+    tile = F.col("deal") * F.col("n_tiles") + _dealt_into("n_tiles", "deal")
     dealt = members.withColumn("deal", F.explode(deals))
     dealt = dealt.withColumns({"tile": tile, "root": F.col("node"), "is_indexed": F.lit(True)})
     roots = smallest_reachable(_search(dealt, sets, similarity.percent))
@@ -145,7 +145,8 @@ def _members(tokens: DataFrame, sizes: DataFrame, tile_docs: int) -> tuple[DataF
     )
     routes = checkpointed(routes.where(F.size("anchors") > 0).join(sizes, "node"))
     leaders = routes.where("leader < node").select(F.col("node").alias("anchor"), "leader")
-    anchored = join_lookup(routes.select(*sizes.columns, F.explode("anchors").alias("anchor")), leaders, ["anchor"], "left")
+    anchors = routes.select(*sizes.columns, F.explode("anchors").alias("anchor"))
+    anchored = join_lookup(anchors, leaders, ["anchor"], "left")
     members = checkpointed(anchored.select(*sizes.columns, F.coalesce("leader", "anchor").alias("group")).distinct())
 
     load = F.sum(F.least(1 + F.col("n_shingles") / _SHINGLES_PER_DOC, F.lit(tile_docs / 2)))
@@ -154,8 +155,8 @@ def _members(tokens: DataFrame, sizes: DataFrame, tile_docs: int) -> tuple[DataF
     return lookup.join(members, ["group"]), (lookup.measured["most_tiles"] or 0) > 1
 
 
-def _tile(*salt: str) -> Column:
-    return F.pmod(F.xxhash64("node", *salt), F.col("n_tiles"))
+def _dealt_into(count: str, *salt: str) -> Column:
+    return F.pmod(F.xxhash64("node", *salt), F.col(count))
 
 
 def _across_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -171,9 +172,10 @@ def _across_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     def each(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    indexed = members.withColumn("portion", each("n_portions")).withColumns({"tile": _tile(), "is_indexed": F.lit(True)})
+    indexed = members.withColumns({"tile": _dealt_into("n_tiles"), "is_indexed": F.lit(True)})
+    indexed = indexed.withColumn("portion", each("n_portions"))
     queries = members.where("root != main").withColumn("tile", each("n_tiles"))
-    queries = queries.withColumns({"portion": F.pmod(F.xxhash64("node"), F.col("n_portions")), "is_indexed": F.lit(False)})
+    queries = queries.withColumns({"portion": _dealt_into("n_portions"), "is_indexed": F.lit(False)})
     return indexed.unionByName(queries).withColumn("tile", F.col("portion") * F.col("n_tiles") + F.col("tile"))
 
 
@@ -200,7 +202,8 @@ def _search(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         roots = before.copy()
         for query in range(n_indexed % len(tile), len(tile)):
             # One early link spares the search of all that the partner is joined with already.
-            for others in np.split(index.within_reach(query, np.arange(min(query, n_indexed)), percent), [_FIRST_TRIES]):
+            reachable = index.within_reach(query, np.arange(min(query, n_indexed)), percent)
+            for others in np.split(reachable, [_FIRST_TRIES]):
                 if len(others := others[roots[others] != roots[query]]):
                     joined = np.append(roots[index.search(query, others, percent)], roots[query])
                     roots[np.isin(roots, joined)] = joined.min()

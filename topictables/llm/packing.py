@@ -72,7 +72,9 @@ def write_buckets(pieces: DataFrame, folder: str) -> None:
     into_buckets(pieces).write.partitionBy("length").parquet(folder)
 
 
-def _cut(batches: Iterable[pa.RecordBatch], shared: Broadcast, max_length: int, end_id: int) -> Iterator[pa.RecordBatch]:
+def _cut(
+    batches: Iterable[pa.RecordBatch], shared: Broadcast, max_length: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
     # Spark runs one task per core already.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     # A worker keeps a broadcast's value, and with it the words it has seen, from task to task.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from topictables.llm.chaining import PassageRule, Run, align, chains
-from topictables.llm.documents import one_text_per_id, text_of, with_text
+from topictables.llm.documents import attach, one_text_per_id, row_key, text_of, with_text
 from topictables.llm.skew import with_key_totals
 from topictables.llm.words import (
     NOT_ALPHANUMERIC,
@@ -72,10 +72,10 @@ def find_passages(docs: DataFrame, rule: PassageRule = DEFAULT_RULE) -> DataFram
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """Every row with all its columns, less the passages that `find_passages` found in its text."""
-    ranges = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("start_word", "end_word"))).alias("cuts"))
-    found_in = one_text_per_id(docs).select("doc_id", F.xxhash64("text").alias("text_key"))
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text_of()).alias("text_key"), F.struct("*").alias("doc"))
-    rows = join_lookup(rows, ranges.join(found_in, "doc_id"), ["doc_id", "text_key"], "left")
+    cuts = F.sort_array(F.collect_list(F.array("start_word", "end_word")))
+    ranges = passages.groupBy("doc_id").agg(cuts.alias("cuts"))
+    found_in = one_text_per_id(docs).select("doc_id", *row_key())
+    rows = attach(docs, ranges.join(found_in, "doc_id"))
     cut = F.arrow_udf(_cut_out, "string")
     return with_text(rows, cut(F.when(F.isnotnull("cuts"), text_of("doc.text")), "cuts"))
 
@@ -98,7 +98,8 @@ def _with_pages(chained: DataFrame, texts: DataFrame, rule: PassageRule) -> Data
         pages = F.sequence(F.floor(start / _PAGE_WORDS), F.floor((end - 1) / _PAGE_WORDS))
         return F.struct(F.col(doc_id).alias("doc_id"), pages.alias("pages"))
 
-    sides = chained.select("chain_id", F.inline(F.array(pages_around("doc_id", "x"), pages_around("source_doc_id", "y"))))
+    both = F.array(pages_around("doc_id", "x"), pages_around("source_doc_id", "y"))
+    sides = chained.select("chain_id", F.inline(both))
     requests = sides.select("chain_id", "doc_id", F.explode("pages").alias("page"))
     wanted = join_lookup(texts, requests.groupBy("doc_id").agg(F.collect_set("page").alias("pages")), ["doc_id"])
     pages = wanted.mapInArrow(_pages, "doc_id long, page long, words binary")
@@ -126,7 +127,8 @@ def _hidden_passages(texts: DataFrame, matches: DataFrame, aligned: DataFrame, r
 
     # Periodic text matches at every shift. Of passages that start close together, two cover all the others.
     near = Window.partitionBy("doc_id", F.floor(F.col("start_word") / rule.min_words))
-    ranks = [F.row_number().over(near.orderBy(order, "start_word")) for order in (F.asc("start_word"), F.desc("end_word"))]
+    orders = F.asc("start_word"), F.desc("end_word")
+    ranks = [F.row_number().over(near.orderBy(order, "start_word")) for order in orders]
     return passages.withColumn("rank", F.least(*ranks)).where("rank = 1").drop("rank")
 
 
@@ -180,7 +182,9 @@ def _whole_windows(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iter
     for part, texts in _hashed(batches):
         hashes = [window_hashes(words, rule.min_words) for words in texts]
         rows = zip(hashes, part["edges"].to_pylist(), strict=True)
-        places = [np.flatnonzero(np.searchsorted(edges, np.arange(len(windows)), "right") % 2) for windows, edges in rows]
+        places = [
+            np.flatnonzero(np.searchsorted(edges, np.arange(len(windows)), "right") % 2) for windows, edges in rows
+        ]
         yield _seed_batch(part["doc_id"], hashes, places)
 
 
@@ -188,7 +192,9 @@ def _chain(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.
     for batch in batches:
         rows = zip(batch.select(list(_PAIR)).to_pylist(), batch["x"], batch["y"], strict=True)
         found = [
-            pair | {"runs": chain} for pair, x, y in rows for chain in chains(x.values.to_numpy(), y.values.to_numpy(), rule)
+            pair | {"runs": chain}
+            for pair, x, y in rows
+            for chain in chains(x.values.to_numpy(), y.values.to_numpy(), rule)
         ]
         yield pa.RecordBatch.from_pylist(found, _CHAINS)
 

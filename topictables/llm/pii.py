@@ -54,7 +54,7 @@ class PiiDetector:
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """Every row with all its columns, and `[kind]` in place of each span. A null text stays null."""
-        return with_text(self.find(docs), F.when(F.size("spans") > 0, redacted(text_of("doc.text"), F.col("spans"))))
+        return with_text(self.find(docs), redacted(text_of("doc.text"), F.col("spans")))
 
 
 def fit_detector(
@@ -67,7 +67,8 @@ def fit_detector(
     the share `min_precision` of the selected candidates is right. A kind without one selects nothing.
     """
     texts = examples.select(text_of().alias("text"), "spans", F.xxhash64(text_of()).alias("draw"))
-    is_true = F.exists("spans", lambda span: F.struct(span.kind, span.start, span.end) == F.struct("kind", "start", "end"))
+    proposed = F.struct("kind", "start", "end")
+    is_true = F.exists("spans", lambda span: F.struct(span.kind, span.start, span.end) == proposed)
     labelled = _candidates(texts).withColumn("label", F.coalesce(is_true, F.lit(False)).cast("double")).drop("spans")
     sample = labelled.orderBy("draw", "start", "end", "kind").limit(max_rows)
     sample = checkpointed(sample.repartition(_FITTING_TASKS))
@@ -99,6 +100,7 @@ def _thresholds(held_out: DataFrame, min_precision: float) -> dict[str, float]:
 
 def _outermost(spans: DataFrame) -> DataFrame:
     """The base spans, and the others unless they lie inside a further one."""
-    widest_first = Window.partitionBy(*ROW_KEY).orderBy("start", F.desc("end"), F.desc("is_base"), F.desc("score"), "kind")
+    order = ["start", F.desc("end"), F.desc("is_base"), F.desc("score"), "kind"]
+    widest_first = Window.partitionBy(*ROW_KEY).orderBy(*order)
     reached = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
-    return spans.withColumn("reached", F.zeroifnull(reached)).where(F.col("is_base") | (F.col("end") > F.col("reached")))
+    return spans.withColumn("reached", F.zeroifnull(reached)).where("is_base OR `end` > reached")

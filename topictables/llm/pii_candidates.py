@@ -12,7 +12,13 @@ BASE_KINDS = ["email", "ip", "card", "phone"]
 KINDS = [*BASE_KINDS, "ssn", "iban", "birth_date"]
 
 CANDIDATE = pa.struct(
-    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_base": pa.bool_(), "features": pa.list_(pa.float64())}
+    {
+        "kind": pa.string(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "is_base": pa.bool_(),
+        "features": pa.list_(pa.float64()),
+    }
 )
 
 # Words that announce each kind, in English, German, French and Spanish, and words that announce other numbers.

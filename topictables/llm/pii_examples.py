@@ -29,7 +29,10 @@ _SELF_EVIDENT = {
     "email": ["*.*@*.example", "* [at] * [dot] com", "*(at)*(dot)org", "*## at * dot com", "*.* at * dot co dot uk"],
     "ip": ["1##.##.1##.##", "2001:db8:~~~~:~~~~:~~~~:~~~:~~~~:~~~~", "2001:db8::~~~~:~~~~", "fe80::~~~~:~~~:~~~~:~~~~"],
     "card": ["4### #### #### ###?", "5##############?", "4###.####.####.###?", "5###-####-####-###?", "4###########?"],
-    "phone": ["+1 (###) ###-####", "+49 ### #######", "(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##"],
+    "phone": [
+        *("+1 (###) ###-####", "+49 ### #######"),
+        *("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##"),
+    ],
     "ssn": ["1##-##-####", "4##-##-####"],
     "iban": ["DE?? #### #### #### #### ##", "FR?? #### #### #### #### #### ###", "ES??####################"],
 }

@@ -12,7 +12,6 @@ from topictables.llm.documents import ROW_KEY, row_key, text_of
 from topictables.llm.ngram_model import fit_ngram_model
 from topictables.llm.words import BLANKS, NOT_ALPHANUMERIC, hashed_texts, window_hashes
 from topictables.plans.joins import join_lookup
-from topictables.plans.workspace import checkpointed
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -72,10 +71,10 @@ def _language() -> Column:
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = docs.select("doc_id", *row_key(), _language(), text_of().alias("text"))
     count = F.arrow_udf(_counts, ", ".join(f"{name} long" for name in [*COUNTS, "n_runs"]))
-    scored = fit_ngram_model(texts, rules.order).with_log_likelihood(texts).withColumn("counts", count("text"))
+    scored = fit_ngram_model(texts, rules.order).score(texts.withColumn("counts", count("text")))
     # The end of a text is predicted too, and counts as one more run.
     entropy = -F.col("log_likelihood") / (F.col("counts.n_runs") + 1)
-    scored = checkpointed(scored.select("doc_id", *ROW_KEY, "language", "counts.*", entropy.alias("entropy")))
+    scored = scored.select("doc_id", *ROW_KEY, "language", "counts.*", entropy.alias("entropy"))
 
     n_words, centre = F.col("n_words"), F.col("centre")
     deviation = F.col("deviation") * F.sqrt(F.greatest(F.col("usual_words") / (n_words + 1), F.lit(1.0)))

@@ -75,7 +75,8 @@ class BlobLedger:
         kind = F.element_at(F.lit([rule.kind for rule in rules]), F.col("rank"))
         findings = self.read().select("blob_id", F.inline("findings")).withColumn("rank", rank).where("rank > 0")
         ordered = F.array_sort(F.collect_set(F.struct("start", "rank", "end", kind.alias("kind"))))
-        return findings.groupBy("blob_id").agg(F.transform(ordered, lambda span: span.dropFields("rank")).alias("spans"))
+        spans = F.transform(ordered, lambda span: span.dropFields("rank"))
+        return findings.groupBy("blob_id").agg(spans.alias("spans"))
 
 
 def _unseen(rules: Sequence[SecretRule]) -> Column:

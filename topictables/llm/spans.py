@@ -1,10 +1,11 @@
 """Lists of marked stretches of a text: arrays of structs with `kind`, `start` and `end` in code points."""
 
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from topictables.functions.columns import bind
-
 
 def spans_text(spans: Column) -> Column:
     """`kind:start:end` for each span, joined by commas."""
@@ -17,12 +18,18 @@ def count_of(spans: Column, kind: str) -> Column:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with `[kind]` in place of each span. Spans come sorted by start; overlapping ones share a mark."""
+    """The text with `[kind]` in place of each span, or null without spans. Overlapping spans share a mark."""
+    return F.arrow_udf(_redact, "string")(F.when(F.size(spans) > 0, text), spans)
+
 
-    def replace(done: Column, span: Column) -> Column:
-        mark = F.concat(F.substring(text, done.end + 1, span.start - done.end), F.lit("["), span.kind, F.lit("]"))
-        written = F.when(span.start >= done.end, F.concat(done.text, mark)).otherwise(done.text)
-        return F.struct(written.alias("text"), F.greatest(done.end, span.end).alias("end"))
+def _redact(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
+    def marked(text: str, spans: list[dict]) -> str:
+        pieces, position = [], 0
+        for span in sorted(spans, key=itemgetter("start")):
+            if span["start"] >= position:
+                pieces += [text[position : span["start"]], f"[{span['kind']}]"]
+            position = max(position, span["end"])
+        return "".join([*pieces, text[position:]])
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return bind(F.aggregate(spans, nothing, replace), lambda done: F.concat(done.text, F.substr(text, done.end + 1)))
+    rows = zip(texts, span_lists.to_pylist(), strict=True)
+    return pa.array([marked(text.as_py(), spans) if spans else None for text, spans in rows], pa.string())

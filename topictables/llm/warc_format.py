@@ -49,7 +49,7 @@ def start_archive(sink: BinaryIO, samples: list[bytes], dictionary_bytes: int) -
 
 
 def read_frames(source: BinaryIO, start: int, end: int, max_record_bytes: int) -> Iterator[Frame]:
-    """The record frames from offset `start`, where a frame must begin, up to `end`. Skippable frames are passed over."""
+    """The record frames from offset `start`, where a frame must begin, up to `end`, without skippable ones."""
     offset = start
     try:
         decompressor = zstandard.ZstdDecompressor(dict_data=_leading_dictionary(source, max_record_bytes))
@@ -69,7 +69,8 @@ def read_frames(source: BinaryIO, start: int, end: int, max_record_bytes: int) -
 
 def format_record(headers: dict[str, object], block: bytes) -> bytes:
     """A record with those of the headers that are not None, and the length and digest of its block."""
-    fields = headers | {"WARC-Block-Digest": labelled_digest(hashlib.sha1(block).digest()), "Content-Length": len(block)}
+    digest = labelled_digest(hashlib.sha1(block).digest())
+    fields = headers | {"WARC-Block-Digest": digest, "Content-Length": len(block)}
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
     return "\r\n".join(lines).encode() + BLANK_LINE + block + BLANK_LINE
 

@@ -31,7 +31,8 @@ class Words:
 
     def strings(self) -> pa.Array:
         """The words themselves."""
-        buffers = [None, pa.py_buffer(offsets_of(self.ends - self.starts)), pa.py_buffer(self.data.translate(None, b" "))]
+        offsets, letters = offsets_of(self.ends - self.starts), self.data.translate(None, b" ")
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
         return pa.Array.from_buffers(pa.large_string(), len(self.starts), buffers)
 
     def hashes(self) -> np.ndarray:
