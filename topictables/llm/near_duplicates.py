@@ -117,8 +117,9 @@ def _roots(texts: DataFrame, nodes: DataFrame, similarity: Similarity, tile_docs
 
     cut = members.where("n_tiles > 1").select(*sizes.columns).distinct()
     spare = F.expr(f"int((size(shingles) * {similarity.percent}L + 99) div 100) - 1")
-    tokens = sets.join(cut, "node", "left_semi").withColumn("spare", spare)
-    members, _ = _members(tokens.select("node", "spare", F.explode("shingles").alias("token")), cut, tile_docs)
+    sets = join_lookup(sets, cut.select("node"), ["node"], "left_semi")
+    tokens = sets.withColumn("spare", spare).select("node", "spare", F.explode("shingles").alias("token"))
+    members, _ = _members(tokens, cut, tile_docs)
     links = _search(_across_tiles(members, roots), sets, similarity.percent)
     return smallest_reachable(links.union(roots))
 
@@ -209,5 +210,5 @@ def _search(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     roots[np.isin(roots, joined)] = joined.min()
         return pa.table({"node": before[roots != before], "root": roots[roots != before]})
 
-    rows = dealt.select("group", "tile", "node", "root", "is_indexed").join(sets, "node")
+    rows = join_lookup(sets, dealt.select("group", "tile", "node", "root", "is_indexed"), ["node"])
     return rows.groupBy("group", "tile").applyInArrow(search_tile, "node long, root long")
