@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from topictables.llm.components import smallest_reachable
 from topictables.llm.divide_skip import InvertedIndex
 from topictables.llm.documents import ROW_KEY, attach, row_key, text_of, without
+from topictables.llm.memory import computed
 from topictables.llm.shingles import Similarity, shingle_sets, signatures
 from topictables.llm.skew import with_key_totals
 from topictables.llm.words import list_array, offsets_of, portions
@@ -93,7 +94,7 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), nested], ["n_shingles", "signatures"])
 
     rows = texts.withColumn("profile", profile("text")).select("doc_id", *ROW_KEY, "digest", "profile.*")
-    rows = checkpointed(rows.withColumn("row_id", F.monotonically_increasing_id()))
+    rows = computed(rows.withColumn("row_id", F.monotonically_increasing_id()))
     copies = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row_id").alias("node"), F.count("*").alias("n"))
     rows = join_lookup(rows, copies.where("n > 1").drop("n"), ["digest"], "left")
     return rows.withColumn("node", F.coalesce("node", "row_id"))
@@ -187,7 +188,7 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch({"node": part["node"], "shingles": sets})
 
     wanted = join_lookup(texts.select("digest", "text"), nodes, ["digest"]).select("node", "text")
-    return checkpointed(wanted.dropDuplicates(["node"]).mapInArrow(shingle, "node long, shingles array<long>"))
+    return computed(wanted.dropDuplicates(["node"]).mapInArrow(shingle, "node long, shingles array<long>"))
 
 
 def _search(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

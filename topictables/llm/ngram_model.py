@@ -19,9 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from topictables.llm.memory import computed, computed_with
 from topictables.llm.words import BLANKS, eight_bytes_from_each, list_array, portions, wrapped_bytes
 from topictables.plans.joins import join_lookup
-from topictables.plans.workspace import checkpointed, checkpointed_with
+from topictables.plans.workspace import checkpointed
 from topictables.settings import broadcast_bytes
 
 # Neither byte occurs in UTF-8. Every byte but the start mark can be predicted.
@@ -57,7 +58,7 @@ class NgramModel:
         """
         scored = texts.withColumn("found", self._searched(texts.sparkSession)).drop("text")
         scored = scored.withColumn("row_id", F.monotonically_increasing_id())
-        scored, measured = checkpointed_with(scored, most_left=F.max(F.size("found.left")))
+        scored, measured = computed_with(scored, most_left=F.max(F.size("found.left")))
         total = F.col("found.total")
         if measured["most_left"]:
             uses = scored.select("row_id", "language", F.explode("found.left").alias("gram"))
@@ -123,7 +124,7 @@ def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
     count = partial(_count_per_portion, order=order)
     partial_counts = texts.select("language", "text").mapInArrow(count, "language long, gram long, occurrences long")
     occurrences = F.sum("occurrences").alias("occurrences")
-    longest = checkpointed(partial_counts.groupBy("language", "gram").agg(occurrences))
+    longest = computed(partial_counts.groupBy("language", "gram").agg(occurrences))
     shorter = (
         longest.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(order - 1))))
         .groupBy("language", "size", F.expr(f"shiftright(gram, 8 * ({order} - size - 1)) AS extended"))
@@ -239,7 +240,7 @@ def _is_real(grams: np.ndarray, order: int) -> np.ndarray:
 def _portions_by_language(texts: pa.Array, languages: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     for language in pc.unique(languages).to_pylist():
         rows = np.flatnonzero(languages.to_numpy() == language)
-        yield from ((language, rows[portion]) for portion in portions(texts.take(rows), 2**22))
+        yield from ((language, rows[portion]) for portion in portions(texts.take(rows)))
 
 
 def _count_per_portion(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topictables.llm.documents import text_of
+from topictables.llm.memory import computed
 from topictables.llm.skew import shuffle_tasks
 from topictables.llm.tokenizing import Encoder
 from topictables.llm.words import offsets_of, portions
-from topictables.plans.workspace import checkpointed
 
 MAX_LENGTH = 2048
 END_ID = 1
@@ -56,7 +56,7 @@ def into_buckets(pieces: DataFrame) -> DataFrame:
     """
     range_bits = (4 * shuffle_tasks(pieces.sparkSession)).bit_length()
     drawn = pieces.withColumn("draw", F.xxhash64(*pieces.columns))
-    drawn = checkpointed(drawn.withColumn("range", F.shiftright("draw", 64 - range_bits)))
+    drawn = computed(drawn.withColumn("range", F.shiftright("draw", 64 - range_bits)))
     # One row per bucket and range, however many pieces there are.
     earlier = Window.orderBy(F.desc("length"), "range").rowsBetween(Window.unboundedPreceding, -1)
     counts = drawn.groupBy("length", "range").count()

@@ -2,16 +2,19 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from topictables.llm.memory import release_freed_memory
+
 # Bytes that separate words: ASCII white space, or all of ASCII but letters and digits.
 BLANKS = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+_PORTION_BYTES = 2**21
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -76,10 +79,11 @@ def eight_bytes_from_each(data: bytes, filler: int = 0) -> np.ndarray:
     return np.ndarray(len(data), "<u8", data + bytes([filler] * 8), strides=(1,))
 
 
-def portions(texts: pa.Array, n_bytes: int = 2**21) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about `n_bytes`, which bounds the arrays made from them."""
+def portions(texts: pa.Array) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts of about two megabytes, which bounds the arrays made from them."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
-    return (slice(*pair) for pair in pairwise([*run_starts(ends // n_bytes).tolist(), len(texts)]))
+    yield from starmap(slice, pairwise([*run_starts(ends // _PORTION_BYTES).tolist(), len(texts)]))
+    release_freed_memory()
 
 
 def hashed_texts(texts: pa.Array, separators: bytes = BLANKS, lower: bool = False) -> Iterator[np.ndarray]:
