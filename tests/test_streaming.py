@@ -176,6 +176,13 @@ def test_each_partition_closes_its_own_windows_and_changes_are_published(spark,
     ]
 
 
+def test_every_product_of_a_window_is_published(spark, feed, tmp_path):
+    output = OutputFolder(spark, f"{tmp_path}/out", partitions=1)
+    feed.send([record(n, order_json(product_id=f"p{n}")) for n in range(3)])
+    TumblingRevenue(spark, f"{tmp_path}/job", output).drain(feed.source)
+    assert values_of(output.read(), "record_key") == ["p0", "p1", "p2"]
+
+
 def test_a_late_purchase_joins_two_sessions(spark, feed, tmp_path):
     job = CustomerSessions(spark, f"{tmp_path}/job").drain(feed.send([sale(0, 0, 1), sale(1, 3600, 2)]))
     assert values_of(job.sessions.read(), "amount") == [1, 2]

@@ -102,7 +102,7 @@ def rekey_by_product(
     topics = OutputFolder(spark, output_folder(spark, output), partitions)
     orders = readable(decode_orders(read_records(spark, data_dir)))
     sales = orders.where(is_sale()).select(*POSITION, "record_ts", "product_id", "price", "record_value")
-    topics.publish(keys.rekey(sales, "product_id"), keys.SEND_ORDER, Batch("rekey", run))
+    topics.publish(keys.rekey(sales, "product_id"), keys.SEND_ORDER, Batch("rekey", run), drop_copies=True)
     numbered = keys.numbered_per_key(topics.read().drop("record_value"))
     return numbered.select(*POSITION, "record_key", "record_ts", "price", "key_seq", "out_partition")
 

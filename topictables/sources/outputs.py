@@ -26,8 +26,8 @@ def out_partition(partitions: int, *spread_by: str) -> Column:
 class OutputFolder:
     """A table that stands for output topics. A batch is published once, however often it is offered.
 
-    Within a batch, files and the rows in them follow topic, partition and publishing order, and messages
-    that tie in these are copies and written once. Further columns of the messages are kept.
+    Within a batch, files and the rows in them follow topic, partition and publishing order. Further
+    columns of the messages are kept.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = DEFAULT_PARTITIONS) -> None:
@@ -37,12 +37,14 @@ class OutputFolder:
         self.path = path
         self.partitions = partitions
 
-    def publish(self, messages: DataFrame, order: list[str], batch: Batch) -> int:
+    def publish(self, messages: DataFrame, order: list[str], batch: Batch, drop_copies: bool = False) -> int:
+        """With `drop_copies`, messages of a topic that tie in `order` are written once, at no further shuffle."""
         placed = messages.withColumn("out_partition", out_partition(self.partitions, *order))
         layout = ["topic", "out_partition", *order]
         table = Table.create(self.spark, self.path, placed.schema.toNullable(), sort_by=layout)
         # Ranges let many tasks write one busy partition and still keep its order.
-        return table.append(placed.repartitionByRange(*layout).dropDuplicates(layout), batch)
+        ranged = placed.repartitionByRange(*layout)
+        return table.append(ranged.dropDuplicates(layout) if drop_copies else ranged, batch)
 
     def read(self) -> DataFrame:
         """Everything published so far."""
