@@ -64,7 +64,7 @@ def materialize_avro_topics(spark: SparkSession, data_dir: str, output: str | No
 def materialize_from_saved_offsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Resume every active registration at its saved offsets, decoding leniently; returns the new rows."""
     catch_up = _catch_up(Warehouse(spark, output_folder(spark, output)), data_dir, "table_id", Mode.LENIENT)
-    appended = catch_up.run(active(read_table(spark, data_dir, "table_registry")))
+    _, appended = catch_up.run(active(read_table(spark, data_dir, "table_registry")))
     return appended.select("table_id", *TABLE_POSITION, *ORDER_FIELDS)
 
 

@@ -89,7 +89,7 @@ class RoutedMaterializer(StreamJob):
         self.catch_up = CatchUp(warehouse, source)
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
-        return self.catch_up.run(self.registrations, rows).count()
+        return self.catch_up.run(self.registrations, rows)[0]
 
 
 class Deduplicator(TopicJob):

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, StructType
 
 from topictables.functions.times import utc_date
 from topictables.plans.workspace import checkpointed_with
-from topictables.schemas import LONG, STRING, optional
+from topictables.schemas import LONG, POSITION, STRING, optional
 from topictables.tables.evolution import check_same_columns
 from topictables.tables.table import Batch, Divert
 
@@ -18,10 +18,10 @@ _IDENTITY = optional(writer=STRING, batch_id=LONG, ingest_date=DateType())
 class CatalogTable:
     """An append-only table named `[catalog.]namespace.table`, created on first use.
 
-    It is partitioned by the day of writing, and each row names the batch that brought it. A batch
-    that is offered again adds only the rows that are missing, so any engine reads each record once,
-    even from a format without atomic commits. `provider` is the table format, and
-    `namespace_location` places a new namespace.
+    It is partitioned by the day of writing and clustered by position, and each row names the batch
+    that brought it. A batch that is offered again adds only the rows that are missing, so any engine
+    reads each record once, even from a format without atomic commits. `provider` is the table format,
+    and `namespace_location` places a new namespace.
     """
 
     def __init__(
@@ -62,7 +62,10 @@ class CatalogTable:
             missing, measured = checkpointed_with(rows.exceptAll(present), n_rows=F.count("*"))
         if measured["n_rows"]:
             identity = (F.lit(batch.writer), F.lit(batch.number).cast("long"), utc_date(F.current_timestamp()))
-            missing.select("*", *identity).write.insertInto(self.name)
+            stamped = missing.select("*", *identity).toDF(*self.schema.names, *(field.name for field in _IDENTITY))
+            if keys := [name for name in ("table_name", *POSITION) if name in self.schema.names]:
+                stamped = stamped.repartitionByRange(*keys).sortWithinPartitions("ingest_date", *keys)
+            stamped.write.insertInto(self.name)
             self.spark.catalog.refreshTable(self.name)
         self._finished = batch, rows
         return measured["n_rows"] or 0

@@ -117,10 +117,12 @@ class PartitionedTable:
         planned = self._split(touched, staged.measured["n_bytes"] or 0)
         placed = rows.select(*self.schema.names).withColumn(_PARTITION, self._layout.partition(planned))
         placed.hint("rebalance", _PARTITION).write.parquet(draft.path, partitionBy=_PARTITION)
-        written = set(draft.names_in(draft.path))
+        names = {partition: f"{_PARTITION}={partition}" for partition in planned}
+        written = {name for name in draft.names_in(draft.path) if name.startswith(f"{_PARTITION}=")}
+        if strays := written - set(names.values()):
+            raise ValueError(f"rows for {self._path} lie outside the touched partitions, in {sorted(strays)}")
         # A partition without rows stays listed, as the buckets must keep covering all keys.
-        for partition in planned:
-            name = f"{_PARTITION}={partition}"
+        for partition, name in names.items():
             partitions[str(partition)] = f"{draft.path}/{name}" if name in written else ""
         batches = base.batches | {batch.writer: (batch.number, draft.path)}
         properties = base.properties | properties

@@ -76,7 +76,8 @@ class Warehouse:
         root = f"{self.path}/{self.namespace}"
         files, family = Files(self.spark, root), self._family()
         names = filter(_FOLDER_NAME.fullmatch, files.names_in(root) if files.exists(root) else [])
-        found = [self.table(name).history().withColumn("table_name", F.lit(name)) for name in names]
+        tables = {name: self.table(name) for name in names}
+        found = [own.history().withColumn("table_name", F.lit(name)) for name, own in tables.items() if own.exists()]
         found += [family.snapshots()] if family.stored.exists() else []
         if not found:
             raise TableNotFound(f"no tables in {root}")

@@ -25,6 +25,7 @@ from topictables.schemas import (
 )
 from topictables.sources.folders import TopicSource
 from topictables.streaming.ledger import OffsetLedger
+from topictables.tables.commits import CommitConflict
 from topictables.tables.destinations import REGISTERED, Destination
 from topictables.tables.family import TableFamily
 from topictables.tables.partitioned import ByKey, PartitionedTable
@@ -85,8 +86,8 @@ class CatchUp:
             earlier = saved_offsets(commits).withColumns(dict.fromkeys(_COUNTS, F.lit(0)))
             self.offsets.merge(earlier.withColumn("first_offset", F.col("saved_offset")), _merged, Batch("commits", 0))
 
-    def run(self, registrations: DataFrame, records: DataFrame | None = None) -> DataFrame:
-        """Write these `records`, or else all that the source has pending, and return the appended rows."""
+    def run(self, registrations: DataFrame, records: DataFrame | None = None) -> tuple[int, DataFrame]:
+        """Write these `records`, or else all that the source has pending. Returns the new rows after their number."""
         if self._may_be_interrupted:
             self._account_for(self._next_batch(), is_complete=False)
         self._may_be_interrupted = True
@@ -94,10 +95,13 @@ class CatchUp:
         pending = self._ledger.unseen(self.pending(registrations, records))
         rows = triaged(decode_orders(pending, self.mode), "table_id", "table_name", *ORDER_FIELDS)
         rows = each_once(rows, per=[self.once_per], lowest="table_id")
-        self.tables.append(rows, batch, Divert(is_rejected(), self.quarantine))
+        n_rows = self.tables.append(rows, batch, Divert(is_rejected(), self.quarantine))
+        appended = self.tables.added_by(batch)
+        if not n_rows and not appended.isEmpty():
+            raise CommitConflict("another process is writing the registered tables")
         self._account_for(batch, is_complete=True)
         self._may_be_interrupted = False
-        return self.tables.added_by(batch)
+        return n_rows, appended
 
     def run_apart(self, registrations: DataFrame, records: DataFrame | None = None) -> tuple[int, dict[str, str]]:
         """Like `run`, but topics that make Spark fail are found by halving and left out.
@@ -108,7 +112,7 @@ class CatchUp:
         while waiting:
             tried = waiting.pop()
             try:
-                n_rows += self.run(tried, records).count()
+                n_rows += self.run(tried, records)[0]
             except (Py4JJavaError, PySparkException) as error:
                 topics = tried.select("topic", F.xxhash64("topic").alias("hash")).distinct()
                 topic, low, high = topics.agg(F.min("topic"), F.min("hash"), F.max("hash")).first()

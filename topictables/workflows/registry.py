@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from topictables.functions.columns import first_that_applies
 from topictables.operators.registration import answer_requests, new_registrations
-from topictables.operators.registry import apply_changes, change_violations, newest_first, overlay_live
+from topictables.operators.registry import active, apply_changes, change_violations, newest_first, overlay_live
 from topictables.plans.workspace import checkpointed, checkpointed_with
 from topictables.schemas import ACTIVE_STATUSES, REGISTRY
 from topictables.tables.commits import retried_on_conflict
@@ -118,8 +118,7 @@ class Registry:
         unread = due if unread is None else unread
         if not unread.isEmpty():
             self.record_failures(unread, catch_up.run_apart(unread)[1])
-        unproven = due.where("status != 'stopping'").join(catch_up.offsets.read(), "topic", "left_anti")
-        unknown = catch_up.source.unknown(unproven.select("topic").distinct()).withColumn("is_unknown", F.lit(True))
+        unknown = _unknown_topics(due, catch_up).withColumn("is_unknown", F.lit(True))
         outcomes = due.join(unknown, "topic", "left").select("table_id", F.col("status").alias("due_as"), "is_unknown")
         # Counting goes on where the registry left off, so the rows of an interrupted run are not missed.
         counts = catch_up.counts_since(self.table.current().properties.get("counted_through", 0))
@@ -159,6 +158,13 @@ def is_copying() -> Column:
     return status.isin(ACTIVE_STATUSES) | ((status == "error") & (F.col("error_text") == UNKNOWN_TOPIC))
 
 
+def _unknown_topics(registrations: DataFrame, catch_up: CatchUp) -> DataFrame:
+    """The source is asked only about topics that were never read, and not again once it has denied one."""
+    unread = registrations.join(catch_up.offsets.read(), "topic", "left_anti")
+    denied = catch_up.source.unknown(active(unread).select("topic").distinct())
+    return denied.union(unread.where("status = 'error'").select("topic")).distinct()
+
+
 def _not_yet_in(table: Table, changes: DataFrame) -> DataFrame:
     last = table.current().properties.get("last_change_id")
     return changes if last is None else changes.where(F.col("change_id") > last)
