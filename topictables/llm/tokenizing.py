@@ -1,9 +1,11 @@
 """Token ids of many texts, with each different word tokenized once per worker."""
 
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from topictables.llm.words import Words, expand, offsets_of, split_words
@@ -11,7 +13,7 @@ from topictables.llm.words import Words, expand, offsets_of, split_words
 _SEPARATORS = b" \t\r\n"
 _PROBE = " It's 12 o'clock,\n\nDear  Émile!\t(x=1) \r\n... done "
 _MAX_REMEMBERED = 10_000_000
-_TEXTS_PER_CALL = 256
+_WORDS_PER_CALL = 512
 
 
 class Encoder:
@@ -47,7 +49,7 @@ class Encoder:
         is_new = places == np.searchsorted(self._hashes, hashes[order], side="right")
         example = np.empty(len(hashes), np.int64)
         example[codes] = np.arange(len(codes))
-        ids, sizes = self._tokenize(words.strings().take(example[order[is_new]]).to_pylist())
+        ids, sizes = self._tokenize_words(words.strings().take(example[order[is_new]]))
         self._hashes = np.insert(self._hashes, places[is_new], hashes[order[is_new]])
         self._starts = np.insert(self._starts, places[is_new], len(self._ids) + offsets_of(sizes)[:-1])
         self._sizes = np.insert(self._sizes, places[is_new], sizes)
@@ -57,12 +59,20 @@ class Encoder:
         return entries
 
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, sizes = [np.empty(0, np.uint32)], []
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(texts[first : first + _TEXTS_PER_CALL], add_special_tokens=False)
-            ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32))
-            sizes += map(len, encodings)
-        return np.concatenate(ids), np.array(sizes, np.int32)
+        """The ids of all texts, and how many each has."""
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        return ids, np.fromiter(map(len, encodings), np.int32)
+
+    def _tokenize_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words, which are quicker to tokenize in one text and to tell apart by offsets."""
+        ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for part in (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL)):
+            encoding = self._tokenizer.encode(" ".join(part.to_numpy(zero_copy_only=False)), add_special_tokens=False)
+            starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            ids.append(np.array(encoding.ids, np.uint32))
+            sizes.append(np.diff(starts.searchsorted(offsets_of(pc.utf8_length(part).to_numpy() + 1))))
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def _forget(self) -> None:
         self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
