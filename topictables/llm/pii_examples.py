@@ -53,11 +53,14 @@ _EXCERPT_CHARS = 120
 
 def planted_examples(docs: DataFrame, n_examples: int = N_EXAMPLES) -> DataFrame:
     """About `n_examples` rows of `text` and its true `spans`, the same in every run on the same corpus."""
-    start = F.pmod(F.xxhash64(text_of()), F.greatest(F.length(text_of()) - _EXCERPT_CHARS, F.lit(1))) + 1
-    excerpts = docs.select(F.substring(text_of(), start.cast("int"), F.lit(_EXCERPT_CHARS)).alias("excerpt"), "doc_id")
-    drawn = excerpts.select("excerpt", F.xxhash64("doc_id", "excerpt").alias("draw")).orderBy("draw").limit(n_examples)
+    texts = docs.select(text_of().alias("text"), F.xxhash64("doc_id", text_of()).alias("draw"))
+    # Thinning first keeps what the tasks hand in for the final choice from growing with their number.
+    thinned = texts.where(F.pmod("draw", F.lit(docs.count() + 1)) <= 2 * n_examples)
+    start = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
+    excerpts = thinned.select(F.substring("text", start, F.lit(_EXCERPT_CHARS)).alias("excerpt"), "draw").distinct()
     # One blank excerpt lets even an empty corpus train a detector.
-    drawn = drawn.union(docs.sparkSession.range(1, numPartitions=1).select(F.lit(""), "id")).coalesce(1).distinct()
+    blank = docs.sparkSession.range(1, numPartitions=1).select(F.lit(""), "id")
+    drawn = excerpts.orderBy("draw").limit(n_examples).union(blank)
     drawn, measured = checkpointed_with(drawn, n_excerpts=F.count("*"))
     variants = F.explode(F.sequence(F.lit(1), F.lit(max(n_examples // measured["n_excerpts"], 1))))
     return drawn.withColumn("variant", variants).mapInArrow(_plant, from_arrow_schema(_EXAMPLES))
