@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topictables.operators.decoding import decode_orders, without_payloads
 from topictables.operators.messages import PLACED_TOPIC, REVENUE_TOPIC, SOURCE_ORDER, placed_messages
+from topictables.plans.copies import each_once
 from topictables.plans.workspace import cached
 from topictables.sources.outputs import Output
 from topictables.streaming.job import TopicJob
@@ -54,7 +55,7 @@ class Application(TopicJob):
         self.branches = branches
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
-        with cached(without_payloads(decode_orders(rows))) as decoded, ThreadPoolExecutor() as threads:
+        with cached(each_once(without_payloads(decode_orders(rows)))) as decoded, ThreadPoolExecutor() as threads:
 
             @inheritable_thread_target(rows.sparkSession)
             def run(name: str) -> int:

@@ -7,7 +7,7 @@ their stamp, so a batch needs only the hours that it is stamped in.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,16 +35,16 @@ class OffsetLedger:
     def handling(self, records: DataFrame, batch: Batch) -> Iterator[DataFrame]:
         """The records that no earlier batch delivered. They count as handled once the block succeeds."""
         delivered = self._staged(records)
-        yield self._without_handled(records, delivered)
-        self._save(delivered, batch)
+        with self._saving(delivered, batch):
+            yield self._without_handled(records, delivered)
 
     def unseen(self, records: DataFrame) -> DataFrame:
         """The records that are not yet marked. Copies among them stay."""
         return self._without_handled(records, self._staged(records)) if self.table.current().partitions else records
 
-    def mark(self, records: DataFrame, batch: Batch) -> None:
-        """Count records as handled."""
-        self._save(self._staged(records), batch)
+    def marking(self, records: DataFrame, batch: Batch) -> AbstractContextManager[None]:
+        """Count records as handled once the block succeeds."""
+        return self._saving(self._staged(records), batch)
 
     def positions(self) -> DataFrame:
         """Each partition's `next_offset`: one past the highest that was handled, accepted or not."""
@@ -54,8 +54,9 @@ class OffsetLedger:
         bits = _placed(records).withColumns({"bits": bit_of(), "next_offset": F.col("kafka_offset") + 1})
         return self.table.stage(self._merged(bits))
 
-    def _save(self, delivered: Lookup, batch: Batch) -> None:
-        self.table.replace(delivered, self._merged(self.table.touched_by(delivered).union(delivered.rows)), batch)
+    def _saving(self, delivered: Lookup, batch: Batch) -> AbstractContextManager[None]:
+        merged = self._merged(self.table.touched_by(delivered).union(delivered.rows))
+        return self.table.replacing(delivered, merged, batch)
 
     def _merged(self, words: DataFrame) -> DataFrame:
         return words.groupBy(*self._keys).agg(F.bit_or("bits").alias("bits"), F.max("next_offset").alias("next_offset"))

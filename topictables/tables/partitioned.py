@@ -5,9 +5,12 @@ of a batch does not depend on how much else the table holds.
 """
 
 import time
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,6 +27,7 @@ _PARTITION = "part"
 # Rows take about this fraction of their measured size once they are Parquet.
 _COMPRESSION = 4
 _MAX_HASH_BITS = 32
+_FILE_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -109,36 +113,54 @@ class PartitionedTable:
 
     def replace(self, staged: Lookup, rows: DataFrame, batch: Batch, **properties: int) -> None:
         """In one commit, make `rows` the content of the touched partitions. A retried batch changes nothing."""
+        with self.replacing(staged, rows, batch, **properties):
+            pass
+
+    @contextmanager
+    def replacing(self, staged: Lookup, rows: DataFrame, batch: Batch, **properties: int) -> Iterator[None]:
+        """Like `replace`, writing while a block runs and committing only once that has succeeded."""
         base, touched = self.current(), set(staged.measured["partitions"] or [])
         if self.has(batch) or not (touched or properties):
+            yield
             return
-        partitions = {name: folder for name, folder in base.partitions.items() if int(name) not in touched}
         draft = DraftFolder(self.spark, f"{self._path}/data")
-        planned = self._split(touched, staged.measured["n_bytes"] or 0)
-        placed = rows.select(*self.schema.names).withColumn(_PARTITION, self._layout.partition(planned))
-        placed.hint("rebalance", _PARTITION).write.parquet(draft.path, partitionBy=_PARTITION)
-        names = {partition: f"{_PARTITION}={partition}" for partition in planned}
-        written = {name for name in draft.names_in(draft.path) if name.startswith(f"{_PARTITION}=")}
-        if strays := written - set(names.values()):
-            raise ValueError(f"rows for {self._path} lie outside the touched partitions, in {sorted(strays)}")
-        # A partition without rows stays listed, as the buckets must keep covering all keys.
-        for partition, name in names.items():
-            partitions[str(partition)] = f"{draft.path}/{name}" if name in written else ""
-        batches = base.batches | {batch.writer: (batch.number, draft.path)}
-        properties = base.properties | properties
-        self._log.add(base.followed_by("replace", partitions=partitions, batches=batches, properties=properties))
+        with ThreadPoolExecutor(1) as thread:
+            write = inheritable_thread_target(self.spark)(self._write)
+            written = thread.submit(write, rows, draft, touched, staged.measured["n_bytes"] or 0)
+            yield
+        untouched = {name: folder for name, folder in base.partitions.items() if int(name) not in touched}
+        changes = {
+            "partitions": untouched | written.result(),
+            "batches": base.batches | {batch.writer: (batch.number, draft.path)},
+            "properties": base.properties | properties,
+        }
+        self._log.add(base.followed_by("replace", **changes))
 
     def _existing(self) -> list[int]:
         return list(map(int, self.current().partitions))
 
-    def _split(self, touched: set[int], incoming_bytes: int) -> list[int]:
-        """The partitions that will take the place of the touched ones."""
-        folders, planned = self.current().partitions, []
+    def _write(self, rows: DataFrame, draft: DraftFolder, touched: set[int], incoming_bytes: int) -> dict[str, str]:
+        """Returns the folder of each partition that takes the place of the touched ones."""
+        folders, planned, largest = self.current().partitions, [], 0
         for partition in touched:
             folder = folders.get(str(partition))
             n_bytes = (self._files.size(folder) if folder else 0) + incoming_bytes // _COMPRESSION // len(touched)
-            planned += self._layout.split(partition, n_bytes // partition_bytes(self.spark) + 1)
-        return planned
+            parts = self._layout.split(partition, n_bytes // partition_bytes(self.spark) + 1)
+            planned += parts
+            largest = max(largest, n_bytes // len(parts))
+        # A large partition is written by several tasks.
+        n_files = largest // _FILE_BYTES + 1
+        n_tasks = min(max(len(planned), 1) * n_files, self.spark.sparkContext.defaultParallelism)
+        placed = rows.select(*self.schema.names).withColumn(_PARTITION, self._layout.partition(planned))
+        dealt = placed.repartition(n_tasks, _PARTITION, F.pmod(F.xxhash64(*self.schema.names), F.lit(n_files)))
+        dealt.write.parquet(draft.path, partitionBy=_PARTITION)
+
+        names = {str(partition): f"{_PARTITION}={partition}" for partition in planned}
+        written = {name for name in draft.names_in(draft.path) if name.startswith(f"{_PARTITION}=")}
+        if strays := written - set(names.values()):
+            raise ValueError(f"rows for {self._path} lie outside the touched partitions, in {sorted(strays)}")
+        # A partition without rows stays listed, as the buckets must keep covering all keys.
+        return {partition: f"{draft.path}/{name}" if name in written else "" for partition, name in names.items()}
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if any(folders):

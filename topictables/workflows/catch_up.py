@@ -165,8 +165,8 @@ class CatchUp:
         reached = F.col("kafka_offset") + 1 if is_complete else F.lit(0)
         if is_complete or not written.isEmpty():
             progress = written.withColumns({"first_offset": F.lit(0), "saved_offset": reached})
-            self.offsets.merge(_merged(progress), _merged, batch)
-            self._ledger.mark(written, batch)
+            with self._ledger.marking(written, batch):
+                self.offsets.merge(_merged(progress), _merged, batch)
 
 
 def _merged(offsets: DataFrame) -> DataFrame:
