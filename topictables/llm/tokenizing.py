@@ -36,9 +36,11 @@ class Encoder:
         coded = pa.array(words.hashes()).dictionary_encode()
         codes = coded.indices.to_numpy()
         entries = self._entries(coded.dictionary.to_numpy(), codes, words)
-        starts, sizes = self._starts[entries][codes], self._sizes[entries][codes]
+        starts, sizes = self._starts[entries], self._sizes[entries]
         word, step = expand(sizes)
-        return self._ids[starts[word] + step], offsets_of(sizes)[words.bounds]
+        of_each = pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), self._ids[starts[word] + step])
+        in_order = of_each.take(codes)
+        return in_order.values.to_numpy(), in_order.offsets.to_numpy()[words.bounds].astype(np.int64)
 
     def _entries(self, hashes: np.ndarray, codes: np.ndarray, words: Words) -> np.ndarray:
         """Where each of the different words stands among the known ones, once the new ones are added."""
