@@ -7,6 +7,8 @@ from topictables.plans.joins import Lookup
 from topictables.plans.workspace import checkpointed_with
 
 _CELLS_PER_TASK = 64
+# Several frequent keys can meet in one task, so each must leave room for as many.
+_KEYS_PER_TASK = 4
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -15,15 +17,16 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key fits in a task's share of all rows, and the others. Reads `rows` once to find out.
+    """The rows whose key fits well into a task's share of all rows, and the others. Reads `rows` once.
 
-    Keys are counted in a fixed number of hash cells. Fewer cells than there are tasks can exceed
-    a task's share, so the list of crowded cells has a fixed size too.
+    Keys are counted in a fixed number of hash cells. Only a few cells per task can each hold a large
+    part of a task's share, so the list of crowded cells has a fixed size too.
     """
     n_tasks = shuffle_tasks(rows.sparkSession)
     cell = F.pmod(F.xxhash64(key), F.lit(n_tasks * _CELLS_PER_TASK))
     counts, measured = checkpointed_with(rows.groupBy(cell.alias("cell")).count(), n_rows=F.sum("count"))
-    crowded = counts.where(F.col("count") > (measured["n_rows"] or 0) // n_tasks).select("cell").coalesce(1)
+    most_crowded = n_tasks * _KEYS_PER_TASK
+    crowded = counts.where(F.col("count") > (measured["n_rows"] or 0) // most_crowded).coalesce(1)
     is_crowded = cell.isin([row.cell for row in crowded.collect()])
     return rows.where(~is_crowded), rows.where(is_crowded)
 
