@@ -4,6 +4,7 @@ Generators propose overlapping spans (`pii_candidates`). Boosted trees score the
 isotonic regression turns scores into probabilities, and a threshold per kind selects the redactions.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -94,8 +95,9 @@ def _scored(trees: GBTClassificationModel, candidates: DataFrame) -> DataFrame:
 def _thresholds(held_out: DataFrame, min_precision: float) -> dict[str, float]:
     precision = F.avg("label").over(Window.partitionBy("kind").orderBy(F.desc("probability")))
     levels = held_out.where("probability >= 0.5").coalesce(1).withColumn("precision", precision)
-    lowest = levels.where(F.col("precision") >= min_precision).groupBy("kind").agg(F.min("probability"))
-    return dict.fromkeys(KINDS, float("inf")) | dict(lowest.collect())
+    precise_from = F.min(F.when(F.col("precision") >= min_precision, F.col("probability")).otherwise(math.inf))
+    lowest = levels.groupBy("kind").agg(F.when(precise_from == F.min("probability"), 0.5).otherwise(precise_from))
+    return dict.fromkeys(KINDS, math.inf) | dict(lowest.collect())
 
 
 def _outermost(spans: DataFrame) -> DataFrame:
