@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from topictables.settings import is_local, session_setting
@@ -42,6 +43,16 @@ def checkpointed_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, di
     return checkpointed(rows.observe(observation, *named)), dict.fromkeys(metrics) | observation.get
 
 
+def for_another_thread(spark: SparkSession, work: Callable) -> Callable:
+    """`work` with this session active and in this thread's job group, so that stopping a stream stops it too."""
+
+    def in_session(*arguments: object) -> object:
+        getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+        return work(*arguments)
+
+    return inheritable_thread_target(spark)(in_session)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while a block reads them repeatedly; lost parts are recomputed."""

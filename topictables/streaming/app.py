@@ -3,13 +3,12 @@
 from concurrent.futures import ThreadPoolExecutor
 from typing import Protocol
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from topictables.operators.decoding import decode_orders, without_payloads
 from topictables.operators.messages import PLACED_TOPIC, REVENUE_TOPIC, SOURCE_ORDER, placed_messages
 from topictables.plans.copies import each_once
-from topictables.plans.workspace import cached
+from topictables.plans.workspace import cached, for_another_thread
 from topictables.sources.outputs import Output
 from topictables.streaming.job import TopicJob
 from topictables.streaming.revenue import TumblingRevenue
@@ -57,14 +56,13 @@ class Application(TopicJob):
     def process(self, rows: DataFrame, batch: Batch) -> int:
         with cached(each_once(without_payloads(decode_orders(rows)))) as decoded, ThreadPoolExecutor() as threads:
 
-            @inheritable_thread_target(rows.sparkSession)
             def run(name: str) -> int:
                 try:
                     return self.branches[name].handle(decoded, batch)
                 except Exception as error:
                     raise BranchFailed(f"branch {name} failed in batch {batch.number}: {error}") from error
 
-            return sum(threads.map(run, self.branches))
+            return sum(threads.map(for_another_thread(rows.sparkSession, run), self.branches))
 
 
 def metrics_application(spark: SparkSession, location: str, placed: Output, revenue: Output) -> Application:

@@ -10,13 +10,13 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topictables.functions.times import hour_number
 from topictables.plans.joins import Lookup
+from topictables.plans.workspace import for_another_thread
 from topictables.settings import partition_bytes
 from topictables.sources.files import DraftFolder, Files
 from topictables.tables.commits import CommitLog, Snapshot
@@ -125,7 +125,7 @@ class PartitionedTable:
             return
         draft = DraftFolder(self.spark, f"{self._path}/data")
         with ThreadPoolExecutor(1) as thread:
-            write = inheritable_thread_target(self.spark)(self._write)
+            write = for_another_thread(self.spark, self._write)
             written = thread.submit(write, rows, draft, touched, staged.measured["n_bytes"] or 0)
             yield
         untouched = {name: folder for name, folder in base.partitions.items() if int(name) not in touched}
