@@ -16,6 +16,7 @@ from topictables.sources.datasets import read_records, read_table, table_path
 from topictables.tables.evolution import with_columns
 from topictables.tables.family import TableFamily
 from topictables.tables.table import TARGET_FILE_BYTES, Batch, Table, save
+from topictables.workflows.expiry import WorkingCopy
 
 
 def query_table(spark: SparkSession, data_dir: str, names: Sequence[str] | None = None, limit: int = 20) -> DataFrame:
@@ -88,6 +89,17 @@ def rollback_tables(
     return snapshots.visible(rows, histories.trace(current).where("is_current"))
 
 
+def expire_snapshots(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 8, tzinfo=UTC), output: str | None = None
+) -> DataFrame:
+    """Expire the snapshots before `cutoff` and delete the files that only they need; returns what went and stayed.
+
+    The changes are made to a working copy in `output`. Every kept snapshot reads the same rows as before.
+    """
+    originals = (table_path(data_dir, name) for name in ("table_snapshots", "order_rows"))
+    return WorkingCopy(spark, output_folder(spark, output), *originals).expire(cutoff)
+
+
 def compact_small_files(
     spark: SparkSession, data_dir: str, output: str | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:

@@ -8,7 +8,7 @@ links between pieces remain for Spark to follow, and each join doubles the dista
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topictables.plans.workspace import checkpointed, checkpointed_with
@@ -32,18 +32,21 @@ class Forest:
         return self._traced().drop(*_PIECE_COLUMNS)
 
     def paths_to(self, tips: DataFrame) -> DataFrame:
-        """`traced` plus `on_path`, true for the nodes in `tips` (one per tree) and their ancestors."""
+        """`traced` plus `on_path`, true for the nodes in `tips`, however many, and their ancestors."""
         entered = self._nodes.join(tips, "node", "left_semi").selectExpr("_piece", "_enter AS _entered_at")
         for jump in self._jumps:
             entered = (
                 entered.join(jump, "_piece", "left")
                 .selectExpr("stack(2, _piece, _entered_at, _target, _via) AS (_piece, _entered_at)")
                 .where("_piece IS NOT NULL")
+                .distinct()
             )
-        above_entry = F.expr("coalesce(_entered_at >= _enter AND _entered_at < _enter + _size, false)")
+        # A piece is no larger than an Arrow batch, and a node's descendants follow it in `_enter`.
+        next_entry = F.min("_entered_at").over(Window.partitionBy("_piece").orderBy(F.desc("_enter")))
+        above_entry = F.coalesce(next_entry < F.col("_enter") + F.col("_size"), F.lit(False))
         return (
             self._traced()
-            .join(entered.distinct(), "_piece", "left")
+            .join(entered.withColumn("_enter", F.col("_entered_at")), ["_piece", "_enter"], "left")
             .withColumn("on_path", above_entry)
             .drop("_entered_at", *_PIECE_COLUMNS)
         )
