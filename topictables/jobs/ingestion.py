@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topictables.operators.codecs import AVRO
 from topictables.operators.decoding import Mode
 from topictables.operators.messages import ORDERS_TOPIC
+from topictables.operators.metrics import ingestion_metrics
 from topictables.operators.registry import active, one_per_route
 from topictables.plans.counting import count_each
 from topictables.plans.workspace import output_folder
@@ -16,6 +17,7 @@ from topictables.sources.broker import BrokerOutput, BrokerTopics
 from topictables.sources.datasets import read_table, table_path, table_source, topic_source
 from topictables.sources.outputs import OutputFolder
 from topictables.streaming.app import Application, PlacedForwarder
+from topictables.streaming.drills import InterruptedMaterializer
 from topictables.streaming.follower import RegistryFollower
 from topictables.streaming.materialize import Deduplicator, Materializer, RoutedMaterializer, TopicMaterializer
 from topictables.streaming.monitoring import SavedOffsets
@@ -28,6 +30,15 @@ from topictables.workflows.registry import Registry
 
 _DRAIN_REPORT = ["table_id", "table_name", "n_drained", "n_rejected", "status", "error_text", "records_written"]
 
+# Needs nothing of this library, and gives UTC dates in any session.
+DAILY_STATUS_TOTALS = """
+SELECT topic, date_from_unix_date(int(floor(unix_seconds(event_time) / 86400))) AS event_date, status,
+       count(*) AS n_rows, count(DISTINCT order_id) AS n_orders, sum(quantity) AS total_quantity,
+       sum(if(price > 0 AND price < double('Infinity'), price, 0)) AS revenue
+FROM IDENTIFIER(:table)
+GROUP BY ALL
+"""
+
 
 def materialize_orders_topic(
     spark: SparkSession,
@@ -54,6 +65,13 @@ def materialize_registered_topics(spark: SparkSession, data_dir: str, output: st
     return job.drain(source).catch_up.tables.read().select("table_name", *MULTI_TOPIC_ORDERS.names)
 
 
+def own_ingestion_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the registered topics into their tables; returns the recorded rows written and flush-time histogram."""
+    warehouse = Warehouse(spark, output_folder(spark, output))
+    materialize_registered_topics(spark, data_dir, warehouse.path)
+    return ingestion_metrics(warehouse.flushes())
+
+
 def materialize_avro_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream binary order events into a table, quarantining the unreadable ones; returns the table."""
     folder = output_folder(spark, output)
@@ -128,9 +146,7 @@ def broker_to_catalog_ingest(
     folder = output_folder(spark, output)
     source = BrokerTopics(spark, servers) if servers else topic_source(spark, data_dir)
     placed = BrokerOutput(servers) if servers else OutputFolder(spark, f"{folder}/topics")
-    own_table = f"ingest_{hashlib.sha256(folder.encode()).hexdigest()[:12]}.orders"
-    location = None if table else f"{folder}/catalog"
-    orders = CatalogTable(spark, table or own_table, MULTI_TOPIC_ORDERS, provider, location)
+    orders = _catalog_table(spark, folder, table, provider)
     ingest = Materializer(spark, f"{folder}/ingest", orders)
     branches = {"ingest": ingest, "publish": PlacedForwarder(spark, f"{folder}/publish", placed)}
     application = Application(spark, folder, branches).drain(source.subscribe(topic))
@@ -138,6 +154,26 @@ def broker_to_catalog_ingest(
     return application.ledger.positions().join(counts, PARTITION)
 
 
+def catalog_table_for_sql(
+    spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None, provider: str = "parquet"
+) -> DataFrame:
+    """Ingest all topics into a catalog table through a recovery drill; returns daily totals read by plain SQL.
+
+    The stream is interrupted after its first write and started again, which shows whether a catalog and
+    format give their readers each record once. Without a `table`, one is made in a namespace below `output`.
+    """
+    folder, source = output_folder(spark, output), topic_source(spark, data_dir)
+    InterruptedMaterializer(spark, folder, _catalog_table(spark, folder, table, provider)).crash(source)
+    reloaded = _catalog_table(spark, folder, table, provider)
+    Materializer(spark, folder, reloaded).drain(source)
+    return spark.sql(DAILY_STATUS_TOTALS, {"table": reloaded.name})
+
+
+def _catalog_table(spark: SparkSession, folder: str, name: str | None, provider: str) -> CatalogTable:
+    own_name = f"ingest_{hashlib.sha256(folder.encode()).hexdigest()[:12]}.orders"
+    return CatalogTable(spark, name or own_name, MULTI_TOPIC_ORDERS, provider, None if name else f"{folder}/catalog")
+
+
 def _registry(warehouse: Warehouse, data_dir: str) -> Registry:
     return Registry(warehouse, table_path(data_dir, "table_registry"))
 

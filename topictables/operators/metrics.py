@@ -50,6 +50,13 @@ def latency_histogram(snapshots: DataFrame, bounds: Sequence[float] = LATENCY_BO
     )
 
 
+def ingestion_metrics(flushes: DataFrame) -> DataFrame:
+    """Each table's `latency_histogram`, beside the `records_total` that its flushes wrote."""
+    totals = flushes.groupBy("table_name").agg(F.sum("added_records").alias("records_total"))
+    both = latency_histogram(flushes).join(totals, "table_name")
+    return both.select("table_name", "le", "records_total", "bucket_count", "n_flushes", "sum_seconds")
+
+
 def freshness(orders: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Exact percentiles of the time from `event_time` to `committed_at`, per table and day.
 

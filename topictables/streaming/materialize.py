@@ -1,5 +1,7 @@
 """Copying topics into append-only tables."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +14,7 @@ from topictables.settings import FlushPolicy
 from topictables.sources.folders import TopicSource
 from topictables.streaming.job import StreamJob, TopicJob
 from topictables.tables.destinations import Destination
+from topictables.tables.flush_log import FlushLog
 from topictables.tables.table import Batch, Divert, Table
 from topictables.tables.warehouse import Warehouse
 from topictables.workflows.catch_up import CatchUp
@@ -66,6 +69,14 @@ class TopicMaterializer(Materializer):
         table = catalog.create(table_name, schema) if catalog else Table.create(spark, location, schema)
         super().__init__(spark, f"{location}/ingest", table, codec)
         self.topic = topic
+        self.table_name = table_name
+        self.flushes = FlushLog(spark, location)
+
+    def run_batch(self, rows: DataFrame, batch: Batch) -> int:
+        started = time.monotonic()
+        n_rows = super().run_batch(rows, batch)
+        self.flushes.record(self.table.added_by(batch).withColumn("table_name", F.lit(self.table_name)), batch, started)
+        return n_rows
 
     def read(self, source: TopicSource, flush: FlushPolicy) -> DataFrame:
         return source.subscribe(self.topic).stream(flush)

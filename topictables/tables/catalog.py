@@ -60,6 +60,7 @@ class CatalogTable:
         is_new = previous and previous.writer == batch.writer and previous.number < batch.number
         if not is_new and not (present := self.added_by(batch)).isEmpty():
             missing, measured = checkpointed_with(rows.exceptAll(present), n_rows=F.count("*"))
+        is_resumed = missing is not rows
         if measured["n_rows"]:
             identity = (F.lit(batch.writer), F.lit(batch.number).cast("long"), utc_date(F.current_timestamp()))
             stamped = missing.select("*", *identity).toDF(*self.schema.names, *(field.name for field in _IDENTITY))
@@ -67,7 +68,7 @@ class CatalogTable:
                 stamped = stamped.repartitionByRange(*keys).sortWithinPartitions("ingest_date", *keys)
             stamped.write.insertInto(self.name)
             self.spark.catalog.refreshTable(self.name)
-        self._finished = batch, rows
+        self._finished = batch, self.added_by(batch) if is_resumed else rows
         return measured["n_rows"] or 0
 
     def read(self) -> DataFrame:

@@ -11,6 +11,7 @@ from topictables.sources.files import Files
 from topictables.tables.commits import TableNotFound
 from topictables.tables.destinations import Catalog
 from topictables.tables.family import TableFamily
+from topictables.tables.flush_log import FLUSHES, FlushLog
 from topictables.tables.table import Table
 
 _FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_]*")
@@ -72,21 +73,22 @@ class Warehouse:
         return self.table(name).history() if self._has_folder(name) else self._listed(name)
 
     def flushes(self) -> DataFrame:
-        """`table_name`, `added_records` and `flush_seconds` of every batch that any table has taken."""
+        """`table_name`, `added_records` and `flush_seconds` of every batch that ingestion gave any table."""
         root = f"{self.path}/{self.namespace}"
-        files, family = Files(self.spark, root), self._family()
-        names = filter(_FOLDER_NAME.fullmatch, files.names_in(root) if files.exists(root) else [])
-        tables = {name: self.table(name) for name in names}
-        found = [own.history().withColumn("table_name", F.lit(name)) for name, own in tables.items() if own.exists()]
-        found += [family.snapshots()] if family.stored.exists() else []
-        if not found:
+        files = Files(self.spark, root)
+        if not files.exists(root):
             raise TableNotFound(f"no tables in {root}")
-        flushes = (rows.select("table_name", "added_records", "flush_seconds") for rows in found)
-        return reduce(DataFrame.union, flushes).where("added_records > 0")
+        logs = (FlushLog(self.spark, f"{root}/{name}").table for name in files.names_in(root))
+        none = self.spark.createDataFrame([], FLUSHES).limit(0)
+        return reduce(DataFrame.union, (log.read() for log in logs if log.exists()), none)
 
     def compact(self, name: str) -> None:
-        """Merge the small batches of a table, and those of any that share its files."""
-        (self.table(name) if self._has_folder(name) else self._family()).compact()
+        """Merge the small batches of a table, of any that share its files, and of their flush log."""
+        has_folder = self._has_folder(name)
+        (self.table(name) if has_folder else self._family()).compact()
+        log = FlushLog(self.spark, self.location(name) if has_folder else self.family_location).table
+        if log.exists():
+            log.compact()
 
     def restore(self, name: str, as_of: int) -> None:
         """Make an earlier snapshot of a table current again."""
@@ -101,10 +103,18 @@ class Warehouse:
     def _listed(self, name: str) -> DataFrame:
         return self._family().snapshots().where(F.col("table_name") == name).drop("table_name")
 
+    def _is_registered(self, name: str) -> bool:
+        """A registered table can be read before it has any rows."""
+        registry = Table(self.spark, f"{self.registry_location}/registrations")
+        return registry.exists() and not registry.read().where(F.col("table_name") == name).isEmpty()
+
     def _has_folder(self, name: str) -> bool:
         """Whether the table has a folder of its own. Raises unless the name stands for exactly one table."""
         has_folder = bool(_FOLDER_NAME.fullmatch(name)) and self.table(name).exists()
-        if has_folder == (self._family().stored.exists() and not self._listed(name).isEmpty()):
+        has_family = self._family().stored.exists()
+        if has_family and not has_folder and self._is_registered(name):
+            return False
+        if has_folder == (has_family and not self._listed(name).isEmpty()):
             found = "both a materialized and a registered" if has_folder else "no"
             raise TableNotFound(f"{found} table {name!r} in {self.path}/{self.namespace}")
         return has_folder

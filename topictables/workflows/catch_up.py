@@ -1,5 +1,7 @@
 """Writing registered topics into their tables. Streams, syncs and stops all go through here."""
 
+import time
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -28,6 +30,7 @@ from topictables.streaming.ledger import OffsetLedger
 from topictables.tables.commits import CommitConflict
 from topictables.tables.destinations import REGISTERED, Destination
 from topictables.tables.family import TableFamily
+from topictables.tables.flush_log import FlushLog
 from topictables.tables.partitioned import ByKey, PartitionedTable
 from topictables.tables.table import Batch, Divert, Table
 from topictables.tables.warehouse import Warehouse
@@ -80,6 +83,7 @@ class CatchUp:
         )
         self.quarantine = Table.create(spark, f"{location}/quarantine", _QUARANTINE)
         self.offsets = PartitionedTable(spark, f"{location}/offsets", _OFFSETS, ByKey(["table_id"]))
+        self.flushes = FlushLog(spark, warehouse.family_location)
         self._ledger = OffsetLedger(spark, f"{location}/ledger", per=["table_name"])
         self._may_be_interrupted = True
         if commits is not None:
@@ -89,17 +93,20 @@ class CatchUp:
     def run(self, registrations: DataFrame, records: DataFrame | None = None) -> tuple[int, DataFrame]:
         """Write these `records`, or else all that the source has pending. Returns the new rows after their number."""
         if self._may_be_interrupted:
-            self._account_for(self._next_batch(), is_complete=False)
+            self._recover()
         self._may_be_interrupted = True
         batch = self._next_batch()
         pending = self._ledger.unseen(self.pending(registrations, records))
         rows = triaged(decode_orders(pending, self.mode), "table_id", "table_name", *ORDER_FIELDS)
         rows = each_once(rows, per=[self.once_per], lowest="table_id")
+        started = time.monotonic()
         n_rows = self.tables.append(rows, batch, Divert(is_rejected(), self.quarantine))
         appended = self.tables.added_by(batch)
         if not n_rows and not appended.isEmpty():
             raise CommitConflict("another process is writing the registered tables")
         self._account_for(batch, is_complete=True)
+        if n_rows:
+            self.flushes.record(appended, batch, started)
         self._may_be_interrupted = False
         return n_rows, appended
 
@@ -132,10 +139,11 @@ class CatchUp:
         saved = self.offsets.read().groupBy("table_id", "topic").agg(positions.alias("positions"))
         consumers = registrations.select("table_id", "topic", "table_name").join(saved, ["table_id", "topic"], "left")
         consumers = Lookup(consumers, **bounds_of("topic"))
+        start = "saved_offset" if records is None and self.source.in_order else "first_offset"
         if records is None:
-            records = self.source.read_from(self._starts(consumers.rows))
+            records = self.source.read_from(_starts(consumers.rows, start))
         routed = consumers.join(records.where(within_bounds(consumers.measured, "topic")), ["topic"])
-        first = F.try_element_at("positions", "kafka_partition").first_offset
+        first = F.try_element_at("positions", "kafka_partition")[start]
         return routed.where(F.col("kafka_offset") >= F.zeroifnull(first)).drop("positions")
 
     def version(self) -> int:
@@ -147,12 +155,13 @@ class CatchUp:
         before = self.offsets.read(as_of=version).withColumns({name: -F.col(name) for name in _COUNTS})
         return self.offsets.read().union(before).groupBy("table_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
-    def _starts(self, consumers: DataFrame) -> DataFrame:
-        """Each topic, and the lowest position in those of its partitions where all its consumers have one."""
-        position = F.col("value.saved_offset" if self.source.in_order else "value.first_offset")
-        known = consumers.select("topic", F.explode("positions").alias("kafka_partition", "value"))
-        lowest = known.groupBy(*PARTITION).agg(F.min(position).alias("start_offset"), F.count("*").alias("count"))
-        return consumers.groupBy("topic").count().join(lowest, ["topic", "count"], "left").drop("count")
+    def _recover(self) -> None:
+        """Finish the bookkeeping of the last batch that was written."""
+        started = time.monotonic()
+        self._account_for(self._next_batch(), is_complete=False)
+        last = Batch(_WRITER, self._next_batch().number - 1)
+        if last.number >= 0:
+            self.flushes.record(self.tables.added_by(last), last, started)
 
     def _next_batch(self) -> Batch:
         return Batch(_WRITER, self._ledger.table.current().snapshot_id)
@@ -169,6 +178,13 @@ class CatchUp:
                 self.offsets.merge(_merged(progress), _merged, batch)
 
 
+def _starts(consumers: DataFrame, start: str) -> DataFrame:
+    """Each topic, and the lowest `start` position in those of its partitions where all its consumers have one."""
+    known = consumers.select("topic", F.explode("positions").alias("kafka_partition", "value"))
+    lowest = known.groupBy(*PARTITION).agg(F.min(f"value.{start}").alias("start_offset"), F.count("*").alias("count"))
+    return consumers.groupBy("topic").count().join(lowest, ["topic", "count"], "left").drop("count")
+
+
 def _merged(offsets: DataFrame) -> DataFrame:
     highest = (F.max(name).cast("long").alias(name) for name in ("first_offset", "saved_offset"))
     return offsets.groupBy(*CONSUMER_PARTITION).agg(*highest, *(F.sum(name).alias(name) for name in _COUNTS))
