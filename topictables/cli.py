@@ -95,7 +95,9 @@ def _parser() -> argparse.ArgumentParser:
     listing.add_argument("--topic", help="show only the registrations of this topic")
 
     stop = command("stop", _stop, ingested, showing)
-    stop.add_argument("id")
+    stopped = stop.add_mutually_exclusive_group(required=True)
+    stopped.add_argument("id", nargs="?")
+    stopped.add_argument("--all", action="store_true", help="stop every registration")
     stop.add_argument("--source", help=f"{_PLACE} to drain from now; leave it out while `follow` runs")
 
     query = command("query", _query, ingested, showing)
@@ -179,8 +181,12 @@ def _list(options: argparse.Namespace) -> None:
 def _stop(options: argparse.Namespace) -> None:
     """Write what a registration has pending, and keep it as stopped."""
     registry = Registry(_warehouse(options))
-    registry.request_stop(options.id)
-    affected = registry.finish_stops(_catch_up(options)) if options.source else registry.by_id(options.id)
+    if options.all:
+        registry.request_stop_of_all()
+    else:
+        registry.request_stop(options.id)
+    asked = registry.read() if options.all else registry.by_id(options.id)
+    affected = registry.finish_stops(_catch_up(options)) if options.source else asked
     affected.show(options.limit, truncate=False)
 
 

@@ -95,11 +95,13 @@ class TopicFolder(Folder):
     """Topic records kept as Parquet files, in any order and possibly more than once.
 
     Promising that files arrive `in_order` lets a catch-up skip everything below its saved offsets.
+    A topic without records is unknown, or merely empty if the folder is said to have every topic.
     """
 
     schema: StructType = RECORDS
     topics: tuple[str, ...] = ()
     in_order: bool = False
+    has_every_topic: bool = False
 
     def subscribe(self, *topics: str) -> Self:
         return replace(self, topics=topics)
@@ -114,6 +116,8 @@ class TopicFolder(Folder):
         return self.read().where(reduce(and_, unread, F.lit(True)))
 
     def unknown(self, topics: DataFrame) -> DataFrame:
+        if self.has_every_topic:
+            return topics.limit(0)
         sought = Lookup(topics, **bounds_of("topic"))
         present = self.read().where(within_bounds(sought.measured, "topic")).select("topic").distinct()
         return sought.rows.join(present, "topic", "left_anti")

@@ -97,9 +97,23 @@ class Registry:
         """Mark a registration as stopping, for `finish_stops` or a running stream to drain."""
         if self.by_id(table_id).isEmpty():
             raise RequestRefused(f"no registration has the id {table_id!r}")
-        asked = (F.col("table_id") == table_id) & (F.col("status") != "stopped")
-        status = F.when(asked, "stopping").otherwise(F.col("status"))
-        self.table.update(lambda registry: registry.withColumn("status", status))
+        self._mark_stopping(F.col("table_id") == table_id)
+
+    def request_stop_of_all(self) -> None:
+        """Like `request_stop` for every registration, in one commit."""
+        self._mark_stopping(F.lit(True))
+
+    def audit(self, catch_up: CatchUp) -> DataFrame:
+        """Each registration's status and counter, beside what is really stored.
+
+        That is its `n_rejected` records in quarantine, and the `table_rows` and `table_quantity` of its
+        whole table, which other topics may feed too.
+        """
+        rejected = catch_up.quarantine.read().groupBy("table_id").agg(F.count("*").alias("n_rejected"))
+        totals = F.count("*").alias("table_rows"), F.sum("quantity").alias("table_quantity")
+        stored = catch_up.tables.read().groupBy("table_name").agg(*totals)
+        listed = self.read().select("table_id", "topic", "table_name", "status", "records_written")
+        return listed.join(rejected, "table_id", "left").join(stored, "table_name", "left").fillna(0)
 
     def sync(self, catch_up: CatchUp) -> DataFrame:
         """Bring every active registration up to date and mark it as running."""
@@ -151,6 +165,10 @@ class Registry:
         }
         self.table.update(lambda rows: rows.join(failed, "table_id", "left").withColumns(changes).select(*rows.columns))
 
+    def _mark_stopping(self, asked: Column) -> None:
+        status = F.when(asked & (F.col("status") != "stopped"), "stopping").otherwise(F.col("status"))
+        self.table.update(lambda registry: registry.withColumn("status", status))
+
 
 def is_copying() -> Column:
     """Whether a registration is active, or waits only for its topic to appear."""
