@@ -131,3 +131,17 @@ def test_order_funnel(run):
     rows = [stored(1, n, order_id=e[0], status=e[1], event_time=e[2])[0] for n, e in enumerate(events)]
     columns = "placed_date n_placed n_confirmed n_shipped n_delivered n_cancelled n_open"
     assert run("order_funnel", columns, order_rows=rows) == [(TODAY, 2, 1, 0, 1, 0, 1)]
+
+
+def test_amounts_beyond_64_bits_keep_their_place_among_top_products(run):
+    first_hour = [("a", 5.0), ("b", 1e17), ("c", 1e18), ("d", 1e308), ("d", 1e308), ("e", 1.5e308), ("e", 1e308)]
+    sales = [(0, *sale) for sale in first_hour] + [(3600, "a", 5e16), (3600, "b", 6e16), (7200, "a", 5.0)]
+    records = [record(n, order_json(product_id=name, price=price), when) for n, (when, name, price) in enumerate(sales)]
+    columns = "hour_start place product_id revenue_cents hour_cents"
+    assert run("top_products_per_hour", columns, topic_records=records) == [
+        *((at(0), place, name, None, None) for place, name in enumerate("edcb", 1)),
+        (at(0), 5, "a", 500, None),
+        (at(3600), 1, "b", 6 * 10**18, None),
+        (at(3600), 2, "a", 5 * 10**18, None),
+        (at(7200), 1, "a", 500, 500),
+    ]

@@ -100,15 +100,25 @@ def spikes(totals: DataFrame, factor: int = 3, min_windows: int = 5, lookback_se
 
 
 def best_sellers(sales: DataFrame, limit: int) -> DataFrame:
-    """The top products of each topic and hour, beside the hour's revenue over all products."""
+    """The top products of each topic and hour, beside the hour's revenue over all products.
+
+    Cents beyond 64 bits are null, but the amount still decides the product's place and counts toward its hour.
+    """
     hour = ["topic", "hour_start"]
+    # Scaled down, sums stay comparable even beyond the largest double.
+    sums = [*revenue_sums(), F.sum(F.col("price") / 2.0**64).alias("scaled")]
     totals = checkpointed(
-        window_totals(sales, HOUR).select(
-            *PRODUCT, F.col("window_start").alias("hour_start"), cents().alias("revenue_cents"), "n_records"
+        tumbling(sales, "record_ts", HOUR, PRODUCT, sums).select(
+            *PRODUCT,
+            F.col("window_start").alias("hour_start"),
+            cents().alias("revenue_cents"),
+            F.when(cents().isNull(), F.col("scaled")).alias("oversize"),
+            "n_records",
         )
     )
-    ranked = top_rows(totals, hour, [F.desc_nulls_first("revenue_cents"), "product_id"], limit, "place")
-    overall = totals.groupBy(*hour).agg(F.try_sum("revenue_cents").alias("hour_cents"))
+    ranked = top_rows(totals, hour, [F.desc("oversize"), F.desc("revenue_cents"), "product_id"], limit, "place")
+    hour_cents = F.when(F.count("oversize") == 0, F.try_sum("revenue_cents"))
+    overall = totals.groupBy(*hour).agg(hour_cents.alias("hour_cents"))
     return ranked.join(overall, hour).select(*hour, "place", "product_id", "revenue_cents", "n_records", "hour_cents")
 
 
