@@ -65,7 +65,7 @@ def _as_sent(extra_fields: tuple[str, ...]) -> Column:
     suspects = [may_be_respelled(payload[name]) for name in ORDER_FIELDS if name not in ("price", "event_time")]
     is_suspect = reduce(or_, suspects, payload["price"].startswith('"')) & is_object(payload)
     verbatim = verbatim_fields("record_value", [*ORDER_FIELDS, *extra_fields])
-    return evaluated_once(F.when(is_suspect, verbatim).otherwise(payload))
+    return F.when(is_suspect, verbatim).otherwise(payload)
 
 
 @cache
