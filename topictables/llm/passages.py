@@ -5,6 +5,8 @@
 3. Only the words around each chain are fetched, and aligned (`chaining.align`).
 4. A passage can hide from its chain when its seeds first occur in several other documents. So
    whatever is rich in shared seeds and still uncovered is joined again by whole windows.
+5. These steps settle most copies cheaply, but can miss edited ones. So every seed that is still uncovered
+   meets all its earlier holders, and is grown into a passage wherever there is one (`extension.extend`).
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,11 +21,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from topictables.llm.chaining import PassageRule, Run, align, chains
 from topictables.llm.documents import attach, one_text_per_id, row_key, text_of, with_text
+from topictables.llm.extension import extend, narrowed, possible_pairs
 from topictables.llm.skew import with_key_totals
 from topictables.llm.words import (
     NOT_ALPHANUMERIC,
     hashed_texts,
     list_array,
+    mix,
     offsets_of,
     portions,
     run_starts,
@@ -40,7 +44,11 @@ _PLACES = ["start_word", "end_word", "source_start_word", "source_end_word", "n_
 _PASSAGES = pa.schema(_PAIR | dict.fromkeys(_PLACES, pa.int32()))
 _CHAINS = pa.schema(_PAIR | {"runs": pa.list_(pa.struct(dict.fromkeys(Run._fields, pa.int32())))})
 _SEEDS = "doc_id long, seed array<long>, x array<int>"
+_ANCHORS = "doc_id long, seed array<long>, before array<int>, is_open array<boolean>"
+_CONTEXTS = "doc_id long, x int, seed long, before int, is_open boolean, n_blocks long, words binary"
+_LINKS = pa.schema(_PAIR | dict.fromkeys(["x", "y", "size", "score"], pa.int64()))
 _PAGE_WORDS = 128
+_BLOCK_HOLDERS = 4096
 
 
 def find_passages(docs: DataFrame, rule: PassageRule = DEFAULT_RULE) -> DataFrame:
@@ -48,8 +56,8 @@ def find_passages(docs: DataFrame, rule: PassageRule = DEFAULT_RULE) -> DataFram
 
     It reaches from `start_word` up to `end_word`, and from `source_start_word` up to `source_end_word`
     there, with `n_equal` words in common. Words are runs of letters and digits, with A to Z in lower
-    case, numbered from 0. Passages from different sources may overlap. Outside the passages, no run of
-    `min_words` words is left in two documents. Repeats within one document are not reported.
+    case, numbered from 0. Passages begin and end with an equal word, and may overlap. Outside them, no
+    run of `min_words` words is left in two documents. Repeats within one document are not reported.
 
     Null, empty and short texts hold no passage, and texts of any length are read whole. A row without
     an id cannot be referred to and takes no part. Of rows that share an id, the greatest text stands
@@ -67,7 +75,8 @@ def find_passages(docs: DataFrame, rule: PassageRule = DEFAULT_RULE) -> DataFram
     chained = chained.mapInArrow(partial(_chain, rule=rule), from_arrow_schema(_CHAINS))
     excerpts = _with_pages(checkpointed(chained.withColumn("chain_id", F.monotonically_increasing_id())), texts, rule)
     aligned = checkpointed(excerpts.mapInArrow(partial(_align, rule=rule), from_arrow_schema(_PASSAGES)))
-    return aligned.union(_hidden_passages(texts, matches, aligned, rule)).distinct()
+    found = checkpointed(aligned.union(_hidden_passages(texts, matches, aligned, rule)))
+    return found.union(_remaining_passages(texts, found, rule)).distinct()
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -132,6 +141,46 @@ def _hidden_passages(texts: DataFrame, matches: DataFrame, aligned: DataFrame, r
     return passages.withColumn("rank", F.least(*ranks)).where("rank = 1").drop("rank")
 
 
+def _remaining_passages(texts: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages through seeds that lie outside the `found` ones, whichever earlier document they repeat."""
+    # The holders of a frequent seed are dealt into blocks, and each pair of blocks is compared on its own.
+    holders = _contexts(texts, found, rule).withColumn("block", F.pmod(F.xxhash64("doc_id", "x"), "n_blocks"))
+    holders = holders.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    tiles = holders.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    tiles = tiles.drop("other", "n_blocks").groupBy("seed", "low", "high")
+    links = tiles.applyInArrow(lambda tile: _links(tile, rule), from_arrow_schema(_LINKS))
+    best_first = Window.partitionBy("doc_id", "x").orderBy(F.desc("size"), F.desc("score"), "source_doc_id", "y")
+    links = links.withColumn("rank", F.row_number().over(best_first)).where(f"rank = 1 OR size = {rule.core_words}")
+    pairs = checkpointed(links.groupBy(*_PAIR).agg(F.sort_array(F.collect_list(F.array("x", "y"))).alias("seeds")))
+
+    sources = texts.toDF("source_doc_id", "source_text")
+    sources = join_lookup(sources, pairs.select("source_doc_id").distinct(), ["source_doc_id"], "left_semi")
+    both = join_lookup(texts, pairs, ["doc_id"]).join(sources, "source_doc_id")
+    passages = both.mapInArrow(partial(_grow, rule=rule), from_arrow_schema(_PASSAGES))
+    earlier = Window.partitionBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max("end_word").over(earlier.orderBy("start_word", F.desc("end_word"), *_PASSAGES.names))
+    return passages.withColumn("reached", F.zeroifnull(reached)).where("end_word > reached").drop("reached")
+
+
+def _contexts(texts: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
+    """The `words` around each place of every seed that can start an equal run of uncovered and earlier text."""
+    covered = found.groupBy("doc_id").agg(F.collect_list(F.array("start_word", "end_word")).alias("covered"))
+    anchors = join_lookup(texts, covered, ["doc_id"], "left").mapInArrow(partial(_anchors, rule=rule), _ANCHORS)
+    anchors = anchors.select("doc_id", F.posexplode(F.arrays_zip("seed", "before", "is_open")).alias("x", "anchor"))
+    anchors = anchors.select("doc_id", "x", "anchor.*")
+    # Most seeds occur once, so gathering them before the shuffle would just add overhead.
+    by_seed = anchors.drop("x").repartition("seed").groupBy("seed")
+    seeds = by_seed.agg(
+        (F.min("before") != F.max("before")).alias("starts_run"),
+        (F.min("doc_id") < F.max(F.when(F.col("is_open"), F.col("doc_id")))).alias("has_source"),
+        F.ceil(F.count("*") / _BLOCK_HOLDERS).alias("n_blocks"),
+    )
+    shared = join_lookup(anchors, seeds.where("starts_run AND has_source").select("seed", "n_blocks"), ["seed"])
+    place = F.struct("x", "seed", "before", "is_open", "n_blocks")
+    wanted = join_lookup(texts, shared.groupBy("doc_id").agg(F.collect_list(place).alias("places")), ["doc_id"])
+    return wanted.mapInArrow(partial(_words_around, rule=rule), _CONTEXTS)
+
+
 def _n_seed_windows(rule: PassageRule) -> int:
     """How many windows of seeds lie side by side in the shortest passage. Each holds a seed."""
     return (rule.min_words - rule.seed_words + 1) // rule.seed_window
@@ -228,6 +277,95 @@ def _align(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.
         yield pa.RecordBatch.from_pylist([passage for row in rows for passage in passages(**row)], _PASSAGES)
 
 
+def _anchors(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """The seed at every word, whether it is uncovered, and the word `before` it.
+
+    Where a text or an uncovered stretch begins, a hash of the id stands for that word, so a run starts there.
+    """
+
+    def anchors(words: np.ndarray, mark: int, covered: list[list[int]] | None) -> tuple[np.ndarray, ...]:
+        seeds = window_hashes(words, rule.anchor_words)
+        before, is_open = np.roll(words, 1)[: len(seeds)], np.ones(len(seeds), bool)
+        for start, end in covered or []:
+            is_open[max(start - rule.anchor_words + 1, 0) : end] = False
+        before[:1] = before[1:][is_open[1:] > is_open[:-1]] = mark
+        return seeds, before, is_open
+
+    for part, texts in _hashed(batches):
+        rows = map(anchors, texts, mix(part["doc_id"].to_numpy()), part["covered"].to_pylist())
+        columns = map(list_array, zip(*rows, strict=True), (np.int64, np.int32, bool))
+        yield pa.record_batch([part["doc_id"], *columns], ["doc_id", "seed", "before", "is_open"])
+
+
+def _words_around(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    for part, texts in _hashed(batches):
+        for doc_id, places, words in zip(part["doc_id"], part["places"], texts, strict=True):
+            around = sliding_window_view(np.pad(narrowed(words), rule.core_words), 2 * rule.core_words)
+            for first in range(0, len(places), _BLOCK_HOLDERS):
+                rows = pa.RecordBatch.from_struct_array(places.values[first : first + _BLOCK_HOLDERS])
+                contexts = pa.array([around[x].tobytes() for x in rows["x"].to_numpy()], pa.binary())
+                yield rows.add_column(0, "doc_id", pa.repeat(doc_id, len(rows))).append_column("words", contexts)
+
+
+def _links(tile: pa.Table, rule: PassageRule) -> pa.Table:
+    """For each uncovered holder of a seed, the earlier one that makes a passage with the longest equal run.
+
+    The seeds inside a run are not looked up, so that passage stands for them. Runs whose `size` fills
+    the context cannot be told apart, and are all kept.
+    """
+    doc_ids, xs, before, blocks = (tile[name].to_numpy() for name in ("doc_id", "x", "before", "block"))
+    words = np.frombuffer(b"".join(tile["words"].to_pylist()), "<u4").reshape(len(tile), -1)
+    is_open, middle = tile["is_open"].to_numpy() & (doc_ids > doc_ids.min()), rule.core_words
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+
+    def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        # Inside a frequent line most holders follow the same word, and those need not meet each other.
+        is_usual = before == np.sort(before)[len(before) // 2]
+        for own, other in {(low, high), (high, low)}:
+            for asks, answers in (is_usual, ~is_usual), (~is_usual, True):
+                askers = np.flatnonzero(asks & is_open & (blocks == own))
+                sources = np.flatnonzero(answers & (blocks == other))
+                if len(askers) and len(sources):
+                    for asker, source in possible_pairs(words[askers], words[sources], rule):
+                        yield askers[asker], sources[source]
+
+    links = np.empty((len(_LINKS), 0), np.int64)
+    for asker, source in pairs():
+        if not (is_new := (doc_ids[source] < doc_ids[asker]) & (before[source] != before[asker])).any():
+            continue
+        asker, source = asker[is_new], source[is_new]
+        scores = extend(words[asker], words[source], middle, middle, rule).score
+        is_equal = (words[asker, middle:] == words[source, middle:]) & (words[asker, middle:] != 0)
+        sizes = np.logical_and.accumulate(is_equal, axis=1).sum(axis=1)
+        new = np.array([doc_ids[asker], doc_ids[source], xs[asker], xs[source], sizes, scores])[:, scores >= 0]
+        doc_id, source_doc_id, x, y, size, score = links = np.hstack([links, new])
+        order = np.lexsort([y, source_doc_id, -score, -size, x, doc_id])
+        is_kept = size[order] == middle
+        is_kept[run_starts(doc_id[order])] = is_kept[run_starts(x[order])] = True
+        links = links[:, order[is_kept]]
+    return pa.table(list(links), schema=_LINKS)
+
+
+def _grow(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    def passages(text: np.ndarray, source: np.ndarray, seeds: list[list[int]]) -> Iterator[list[int]]:
+        end = 0
+        for x, y in seeds:
+            if x >= end or (end < len(text) and np.array_equal(text[x : end + 1], source[y : y + end + 1 - x])):
+                _, *found = extend(text[None], source[None], x, y, rule)
+                places = [place.item() + shift for place, shift in zip(found, (x, x, y, y, 0), strict=True)]
+                end = places[1]
+                yield places
+
+    for part, texts in _hashed(batches):
+        sources = hashed_texts(part["source_text"], NOT_ALPHANUMERIC, lower=True)
+        rows = [
+            {name: pair[name] for name in _PAIR} | dict(zip(_PLACES, places, strict=True))
+            for pair, text, source in zip(part.select([*_PAIR, "seeds"]).to_pylist(), texts, sources, strict=True)
+            for places in passages(narrowed(text), narrowed(source), pair["seeds"])
+        ]
+        yield pa.RecordBatch.from_pylist(rows, _PASSAGES)
+
+
 def _cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     def remainder(text: pa.Array, ranges: list[list[int]]) -> bytes:
         words, data = split_words(text, NOT_ALPHANUMERIC), b" " + text[0].as_buffer().to_pybytes()
