@@ -7,6 +7,7 @@
    whatever is rich in shared seeds and still uncovered is joined again by whole windows.
 5. These steps settle most copies cheaply, but can miss edited ones. So every seed that is still uncovered
    meets all its earlier holders, and is grown into a passage wherever there is one (`extension.extend`).
+   These seeds start at every word, and are so short that no passage can lack one.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from topictables.llm.chaining import PassageRule, Run, align, chains
 from topictables.llm.documents import attach, one_text_per_id, row_key, text_of, with_text
-from topictables.llm.extension import extend, narrowed, possible_pairs
+from topictables.llm.extension import extend, may_extend, narrowed, possible_pairs
 from topictables.llm.skew import with_key_totals
 from topictables.llm.words import (
     NOT_ALPHANUMERIC,
@@ -57,7 +58,8 @@ def find_passages(docs: DataFrame, rule: PassageRule = DEFAULT_RULE) -> DataFram
     It reaches from `start_word` up to `end_word`, and from `source_start_word` up to `source_end_word`
     there, with `n_equal` words in common. Words are runs of letters and digits, with A to Z in lower
     case, numbered from 0. Passages begin and end with an equal word, and may overlap. Outside them, no
-    run of `min_words` words is left in two documents. Repeats within one document are not reported.
+    passage of any earlier document is left, however its edits are spread. A passage is trimmed to its
+    best-scoring stretch of `min_words` or more. Repeats within one document are not reported.
 
     Null, empty and short texts hold no passage, and texts of any length are read whole. A row without
     an id cannot be referred to and takes no part. Of rows that share an id, the greatest text stands
@@ -76,7 +78,7 @@ def find_passages(docs: DataFrame, rule: PassageRule = DEFAULT_RULE) -> DataFram
     excerpts = _with_pages(checkpointed(chained.withColumn("chain_id", F.monotonically_increasing_id())), texts, rule)
     aligned = checkpointed(excerpts.mapInArrow(partial(_align, rule=rule), from_arrow_schema(_PASSAGES)))
     found = checkpointed(aligned.union(_hidden_passages(texts, matches, aligned, rule)))
-    return found.union(_remaining_passages(texts, found, rule)).distinct()
+    return _outermost(found.union(_remaining_passages(texts, found, rule)), *_PAIR)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -156,8 +158,12 @@ def _remaining_passages(texts: DataFrame, found: DataFrame, rule: PassageRule) -
     sources = texts.toDF("source_doc_id", "source_text")
     sources = join_lookup(sources, pairs.select("source_doc_id").distinct(), ["source_doc_id"], "left_semi")
     both = join_lookup(texts, pairs, ["doc_id"]).join(sources, "source_doc_id")
-    passages = both.mapInArrow(partial(_grow, rule=rule), from_arrow_schema(_PASSAGES))
-    earlier = Window.partitionBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    return _outermost(both.mapInArrow(partial(_grow, rule=rule), from_arrow_schema(_PASSAGES)), "doc_id")
+
+
+def _outermost(passages: DataFrame, *keys: str) -> DataFrame:
+    """The passages that lie within no other of the same `keys`, and one of each set with the same words."""
+    earlier = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     reached = F.max("end_word").over(earlier.orderBy("start_word", F.desc("end_word"), *_PASSAGES.names))
     return passages.withColumn("reached", F.zeroifnull(reached)).where("end_word > reached").drop("reached")
 
@@ -331,9 +337,11 @@ def _links(tile: pa.Table, rule: PassageRule) -> pa.Table:
 
     links = np.empty((len(_LINKS), 0), np.int64)
     for asker, source in pairs():
-        if not (is_new := (doc_ids[source] < doc_ids[asker]) & (before[source] != before[asker])).any():
+        starts_run = (doc_ids[source] < doc_ids[asker]) & (before[source] != before[asker])
+        asker, source = asker[starts_run], source[starts_run]
+        if not (is_possible := may_extend(words[asker], words[source], middle, rule)).any():
             continue
-        asker, source = asker[is_new], source[is_new]
+        asker, source = asker[is_possible], source[is_possible]
         scores = extend(words[asker], words[source], middle, middle, rule).score
         is_equal = (words[asker, middle:] == words[source, middle:]) & (words[asker, middle:] != 0)
         sizes = np.logical_and.accumulate(is_equal, axis=1).sum(axis=1)
