@@ -40,6 +40,14 @@ def test_every_template_accepts_its_full_wording_and_no_changed_mandatory_word(s
     assert found == {-1: set()} | {number: {label} for number, (label, _) in enumerate(labelled)}
 
 
+@pytest.mark.parametrize("size", [0, 1, 20, 21, 5000])
+@pytest.mark.parametrize("region", [".+", ".*"])
+def test_a_replaceable_region_takes_any_number_of_words(region, size):
+    automaton = TokenAutomaton(f'provided by <<var;name="holder";match="{region}">> as is')
+    found = list(automaton.matches(["provided", "by", *["someone"] * size, "as", "is"]))
+    assert found == ([(0, size + 4, 1.0)] if size or region == ".*" else [])
+
+
 def test_the_score_is_the_share_of_the_wording_that_is_there(spark):
     templates = {"own": ["free <<beginOptional>>for all<<endOptional>> time"]}
     found = scan_licenses(documents(spark, [(1, "so free time"), (2, "free time, Free for all time")]), templates, {})

@@ -11,8 +11,6 @@ from typing import NamedTuple
 
 from topictables.llm.words import NOT_ALPHANUMERIC
 
-MAX_REPLACED_WORDS = 20
-
 _ANY_WORD = ""
 _NORMALISED = bytes.maketrans(NOT_ALPHANUMERIC, b" " * len(NOT_ALPHANUMERIC)).lower()
 
@@ -26,7 +24,7 @@ class Match(NamedTuple):
 
 
 class TokenAutomaton:
-    """A template, compiled to one state per word. State 0 is the start."""
+    """A template, compiled to one state per word and a looping one per region of any words. State 0 is the start."""
 
     def __init__(self, template: str) -> None:
         self._moves: list[dict[str, list[int]]] = [{}]
@@ -78,11 +76,9 @@ class TokenAutomaton:
             raise ValueError(f"unexpected markup {markup}")
         if found[1] not in (".+", ".*"):
             return [end for wording in found[1].split("|") for end in self._add_words(states, _words(wording))]
-        ends = list(states) if found[1] == ".*" else []
-        for _ in range(MAX_REPLACED_WORDS):
-            states = self._add_words(states, [_ANY_WORD])
-            ends += states
-        return ends
+        (inside,) = self._add_words(states, [_ANY_WORD])
+        self._moves[inside][_ANY_WORD] = [inside]
+        return [*states, inside] if found[1] == ".*" else [inside]
 
 
 def _words(wording: str) -> list[str]:
