@@ -20,7 +20,7 @@ def plainly_overlaps(text: list[str], item: list[str]) -> bool:
     for shift in range(-len(item), len(text)):
         equal = [at for at, word in enumerate(item) if 0 <= at + shift < len(text) and text[at + shift] == word]
         if any(last - first < 16 for first, last in zip(equal, equal[needed - 1 :], strict=False)):
-            return len(item) >= 8
+            return True
     return False
 
 
@@ -41,6 +41,16 @@ def test_overlaps_are_those_of_comparing_every_alignment(spark, request, setting
     same_rows(found.select("doc_id", "item_id"), expected)
 
 
+def test_short_items_are_found_where_they_stand_whole(spark):
+    items = {size: [f"w{size}n{place}" for place in range(size)] for size in range(1, 9)}
+    benchmark = documents(spark, [(0, "?!"), *((size, " ".join(item)) for size, item in items.items())], "item_id")
+    leaks = [(size, f"{prose(size, 20)} {', '.join(item).upper()}") for size, item in items.items()]
+    clean = [(-size, " ".join([*item[:-1], "other"])) for size, item in items.items()]
+    docs = documents(spark, leaks + clean)
+    same_rows(find_overlaps(docs, benchmark), [(size, size, 20, 20 + size, size, 0) for size in items])
+    same_rows(drop_contaminated(docs, benchmark).select("doc_id", "text"), clean)
+
+
 def test_odd_rows_on_both_sides(spark):
     item = words("item", 20)
     leak = "Intro: " + ", ".join([*item[:9], "other", *item[10:]]).replace("é", "É")

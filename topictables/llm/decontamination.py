@@ -22,8 +22,9 @@ class OverlapRule:
     """A document overlaps an item if, laid side by side, they agree in `min_equal` of `window` successive words.
 
     An item with fewer than `min_equal` words must be there whole. One with fewer than `min_item_words`
-    proves nothing and is never reported. Whichever four of sixteen words differ, one of the default
-    masks fits between them, so no overlap is missed. Other settings need masks with that property.
+    may fit no mask, so it is its own seed, even if it is a single word. Whichever four of sixteen words
+    differ, one of the default masks fits between them, so no overlap is missed. Other settings need
+    masks with that property.
     """
 
     window: int = 16
@@ -55,12 +56,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     texts = docs.select("doc_id", *row_key(), text_of().alias("text"))
+    n_words = F.size("item_words")
     items = Lookup(
         benchmark.select("item_id", F.xxhash64("item_id", text_of()).alias("item_key"), _words().alias("item_words"))
-        .where(F.size("item_words") >= rule.min_item_words)
-        .dropDuplicates(["item_key"])
+        .where(n_words > 0)
+        .dropDuplicates(["item_key"]),
+        short_sizes=F.collect_set(F.when(n_words < rule.min_item_words, n_words)),
     )
-    hits = Lookup(_hits(texts, items.rows, rule))
+    hits = Lookup(_hits(texts, items.rows, sorted(items.measured["short_sizes"] or []), rule))
     suspects = join_lookup(texts, hits.rows.select(*ROW_KEY).distinct(), ROW_KEY, "left_semi")
     suspects = suspects.select("doc_id", *ROW_KEY, _words().alias("words"))
 
@@ -76,11 +79,12 @@ def _words() -> Column:
     return evaluated_once(F.regexp_extract_all(F.lower(text_of()), F.lit(_WORD), 0))
 
 
-def _hits(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+def _hits(texts: DataFrame, items: DataFrame, short_sizes: list[int], rule: OverlapRule) -> DataFrame:
     """The first and last shared seed of a document and an item, for each `shift` between their word numbers."""
-    item_seeds = _seeds(items.select("item_key", F.col("item_words").alias("words")), rule)
+    masks = [*rule.masks, *("1" * size for size in short_sizes)]
+    item_seeds = _seeds(items.select("item_key", F.col("item_words").alias("words")), masks, len(rule.masks))
     index = Lookup(item_seeds.withColumnRenamed("position", "item_position"))
-    seeds = _probably_in(_seeds(texts.select(*ROW_KEY, _words().alias("words")), rule), index.rows)
+    seeds = _probably_in(_seeds(texts.select(*ROW_KEY, _words().alias("words")), masks, len(masks)), index.rows)
     return (
         index.join(seeds, ["seed"])
         .groupBy(*ROW_KEY, "item_key", (F.col("position") - F.col("item_position")).alias("shift"))
@@ -88,17 +92,23 @@ def _hits(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
     )
 
 
-def _seeds(rows: DataFrame, rule: OverlapRule) -> DataFrame:
-    """In place of `words`, the `seed` of every mask at every `position` where it fits."""
+def _seeds(rows: DataFrame, masks: list[str], n_sliding: int) -> DataFrame:
+    """In place of `words`, the `seed` of every mask at every `position` where it fits.
+
+    A mask after the first `n_sliding` fits only if it spans all the words.
+    """
     keys, position = [name for name in rows.columns if name != "words"], F.col("position")
 
     def seed(number: int, mask: str) -> Column:
         under_ones = [F.col("hashes")[position + step] for step, digit in enumerate(mask) if digit == "1"]
-        return F.when(position + len(mask) <= F.size("hashes"), F.xxhash64(F.lit(number), *under_ones))
+        fits = position + len(mask) <= F.size("hashes")
+        if number >= n_sliding:
+            fits &= F.size("hashes") == len(mask)
+        return F.when(fits, F.xxhash64(F.lit(number), *under_ones))
 
     hashed = rows.select(*keys, evaluated_once(F.transform("words", lambda word: F.xxhash64(word))).alias("hashes"))
     placed = hashed.select(*keys, "hashes", F.posexplode("hashes").alias("position", "hash"))
-    seeds = F.explode(F.array(*(seed(number, mask) for number, mask in enumerate(rule.masks))))
+    seeds = F.explode(F.array(*(seed(number, mask) for number, mask in enumerate(masks))))
     return placed.select(*keys, "position", seeds.alias("seed")).where("seed IS NOT NULL")
 
 
