catalog_table_for_sql: don't decode a fully stored batch again

Symptom: After a crash between the table write and the offset commit, a restart decoded and deduplicated the whole batch again and compared every column with the catalog table, only to add nothing.
Evidence: On 1.35 million records, the second decode shuffled 131 MB and the row comparison 209 MB, of 667 MB in all.
Fix: A restart first compares the batch's offsets with those in the table and the quarantine, and reads no payloads if none is missing. A partly written batch is completed as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1415 -> 1136 s, shuffle 7.11 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.79 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6997 -> 2791 s, shuffle 43.36 -> 21.35 GB, spill 0.00 -> 0.00 GB, read 23.79 -> 16.58 GB, longest task 50 -> 37 s, peak JVM execution memory of a task 885 -> 671 MB; with hot keys, at 1 GB of input CPU 1654 -> 620 s, shuffle 7.11 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.79 GB, longest task 37 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -38,6 +38,17 @@ class OffsetLedger:
         with self._saving(delivered, batch):
             yield self._without_handled(records, delivered)
 
+    @contextmanager
+    def resuming(self, records: DataFrame, batch: Batch, written: DataFrame) -> Iterator[DataFrame]:
+        """Like `handling`, after an attempt that was interrupted once it had `written` some positions.
+
+        If it left no record out, the block gets none, so that their payloads are not read again.
+        """
+        delivered = self._staged(records)
+        is_whole = self._lacking(delivered, written).isEmpty()
+        with self._saving(delivered, batch):
+            yield records.limit(0) if is_whole else self._without_handled(records, delivered)
+
     def unseen(self, records: DataFrame) -> DataFrame:
         """The records that are not yet marked. Copies among them stay."""
         return self._without_handled(records, self._staged(records)) if self.table.current().partitions else records
@@ -67,6 +78,15 @@ class OffsetLedger:
         checked = join_lookup(_placed(records), overlaps, self._keys, "left")
         return checked.where(~has_bit("handled")).select(*records.columns)
 
+    def _lacking(self, delivered: Lookup, written: DataFrame) -> DataFrame:
+        """The words with a delivered record that is neither `written` nor handled by an earlier batch."""
+        keys = [name for name in self._keys if name != "hour"]
+        handled = self.table.touched_by(delivered).select(*keys, F.col("bits").alias("done"))
+        done = handled.union(written.withColumn("word", word_of()).select(*keys, bit_of()))
+        both = delivered.rows.unionByName(done, allowMissingColumns=True)
+        words = both.groupBy(*keys).agg(F.expr("bit_or(bits) & ~zeroifnull(bit_or(done)) AS lacking"))
+        return words.where("lacking != 0")
+
 
 def _placed(records: DataFrame) -> DataFrame:
     return records.withColumns({"word": word_of(), "hour": floor_time("record_ts", HOUR)})

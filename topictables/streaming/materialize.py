@@ -9,10 +9,11 @@ from pyspark.sql.types import StructType
 from topictables.operators.codecs import JSON, Codec
 from topictables.operators.decoding import is_rejected, triaged
 from topictables.plans.copies import each_once
-from topictables.schemas import AUDIT_FIELDS, PARTITION, RECORDS
+from topictables.schemas import AUDIT_FIELDS, PARTITION, POSITION, RECORDS
 from topictables.settings import FlushPolicy
 from topictables.sources.folders import TopicSource
 from topictables.streaming.job import StreamJob, TopicJob
+from topictables.tables.catalog import CatalogTable
 from topictables.tables.destinations import Destination
 from topictables.tables.flush_log import FlushLog
 from topictables.tables.table import Batch, Divert, Table
@@ -32,6 +33,12 @@ class Materializer(TopicJob):
         self.codec = codec
         self.quarantine = Table.create(spark, f"{location}/quarantine", codec.dead_letters)
 
+    def run_batch(self, rows: DataFrame, batch: Batch) -> int:
+        if (written := self._written_before(batch)) is None:
+            return super().run_batch(rows, batch)
+        with self.ledger.resuming(rows, batch, written) as records:
+            return self.process(records, batch)
+
     def process(self, rows: DataFrame, batch: Batch) -> int:
         return self.handle(self.codec.decode(rows), batch)
 
@@ -40,9 +47,9 @@ class Materializer(TopicJob):
         rows = each_once(triaged(decoded, *self.codec.payload.names))
         return self.table.append(rows, batch, Divert(is_rejected(), self.quarantine))
 
-    def stored_rows(self) -> DataFrame:
-        """The table's rows with their full position."""
-        return self.table.read()
+    def stored_rows(self, batch: Batch | None = None) -> DataFrame:
+        """The table's rows, or those of a writer's latest `batch`, with their full position."""
+        return self.table.added_by(batch) if batch else self.table.read()
 
     def audit(self, **totals: str) -> DataFrame:
         """Per partition, what was stored and what was rejected, beside the saved position.
@@ -59,6 +66,18 @@ class Materializer(TopicJob):
         both = self.ledger.positions().join(stored, PARTITION, "left").join(refused, PARTITION, "left").fillna(0)
         return both.select(*PARTITION, "n_rows", "n_offsets", "n_rejected", *totals, "next_offset")
 
+    def _written_before(self, batch: Batch) -> DataFrame | None:
+        """The positions that an interrupted attempt stored or quarantined, if a catalog table has any.
+
+        Other tables know from their own commits whether they have a batch, and then read nothing of it.
+        """
+        if not (isinstance(self.table, CatalogTable) and self.table.has_begun(batch)):
+            return None
+        stored = self.stored_rows(batch)
+        if not set(POSITION) <= set(stored.columns):
+            return None
+        return stored.select(*POSITION).union(self.quarantine.added_by(batch).select(*POSITION))
+
 
 class TopicMaterializer(Materializer):
     """Copies one topic into a table of its own, creating the namespace and the table if need be."""
@@ -84,8 +103,8 @@ class TopicMaterializer(Materializer):
     def settings(self) -> dict[str, object]:
         return {"topic": self.topic}
 
-    def stored_rows(self) -> DataFrame:
-        return self.table.read().withColumn("topic", F.lit(self.topic))
+    def stored_rows(self, batch: Batch | None = None) -> DataFrame:
+        return super().stored_rows(batch).withColumn("topic", F.lit(self.topic))
 
 
 class RoutedMaterializer(StreamJob):

@@ -38,6 +38,7 @@ class CatalogTable:
         self.name = name
         self.schema = schema
         self._finished: tuple[Batch, DataFrame] | None = None
+        self._begun: dict[Batch, bool] = {}
         stored = StructType(schema.fields + _IDENTITY).toNullable()
         placed = " LOCATION :location" if namespace_location else ""
         namespace = name.rpartition(".")[0]
@@ -55,12 +56,10 @@ class CatalogTable:
             divert.to.append(rows.where(divert.when).select(*divert.to.current().schema.names), batch)
         rows = missing = rows.where(is_kept).select(*self.schema.names)
         check_same_columns(self.schema, rows.schema)
-        # Only a first batch, or one after a failure, can be in the table already.
-        previous, self._finished = self._finished and self._finished[0], None
-        is_new = previous and previous.writer == batch.writer and previous.number < batch.number
-        if not is_new and not (present := self.added_by(batch)).isEmpty():
-            missing, measured = checkpointed_with(rows.exceptAll(present), n_rows=F.count("*"))
-        is_resumed = missing is not rows
+        is_resumed = self.has_begun(batch)
+        self._finished, self._begun = None, {}
+        if is_resumed and measured["n_rows"]:
+            missing, measured = checkpointed_with(rows.exceptAll(self.added_by(batch)), n_rows=F.count("*"))
         if measured["n_rows"]:
             identity = (F.lit(batch.writer), F.lit(batch.number).cast("long"), utc_date(F.current_timestamp()))
             stamped = missing.select("*", *identity).toDF(*self.schema.names, *(field.name for field in _IDENTITY))
@@ -71,6 +70,16 @@ class CatalogTable:
         self._finished = batch, self.added_by(batch) if is_resumed else rows
         return measured["n_rows"] or 0
 
+    def has_begun(self, batch: Batch) -> bool:
+        """Whether an earlier attempt left some or all rows of this batch. The table is asked once per append."""
+        # Only a first batch, or one after a failure, can be in the table already.
+        previous = self._finished and self._finished[0]
+        if previous and previous.writer == batch.writer and previous.number < batch.number:
+            return False
+        if batch not in self._begun:
+            self._begun[batch] = not self.added_by(batch).isEmpty()
+        return self._begun[batch]
+
     def read(self) -> DataFrame:
         """All committed rows, including those of other sessions."""
         self.spark.catalog.refreshTable(self.name)
