@@ -9,7 +9,7 @@ their stamp, so a batch needs only the hours that it is stamped in.
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,24 +53,32 @@ class OffsetLedger:
         """The records that are not yet marked. Copies among them stay."""
         return self._without_handled(records, self._staged(records)) if self.table.current().partitions else records
 
-    def marking(self, records: DataFrame, batch: Batch) -> AbstractContextManager[None]:
-        """Count records as handled once the block succeeds."""
-        return self._saving(self._staged(records), batch)
+    @contextmanager
+    def marking(self, records: DataFrame, batch: Batch, *per: str, **totals: Column) -> Iterator[DataFrame]:
+        """Count records as handled once the block succeeds.
+
+        So that it need not read them again, the block gets their summary: the `next_offset` and any
+        aggregates in `totals` for each word, and `per` value of further columns.
+        """
+        delivered = self._staged(records, *per, **totals)
+        with self._saving(delivered, batch):
+            yield delivered.rows
 
     def positions(self) -> DataFrame:
         """Each partition's `next_offset`: one past the highest that was handled, accepted or not."""
         return self.table.read().groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset"))
 
-    def _staged(self, records: DataFrame) -> Lookup:
+    def _staged(self, records: DataFrame, *per: str, **totals: Column) -> Lookup:
         bits = _placed(records).withColumns({"bits": bit_of(), "next_offset": F.col("kafka_offset") + 1})
-        return self.table.stage(self._merged(bits))
+        return self.table.stage(self._merged(bits, *per, **totals))
 
     def _saving(self, delivered: Lookup, batch: Batch) -> AbstractContextManager[None]:
-        merged = self._merged(self.table.touched_by(delivered).union(delivered.rows))
+        merged = self._merged(self.table.touched_by(delivered).union(delivered.rows.select(*self.table.schema.names)))
         return self.table.replacing(delivered, merged, batch)
 
-    def _merged(self, words: DataFrame) -> DataFrame:
-        return words.groupBy(*self._keys).agg(F.bit_or("bits").alias("bits"), F.max("next_offset").alias("next_offset"))
+    def _merged(self, words: DataFrame, *per: str, **totals: Column) -> DataFrame:
+        totals = {"bits": F.bit_or("bits"), "next_offset": F.max("next_offset")} | totals
+        return words.groupBy(*self._keys, *per).agg(*(total.alias(name) for name, total in totals.items()))
 
     def _without_handled(self, records: DataFrame, delivered: Lookup) -> DataFrame:
         stored = self.table.touched_by(delivered).select(*self._keys, F.col("bits").alias("handled"))

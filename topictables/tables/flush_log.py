@@ -18,12 +18,14 @@ class FlushLog:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.table = Table(spark, f"{location}/flushes")
 
-    def record(self, written: DataFrame, batch: Batch, started: float) -> None:
+    def record(self, written: DataFrame, batch: Batch, started: float, counted_in: str | None = None) -> None:
         """Count the rows of a batch per `table_name`, once its offsets are saved.
 
         `started` is the `time.monotonic()` from before the write. A batch that is offered again counts
-        once, and an interrupted one is timed by the attempt that completes it.
+        once, and an interrupted one is timed by the attempt that completes it. If `written` only sums
+        up the rows, `counted_in` names the column that says how many each of its rows stands for.
         """
         seconds = F.lit(time.monotonic() - started)
-        flushes = written.groupBy("table_name").agg(F.count("*").alias("added_records"), seconds.alias("flush_seconds"))
+        n_rows = F.sum(counted_in) if counted_in else F.count("*")
+        flushes = written.groupBy("table_name").agg(n_rows.alias("added_records"), seconds.alias("flush_seconds"))
         Table.create(self.table.spark, self.table.path, FLUSHES).append(flushes, batch)

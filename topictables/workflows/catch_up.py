@@ -104,9 +104,9 @@ class CatchUp:
         appended = self.tables.added_by(batch)
         if not n_rows and not appended.isEmpty():
             raise CommitConflict("another process is writing the registered tables")
-        self._account_for(batch, is_complete=True)
+        summary = self._account_for(batch, is_complete=True)
         if n_rows:
-            self.flushes.record(appended, batch, started)
+            self.flushes.record(summary.where("n_drained > 0"), batch, started, counted_in="n_drained")
         self._may_be_interrupted = False
         return n_rows, appended
 
@@ -166,16 +166,19 @@ class CatchUp:
     def _next_batch(self) -> Batch:
         return Batch(_WRITER, self._ledger.table.current().snapshot_id)
 
-    def _account_for(self, batch: Batch, is_complete: bool) -> None:
+    def _account_for(self, batch: Batch, is_complete: bool) -> DataFrame | None:
+        """Save offsets and ledger from one pass over what a batch wrote. Returns that pass's summary, if any."""
         columns = ["table_id", "table_name", *POSITION, "record_ts"]
         stored = self.tables.added_by(batch).selectExpr(*columns, "1L AS n_drained", "0L AS n_rejected")
         written = stored.union(self.quarantine.added_by(batch).selectExpr(*columns, "0L", "1L"))
+        if not is_complete and written.isEmpty():
+            return None
         # An interrupted batch may have left records out, so positions stay where they are.
-        reached = F.col("kafka_offset") + 1 if is_complete else F.lit(0)
-        if is_complete or not written.isEmpty():
-            progress = written.withColumns({"first_offset": F.lit(0), "saved_offset": reached})
-            with self._ledger.marking(written, batch):
-                self.offsets.merge(_merged(progress), _merged, batch)
+        reached = F.col("next_offset") if is_complete else F.lit(0)
+        with self._ledger.marking(written, batch, "table_id", **{name: F.sum(name) for name in _COUNTS}) as summary:
+            progress = summary.withColumns({"first_offset": F.lit(0), "saved_offset": reached})
+            self.offsets.merge(_merged(progress), _merged, batch)
+        return summary
 
 
 def _starts(consumers: DataFrame, start: str) -> DataFrame:
