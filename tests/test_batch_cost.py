@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from tests.support import at, frame, order_json, record, values_of
 from topictables.schemas import RECORDS, WORKER_REPORTS
@@ -60,3 +61,23 @@ def test_a_batch_with_a_late_record_costs_no_more_after_ten_times_the_history(sp
             rows_read(job, made(spark, range(start, end, 30)), 2 * number)
             costs.append(rows_read(job, made(spark, [end - 1, 1 + number]), 2 * number + 1))
     assert 0 < costs[1] < 2 * costs[0]
+
+
+def test_confirmations_do_not_read_back_the_events_of_their_own_batch(spark, tmp_path, rows_read):
+    job = Confirmations(spark, str(tmp_path))
+    assert rows_read(job, purchases(spark, [0]), 0) == 0
+    # The first batch left one event, one outcome and one word of offsets.
+    assert rows_read(job, purchases(spark, range(1, 50)), 1) == 3
+
+
+def test_confirmations_take_events_and_time_from_one_pass_over_the_records(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_offset):
+        n_read.add(1)
+        return True
+
+    records = purchases(spark, range(50)).where(counted("kafka_offset"))
+    assert Confirmations(spark, str(tmp_path)).process(records, Batch("stream", 0)) == 50
+    assert n_read.value == 50

@@ -197,6 +197,28 @@ def test_an_order_waits_falls_overdue_and_is_settled_by_a_late_answer(spark, fee
     assert outcomes == [["waiting"], ["overdue"], ["confirmed"]]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_odd_and_repeated_orders_are_matched_across_batches_and_a_crash(
+    spark, feed, tmp_path, crash_before_commit, broadcast_bytes
+):
+    def event(offset, order_id, status, seconds):
+        return record(offset, order_json(order_id, status=status), seconds, record_key=None)
+
+    first = [event(0, "a", "PLACED", -60), event(1, "b", "CONFIRMED", 30), event(2, "c", "PLACED", 0)]
+    second = [event(3, "a", "CONFIRMED", 840), event(4, "b", "PLACED", -30), event(5, "b", "CANCELLED", 30)]
+    odd = [event(6, None, "PLACED", 0), event(7, "", "PLACED", 0), event(8, "c", None, 5), record(9, None, 901)]
+    with session_setting(spark, BROADCAST_BYTES, broadcast_bytes):
+        Confirmations(spark, f"{tmp_path}/job").drain(feed.send(first, []))
+        with crash_before_commit("outcomes"):
+            Confirmations(spark, f"{tmp_path}/job").drain(feed.send(first + second + second + odd))
+        job = Confirmations(spark, f"{tmp_path}/job").drain(feed.source)
+    assert values_of(job.outcomes(), "order_id", "outcome") == [
+        ("a", "confirmed"),
+        ("b", "cancelled"),
+        ("c", "overdue"),
+    ]
+
+
 def test_the_progress_log_accounts_for_every_row(spark, sample_dir):
     log = ingest_progress_log(spark, sample_dir)
     assert values_of(log, "batch_id", "status") == [(0, "committed"), (1, "committed")]

order_confirmation_stream: reuse a batch's decoding pass

Symptom: Each batch read the events that it had just written back three times, joined them with themselves twice, and scanned its records once more for the newest timestamp.
Evidence: On 1.35 million records, those four scans read 3,624,156 of 6,692,960 rows, and the two joins shuffled 105 of 305 MB.
Fix: Matching takes the new events and the newest timestamp from the decoding pass. Only events of earlier batches are read from the table, and they are joined once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 821 -> 695 s, shuffle 3.81 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 1.75 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3018 -> 2416 s, shuffle 23.56 -> 16.13 GB, spill 0.76 -> 0.46 GB, read 23.42 -> 10.41 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 843 -> 717 s, shuffle 3.81 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 1.75 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,8 @@ from topictables.operators.orders import (
     session_pieces,
 )
 from topictables.plans.copies import each_once
-from topictables.plans.workspace import cached
+from topictables.plans.joins import Lookup
+from topictables.plans.workspace import cached, checkpointed
 from topictables.schemas import (
     DOUBLE,
     INT,
@@ -97,10 +98,8 @@ class Confirmations(TopicJob):
         return best_answers(self._placings.read())
 
     def process(self, rows: DataFrame, batch: Batch) -> int:
-        relevant = decode_orders(rows).where("order_id != '' AND status IN ('PLACED', 'CONFIRMED', 'CANCELLED')")
-        fresh = self._events.stage(relevant.where("reason IS NULL").select(*_EVENTS.names).distinct())
+        fresh, newest = self._staged_events(rows)
         self._events.replace(fresh, self._events.touched_by(fresh).union(fresh.rows), batch)
-        newest = rows.agg(F.unix_micros(F.max("record_ts"))).first()[0]
         if newest is None or self._placings.has(batch):
             return 0
 
@@ -109,14 +108,30 @@ class Confirmations(TopicJob):
         now = max(then, newest)
         expires = (F.col("outcome") == "waiting") & (F.col("placed_ts") < instant(now - patience))
         expiring = self._placings.read(self._in_reach([then // (HOUR * MICROS)])).where(expires)
-        nearby = self._events.read(self._in_reach(fresh.measured["partitions"] or []))
-        candidates = answer_candidates(fresh.join(nearby, TOPIC_ORDER, "left_semi"), self.patience_seconds)
+        candidates = answer_candidates(self._with_earlier_events(fresh), self.patience_seconds)
         outcome = F.when(expires, "overdue").otherwise(F.col("outcome"))
         changes = self._placings.stage(candidates.unionByName(expiring).withColumn("outcome", outcome), n=F.count("*"))
         merged = best_answers(self._placings.touched_by(changes).unionByName(changes.rows), hour_number("placed_ts"))
         self._placings.replace(changes, merged, batch, newest_us=now)
         return changes.measured["n"] or 0
 
+    def _staged_events(self, rows: DataFrame) -> tuple[Lookup, int | None]:
+        """A batch's placings and answers, and from the same pass the newest stamp of any record, in microseconds."""
+        seen, newest = Observation(), F.unix_micros(F.max("record_ts")).alias("newest")
+        decoded = decode_orders(rows.observe(seen, newest))
+        relevant = decoded.where("order_id != '' AND status IN ('PLACED', 'CONFIRMED', 'CANCELLED')")
+        fresh = self._events.stage(relevant.where("reason IS NULL").select(*_EVENTS.names).distinct())
+        # Spark drops a stage that turns out empty from the plan, together with what was observed in it.
+        return fresh, (rows.agg(newest).first() if fresh.is_empty else seen.get)["newest"]
+
+    def _with_earlier_events(self, fresh: Lookup) -> DataFrame:
+        """The events that were just committed, and those of their orders that earlier batches left within reach."""
+        before = self._events.current().snapshot_id - 1
+        if fresh.is_empty or before == 0:
+            return fresh.rows
+        nearby = self._events.read(self._in_reach(fresh.measured["partitions"]), as_of=before)
+        return fresh.rows.unionByName(checkpointed(fresh.join(nearby, TOPIC_ORDER, "left_semi")))
+
     def _in_reach(self, hours: list[int]) -> set[int]:
         reach = math.ceil(self.patience_seconds / HOUR)
         return {hour + step for hour in hours for step in range(-reach, reach + 1)}
